@@ -1,0 +1,50 @@
+"""Small frames, and decisions that hang on how large a frame is."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from blotter import settings
+
+# The usual size of a Parquet row group, which a single task has to read.
+_ONE_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as part of the query plan: their size is known, and no Python worker has to serve them."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size of a frame: for a scan the size of its files, after joins a generous guess."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is within the broadcast limit."""
+    return estimated_bytes(frame) <= settings.broadcast_bytes(frame.sparkSession)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Broadcast a frame that is within the limit; a larger one is left to a shuffle join."""
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def spread_if_narrow(frame: DataFrame, *by: str) -> DataFrame:
+    """Deal a scan that is too small to be split out to all cores, ahead of costly work on each row."""
+    if estimated_bytes(frame) > _ONE_SPLIT_BYTES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by)
