@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from blotter.functions.aggregates import total
 from blotter.functions.force import is_classified, is_serious
+from blotter.models.logistic import MAX_TERMS, fit_logistic, frequent_terms
 from blotter.operators.frames import literal_frame
 from blotter.operators.star import star_view
 from blotter.schemas import GENDERS, NUMBER, PRECINCTS, RACES, TEXT, struct_of
@@ -18,14 +17,8 @@ from blotter.sources.scratch import save
 from blotter.sources.store import open_tables
 
 NIGHT_STARTS, NIGHT_ENDS = 22, 6
-FACTORS = ["race", "gender", "precinct", "time"]
-
-# The fit holds a square matrix of this many factor values at most.
-MAX_VALUES = 2000
+FACTORS = ("race", "gender", "precinct", "time")
 
-_MAX_ITERATIONS = 100
-_MAX_STEP = 2.0
-_SETTLED = 1e-6
 _ODDS = struct_of(factor=TEXT, value=TEXT, records=NUMBER, is_reference=BooleanType(), odds_ratio=DoubleType())
 
 
@@ -36,67 +29,20 @@ def adjusted_force_odds(spark: SparkSession, data_dir: str, penalty: float = 0.0
     records are scanned once, into counts per combination of the four factors.
     """
     hour = F.col("hour_of_day")
-    factors = [F.col(f"{factor}_name").alias(factor) for factor in FACTORS[:-1]]
+    names = [F.col(f"{factor}_name").alias(factor) for factor in FACTORS if factor != "time"]
     time = F.when((hour >= NIGHT_STARTS) | (hour < NIGHT_ENDS), "night").when(hour.isNotNull(), "day")
     view = star_view(open_tables(spark, data_dir), PRECINCTS, RACES, GENDERS).where(is_classified())
-    counts = view.groupBy(*factors, time.alias("time")).agg(
+    counts = view.groupBy(*names, time.alias("time")).agg(
         F.count("*").alias("records"), F.count_if(is_serious()).alias("serious")
     )
     with save(counts.dropna(), records=total("records"), serious=total("serious")) as cells:
         if not 0 < cells.measures["serious"] < cells.measures["records"]:
             return literal_frame(spark, [], _ODDS)
-        values = _factor_values(cells.rows)
-        baselines = {next(value for value in values if value.factor == factor) for factor in FACTORS}
-        terms = [value for value in values if value not in baselines]
-        fitted = _fit(_with_terms(cells.rows, terms), len(terms), 2 * penalty * cells.measures["records"])
-    odds = dict(zip(terms, np.exp(fitted).tolist()))
-    return literal_frame(spark, [(*value, value in baselines, odds.get(value, 1.0)) for value in values], _ODDS)
-
-
-def _factor_values(cells: DataFrame) -> list[Row]:
-    """Every value of every factor with its records, the most frequent first."""
-    values = cells.unpivot("records", FACTORS, "factor", "value").groupBy("factor", "value")
-    counted = values.agg(F.sum("records").alias("records")).orderBy(F.desc("records"), "value")
-    found = counted.limit(MAX_VALUES + 1).collect()
-    if len(found) > MAX_VALUES:
-        raise ValueError(f"Races, genders and precincts have more than {MAX_VALUES} values; clean them up first")
-    return found
 
-
-def _with_terms(cells: DataFrame, terms: list[Row]) -> DataFrame:
-    """Add the numbers of the coefficients that apply to each cell: 0, the intercept, then one or null per factor."""
-    numbers = [F.lit(0)]
-    for factor in FACTORS:
-        listed = F.lit([term.value if term.factor == factor else None for term in terms]).cast("array<string>")
-        numbers.append(F.nullifzero(F.array_position(listed, F.col(factor)).cast("int")))
-    return cells.withColumn("terms", F.array(*numbers))
-
-
-def _fit(cells: DataFrame, terms: int, ridge: float) -> np.ndarray:
-    """Newton's method, with gradient and Hessian summed by Spark. It is exact after a handful of passes."""
-    entries = ", ".join(
-        f"struct(terms[{i}] AS i, terms[{j}] AS j)"
-        for i, j in combinations_with_replacement(range(len(FACTORS) + 1), 2)
-    )
-    shrinkage = np.diag([0.0] + [ridge] * terms)
-    coefficients = np.zeros(terms + 1)
-    for _ in range(_MAX_ITERATIONS):
-        sums = (
-            cells.withColumn("beta", F.from_json(F.lit(str(coefficients.tolist())), "array<double>"))
-            .selectExpr("*", "1 / (1 + exp(-aggregate(terms, 0D, (sum, n) -> sum + coalesce(beta[n], 0)))) AS p")
-            .selectExpr(f"inline(array({entries}))", "records * p - serious AS slope", "records * p * (1 - p) AS bend")
-            .dropna()
-            .groupBy("i", "j")
-            .sum("slope", "bend")
-        )
-        gradient, hessian = np.zeros(terms + 1), np.zeros_like(shrinkage)
-        for i, j, slope, bend in sums.collect():
-            hessian[i, j] = hessian[j, i] = bend
-            if i == j:
-                gradient[i] = slope
-        step = np.linalg.solve(hessian + shrinkage, gradient + shrinkage @ coefficients)
-        length = np.abs(step).max()
-        coefficients -= step * _MAX_STEP / max(length, _MAX_STEP)
-        if length < _SETTLED:
-            return coefficients[1:]
-    raise ArithmeticError(f"The fit did not settle in {_MAX_ITERATIONS} iterations")
+        # One more than the fit accepts, so that too many values make it fail rather than go missing.
+        values = frequent_terms(cells.rows, FACTORS, MAX_TERMS + len(FACTORS) + 1)
+        commonest = {next(value for value in values if value.factor == factor) for factor in FACTORS}
+        terms = [value for value in values if value not in commonest]
+        model = fit_logistic(cells.rows, terms, ridge=2 * penalty * cells.measures["records"])
+    odds = dict(zip(terms, np.exp(model.coefficients[1:]).tolist()))
+    return literal_frame(spark, [(*value, value in commonest, odds.get(value, 1.0)) for value in values], _ODDS)

@@ -2,33 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.force import is_classified, is_serious
 from blotter.functions.records import known
+from blotter.models.logistic import LogisticModel, fit_logistic, frequent_terms, probability
 from blotter.operators.frames import literal_frame
 from blotter.operators.skew import join_summary
 from blotter.operators.star import star_view
-from blotter.schemas import FACTS, KEY, NUMBER, PRECINCTS, SECTORS, struct_of
+from blotter.schemas import FACTS, KEY, NUMBER, struct_of
 from blotter.sources.scratch import save
 from blotter.sources.store import Tables, open_tables
 
-CIRCUMSTANCES = ["precinct_name", "sector_name", "beat", "hour_of_day", "crew_size"]
+CIRCUMSTANCES = ("sector_id", "beat", "hour_of_day", "crew_size")
 
 # Crews from this size on are not told apart.
 LARGE_CREW = 6
 
-# Inverse variance of the prior on every effect in log-odds; it shrinks what is seldom seen towards zero.
+# Inverse variance of the prior on each effect in log-odds. It shrinks what is seldom seen towards zero.
 PRIOR_PRECISION = 6.0
 
-_HASHED_FEATURES = 2**14
-_MAX_LOG_ODDS = 12.0
-
 
 def predict_serious_force(spark: SparkSession, data_dir: str, test_year: int = 2024) -> DataFrame:
     """Score unclassified records, so that likely serious ones are looked at first.
@@ -39,54 +33,39 @@ def predict_serious_force(spark: SparkSession, data_dir: str, test_year: int = 2
     records = save(_describe_records(open_tables(spark, data_dir), test_year)).rows
     training = records.where("role = 'train'")
     model = _fit_circumstances(training)
-    scored = _with_log_odds(records.where("role <> 'train'"), model)
-    scored = join_summary(scored, _officer_effects(_with_log_odds(training, model)), ["officer_id"], KEY, "left")
+    officers = _officer_effects(model.with_log_odds(training))
+    scored = join_summary(records.where("role <> 'train'"), officers, ["officer_id"], KEY, "left")
     log_odds = F.col("log_odds") + F.coalesce("officer_effect", F.lit(0.0))
-    return scored.select(KEY, "role", _probability(log_odds).alias("p_serious"))
+    return model.with_log_odds(scored).select(KEY, "role", probability(log_odds).alias("p_serious"))
 
 
 def _describe_records(tables: Tables, test_year: int) -> DataFrame:
+    """The model's inputs for every record with a role. Only training records keep their outcome."""
     year = F.col("incident_year")
     role = F.when(~is_classified(), "unclassified").when(year < test_year, "train").when(year >= test_year, "test")
-    view = star_view(tables, PRECINCTS, SECTORS).withColumn("role", role).where(F.isnotnull("role"))
+    view = star_view(tables).withColumn("role", role).where(F.isnotnull("role"))
     crews = (
         tables[FACTS]
         .where(known("incident_num", "officer_id"))
         .groupBy("incident_num")
         .agg(F.least(F.count_distinct("officer_id"), F.lit(LARGE_CREW)).alias("crew_size"))
     )
-    label = F.when(F.col("role") == "train", is_serious().cast("long")).alias("label")
+    outcome = F.when(F.col("role") == "train", is_serious().cast("long")).alias("serious")
     described = join_summary(view, crews, ["incident_num"], KEY, "left")
-    return described.select(KEY, "role", "officer_id", *CIRCUMSTANCES, label)
-
+    return described.select(KEY, "role", "officer_id", *CIRCUMSTANCES, outcome)
 
-def _fit_circumstances(training: DataFrame) -> PipelineModel:
-    """Logistic regression on one weighted row per combination, however many records share it.
-
-    One imagined record of each outcome keeps the fit finite when the data lacks an outcome or is empty.
-    """
-    imagined = literal_frame(training.sparkSession, [(0, 1), (1, 1)], struct_of(label=NUMBER, count=NUMBER))
-    cells = training.groupBy(*CIRCUMSTANCES, "label").count().unionByName(imagined, allowMissingColumns=True)
-    with save(cells, records=F.sum("count")) as saved:
-        hasher = FeatureHasher(
-            inputCols=CIRCUMSTANCES, categoricalCols=CIRCUMSTANCES, numFeatures=_HASHED_FEATURES, outputCol="features"
-        )
-        penalty = PRIOR_PRECISION / saved.measures["records"]
-        regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
-        return Pipeline(stages=[hasher, regression]).fit(saved.rows)
 
-
-def _with_log_odds(records: DataFrame, model: PipelineModel) -> DataFrame:
-    log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-    return model.transform(records).select(KEY, "role", "officer_id", "label", log_odds)
+def _fit_circumstances(training: DataFrame) -> LogisticModel:
+    """One imagined record of each outcome keeps the fit finite if the data lacks an outcome or is empty."""
+    imagined = literal_frame(training.sparkSession, [(2, 1)], struct_of(records=NUMBER, serious=NUMBER))
+    counts = training.groupBy(*CIRCUMSTANCES).agg(F.count("*").alias("records"), F.sum("serious").alias("serious"))
+    with save(counts.unionByName(imagined, allowMissingColumns=True)) as cells:
+        terms = frequent_terms(cells.rows, CIRCUMSTANCES)
+        return fit_logistic(cells.rows, terms, ridge=PRIOR_PRECISION, tolerance=0.05)
 
 
 def _officer_effects(training: DataFrame) -> DataFrame:
     """Officers are too many for a coefficient vector, so theirs are a table: one shrunken Newton step each."""
-    expected = _probability(F.col("log_odds"))
-    effect = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + PRIOR_PRECISION)
+    expected = probability(F.col("log_odds"))
+    effect = F.sum(F.col("serious") - expected) / (F.sum(expected * (1 - expected)) + PRIOR_PRECISION)
     return training.where(known("officer_id")).groupBy("officer_id").agg(effect.alias("officer_effect"))
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
