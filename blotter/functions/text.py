@@ -20,7 +20,8 @@ def title_case(text: Column) -> Column:
     """Capitalise every run of letters, so that ``o'dell-park 9a`` becomes ``O'Dell-Park 9A``.
 
     ``initcap`` starts a word only after a space, so one is put behind each uncased character for
-    the duration of the call.
+    the duration of the call. Plain words, the usual case, are spared that detour.
     """
     spaced = F.regexp_replace(text, _UNCASED, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    by_detour = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_detour)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.concurrency import run_together
 from blotter.functions.aggregates import set_fingerprint
 from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
+from blotter.operators.frames import broadcast_if_small
 from blotter.operators.pairs import pairs_within
 from blotter.operators.skew import HotGroups, join_summary
 from blotter.sources.scratch import Saved, save
@@ -92,11 +93,14 @@ def _page_rank(seats: Saved, officers: Saved, iterations: int) -> DataFrame:
     sent = F.expr("sum(score / strength) AS pooled")
     drawn = ((1 - DAMPING) * even_share + DAMPING * F.expr("sum(pooled * draws)")).alias("score")
     scores = officers.rows.select(OFFICER, F.lit(even_share).alias("score"))
-    with save(shared.unionByName(private)) as links:
-        by_officer, by_pool = (HotGroups(links.rows, [key], links.count) for key in (OFFICER, "pool"))
+    with save(shared.unionByName(private)) as saved:
+        by_officer, by_pool = (HotGroups(saved.rows, [key], saved.count) for key in (OFFICER, "pool"))
+
+        # Between two saves the links are broadcast or shuffled once, and every iteration reuses that.
+        links = broadcast_if_small(saved.rows)
         for done in range(1, iterations + 1):
-            pools = by_officer.join(links.rows, scores, "pool").groupBy("pool").agg(sent)
-            scores = by_pool.join(links.rows, pools, OFFICER).groupBy(OFFICER).agg(drawn)
+            pools = by_officer.join(links, scores, "pool").groupBy("pool").agg(sent)
+            scores = by_pool.join(links, pools, OFFICER).groupBy(OFFICER).agg(drawn)
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = save(scores).rows
     return scores

@@ -58,9 +58,14 @@ def clean_values(raw: DataFrame) -> DataFrame:
     return with_force_level(with_clean_categories(with_calendar(ids_as_text(raw))))
 
 
+def first_arrivals(raw: DataFrame) -> DataFrame:
+    """The first record of each key; records without a key are left out."""
+    return keep_first(raw.where(F.isnotnull(KEY)), [KEY], ARRIVAL)
+
+
 def clean_first_arrivals(raw: DataFrame) -> DataFrame:
     """The first record of each key, cleaned. Later copies are dropped before any work is spent on them."""
-    return clean_values(keep_first(raw.where(F.col(KEY).isNotNull()), [KEY], ARRIVAL))
+    return clean_values(first_arrivals(raw))
 
 
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.

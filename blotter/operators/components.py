@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node merges into the neighbour, or itself, that draws the least hash. The graph
-shrinks by a constant factor on average whatever its shape, so even a chain takes a logarithmic number
-of ever cheaper steps. Passing labels along would take as many steps as the chain is long.
+In each step every node takes the name of the node within two links that draws the least hash, and nodes
+of one name merge. The graph shrinks by a constant factor on average whatever its shape, so even a chain
+takes a logarithmic number of ever cheaper steps. Passing labels along would take a step per link.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, merges = save(_simple_edges(links)), []
     while edges.count or not merges:
         with edges:
-            merges.append(save(_choose_merges(edges.rows, step=len(merges))))
-            edges = save(_contract(edges, merges[-1].rows))
+            hubs = HotGroups(_arcs(edges.rows), ["node"], edges.count)
+            merges.append(save(_choose_merges(edges.rows, hubs, step=len(merges))))
+            edges = save(_contract(edges.rows, hubs, merges[-1].rows))
     components = merges.pop().rows
     for merge in reversed(merges):
         later = components.toDF("target", "final")
@@ -46,18 +47,19 @@ def _simple_edges(links: DataFrame) -> DataFrame:
     return ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
+def _arcs(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(str(step)), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
-    return _ends(edges).groupBy("node").agg(F.min(F.least(*draws))["id"].alias("target"))
+def _choose_merges(edges: DataFrame, hubs: HotGroups, step: int) -> DataFrame:
+    arcs = _arcs(edges)
+    own, other = (f"struct(xxhash64('{step}', {end}) AS draw, {end} AS id)" for end in arcs.columns)
+    one_link = arcs.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS best"))
+    two_links = hubs.join(arcs, one_link, "neighbour").groupBy("neighbour").agg(F.expr("min(best).id"))
+    return two_links.toDF("node", "target")
 
 
-def _contract(edges: Saved, merges: DataFrame) -> DataFrame:
-    hubs, moved = HotGroups(_ends(edges.rows), ["node"], edges.count), edges.rows
+def _contract(edges: DataFrame, hubs: HotGroups, merges: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
-        targets = merges.withColumnRenamed("target", f"new_{end}")
-        moved = hubs.join(moved.withColumn("node", F.col(end)), targets, other)
-    return _simple_edges(moved.select("new_a", "new_b"))
+        edges = hubs.join(edges.withColumn("node", F.expr(end)), merges.toDF("node", f"new_{end}"), other)
+    return _simple_edges(edges.select("new_a", "new_b"))

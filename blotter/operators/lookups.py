@@ -1,64 +1,77 @@
-"""Growing the five lookups. An id never changes, and new names are numbered in order of first arrival."""
+"""Growing the five lookups. An id never changes, and new names are numbered in order of first arrival.
+
+Names travel as *sightings*: rows of ``kind`` (the lookup's name column), ``name`` and ``arrival``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
+from blotter.functions.categories import CATEGORY_RULES
+from blotter.functions.force import UNCLASSIFIED_LEVEL, stated_level
+from blotter.functions.text import strip
 from blotter.operators.frames import broadcast_if_small, union_all
 from blotter.operators.skew import OrderedGroups
-from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, Lookup
+from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, MISSING, TYPES, Lookup
 from blotter.sources.scratch import save
 from blotter.sources.store import Draft, Tables
 
 
-def new_names(records: DataFrame, tables: Tables) -> DataFrame:
-    """The names that the lookups lack, each with its first arrival, found in one pass for all five.
+def names_in_records(records: DataFrame) -> DataFrame:
+    """The sightings in records that are in stored form."""
+    return _first_sightings(records, {lookup.name: lookup.name for lookup in LOOKUPS})
 
-    ``kind`` is the lookup's name column. A type's level follows from its name, so any record gives it.
-    """
-    kinds = [lookup.name for lookup in LOOKUPS]
-    first_seen = [F.min(ARRIVAL).alias(ARRIVAL), F.min("force_level").alias("force_level")]
-    stored = union_all(
-        tables[lookup.table].select(F.lit(lookup.name).alias("kind"), F.col(lookup.name).alias("name"))
-        for lookup in LOOKUPS
-    )
-    return (
-        records.groupBy(*kinds)
-        .agg(*first_seen)
-        .unpivot([ARRIVAL, "force_level"], kinds, "kind", "name")
-        .where(F.col("name").isNotNull())
-        .join(broadcast_if_small(stored), ["kind", "name"], "left_anti")
-        .groupBy("kind", "name")
-        .agg(*first_seen)
-    )
+
+def names_in_raw(raw: DataFrame) -> DataFrame:
+    """The sightings in raw records. Each spelling is cleaned once, rather than each record."""
+    rules = {**CATEGORY_RULES, TYPES.field: lambda text: F.coalesce(strip(text), F.lit(MISSING))}
+    kind, spelling = F.col("kind"), F.col("name")
+    name = F.coalesce(*(F.when(kind == lookup.name, rules[lookup.field](spelling)) for lookup in LOOKUPS))
+    return _first_sightings(raw, {lookup.name: lookup.field for lookup in LOOKUPS}).withColumn("name", name)
 
 
-def grow_lookups(draft: Draft, records: DataFrame, skip_dangling_ids: bool = False) -> None:
-    """Add the records' unseen names to the lookups, with ids that follow each lookup's highest.
+def grow_lookups(draft: Draft, sightings: DataFrame, skip_dangling_ids: bool = False) -> None:
+    """Add unseen names to the lookups, with ids that follow each lookup's highest.
 
     A lookup row deleted by hand can leave a higher id behind in the fact table. ``skip_dangling_ids``
     starts above those too, so that no old record takes on a new name, at the price of a column scan.
     """
-    counts = {lookup.name: F.count_if(F.col("kind") == lookup.name) for lookup in LOOKUPS}
-    with save(new_names(records, draft), **counts) as names:
+    counts = {lookup.name: F.expr(f"count_if(kind = '{lookup.name}')") for lookup in LOOKUPS}
+    with save(_unseen_names(sightings, draft), **counts) as names:
         numbered = OrderedGroups(names.rows, ["kind"], [ARRIVAL], names.count).number(names.rows, "place")
-        grown = [lookup for lookup in LOOKUPS if names.measures[lookup.name]]
-        run_together(
-            draft.spark, [partial(_extend, draft, lookup, numbered, skip_dangling_ids) for lookup in grown]
-        )
+        level = F.coalesce(stated_level(F.col("name")), F.lit(UNCLASSIFIED_LEVEL))
+        extend = partial(_extend, draft, numbered.withColumn("force_level", level), skip_dangling_ids)
+        run_together(draft.spark, [partial(extend, lookup) for lookup in LOOKUPS if names.measures[lookup.name]])
+
+
+def _first_sightings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Rows are first folded into their distinct combinations, so that far fewer are fanned out five ways."""
+    first = F.expr(f"min({ARRIVAL}) AS {ARRIVAL}")
+    combinations = rows.groupBy(*(F.expr(f"{column} AS {kind}") for kind, column in columns.items())).agg(first)
+    return combinations.unpivot(ARRIVAL, None, "kind", "name").groupBy("kind", "name").agg(first)
+
+
+def _unseen_names(sightings: DataFrame, tables: Tables) -> DataFrame:
+    stored = union_all(
+        tables[lookup.table].selectExpr(f"'{lookup.name}' AS kind", f"{lookup.name} AS name") for lookup in LOOKUPS
+    )
+    names = sightings.groupBy("kind", "name").agg(F.min(F.when(F.isnotnull("name"), F.col(ARRIVAL))).alias(ARRIVAL))
+    known = broadcast_if_small(stored).withColumn("is_stored", F.lit(True))
+    return names.join(known, ["kind", "name"], "left").where(f"is_stored IS NULL AND {ARRIVAL} IS NOT NULL")
 
 
-def _extend(draft: Draft, lookup: Lookup, numbered: DataFrame, skip_dangling_ids: bool) -> None:
+def _extend(draft: Draft, numbered: DataFrame, skip_dangling_ids: bool, lookup: Lookup) -> None:
     stored = draft[lookup.table]
     used = stored.select(lookup.id)
     if skip_dangling_ids:
         used = used.union(draft[FACTS].select(lookup.id))
-    highest = used.agg(F.coalesce(F.max(lookup.id), F.lit(0))).scalar()
-    added = numbered.where(F.col("kind") == lookup.name).select(
-        (highest + F.col("place")).alias(lookup.id), F.col("name").alias(lookup.name), *lookup.attributes
+    highest = used.selectExpr(f"coalesce(max({lookup.id}), 0)").scalar()
+    added = numbered.where(f"kind = '{lookup.name}'").select(
+        (highest + F.col("place")).alias(lookup.id), F.expr(f"name AS {lookup.name}"), *lookup.attributes
     )
     draft.replace(lookup.table, stored.unionByName(added).hint("rebalance"))

@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions.force import UNCLASSIFIED_LEVEL
 from blotter.operators.frames import broadcast_if_small
 from blotter.schemas import ENTITY_IDS, FACTS, LOOKUPS, MISSING, PRECINCTS, STAR_VIEW, TYPES, Lookup
 from blotter.sources.store import Tables
 
-_STORED_NAMES = {
-    "incident_type_raw": "type_name",
-    "precinct": "precinct_name",
-    "sector": "sector_name",
-    "subject_race": "race_name",
-    "subject_gender": "gender_name",
-}
+_OPTIONAL_LOOKUPS = [lookup for lookup in LOOKUPS if lookup != TYPES]
+_STORED_NAMES = {"incident_type_raw": TYPES.name, **{lookup.field: lookup.name for lookup in _OPTIONAL_LOOKUPS}}
 
 
 def as_stored(cleaned: DataFrame) -> DataFrame:
@@ -50,7 +44,7 @@ def star_view(tables: Tables, *lookups: Lookup) -> DataFrame:
 
 def full_view(tables: Tables) -> DataFrame:
     """The star view with all its sixteen columns."""
-    return star_view(tables, *(lookup for lookup in LOOKUPS if lookup != TYPES)).select(*STAR_VIEW.names)
+    return star_view(tables, *_OPTIONAL_LOOKUPS).select(*STAR_VIEW.names)
 
 
 def located_records(tables: Tables) -> DataFrame:

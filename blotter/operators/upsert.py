@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.operators.keys import narrow_to
 from blotter.operators.star import with_ids
 from blotter.schemas import FACTS, KEY, LOOKUPS, REQUIRED_FACT_COLUMNS, TABLE_SCHEMAS
-from blotter.sources.store import Draft, Tables
+from blotter.sources.store import Draft
 
 FACT_PARTITIONS = ("incident_year",)
 
+_VIOLATIONS = {
+    "a repeated key": "loaded.copies > 1",
+    **{f"a null {column}": f"loaded.{column} IS NULL" for column in REQUIRED_FACT_COLUMNS},
+    **{f"an unknown {it.name}": f"loaded.{it.name} IS NOT NULL AND loaded.{it.id} IS NULL" for it in LOOKUPS},
+}
+_IS_STORED = f"stored.{KEY} IS NOT NULL"
+
 
 class RulesBroken(ValueError):
     """Loaded rows break a key, not-null or foreign-key rule of the star."""
@@ -36,41 +43,29 @@ def stamped(records: DataFrame, loaded_at: Column) -> DataFrame:
     return records.withColumns({"created_at": loaded_at, "updated_at": loaded_at})
 
 
-def match_stored(records: DataFrame, tables: Tables) -> DataFrame:
-    """Mark each record ``is_new`` or not, and give a stored key its ``stored_at`` time of creation."""
-    stored = tables[FACTS].select(KEY, F.col("created_at").alias("stored_at"), F.lit(False).alias("is_new"))
-    return records.join(narrow_to(stored, records, [KEY]), KEY, "left").fillna({"is_new": True})
-
-
 def upsert_facts(draft: Draft, records: DataFrame) -> LoadCounts:
     """Insert new keys and overwrite stored ones, nulls included; a stored key keeps its ``created_at``.
 
-    ``records`` are saved rows with names, ``created_at`` and ``updated_at``, one per key. Counts and
-    rule checks are taken while the rows are written. ``RulesBroken`` keeps the draft from being published.
+    ``records`` are ``stamped`` rows in stored form, one per key. A large batch is merged with the whole
+    table in a single join; a small one only looks up its own keys. Counts and rule checks are taken
+    while the rows are written, and ``RulesBroken`` keeps the draft from being published.
     """
-    matched = match_stored(records, draft).withColumns(
-        {
-            "created_at": F.when(F.col("is_new"), F.col("created_at")).otherwise(F.col("stored_at")),
-            "copies": F.count("*").over(Window.partitionBy(KEY)),
-        }
-    )
-    rules = _violations()
-    tallies = {"new": F.col("is_new"), "updated": ~F.col("is_new"), **rules}
-    seen = Observation()
-    watched = with_ids(matched, draft).observe(
-        seen, *(F.count_if(condition).alias(name) for name, condition in tallies.items())
-    )
-    draft.upsert(FACTS, watched.select(*TABLE_SCHEMAS[FACTS].names), KEY, records, FACT_PARTITIONS)
+    checked = records.selectExpr("*", "true AS is_loaded", f"count(*) OVER (PARTITION BY {KEY}) AS copies")
+    loaded, stored, seen = with_ids(checked, draft), draft[FACTS], Observation()
+    if draft.calls_for_rewrite(FACTS, records):
+        draft.replace(FACTS, _merge(loaded, stored, "full", seen), FACT_PARTITIONS)
+    else:
+        draft.patch(FACTS, _merge(loaded, narrow_to(stored, records, [KEY]), "left", seen), KEY, records)
     counts = seen.get
-    broken = [f"{counts[rule]} rows with {rule}" for rule in rules if counts[rule]]
+    broken = [f"{counts[rule]} rows with {rule}" for rule in _VIOLATIONS if counts[rule]]
     if broken:
         raise RulesBroken(f"The load holds {', '.join(broken)}")
     return LoadCounts(counts["new"], counts["updated"])
 
 
-def _violations() -> dict[str, Column]:
-    return {
-        "a repeated key": F.col("copies") > 1,
-        **{f"a null {column}": F.isnull(column) for column in REQUIRED_FACT_COLUMNS},
-        **{f"an unknown {lookup.name}": F.isnotnull(lookup.name) & F.isnull(lookup.id) for lookup in LOOKUPS},
-    }
+def _merge(loaded: DataFrame, stored: DataFrame, how: str, seen: Observation) -> DataFrame:
+    tallies = {"new": f"NOT {_IS_STORED}", "updated": _IS_STORED, **_VIOLATIONS}
+    pairs = loaded.alias("loaded").join(stored.alias("stored"), F.expr(f"loaded.{KEY} = stored.{KEY}"), how)
+    watched = pairs.observe(seen, *(F.expr(f"count_if(is_loaded AND {test}) AS `{name}`") for name, test in tallies.items()))
+    overwrites = {**dict.fromkeys(TABLE_SCHEMAS[FACTS].names, "is_loaded"), "created_at": f"NOT {_IS_STORED}"}
+    return watched.selectExpr(*(f"if({when}, loaded.{name}, stored.{name}) AS {name}" for name, when in overwrites.items()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.operators.cleaning import clean_values, in_arrival_order
 from blotter.operators.frames import broadcast_if_small, literal_frame
 from blotter.operators.keys import keep_first, unseen
-from blotter.operators.lookups import grow_lookups
+from blotter.operators.lookups import grow_lookups, names_in_records
 from blotter.operators.star import as_stored
 from blotter.operators.upsert import LoadCounts, upsert_facts
 from blotter.schemas import FACTS, FAILED, KEY, NUMBER, STAR_TABLES, SUCCESS, TEXT, TIMESTAMP, struct_of
@@ -113,7 +113,7 @@ def _stage_batches(draft: Draft, records: Saved) -> LoadCounts:
     """Even superseded records add their names to the lookups, as they would in a load of their own."""
     if not records.count:
         return LoadCounts()
-    grow_lookups(draft, records.rows)
+    grow_lookups(draft, names_in_records(records.rows))
     batches_of_key = Window.partitionBy(KEY).orderBy("batch_id")
     dated = records.rows.withColumns(
         {

@@ -38,6 +38,10 @@ class FeedCheck:
     null_keys: int
     unexpected_genders: list[str]
 
+    def warn_of_repeats(self, kept: int) -> None:
+        if kept < self.records:
+            logger.warning("Dropped %d records that repeat an earlier key", self.records - kept)
+
 
 def check_feed(raw: DataFrame) -> FeedCheck:
     """Count records and null keys and name the first unexpected genders, reading just two columns."""
@@ -50,8 +54,8 @@ def check_feed(raw: DataFrame) -> FeedCheck:
     return FeedCheck(**seen.get, unexpected_genders=[row.gender for row in first if row.gender is not None])
 
 
-def clean_feed(raw: DataFrame) -> Saved:
-    """Clean a delivery given ``in_arrival_order``; raise ``FeedRejected`` before anything is written."""
+def admit_feed(raw: DataFrame) -> FeedCheck:
+    """The gate before any write: raise ``FeedRejected`` for null keys, and warn of unexpected genders."""
     check = check_feed(require_feed_fields(ids_as_text(raw)))
     if check.null_keys:
         rejection = FeedRejected(check.null_keys)
@@ -59,9 +63,14 @@ def clean_feed(raw: DataFrame) -> Saved:
         raise rejection
     if check.unexpected_genders:
         logger.warning("Unexpected genders are kept as they are: %s", check.unexpected_genders)
+    return check
+
+
+def clean_feed(raw: DataFrame) -> Saved:
+    """Admit and clean a delivery given ``in_arrival_order``, and save the result for several uses."""
+    check = admit_feed(raw)
     cleaned = save(clean_first_arrivals(raw))
-    if cleaned.count < check.records:
-        logger.warning("Dropped %d records that repeat an earlier key", check.records - cleaned.count)
+    check.warn_of_repeats(cleaned.count)
     return cleaned
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.functions.dates import timestamp_literal, utc_now
+from blotter.operators.cleaning import clean_values, first_arrivals
 from blotter.operators.frames import union_all
-from blotter.operators.lookups import grow_lookups
+from blotter.operators.lookups import grow_lookups, names_in_raw, names_in_records
 from blotter.operators.star import as_stored
 from blotter.operators.upsert import LoadCounts, stamped, upsert_facts
-from blotter.plans.clean import FeedRejected, clean_feed, newest_download
+from blotter.plans.clean import FeedRejected, admit_feed, newest_download
 from blotter.schemas import FACTS, LOOKUPS, STAR_TABLES, STORED_TABLES, TYPES
 from blotter.sources.store import Draft, Store, Tables, open_tables, trial_store
 
@@ -26,26 +27,37 @@ logger = logging.getLogger(__name__)
 TRIAL_RUN_TIME = datetime(2025, 1, 13, 6)
 
 
-def stage_load(draft: Draft, cleaned: DataFrame, run_time: datetime) -> LoadCounts:
-    """Write a cleaned delivery into a draft, for callers that publish more in the same step."""
+def stage_load(draft: Draft, cleaned: DataFrame, run_time: datetime, names: DataFrame | None = None) -> LoadCounts:
+    """Write a cleaned delivery into a draft, for callers that publish more in the same step.
+
+    ``names`` are the delivery's sightings of lookup names, where there is a cheaper way to them.
+    """
     records = stamped(as_stored(cleaned), timestamp_literal(run_time))
-    grow_lookups(draft, records)
-    return upsert_facts(draft, records)
+    grow_lookups(draft, names_in_records(records) if names is None else names)
+    counts = upsert_facts(draft, records)
+    logger.info("Loading %d records: %d new, %d updated", counts.total, counts.new, counts.updated)
+    return counts
 
 
 def load_cleaned(store: Store, cleaned: DataFrame, run_time: datetime | None = None) -> LoadCounts:
     """Load a cleaned delivery. Lookups and fact table are published together, or not at all."""
     store.create_missing(STAR_TABLES)
     with store.update() as draft:
-        counts = stage_load(draft, cleaned, run_time or utc_now())
-    logger.info("Loaded %d records: %d new, %d updated", counts.total, counts.new, counts.updated)
-    return counts
+        return stage_load(draft, cleaned, run_time or utc_now())
 
 
 def load_feed(store: Store, raw: DataFrame, run_time: datetime | None = None) -> LoadCounts:
-    """Clean and load a raw delivery; ``FeedRejected`` leaves the store as it was."""
-    with clean_feed(raw) as cleaned:
-        return load_cleaned(store, cleaned.rows, run_time)
+    """Clean and load a raw delivery; ``FeedRejected`` leaves the store as it was.
+
+    The cleaned records are never stored on their own. One shuffle by key serves both to drop repeats
+    and to merge with the fact table.
+    """
+    check, firsts = admit_feed(raw), first_arrivals(raw)
+    store.create_missing(STAR_TABLES)
+    with store.update() as draft:
+        counts = stage_load(draft, clean_values(firsts), run_time or utc_now(), names_in_raw(firsts))
+    check.warn_of_repeats(counts.total)
+    return counts
 
 
 def load_star(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
@@ -106,6 +118,8 @@ def _set_up_twice(label: str, store: Store) -> DataFrame:
 
 def _with_grown_lookups(given: Tables) -> Tables:
     store = trial_store(given.spark, given, [lookup.table for lookup in LOOKUPS])
-    with suppress(FeedRejected), clean_feed(newest_download(given)) as cleaned, store.update() as draft:
-        grow_lookups(draft, as_stored(cleaned.rows))
+    raw = newest_download(given)
+    with suppress(FeedRejected), store.update() as draft:
+        admit_feed(raw)
+        grow_lookups(draft, names_in_raw(first_arrivals(raw)))
     return store.tables()

@@ -9,9 +9,8 @@ from blotter.functions.categories import CATEGORY_RULES
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, with_calendar, with_force_level
 from blotter.operators.keys import keep_first
 from blotter.operators.star import as_stored, with_ids
-from blotter.operators.upsert import match_stored
 from blotter.plans.clean import newest_download
-from blotter.schemas import ENTITY_IDS, KEY, LOOKUPS, STAR_VIEW
+from blotter.schemas import ENTITY_IDS, FACTS, KEY, LOOKUPS, STAR_VIEW
 from blotter.sources.store import open_tables
 
 
@@ -83,8 +82,9 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many keys a load would write, and how many of them are new or stored already."""
     tables = open_tables(spark, data_dir)
-    keys = match_stored(tables["feed_records"].select(KEY).dropna().distinct(), tables)
-    return keys.selectExpr("count(*) AS total", "count_if(is_new) AS new", "count_if(NOT is_new) AS updated")
+    stored = tables[FACTS].selectExpr(KEY, "true AS found")
+    keys = tables["feed_records"].select(KEY).dropna().distinct().join(stored, KEY, "left")
+    return keys.selectExpr("count(*) AS total", "count(*) - count(found) AS new", "count(found) AS updated")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,12 @@ def struct_of(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A dimension of the star: its table, its id and name columns, and what else it says about a name."""
+    """A dimension of the star: its table, id and name columns, the feed field it names, and other columns."""
 
     table: str
     id: str
     name: str
+    field: str
     attributes: tuple[str, ...] = ()
 
     @property
@@ -64,11 +65,11 @@ class Lookup:
         return struct_of(**{self.id: NUMBER, self.name: TEXT}, **dict.fromkeys(self.attributes, NUMBER))
 
 
-TYPES = Lookup("incident_types", "type_id", "type_name", ("force_level",))
-PRECINCTS = Lookup("precincts", "precinct_id", "precinct_name")
-SECTORS = Lookup("sectors", "sector_id", "sector_name")
-RACES = Lookup("races", "race_id", "race_name")
-GENDERS = Lookup("genders", "gender_id", "gender_name")
+TYPES = Lookup("incident_types", "type_id", "type_name", "incident_type", ("force_level",))
+PRECINCTS = Lookup("precincts", "precinct_id", "precinct_name", "precinct")
+SECTORS = Lookup("sectors", "sector_id", "sector_name", "sector")
+RACES = Lookup("races", "race_id", "race_name", "subject_race")
+GENDERS = Lookup("genders", "gender_id", "gender_name", "subject_gender")
 LOOKUPS = (TYPES, PRECINCTS, SECTORS, RACES, GENDERS)
 
 FACTS = "incidents"

@@ -84,25 +84,30 @@ class Draft(Tables):
         table = self._describe(name)
         self._manifest.datasets[name] = {**table, "parts": [*table["parts"], self._write(name, rows)]}
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: str, touched: DataFrame, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Put ``rows`` in place of the stored rows whose key occurs in ``touched``.
-
-        ``touched`` is the saved batch that ``rows`` derive from, so its size is known. A small batch
-        joins the table's recent changes, which readers lay over the settled rows; only when those
-        have grown large is the table rewritten. Writing thus costs in proportion to what changes.
+    def upsert(self, name: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows with their keys, by a patch or a rewrite.
+
+        ``touched`` is a frame with the same keys that is cheap to read and of known size.
         """
         if name not in self:
-            self.replace(name, rows, partition_by)
-            return
+            self.replace(name, rows)
+        elif self.calls_for_rewrite(name, touched):
+            self.replace(name, _overlay(self[name], rows, touched, key))
+        else:
+            self.patch(name, rows, key, touched)
+
+    def calls_for_rewrite(self, name: str, batch: DataFrame) -> bool:
+        """Whether a batch, with the table's earlier patches, is too large to be laid over the table."""
         table = self._describe(name)
-        settled, *recent = (self._scan(table, [part]) for part in table["parts"])
-        if sum(map(estimated_bytes, [touched, *recent])) >= REWRITE_SHARE * estimated_bytes(settled):
-            self.replace(name, _overlay(self[name], rows, touched, key), partition_by)
-            return
-        changes = self._write(name, _overlay(recent[0], rows, touched, key) if recent else rows)
-        self._manifest.datasets[name] = {**table, "key": key, "parts": [table["parts"][0], changes]}
+        settled, *patches = (self._scan(table, [part]) for part in table["parts"])
+        return sum(map(estimated_bytes, [batch, *patches])) >= REWRITE_SHARE * estimated_bytes(settled)
+
+    def patch(self, name: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
+        """Upsert without rewriting: ``rows`` join the recent changes that readers lay over the settled rows."""
+        table = self._describe(name)
+        settled, *recent = table["parts"]
+        changes = _overlay(self._scan(table, recent), rows, touched, key) if recent else rows
+        self._manifest.datasets[name] = {**table, "key": key, "parts": [settled, self._write(name, changes)]}
 
     def link(self, name: str, source: Tables) -> None:
         """Start a table as a copy of another folder's. Files never change, so both can share them."""

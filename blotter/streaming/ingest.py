@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import run_together
 from blotter.operators.cleaning import clean_values, in_arrival_order
-from blotter.operators.lookups import grow_lookups
+from blotter.operators.lookups import grow_lookups, names_in_records
 from blotter.operators.star import as_stored, full_view
 from blotter.operators.upsert import stamped, upsert_facts
 from blotter.schemas import CLEANED_RECORD, KEY, STAR_TABLES
@@ -91,5 +91,6 @@ def _load_winners(draft: Draft, portion: DataFrame) -> None:
     with winning_records(draft, APPLIED_VERSIONS, clean_values(keyed)) as winners:
         records = stamped(in_arrival_order(as_stored(winners.rows), "arrival_seq"), F.col("fetched_at"))
         remember = partial(draft.upsert, APPLIED_VERSIONS, records.select(KEY, PRECEDENCE), KEY, winners.rows)
-        run_together(draft.spark, [partial(grow_lookups, draft, records, skip_dangling_ids=True), remember])
+        add_names = partial(grow_lookups, draft, names_in_records(records), skip_dangling_ids=True)
+        run_together(draft.spark, [add_names, remember])
         upsert_facts(draft, records)
