@@ -14,8 +14,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.concurrency import run_together
 from blotter.operators.frames import literal_frame
@@ -46,6 +45,15 @@ class QueryForbidden(ValueError):
     """The text begins like a query, but is not just one, or reaches beyond the stored tables."""
 
 
+QUERY_FAILURES = (QueryRefused, QueryForbidden, PySparkException, Py4JJavaError)
+
+
+def failure_message(failure: Exception) -> str:
+    """Why a query failed, without Spark's plan and stack trace."""
+    cause = failure.java_exception if isinstance(failure, Py4JJavaError) else failure
+    return str(cause).strip().partition("\n")[0] or type(failure).__name__
+
+
 class SqlConsole:
     """Runs Spark SQL queries on one version of the stored tables."""
 
@@ -75,16 +83,13 @@ class SqlConsole:
     def measure(self, text: str | None) -> tuple[str, int | None, int | None, str | None]:
         """Status, rows, columns and message of a request. Every value is computed, and none is kept."""
         try:
-            result, seen = self.query(text), Observation()
-            nameless = result.toDF(*(f"c{index}" for index in range(len(result.columns))))
-            nameless.observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
-            return OK, seen.get["rows"], len(result.columns), None
-        except QueryRefused as refusal:
-            return REFUSED, None, None, str(refusal)
-        except (QueryForbidden, PySparkException) as failure:
-            return ERROR, None, None, _first_line(failure)
-        except Py4JJavaError as failure:
-            return ERROR, None, None, _first_line(failure.java_exception)
+            result = self.query(text)
+            names = [f"c{index}" for index in range(len(result.columns))]
+            # A plain count would let Spark skip the columns, and with them any error in computing one.
+            evaluated = [f"max(length(string({name})))" for name in names]
+            return OK, result.toDF(*names).selectExpr("count(*)", *evaluated).first()[0], len(names), None
+        except QUERY_FAILURES as failure:
+            return REFUSED if isinstance(failure, QueryRefused) else ERROR, None, None, failure_message(failure)
 
     def _require_single_query(self, text: str) -> None:
         """Spark's statement grammar takes any number of final semicolons, its query grammar none.
@@ -131,7 +136,3 @@ def _require_harmless(node: dict[str, Any]) -> dict[str, Any]:
     if is_other_view or is_other_table:
         raise QueryForbidden(f"A query may read only {', '.join(STORED_TABLES)}")
     return node
-
-
-def _first_line(failure: object) -> str:
-    return str(failure).strip().partition("\n")[0] or type(failure).__name__

@@ -16,7 +16,7 @@ from blotter.operators.cleaning import clean_values, first_arrivals
 from blotter.operators.frames import union_all
 from blotter.operators.lookups import grow_lookups, names_in_raw, names_in_records
 from blotter.operators.star import as_stored
-from blotter.operators.upsert import LoadCounts, stamped, upsert_facts
+from blotter.operators.upsert import FACT_PARTITIONS, LoadCounts, stamped, upsert_facts
 from blotter.plans.clean import FeedRejected, admit_feed, newest_download
 from blotter.schemas import FACTS, LOOKUPS, STAR_TABLES, STORED_TABLES, TYPES
 from blotter.sources.store import Draft, Store, Tables, open_tables, trial_store
@@ -60,6 +60,16 @@ def load_feed(store: Store, raw: DataFrame, run_time: datetime | None = None) ->
     return counts
 
 
+def compact_facts(store: Store) -> None:
+    """Fold recent patches into the fact table and even out its files. No row changes, but reads get cheaper.
+
+    Files are sorted by date, so that their statistics prune within a year too.
+    """
+    with store.update() as draft:
+        evened = draft[FACTS].hint("rebalance", *FACT_PARTITIONS)
+        draft.replace(FACTS, evened.sortWithinPartitions(*FACT_PARTITIONS, "incident_date"), FACT_PARTITIONS)
+
+
 def load_star(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """Load the newest download into a copy of the star and return the fact table as stored."""
     given = open_tables(spark, data_dir)

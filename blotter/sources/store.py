@@ -20,6 +20,10 @@ from blotter.sources.scratch import session_folder
 # A keyed table is rewritten once its recent changes reach this share of its size.
 REWRITE_SHARE = 0.25
 
+# So many appended parts are merged if together they are no larger than this.
+SMALL_PARTS = 16
+MERGED_PART_BYTES = 128 * 1024 * 1024
+
 
 class Tables:
     """The tables of a folder as they stood when it was opened; ``tables[name]`` reads one."""
@@ -77,12 +81,15 @@ class Draft(Tables):
         self._manifest.datasets[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted, without touching those it has."""
+        """Add rows to a table that is never upserted. A long tail of small additions is merged on the way."""
         if name not in self:
             self.replace(name, rows)
             return
         table = self._describe(name)
-        self._manifest.datasets[name] = {**table, "parts": [*table["parts"], self._write(name, rows)]}
+        parts, tail = table["parts"], table["parts"][-SMALL_PARTS:]
+        if len(tail) == SMALL_PARTS and estimated_bytes(self._scan(table, tail)) <= MERGED_PART_BYTES:
+            parts, rows = parts[:-SMALL_PARTS], rows.unionByName(self._scan(table, tail)).hint("rebalance")
+        self._manifest.datasets[name] = {**table, "parts": [*parts, self._write(name, rows)]}
 
     def upsert(self, name: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows with their keys, by a patch or a rewrite.
