@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.functions.aggregates import set_fingerprint
-from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
+from blotter.network.crews import CREW, CROWD_SIZE, OFFICER, attendance, crew_seats
 from blotter.operators.frames import broadcast_if_small
-from blotter.operators.pairs import pairs_within
+from blotter.operators.pairs import both_ways, pairs_within
 from blotter.operators.skew import HotGroups, join_summary
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import open_tables
@@ -19,9 +19,6 @@ from blotter.sources.store import open_tables
 DAMPING = 0.85
 ITERATIONS = 20
 
-# A crew with more officers than this is a crowd, whose officers are never paired off.
-CROWD_SIZE = 32
-
 _ITERATIONS_PER_SAVE = 5
 
 
@@ -46,7 +43,7 @@ def count_partners(seats: Saved, crowd_size: int = CROWD_SIZE) -> DataFrame:
     a cohort have the same partners there, so crowds are counted cohort by cohort instead.
     """
     small = pairs_within(seats.rows.where(F.col("size") <= crowd_size), [CREW], OFFICER, "size")
-    mates = _both_ways(small.select("a", "b").distinct())
+    mates = both_ways(small.select("a", "b").distinct())
     if seats.measures["largest"] <= crowd_size:
         return mates.groupBy(F.col("a").alias(OFFICER)).agg(F.count("*").alias("partners"))
 
@@ -56,10 +53,7 @@ def count_partners(seats: Saved, crowd_size: int = CROWD_SIZE) -> DataFrame:
     reach = meetings.groupBy(F.col("cohort_a").alias("cohort")).agg((F.sum("members_b") - 1).alias("partners"))
     in_crowds = join_summary(cohort_of, reach, ["cohort"], OFFICER).drop("cohort")
 
-    busiest = HotGroups(seats.rows, [OFFICER], seats.count)
-    for end, other in ("ab", "ba"):
-        cohorts = cohort_of.toDF(OFFICER, f"cohort_{end}")
-        mates = busiest.join(mates.withColumn(OFFICER, F.col(end)), cohorts, other, "left")
+    mates = HotGroups(seats.rows, [OFFICER], seats.count).join_ends(mates, cohort_of, "left")
     by_cohort = mates.groupBy(F.col("a").alias(OFFICER), "cohort_a", "cohort_b").agg(F.count("*").alias("partners"))
     checked = join_summary(by_cohort, meetings, ["cohort_a", "cohort_b"], OFFICER, "left")
     elsewhere = checked.where(F.isnull("members_b")).select(OFFICER, "partners")
@@ -71,16 +65,12 @@ def _cohort_meetings(crowd_seats: DataFrame, cohort_of: DataFrame) -> DataFrame:
     cohorts = cohort_of.groupBy("cohort").agg(F.min(OFFICER).alias(OFFICER), F.count("*").alias("members"))
     delegates = cohorts.select(OFFICER, F.struct("cohort", "members").alias("delegate"))
     present = crowd_seats.join(delegates, OFFICER).withColumn("size", F.count("*").over(Window.partitionBy(CREW)))
-    met = _both_ways(pairs_within(present, [CREW], "delegate", "size").select("a", "b").distinct())
+    met = both_ways(pairs_within(present, [CREW], "delegate", "size").select("a", "b").distinct())
     return met.union(delegates.select("delegate", "delegate")).selectExpr(
         "a.cohort AS cohort_a", "b.cohort AS cohort_b", "b.members AS members_b"
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-
-
 def _page_rank(seats: Saved, officers: Saved, iterations: int) -> DataFrame:
     """Each crew pools what its officers send, and each of them draws the whole pool.
 

@@ -1,58 +1,104 @@
-"""Close-knit teams of officers, found by label propagation between officers and crews."""
+"""Close-knit teams of officers, grown by merging along the strongest ties.
+
+Each incident gives an officer one unit of weight, shared equally among the ties to the others present
+(Newman, 2001). So two officers alone together are tied strongly, and two in a crowd hardly at all.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import heaviest, set_fingerprint
-from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
+from blotter.functions.aggregates import heaviest, total
+from blotter.network.crews import CREW, CROWD_SIZE, OFFICER, attendance, crew_seats
+from blotter.operators.components import follow_merges
+from blotter.operators.pairs import both_ways, pairs_within
 from blotter.operators.skew import HotGroups, join_summary
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import open_tables
 
+# A team joins another only if at least this share of all its weight goes there.
+MERGE_SHARE = 0.125
+
+# The weight of one incident. Weights are whole numbers, so that the order of adding cannot break a tie.
+_UNIT = 55_440
+
+_MAX_MERGE_STEPS = 20
+_OFFICER_NODE, _CROWD_NODE = "officer ", "crowd "
 
-def officer_communities(spark: SparkSession, data_dir: str, max_iterations: int = 10) -> DataFrame:
+
+def officer_communities(spark: SparkSession, data_dir: str, merge_share: float = MERGE_SHARE) -> DataFrame:
     """Each officer's team, named after its least officer id, and that team's size.
 
     An officer who never shares an incident is a team of one.
     """
     records = attendance(open_tables(spark, data_dir))
-    labels = propagate_labels(crew_seats(records), max_iterations)
-    teams = labels.groupBy("label").agg(F.min(OFFICER).alias("least"), F.count("*").alias("members"))
-    teamed = join_summary(labels, teams, ["label"], OFFICER)
-    return records.select(OFFICER).distinct().join(teamed, OFFICER, "left").select(
-        OFFICER,
-        F.coalesce("least", OFFICER).alias("community_id"),
-        F.coalesce("members", F.lit(1)).alias("community_size"),
+    nodes = find_teams(_ties(crew_seats(records).rows), merge_share)
+    officers = nodes.where(F.col("node").startswith(_OFFICER_NODE)).selectExpr(
+        f"substr(node, {len(_OFFICER_NODE) + 1}) AS {OFFICER}", "team"
+    )
+    teams = officers.groupBy("team").agg(F.min(OFFICER).alias("least"), F.count("*").alias("members"))
+    teamed = join_summary(officers, teams, ["team"], OFFICER)
+    everyone = records.select(OFFICER).distinct().join(teamed, OFFICER, "left")
+    return everyone.selectExpr(
+        OFFICER, f"coalesce(least, {OFFICER}) AS community_id", "coalesce(members, 1) AS community_size"
     )
 
 
-def propagate_labels(seats: Saved, max_iterations: int) -> DataFrame:
-    """Let crews and officers adopt each other's most common ``label`` until none changes.
+def find_teams(ties: DataFrame, merge_share: float) -> DataFrame:
+    """The ``team`` of each ``node``, given the ``weight`` of every tie from ``a`` to ``b`` and back.
+
+    The graph shrinks severalfold with each step of merging. Afterwards every node gets one chance to
+    move to the team it is tied to most, which undoes merges that one strong tie decided too early.
+    """
+    original = current = _save_ties(ties)
+    merges = []
+    for _ in range(_MAX_MERGE_STEPS):
+        hubs = _hubs(current)
+        moves = save(_choose_moves(current, hubs, merge_share), moved=F.expr("count_if(node <> target)"))
+        merges.append(moves)
+        if not moves.measures["moved"]:
+            break
+
+        # Applied twice, so that a node follows its target if that moves on in the same step.
+        merges.append(moves)
+        merged = hubs.join_ends(current.rows, follow_merges(merges[-2:]))
+        current = _save_ties(merged.selectExpr("target_a AS a", "target_b AS b", "weight"))
+    neighbours = _hubs(original).join(original.rows.withColumnRenamed("b", "node"), follow_merges(merges), "a")
+    pulls = neighbours.groupBy("a", "target").agg(F.sum("weight").alias("weight"))
+    return save(pulls.groupBy("a").agg(heaviest(F.col("target"), F.col("weight"))).toDF("node", "team")).rows
+
 
-    A crew votes for its leading label with the share of its officers who bear it. A crowd drawn from
-    many teams has no clear leader and so has next to no say, which keeps it from fusing those teams.
-    Votes are whole thousandths, so that ties fall the same way however rows are partitioned.
+def _ties(seats: DataFrame) -> DataFrame:
+    """A crowd is a node of its own, tied to each of its officers as weakly as they are to each other."""
+    weight = f"greatest(times * {_UNIT} div (size - 1), 1) AS weight"
+    weighted = seats.selectExpr(CREW, "size", f"'{_OFFICER_NODE}' || {OFFICER} AS node", weight)
+    in_crews = pairs_within(weighted.where(f"size <= {CROWD_SIZE}"), [CREW, "weight"], "node", "size")
+    in_crowds = weighted.where(f"size > {CROWD_SIZE}").selectExpr("node", f"'{_CROWD_NODE}' || {CREW}", "weight")
+    return both_ways(in_crews.select("a", "b", "weight").union(in_crowds), "weight")
+
+
+def _save_ties(ties: DataFrame) -> Saved:
+    return save(ties.groupBy("a", "b").agg(F.sum("weight").alias("weight")), weight=total("weight"))
+
+
+def _hubs(ties: Saved) -> HotGroups:
+    return HotGroups(ties.rows.selectExpr("a AS node"), ["node"], ties.count)
+
+
+def _choose_moves(ties: Saved, hubs: HotGroups, merge_share: float) -> DataFrame:
+    """Each node joins its most strongly tied neighbour among those that outweigh it, so no moves form a circle.
+
+    The tie must rival the node's strongest and be stronger than chance would make it. A team's tie must
+    reach ``merge_share`` as well.
+    """
+    standing = "sum(weight) AS mass, xxhash64(a), max(if(a = b, 0, weight)) AS strongest, bool_or(a = b) AS is_team"
+    standings = ties.rows.groupBy("a").agg(F.expr(f"struct({standing})"))
+    is_eligible = f"""
+        standing_b > standing_a
+        AND weight > standing_a.strongest / 2
+        AND weight / standing_a.mass > standing_b.mass / {max(ties.measures["weight"], 1)}
+        AND (weight / standing_a.mass >= {merge_share} OR NOT standing_a.is_team)
     """
-    by_officer, by_crew = (HotGroups(seats.rows, [key], seats.count) for key in (OFFICER, CREW))
-    share = F.expr("count(*) * max(times) * 1000 div max(size) AS votes")
-    leading = heaviest(F.col("label"), F.col("votes")).alias("label")
-    labels, before = seats.rows.selectExpr(OFFICER, f"{OFFICER} AS label").distinct(), None
-    for _ in range(max_iterations):
-        ballots = (
-            by_officer.join(seats.rows, labels, CREW)
-            .groupBy(CREW, "label")
-            .agg(share)
-            .groupBy(CREW)
-            .agg(leading, F.max("votes").alias("votes"))
-        )
-        tallies = by_crew.join(seats.rows, ballots, OFFICER).groupBy(OFFICER, "label").agg(F.sum("votes").alias("votes"))
-        chosen = save(tallies.groupBy(OFFICER).agg(leading), state=F.to_json(set_fingerprint(OFFICER, "label")))
-        labels = chosen.rows
-        if before:
-            before.discard()
-            if before.measures == chosen.measures:
-                break
-        before = chosen
-    return labels
+    choice = F.expr(f"coalesce(max(if({is_eligible}, struct(weight, standing_b, b), NULL)).b, a)")
+    return hubs.join_ends(ties.rows, standings.toDF("node", "standing")).groupBy("a").agg(choice).toDF("node", "target")

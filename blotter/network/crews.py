@@ -19,6 +19,9 @@ from blotter.sources.store import Tables, open_tables
 
 OFFICER, CREW = "officer_id", "crew"
 
+# A crew with more officers than this is a crowd. Only a report of the pairs themselves pairs off a crowd.
+CROWD_SIZE = 32
+
 
 def attendance(tables: Tables) -> DataFrame:
     """The stored records that name both an officer and an incident."""
@@ -54,8 +57,6 @@ def co_officer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs_within(seats.rows, [CREW, "times"], OFFICER, "size")
     pairs = pairs.groupBy("a", "b").agg(F.sum("times").alias("shared_incidents"))
     loads = records.groupBy(OFFICER).agg(F.count_distinct("incident_num").alias("load"))
-    busiest = HotGroups(seats.rows, [OFFICER], seats.count)
-    for end, other in ("ab", "ba"):
-        pairs = busiest.join(pairs.withColumn(OFFICER, F.col(end)), loads.toDF(OFFICER, f"load_{end}"), other)
+    pairs = HotGroups(seats.rows, [OFFICER], seats.count).join_ends(pairs, loads)
     overlap = "shared_incidents / (load_a + load_b - shared_incidents) AS overlap"
     return pairs.selectExpr("a AS officer_a", "b AS officer_b", "shared_incidents", overlap)

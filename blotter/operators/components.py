@@ -7,9 +7,12 @@ takes a logarithmic number of ever cheaper steps. Passing labels along would tak
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.pairs import both_ways
 from blotter.operators.skew import HotGroups
 from blotter.sources.scratch import Saved, save
 
@@ -31,35 +34,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, merges = save(_simple_edges(links)), []
     while edges.count or not merges:
         with edges:
-            hubs = HotGroups(_arcs(edges.rows), ["node"], edges.count)
-            merges.append(save(_choose_merges(edges.rows, hubs, step=len(merges))))
-            edges = save(_contract(edges.rows, hubs, merges[-1].rows))
-    components = merges.pop().rows
-    for merge in reversed(merges):
-        later = components.toDF("target", "final")
-        followed = HotGroups(merge.rows, ["target"], merge.count).join(merge.rows, later, "node", "left")
-        components = followed.select("node", F.coalesce("final", "target"))
-    return components.toDF("node", "component")
+            arcs = both_ways(edges.rows).toDF("node", "neighbour")
+            hubs = HotGroups(arcs, ["node"], edges.count)
+            merges.append(save(_choose_merges(arcs, hubs, step=len(merges))))
+            edges = save(_simple_edges(hubs.join_ends(edges.rows, merges[-1].rows).select("target_a", "target_b")))
+    return follow_merges(merges).toDF("node", "component")
 
 
-def _simple_edges(links: DataFrame) -> DataFrame:
-    ends = links.toDF("a", "b").where("a <> b")
-    return ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def follow_merges(merges: Sequence[Saved]) -> DataFrame:
+    """Chain tables of ``node`` and ``target`` into one. They shrink, so the work starts with the last."""
+    followed = merges[-1].rows
+    for merge in reversed(merges[:-1]):
+        later = followed.toDF("target", "final")
+        joined = HotGroups(merge.rows, ["target"], merge.count).join(merge.rows, later, "node", "left")
+        followed = joined.selectExpr("node", "coalesce(final, target) AS target")
+    return followed
 
 
-def _arcs(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+def _simple_edges(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_merges(edges: DataFrame, hubs: HotGroups, step: int) -> DataFrame:
-    arcs = _arcs(edges)
+def _choose_merges(arcs: DataFrame, hubs: HotGroups, step: int) -> DataFrame:
     own, other = (f"struct(xxhash64('{step}', {end}) AS draw, {end} AS id)" for end in arcs.columns)
     one_link = arcs.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS best"))
     two_links = hubs.join(arcs, one_link, "neighbour").groupBy("neighbour").agg(F.expr("min(best).id"))
     return two_links.toDF("node", "target")
-
-
-def _contract(edges: DataFrame, hubs: HotGroups, merges: DataFrame) -> DataFrame:
-    for end, other in ("ab", "ba"):
-        edges = hubs.join(edges.withColumn("node", F.expr(end)), merges.toDF("node", f"new_{end}"), other)
-    return _simple_edges(edges.select("new_a", "new_b"))

@@ -25,3 +25,8 @@ def pairs_within(members: DataFrame, group: Sequence[str], member: str, size: st
     # A fixed number of tasks, which Spark would otherwise merge because their input is small.
     tile, tasks = [*group, "_row", "_column"], settings.shuffle_partitions(spark)
     return rows.repartition(tasks, *tile).join(columns, tile).where("a < b").drop("_row", "_column")
+
+
+def both_ways(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Each pair of ``a`` and ``b`` once as it is and once reversed, with the ``kept`` columns."""
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *kept)

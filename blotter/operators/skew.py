@@ -65,6 +65,13 @@ class HotGroups:
         copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def join_ends(self, pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Look up both ends of pairs ``a``, ``b`` in a table of key and ``x``, adding ``x_a`` and ``x_b``."""
+        key, value = table.columns
+        for end, other in ("ab", "ba"):
+            pairs = self.join(pairs.withColumn(key, F.expr(end)), table.toDF(key, f"{value}_{end}"), other, how)
+        return pairs.drop(key)
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"

@@ -5,10 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import total
 from blotter.functions.categories import unexpected_gender
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
 from blotter.operators.frames import literal_frame
@@ -46,12 +45,12 @@ class FeedCheck:
 def check_feed(raw: DataFrame) -> FeedCheck:
     """Count records and null keys and name the first unexpected genders, reading just two columns."""
     by_gender = raw.groupBy(unexpected_gender(F.col("subject_gender")).alias("gender")).agg(
-        F.count("*").alias("records"), F.count_if(F.isnull(KEY)).alias("null_keys")
+        F.expr("count(*) AS records"), F.expr(f"count_if({KEY} IS NULL) AS null_keys")
     )
-    seen = Observation()
-    watched = by_gender.observe(seen, *(total(name).alias(name) for name in ("records", "null_keys")))
-    first = watched.orderBy(F.asc_nulls_last("gender")).limit(_GENDERS_NAMED_IN_LOG).collect()
-    return FeedCheck(**seen.get, unexpected_genders=[row.gender for row in first if row.gender is not None])
+    with_total = by_gender.rollup("gender").agg(F.sum("records"), F.sum("null_keys"), F.grouping_id().alias("is_total"))
+    rows = with_total.orderBy(F.desc("is_total"), F.asc_nulls_last("gender")).take(1 + _GENDERS_NAMED_IN_LOG)
+    records, null_keys = rows[0][1:3] if rows else (0, 0)
+    return FeedCheck(records, null_keys, [row.gender for row in rows if row.gender is not None])
 
 
 def admit_feed(raw: DataFrame) -> FeedCheck:

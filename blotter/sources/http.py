@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from http.client import HTTPException
+from time import sleep
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -33,7 +33,7 @@ Transport = Callable[[Request, int], Answer]
 def over_http(request: Request, attempt: int) -> Answer:
     """GET a page from the request's ``url``, first backing off if this is a retry."""
     if attempt > 1:
-        time.sleep(RETRY_WAITS[attempt - 2])
+        sleep(RETRY_WAITS[attempt - 2])
     page = {LIMIT_PARAMETER: request["page_limit"], OFFSET_PARAMETER: request["page_offset"]}
     url = request["url"] + ("&" if "?" in request["url"] else "?") + urlencode(page)
     try:
