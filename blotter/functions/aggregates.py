@@ -16,12 +16,13 @@ def heaviest(value: Column, weight: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct((-weight).alias("rank"), value.alias("value"))))["value"]
 
 
-def set_fingerprint(*member: str, over: WindowSpec | None = None) -> Column:
+def set_fingerprint(*member: str, only: Column | None = None, over: WindowSpec | None = None) -> Column:
     """A 128-bit digest of a group's distinct members that does not depend on their order.
 
-    Equal sets can be told by their fingerprints without either being gathered in one place. Hashing
-    skips nulls, so whether each column is null is hashed as well.
+    Equal sets can be told by their fingerprints without either being gathered in one place. Rows that
+    fail ``only`` are no members. Hashing skips nulls, so whether each column is null is hashed as well.
     """
-    parts = [part for name in member for part in (F.isnull(name), F.col(name))]
-    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), *parts)) for half in ("high", "low")}
+    parts = [part for name in member for part in (F.isnull(name), name)]
+    counts = F.lit(True) if only is None else only
+    halves = {half: F.bit_xor(F.when(counts, F.xxhash64(F.lit(half), *parts))) for half in ("high", "low")}
     return F.struct(*((bits.over(over) if over else bits).alias(half) for half, bits in halves.items()))

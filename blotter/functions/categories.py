@@ -1,4 +1,4 @@
-"""Spelling rules for the feed's five categories. Each strips its value, then matches it exactly."""
+"""Spelling rules for the five categories. Each takes a value that is already stripped and matches it exactly."""
 
 from __future__ import annotations
 
@@ -17,9 +17,8 @@ UNKNOWN_RACE = "Not Specified"
 PACIFIC_CODE, PACIFIC_NAME = "Nat Hawaiian/Oth Pac Islander", "Native Hawaiian/Other Pacific Islander"
 
 
-def place_name(raw: Column) -> Column:
+def place_name(value: Column) -> Column:
     """A precinct or sector in title case; placeholders become null and ``OOJ`` is spelled out."""
-    value = strip(raw)
     return (
         F.when(value.isin(*PLACEHOLDERS), None)
         .when((value == OUTSIDE_CODE) | (F.lower(value) == OUTSIDE_NAME.lower()), OUTSIDE_NAME)
@@ -27,27 +26,23 @@ def place_name(raw: Column) -> Column:
     )
 
 
-def beat_code(raw: Column) -> Column:
+def beat_code(value: Column) -> Column:
     """A beat in its own case; placeholders become null."""
-    value = strip(raw)
     return F.when(~value.isin(*PLACEHOLDERS, UNKNOWN_BEAT), value)
 
 
-def gender_name(raw: Column) -> Column:
+def gender_name(value: Column) -> Column:
     """A gender; placeholders become ``Unknown``, while null and unexpected values stay."""
-    value = strip(raw)
     return F.when(value.isin(*PLACEHOLDERS), UNKNOWN_GENDER).otherwise(value)
 
 
-def race_name(raw: Column) -> Column:
+def race_name(value: Column) -> Column:
     """A race with its one abbreviation spelled out; null and empty become ``Not Specified``."""
-    value = strip(raw)
     return F.when(value == PACIFIC_CODE, PACIFIC_NAME).when(value != "", value).otherwise(UNKNOWN_RACE)
 
 
-def unexpected_gender(raw: Column) -> Column:
+def unexpected_gender(value: Column) -> Column:
     """The cleaned gender if it is none of the expected ones, otherwise null."""
-    value = strip(raw)
     return F.when(~value.isin(*PLACEHOLDERS, *EXPECTED_GENDERS), value)
 
 
@@ -58,3 +53,8 @@ CATEGORY_RULES = {
     "subject_race": race_name,
     "subject_gender": gender_name,
 }
+
+
+def clean_category(field: str, raw: Column) -> Column:
+    """Strip a raw value of the given feed field and apply that field's rule."""
+    return CATEGORY_RULES[field](strip(raw))

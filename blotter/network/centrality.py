@@ -4,93 +4,57 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
-from blotter.functions.aggregates import set_fingerprint
-from blotter.network.crews import CREW, CROWD_SIZE, OFFICER, attendance, crew_seats
-from blotter.operators.frames import broadcast_if_small
-from blotter.operators.pairs import both_ways, pairs_within
-from blotter.operators.skew import HotGroups, join_summary
+from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
+from blotter.network.partners import count_partners
+from blotter.operators.skew import HotGroups, standing_join
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import open_tables
 
 DAMPING = 0.85
-ITERATIONS = 20
 
 _ITERATIONS_PER_SAVE = 5
 
 
-def officer_centrality(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
+def officer_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Partners, shared incidents (``strength``) and weighted PageRank of every officer with a partner."""
     seats = crew_seats(attendance(open_tables(spark, data_dir)))
-    officers = save(
-        seats.rows.groupBy(OFFICER).agg(
-            F.sum(F.expr("times * (size - 1)")).alias("strength"), F.sum("times").alias("outings")
-        )
-    )
+    totals = [F.expr("sum(times * (size - 1)) AS strength"), F.expr("sum(times) AS outings")]
+    officers = save(seats.rows.groupBy(OFFICER).agg(*totals))
     partners, scores = run_together(
         spark, [partial(count_partners, seats), partial(_page_rank, seats, officers, iterations)]
     )
     return partners.join(officers.rows, OFFICER).join(scores, OFFICER).drop("outings")
 
 
-def count_partners(seats: Saved, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """The exact number of different ``partners`` of each officer.
-
-    Small crews are paired off. Officers who stood in the very same crowds form a *cohort*, and all of
-    a cohort have the same partners there, so crowds are counted cohort by cohort instead.
-    """
-    small = pairs_within(seats.rows.where(F.col("size") <= crowd_size), [CREW], OFFICER, "size")
-    mates = both_ways(small.select("a", "b").distinct())
-    if seats.measures["largest"] <= crowd_size:
-        return mates.groupBy(F.col("a").alias(OFFICER)).agg(F.count("*").alias("partners"))
-
-    crowd_seats = seats.rows.where(F.col("size") > crowd_size)
-    cohort_of = save(crowd_seats.groupBy(OFFICER).agg(set_fingerprint(CREW).alias("cohort"))).rows
-    meetings = save(_cohort_meetings(crowd_seats, cohort_of)).rows
-    reach = meetings.groupBy(F.col("cohort_a").alias("cohort")).agg((F.sum("members_b") - 1).alias("partners"))
-    in_crowds = join_summary(cohort_of, reach, ["cohort"], OFFICER).drop("cohort")
-
-    mates = HotGroups(seats.rows, [OFFICER], seats.count).join_ends(mates, cohort_of, "left")
-    by_cohort = mates.groupBy(F.col("a").alias(OFFICER), "cohort_a", "cohort_b").agg(F.count("*").alias("partners"))
-    checked = join_summary(by_cohort, meetings, ["cohort_a", "cohort_b"], OFFICER, "left")
-    elsewhere = checked.where(F.isnull("members_b")).select(OFFICER, "partners")
-    return save(in_crowds.unionByName(elsewhere).groupBy(OFFICER).agg(F.sum("partners").alias("partners"))).rows
-
-
-def _cohort_meetings(crowd_seats: DataFrame, cohort_of: DataFrame) -> DataFrame:
-    """Each ordered pair of cohorts that share a crowd, a cohort with itself too, and the second's size."""
-    cohorts = cohort_of.groupBy("cohort").agg(F.min(OFFICER).alias(OFFICER), F.count("*").alias("members"))
-    delegates = cohorts.select(OFFICER, F.struct("cohort", "members").alias("delegate"))
-    present = crowd_seats.join(delegates, OFFICER).withColumn("size", F.count("*").over(Window.partitionBy(CREW)))
-    met = both_ways(pairs_within(present, [CREW], "delegate", "size").select("a", "b").distinct())
-    return met.union(delegates.select("delegate", "delegate")).selectExpr(
-        "a.cohort AS cohort_a", "b.cohort AS cohort_b", "b.members AS members_b"
-    )
-
-
 def _page_rank(seats: Saved, officers: Saved, iterations: int) -> DataFrame:
-    """Each crew pools what its officers send, and each of them draws the whole pool.
-
-    That would hand officers their own share back, so each also has a private pool that draws it off again.
-    """
-    weighted = HotGroups(seats.rows, [OFFICER], seats.count).join(seats.rows, officers.rows, CREW)
-    shared = weighted.selectExpr(OFFICER, f"'crew ' || {CREW} AS pool", "strength", "times AS draws")
-    private = officers.rows.selectExpr(OFFICER, f"'own ' || {OFFICER} AS pool", "strength", "-outings AS draws")
+    """An iteration shuffles only partial sums, once to the pools and once back; the links stay where they are."""
     even_share = 1 / max(officers.count, 1)
     sent = F.expr("sum(score / strength) AS pooled")
     drawn = ((1 - DAMPING) * even_share + DAMPING * F.expr("sum(pooled * draws)")).alias("score")
     scores = officers.rows.select(OFFICER, F.lit(even_share).alias("score"))
-    with save(shared.unionByName(private)) as saved:
-        by_officer, by_pool = (HotGroups(saved.rows, [key], saved.count) for key in (OFFICER, "pool"))
-
-        # Between two saves the links are broadcast or shuffled once, and every iteration reuses that.
-        links = broadcast_if_small(saved.rows)
+    with (
+        save(_pool_links(seats, officers.rows)) as links,
+        standing_join(links, OFFICER, spread_by="pool") as links_of_officers,
+        standing_join(links, "pool", spread_by=OFFICER) as links_of_pools,
+    ):
         for done in range(1, iterations + 1):
-            pools = by_officer.join(links, scores, "pool").groupBy("pool").agg(sent)
-            scores = by_pool.join(links, pools, OFFICER).groupBy(OFFICER).agg(drawn)
+            pools = links_of_officers(scores).groupBy("pool").agg(sent)
+            scores = links_of_pools(pools).groupBy(OFFICER).agg(drawn)
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = save(scores).rows
     return scores
+
+
+def _pool_links(seats: Saved, officers: DataFrame) -> DataFrame:
+    """Each crew pools what its officers send, and each of them draws the whole pool once per shared incident.
+
+    That would hand officers their own share back, so each also has a private pool that draws it off again.
+    """
+    weighted = HotGroups(seats.rows, [OFFICER], seats.count).join(seats.rows, officers, CREW)
+    shared = weighted.selectExpr(OFFICER, f"'c' || {CREW} AS pool", "strength", "times AS draws")
+    private = officers.selectExpr(OFFICER, f"'o' || {OFFICER} AS pool", "strength", "-outings AS draws")
+    return shared.unionByName(private)

@@ -42,8 +42,9 @@ def with_calendar(raw: DataFrame) -> DataFrame:
 
 
 def with_clean_categories(raw: DataFrame) -> DataFrame:
-    """Normalise precinct, sector, beat, race and gender in place."""
-    return raw.withColumns(_category_columns())
+    """Normalise precinct, sector, beat, race and gender in place. Stripping is a step apart, so it is done once."""
+    stripped, normalised = _category_columns()
+    return raw.withColumns(stripped).withColumns(normalised)
 
 
 def with_force_level(raw: DataFrame) -> DataFrame:
@@ -76,5 +77,6 @@ def _calendar_columns() -> tuple[Column, dict[str, Column]]:
 
 
 @cache
-def _category_columns() -> dict[str, Column]:
-    return {name: rule(F.col(name)) for name, rule in CATEGORY_RULES.items()}
+def _category_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    stripped = {name: strip(F.col(name)) for name in CATEGORY_RULES}
+    return stripped, {name: rule(F.col(name)) for name, rule in CATEGORY_RULES.items()}

@@ -24,8 +24,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all frames. Columns are matched by name, and are null for a frame that lacks them."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def estimated_bytes(frame: DataFrame) -> int:

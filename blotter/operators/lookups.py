@@ -15,7 +15,7 @@ from blotter.concurrency import run_together
 from blotter.functions.categories import CATEGORY_RULES
 from blotter.functions.force import UNCLASSIFIED_LEVEL, stated_level
 from blotter.functions.text import strip
-from blotter.operators.frames import broadcast_if_small, union_all
+from blotter.operators.frames import is_small, union_all
 from blotter.operators.skew import OrderedGroups
 from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, MISSING, TYPES, Lookup
 from blotter.sources.scratch import save
@@ -29,8 +29,8 @@ def names_in_records(records: DataFrame) -> DataFrame:
 
 def names_in_raw(raw: DataFrame) -> DataFrame:
     """The sightings in raw records. Each spelling is cleaned once, rather than each record."""
-    rules = {**CATEGORY_RULES, TYPES.field: lambda text: F.coalesce(strip(text), F.lit(MISSING))}
-    kind, spelling = F.col("kind"), F.col("name")
+    rules = {**CATEGORY_RULES, TYPES.field: lambda text: F.coalesce(text, F.lit(MISSING))}
+    kind, spelling = F.col("kind"), strip(F.col("name"))
     name = F.coalesce(*(F.when(kind == lookup.name, rules[lookup.field](spelling)) for lookup in LOOKUPS))
     return _first_sightings(raw, {lookup.name: lookup.field for lookup in LOOKUPS}).withColumn("name", name)
 
@@ -41,12 +41,20 @@ def grow_lookups(draft: Draft, sightings: DataFrame, skip_dangling_ids: bool = F
     A lookup row deleted by hand can leave a higher id behind in the fact table. ``skip_dangling_ids``
     starts above those too, so that no old record takes on a new name, at the price of a column scan.
     """
-    counts = {lookup.name: F.expr(f"count_if(kind = '{lookup.name}')") for lookup in LOOKUPS}
-    with save(_unseen_names(sightings, draft), **counts) as names:
-        numbered = OrderedGroups(names.rows, ["kind"], [ARRIVAL], names.count).number(names.rows, "place")
-        level = F.coalesce(stated_level(F.col("name")), F.lit(UNCLASSIFIED_LEVEL))
-        extend = partial(_extend, draft, numbered.withColumn("force_level", level), skip_dangling_ids)
-        run_together(draft.spark, [partial(extend, lookup) for lookup in LOOKUPS if names.measures[lookup.name]])
+    new_names = {it.table: F.expr(f"count_if(kind = '{it.name}' AND id IS NULL)") for it in LOOKUPS}
+    top_ids = {it.id: F.expr(f"coalesce(max(if(kind = '{it.name}', id, NULL)), 0)") for it in LOOKUPS}
+    with save(_all_names(sightings, draft), **new_names, **top_ids) as names:
+        grown = [lookup for lookup in LOOKUPS if names.measures[lookup.table]]
+        highest = {lookup.id: names.measures[lookup.id] for lookup in grown}
+        if grown and skip_dangling_ids:
+            used = [f"greatest(max({column}), {top}) AS {column}" for column, top in highest.items()]
+            highest = draft[FACTS].selectExpr(*used).first().asDict()
+
+        # Lookups of the usual size are numbered and written in one step, one file each.
+        rows = names.rows.coalesce(1) if is_small(names.rows) else names.rows
+        order = OrderedGroups(rows, ["kind"], [ARRIVAL, "name"], names.count)
+        numbered = order.scan(rows, sums={"new_names": F.isnull("id")})
+        run_together(draft.spark, [partial(_write, draft, it, numbered, highest[it.id]) for it in grown])
 
 
 def _first_sightings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -56,22 +64,25 @@ def _first_sightings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return combinations.unpivot(ARRIVAL, None, "kind", "name").groupBy("kind", "name").agg(first)
 
 
-def _unseen_names(sightings: DataFrame, tables: Tables) -> DataFrame:
-    stored = union_all(
-        tables[lookup.table].selectExpr(f"'{lookup.name}' AS kind", f"{lookup.name} AS name") for lookup in LOOKUPS
-    )
-    names = sightings.groupBy("kind", "name").agg(F.min(F.when(F.isnotnull("name"), F.col(ARRIVAL))).alias(ARRIVAL))
-    known = broadcast_if_small(stored).withColumn("is_stored", F.lit(True))
-    return names.join(known, ["kind", "name"], "left").where(f"is_stored IS NULL AND {ARRIVAL} IS NOT NULL")
-
-
-def _extend(draft: Draft, numbered: DataFrame, skip_dangling_ids: bool, lookup: Lookup) -> None:
-    stored = draft[lookup.table]
-    used = stored.select(lookup.id)
-    if skip_dangling_ids:
-        used = used.union(draft[FACTS].select(lookup.id))
-    highest = used.selectExpr(f"coalesce(max({lookup.id}), 0)").scalar()
-    added = numbered.where(f"kind = '{lookup.name}'").select(
-        (highest + F.col("place")).alias(lookup.id), F.expr(f"name AS {lookup.name}"), *lookup.attributes
-    )
-    draft.replace(lookup.table, stored.unionByName(added).hint("rebalance"))
+def _all_names(sightings: DataFrame, tables: Tables) -> DataFrame:
+    """Every stored or sighted name once; ``id`` and ``force_level`` are null for those not stored yet."""
+    stored = [
+        tables[it.table].selectExpr(f"'{it.name}' AS kind", f"{it.name} AS name", f"{it.id} AS id", *it.attributes)
+        for it in LOOKUPS
+    ]
+    merged = [F.expr(f"min(if(name IS NULL, NULL, {it})) AS {it}") for it in ("id", "force_level", ARRIVAL)]
+    names = union_all([sightings, *stored]).groupBy("kind", "name").agg(*merged)
+
+    # Null names are dropped by way of the aggregates. A filter on the name itself would be pushed down
+    # to the raw rows, and would have every one of them cleaned.
+    return names.where(f"id IS NOT NULL OR {ARRIVAL} IS NOT NULL")
+
+
+def _write(draft: Draft, lookup: Lookup, numbered: DataFrame, highest_id: int) -> None:
+    completed = {
+        lookup.id: F.expr(f"coalesce(id, {highest_id} + new_names)"),
+        lookup.name: F.expr("name"),
+        "force_level": F.coalesce("force_level", stated_level(F.expr("name")), F.lit(UNCLASSIFIED_LEVEL)),
+    }
+    rows = numbered.where(f"kind = '{lookup.name}'").withColumns(completed)
+    draft.replace(lookup.table, rows.select(*lookup.schema.names))

@@ -7,7 +7,8 @@ hurt and split only those. Without such groups they give the plain join or windo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from blotter import settings
 from blotter.operators.frames import is_small
-from blotter.sources.scratch import save
+from blotter.sources.scratch import Saved, save
 
 # How many rows of a group at the threshold the sample should catch.
 _SAMPLE_HITS = 50
@@ -58,12 +59,7 @@ class HotGroups:
         Their rows are salted by the ``spread_by`` column, and their matches in ``few`` are copied to
         every salt. Other rows are neither salted nor copied.
         """
-        if not self:
-            return many.join(few, self.keys, how)
-        salts = F.when(self.is_hot(), self.pieces).otherwise(1)
-        salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-        copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return self.salt(many, spread_by).join(self.copy(few), self.salted_keys, how).drop("_salt")
 
     def join_ends(self, pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Look up both ends of pairs ``a``, ``b`` in a table of key and ``x``, adding ``x_a`` and ``x_b``."""
@@ -72,18 +68,50 @@ class HotGroups:
             pairs = self.join(pairs.withColumn(key, F.expr(end)), table.toDF(key, f"{value}_{end}"), other, how)
         return pairs.drop(key)
 
+    @property
+    def salted_keys(self) -> list[str]:
+        return [*self.keys, "_salt"] if self else self.keys
+
+    def salt(self, many: DataFrame, spread_by: str) -> DataFrame:
+        """Deal the rows of hot groups to their pieces. The salt is a hash, so a task that is run again agrees."""
+        return many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), self._salts())) if self else many
+
+    def copy(self, few: DataFrame) -> DataFrame:
+        """Repeat the rows of hot groups for each of their pieces."""
+        return few.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1))) if self else few
+
+    def _salts(self) -> Column:
+        return F.when(self.is_hot(), self.pieces).otherwise(1).cast("long")
+
+
+def join_saved(rows: DataFrame, saved: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a saved table with one row per key: broadcast if it is small, else with hot keys salted."""
+    if is_small(saved):
+        return rows.join(F.broadcast(saved), list(keys), how)
+    return HotGroups(rows, keys).join(rows, saved, spread_by, how)
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, which is saved first so that its size is known.
+    """Join rows to an aggregate with one row per key, which is saved first so that its size is known."""
+    return join_saved(rows, save(summary).rows, keys, spread_by, how)
+
+
+@contextmanager
+def standing_join(table: Saved, key: str, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: yield a function that joins a table to any frame with one row per key.
 
-    A small summary is broadcast. A large one is shuffled, with hot keys salted by ``spread_by``.
+    The table is salted, partitioned and sorted once and then cached, so that each join moves only the
+    other side. A lost executor's share is rebuilt from the saved files.
     """
-    saved = save(summary).rows
-    if is_small(saved):
-        return rows.join(F.broadcast(saved), list(keys), how)
-    return HotGroups(rows, keys).join(rows, saved, spread_by, how)
+    hot = HotGroups(table.rows, [key], table.count)
+    keys, tasks = hot.salted_keys, settings.shuffle_partitions(table.rows.sparkSession)
+    laid_out = hot.salt(table.rows, spread_by).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda other: laid_out.join(hot.copy(other).hint("merge"), keys).drop("_salt")
+    finally:
+        laid_out.unpersist()
 
 
 class OrderedGroups:

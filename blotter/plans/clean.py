@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.categories import unexpected_gender
+from blotter.functions.text import strip
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
 from blotter.operators.frames import literal_frame
 from blotter.schemas import CLEANED_RECORD, KEY
@@ -44,10 +45,13 @@ class FeedCheck:
 
 def check_feed(raw: DataFrame) -> FeedCheck:
     """Count records and null keys and name the first unexpected genders, reading just two columns."""
-    by_gender = raw.groupBy(unexpected_gender(F.col("subject_gender")).alias("gender")).agg(
-        F.expr("count(*) AS records"), F.expr(f"count_if({KEY} IS NULL) AS null_keys")
+    with_total = (
+        raw.groupBy("subject_gender")
+        .agg(F.expr("count(*) AS records"), F.expr(f"count_if({KEY} IS NULL) AS null_keys"))
+        .withColumn("gender", unexpected_gender(strip(F.col("subject_gender"))))
+        .rollup("gender")
+        .agg(F.sum("records"), F.sum("null_keys"), F.grouping_id().alias("is_total"))
     )
-    with_total = by_gender.rollup("gender").agg(F.sum("records"), F.sum("null_keys"), F.grouping_id().alias("is_total"))
     rows = with_total.orderBy(F.desc("is_total"), F.asc_nulls_last("gender")).take(1 + _GENDERS_NAMED_IN_LOG)
     records, null_keys = rows[0][1:3] if rows else (0, 0)
     return FeedCheck(records, null_keys, [row.gender for row in rows if row.gender is not None])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.categories import CATEGORY_RULES
+from blotter.functions.categories import CATEGORY_RULES, clean_category
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, with_calendar, with_force_level
 from blotter.operators.keys import keep_first
 from blotter.operators.star import as_stored, with_ids
@@ -33,7 +33,7 @@ def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw spelling of the five categories becomes, and how often it occurs."""
     spellings = _feed(spark, data_dir).unpivot([], list(CATEGORY_RULES), "field", "raw_value")
     raw = F.col("raw_value")
-    clean = F.coalesce(*(F.when(F.col("field") == name, rule(raw)) for name, rule in CATEGORY_RULES.items()))
+    clean = F.coalesce(*(F.when(F.col("field") == name, clean_category(name, raw)) for name in CATEGORY_RULES))
     return spellings.groupBy("field", raw).agg(clean.alias("clean_value"), F.count("*").alias("records"))
 
 
@@ -93,4 +93,4 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _before_and_after(raw: DataFrame, field: str) -> DataFrame:
     value = F.col(field)
-    return raw.select("feed_seq", value.alias("raw_value"), CATEGORY_RULES[field](value).alias("clean_value"))
+    return raw.select("feed_seq", value.alias("raw_value"), clean_category(field, value).alias("clean_value"))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import heaviest, total
-from blotter.functions.categories import PLACEHOLDERS, beat_code, place_name, unexpected_gender
+from blotter.functions.categories import PLACEHOLDERS, clean_category, unexpected_gender
 from blotter.functions.dates import occurrence_date
 from blotter.functions.force import stated_level
 from blotter.functions.records import all_of
+from blotter.functions.text import strip
 from blotter.operators.cleaning import require_feed_fields
 from blotter.operators.frames import literal_frame
 from blotter.operators.skew import OrderedGroups
@@ -21,7 +22,7 @@ from blotter.sources.store import open_tables, publish_table
 def check_gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unexpected genders that cleaning warns about and keeps, sorted, with their frequencies."""
     feed = open_tables(spark, data_dir)["feed_records"]
-    unexpected = feed.select(unexpected_gender(F.col("subject_gender")).alias("value")).dropna()
+    unexpected = feed.select(unexpected_gender(strip(F.col("subject_gender"))).alias("value")).dropna()
     counts = save(unexpected.groupBy("value").agg(F.count("*").alias("records")))
     return OrderedGroups(counts.rows, [], ["value"], counts.count).number(counts.rows, "position")
 
@@ -85,7 +86,7 @@ def _feed_rules() -> dict[str, Column]:
         "bad_time": time.isNotNull() & date.isNull(),
         "future_date": date > F.col("fetched_at").cast("date"),
         "no_force_level": stated_level(F.col("incident_type")).isNull(),
-        "no_precinct": place_name(F.col("precinct")).isNull(),
-        "no_beat": beat_code(F.col("beat")).isNull(),
-        "odd_gender": unexpected_gender(F.col("subject_gender")).isNotNull(),
+        "no_precinct": clean_category("precinct", F.col("precinct")).isNull(),
+        "no_beat": clean_category("beat", F.col("beat")).isNull(),
+        "odd_gender": unexpected_gender(strip(F.col("subject_gender"))).isNotNull(),
     }

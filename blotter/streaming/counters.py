@@ -70,7 +70,7 @@ def keep_late_arrivals(deliveries: DataFrame, store: Store, interval: str | None
     )
 
     def publish(draft: Draft, all_counts: DataFrame) -> None:
-        draft.replace(LATE_ARRIVALS, all_counts)
+        draft.replace(LATE_ARRIVALS, all_counts.repartition(1))
 
     return start_job(LATE_ARRIVALS, counts, store, publish, interval, output_mode="complete")
 

@@ -8,11 +8,12 @@ from random import Random
 
 import pytest
 
-from blotter.network.centrality import count_partners, officer_centrality
+from blotter.network.centrality import officer_centrality
 from blotter.network.communities import officer_communities
 from blotter.network.crews import attendance, crew_seats
 from blotter.network.exposure import officer_exposure_hops
 from blotter.network.groups import linked_incidents, officer_groups
+from blotter.network.partners import count_partners
 from blotter.operators.components import connected_components
 from blotter.sources.store import open_tables
 from tests.helpers import LOOKUP_ROWS, facts, rows_of, write_tables
@@ -115,11 +116,11 @@ def test_centrality(session, records, data_dir, iterations):
     assert rows_of(officer_centrality(session, data_dir, iterations)) == expected
 
 
-@pytest.mark.parametrize("crowd_size", [1, 2, 1000])
-def test_partners_do_not_depend_on_what_counts_as_a_crowd(spark, records, data_dir, crowd_size):
+@pytest.mark.parametrize("tier_ratio", [2, 6, 1000])
+def test_partners_do_not_depend_on_how_crews_are_tiered(spark, records, data_dir, tier_ratio):
     seats = crew_seats(attendance(open_tables(spark, data_dir)))
     expected = [(officer, len(partners)) for officer, partners in links_between(records).items() if partners]
-    assert rows_of(count_partners(seats, crowd_size)) == sorted(expected)
+    assert rows_of(count_partners(seats, tier_ratio)) == sorted(expected)
 
 
 def test_squads_are_recovered_although_crowds_and_stray_pairs_join_them(session, tmp_path):
