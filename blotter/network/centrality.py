@@ -16,7 +16,8 @@ from blotter.sources.store import open_tables
 
 DAMPING = 0.85
 
-_ITERATIONS_PER_SAVE = 5
+# Every task is sent the whole plan since the last save, so long chains cost more than they spare.
+_ITERATIONS_PER_SAVE = 2
 
 
 def officer_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -35,7 +36,7 @@ def _page_rank(seats: Saved, officers: Saved, iterations: int) -> DataFrame:
     even_share = 1 / max(officers.count, 1)
     sent = F.expr("sum(score / strength) AS pooled")
     drawn = ((1 - DAMPING) * even_share + DAMPING * F.expr("sum(pooled * draws)")).alias("score")
-    scores = officers.rows.select(OFFICER, F.lit(even_share).alias("score"))
+    scores, saved = officers.rows.select(OFFICER, F.lit(even_share).alias("score")), None
     with (
         save(_pool_links(seats, officers.rows)) as links,
         standing_join(links, OFFICER, spread_by="pool") as links_of_officers,
@@ -45,7 +46,8 @@ def _page_rank(seats: Saved, officers: Saved, iterations: int) -> DataFrame:
             pools = links_of_officers(scores).groupBy("pool").agg(sent)
             scores = links_of_pools(pools).groupBy(OFFICER).agg(drawn)
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
-                scores = save(scores).rows
+                saved = save(scores, replacing=saved)
+                scores = saved.rows
     return scores
 
 

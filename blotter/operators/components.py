@@ -33,11 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` that a two-column frame links to another, a node that names its ``component``."""
     edges, merges = save(_simple_edges(links)), []
     while edges.count or not merges:
-        with edges:
-            arcs = both_ways(edges.rows).toDF("node", "neighbour")
-            hubs = HotGroups(arcs, ["node"], edges.count)
-            merges.append(save(_choose_merges(arcs, hubs, step=len(merges))))
-            edges = save(_simple_edges(hubs.join_ends(edges.rows, merges[-1].rows).select("target_a", "target_b")))
+        arcs = both_ways(edges.rows).toDF("node", "neighbour")
+        hubs = HotGroups(arcs, ["node"], edges.count)
+        merges.append(save(_choose_merges(arcs, hubs, step=len(merges))))
+        merged = hubs.join_ends(edges.rows, merges[-1].rows).select("target_a", "target_b")
+        edges = save(_simple_edges(merged), replacing=edges)
     return follow_merges(merges).toDF("node", "component")
 
 

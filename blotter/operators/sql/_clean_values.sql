@@ -42,6 +42,7 @@ SELECT * EXCLUDE (places) REPLACE (
     month(incident_date) AS incident_month,
     dayname(incident_date) AS day_of_week,
     incident_time[:2]::BIGINT AS hour_of_day,
-    try_cast(regexp_extract(incident_type_raw, '(?i)level' || {{_white_space}} || '*(\d+)', 1) AS BIGINT) AS force_level,
+    try_cast(regexp_extract(incident_type_raw, '(?i)level' || {{_white_space}} || '*(\d+)', 1) AS BIGINT)
+        AS force_level,
     'Level ' || force_level AS force_level_label
 FROM titled

@@ -64,8 +64,10 @@ def upsert_facts(draft: Draft, records: DataFrame) -> LoadCounts:
 
 
 def _merge(loaded: DataFrame, stored: DataFrame, how: str, seen: Observation) -> DataFrame:
-    tallies = {"new": f"NOT {_IS_STORED}", "updated": _IS_STORED, **_VIOLATIONS}
+    """Pair loaded and stored rows by key, tally them into ``seen``, and take each column from its rightful side."""
     pairs = loaded.alias("loaded").join(stored.alias("stored"), F.expr(f"loaded.{KEY} = stored.{KEY}"), how)
-    watched = pairs.observe(seen, *(F.expr(f"count_if(is_loaded AND {test}) AS `{name}`") for name, test in tallies.items()))
-    overwrites = {**dict.fromkeys(TABLE_SCHEMAS[FACTS].names, "is_loaded"), "created_at": f"NOT {_IS_STORED}"}
-    return watched.selectExpr(*(f"if({when}, loaded.{name}, stored.{name}) AS {name}" for name, when in overwrites.items()))
+    tests = {"new": f"NOT {_IS_STORED}", "updated": _IS_STORED, **_VIOLATIONS}
+    tallies = [F.expr(f"count_if(is_loaded AND {test})").alias(name) for name, test in tests.items()]
+    overwritten = {**dict.fromkeys(TABLE_SCHEMAS[FACTS].names, "is_loaded"), "created_at": f"NOT {_IS_STORED}"}
+    columns = [f"if({when}, loaded.{name}, stored.{name}) AS {name}" for name, when in overwritten.items()]
+    return pairs.observe(seen, *tallies).selectExpr(*columns)

@@ -17,7 +17,8 @@ pulls AS (
 ),
 loaded AS (
     SELECT pull_id, uniqueid,
-        pull_id = min(pull_id) OVER (PARTITION BY uniqueid) AND uniqueid NOT IN (SELECT uniqueid FROM incidents) AS is_new
+        pull_id = min(pull_id) OVER (PARTITION BY uniqueid)
+            AND uniqueid NOT IN (SELECT uniqueid FROM incidents) AS is_new
     FROM fetched JOIN pulls USING (pull_id) WHERE errors IS NULL
 )
 SELECT pull_id,

@@ -69,15 +69,22 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and beats that dominate the newest download, such as catch-all ids."""
-    fields = [*ENTITY_IDS, "beat"]
-    values = open_tables(spark, data_dir)["feed_records"].unpivot([], fields, "field", "value")
-    leaders = F.expr(f"approx_top_k(value, {int(1 / FREQUENT_SHARE) + 1}, {TRACKED_VALUES})")
+    # No more values than these can reach the share, with one place to spare for null.
+    places = int(1 / FREQUENT_SHARE) + 2
+    sketches = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.count(field).alias("field_records"),
+            F.expr(f"approx_top_k({field}, {places}, {TRACKED_VALUES})").alias("leaders"),
+        )
+        for field in (*ENTITY_IDS, "beat")
+    ]
     return (
-        values.where(F.isnotnull("value"))
-        .groupBy("field")
-        .agg(F.count("*").alias("field_records"), leaders.alias("leaders"))
+        open_tables(spark, data_dir)["feed_records"]
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
         .select("field", F.inline("leaders").alias("value", "records_estimate"), "field_records")
-        .where(F.col("records_estimate") >= FREQUENT_SHARE * F.col("field_records"))
+        .where(F.isnotnull("value") & (F.col("records_estimate") >= FREQUENT_SHARE * F.col("field_records")))
     )
 
 

@@ -60,12 +60,14 @@ def review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, see
     The records with the least hash of their key are drawn. Each task keeps only its own best per
     stratum, so next to nothing is shuffled. ``weight`` is how many records each drawn one stands for.
     """
-    view = star_view(open_tables(spark, data_dir), PRECINCTS)
-    records = view.select(KEY, F.struct("precinct_name", "force_level").alias("stratum"))
-    lottery = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), KEY), KEY)
+    strata = ["precinct_name", "force_level"]
+    records = star_view(open_tables(spark, data_dir), PRECINCTS).select(KEY, *strata)
+    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), KEY), KEY)
     drawn = records.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_stratum)
-    sizes = view.groupBy("precinct_name", "force_level").count().selectExpr(
-        "struct(precinct_name, force_level) AS stratum", "count AS stratum_records"
-    )
+
+    # As a struct, a stratum without a precinct is equal to itself.
+    stratum = F.struct(*strata).alias("stratum")
+    sizes = records.groupBy(*strata).count().select(stratum, F.col("count").alias("stratum_records"))
     weight = F.col("stratum_records") / F.least("stratum_records", F.lit(per_stratum))
-    return drawn.join(sizes, "stratum").select(KEY, "stratum.*", "stratum_records", weight.alias("weight"))
+    sized = drawn.select(KEY, stratum).join(sizes, "stratum")
+    return sized.select(KEY, "stratum.*", "stratum_records", weight.alias("weight"))

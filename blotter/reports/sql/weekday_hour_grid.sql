@@ -3,7 +3,9 @@ WITH hours AS (
         n // 24 + 1 AS weekday_number
     FROM range(168) week(n)
 ),
-used AS (SELECT * FROM ({{star_join}}) SEMI JOIN hours USING (day_of_week, hour_of_day) WHERE precinct_name IS NOT NULL),
+used AS (
+    SELECT * FROM ({{star_join}}) SEMI JOIN hours USING (day_of_week, hour_of_day) WHERE precinct_name IS NOT NULL
+),
 grid AS (
     SELECT precinct_name, count(*) AS week_total, unnest((SELECT list(hours) FROM hours), recursive := true)
     FROM used GROUP BY precinct_name

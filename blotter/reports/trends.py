@@ -136,7 +136,7 @@ def daily_spikes(
 
 
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from occurrence to first load by month, to judge when a month's figures are complete.
+    """Days from occurrence to first load by month, to tell when a month's figures are complete.
 
     The exact median is read from a histogram of lags, which is tiny next to the records.
     """

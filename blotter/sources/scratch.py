@@ -52,14 +52,19 @@ class Saved:
         self.folder.remove()
 
 
-def save(frame: DataFrame, **measures: Column) -> Saved:
-    """Write a frame to scratch space, taking its row count and the given aggregates along the way."""
+def save(frame: DataFrame, replacing: Saved | None = None, **measures: Column) -> Saved:
+    """Write a frame to scratch space, taking its row count and the given aggregates along the way.
+
+    A loop names its previous table as ``replacing``, which is freed once the new one is complete.
+    """
     spark = frame.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "table")
     seen = Observation()
     named = [value.alias(name) for name, value in measures.items()]
     frame.observe(seen, F.count("*").alias("count"), *named).write.mode("append").parquet(folder.location)
     measured = dict(seen.get)
+    if replacing:
+        replacing.discard()
     rows = spark.read.schema(frame.schema).parquet(folder.location)
     return Saved(rows, measured.pop("count"), measured, folder)
 

@@ -9,7 +9,8 @@ WITH sightings AS (
 )
 SELECT officer_id, first_date, max(incident_date) AS last_date, count(DISTINCT incident_num) AS incident_count
 FROM (
-    SELECT *, max(incident_date) FILTER (opens_burst) OVER (PARTITION BY officer_id ORDER BY incident_date) AS first_date
+    SELECT *,
+        max(incident_date) FILTER (opens_burst) OVER (PARTITION BY officer_id ORDER BY incident_date) AS first_date
     FROM sightings
 )
 GROUP BY officer_id, first_date HAVING incident_count >= 3

@@ -16,20 +16,23 @@ RAW_VALUES = {
     "incident_num": ["1", "2", "3", "10", "02", "None", "", None],
     "incident_type": [
         *("Level 1 - Hold", " Level 2 - Spray\n", "level3", "Sublevel\xa0010", "Level II", "Level x, LEVEL 2"),
-        *("Level 99999999999999999999", "None", "", "　", None),
+        *("Level 99999999999999999999", "None", "", "\u3000", None),
     ],
     "occured_date_time": [
         *(f"2021-03-{day:02d}T02:30:00.000" for day in (1, 4, 8, 11, 14, 15, 19)),
         *("2020-02-29 23:59:59.999999999", "2019-02-29T10:00", "2024-12-31", "2025-01-04T00:00", "0001-01-01"),
         *("0000-01-01", "2021-03-14T24:00", "2021-03-14T02:30:00Z", "2021-03-14\n", "1582-10-10", "", None),
     ],
-    "precinct": ["Harborside", "HARBORSIDE\x1f", "old kiln", "OOJ", "ooj", "OUT OF jurisdiction", "o'dell 9a", "-", None],
+    "precinct": [
+        *("Harborside", "HARBORSIDE\x1f", "old kiln", "o'dell 9a"),
+        *("OOJ", "ooj", "OUT OF jurisdiction", "-", None),
+    ],
     "sector": ["ALDER", "\tüber-weir", "WILLOW_2B", " OOJ ", "", None],
     "beat": ["A11", "a11", " 99", "099", "-", "NULL", 'a,"b"\r\nc\\', None],
     "officer_id": ["1", "1", "1", "01", "2", " 2", None],
     "subject_id": ["7", "7", "8", "", None],
     "subject_race": ["White", "white ", "Nat Hawaiian/Oth Pac Islander\xa0", "Métis", "-", "", None],
-    "subject_gender": ["Male", "Female", " male", "\U0001f600", "Ｘ", "-", "", None],
+    "subject_gender": ["Male", "Female", " male", "\U0001f600", "\uff38", "-", "", None],
 }
 BROKEN_JSON = [None, "", " ", "<html>", '{"error": true}', '[{"uniqueid": "a"', "[null]", "[[]]", "[] []", "null", "7"]
 
@@ -58,7 +61,8 @@ def _raw(random: Random, keyless: float = 0.0) -> dict:
 
 def _moment(random: Random) -> datetime | None:
     """Times around a clock change, with fractions of a second."""
-    moment = datetime(2021, 3, 14, 2) + timedelta(days=random.choice([0, 0, 7, 30, 91]), seconds=random.uniform(-9e3, 9e3))
+    offset = timedelta(days=random.choice([0, 0, 7, 30, 91]), seconds=random.uniform(-9e3, 9e3))
+    moment = datetime(2021, 3, 14, 2) + offset
     return random.choice([moment, moment, moment, None])
 
 
@@ -76,7 +80,10 @@ def _batches(random: Random) -> list[dict]:
 def _json_records(random: Random, count: int, keyless: float = 0.0) -> str:
     extras = [{}, {}, {"officer_id": 12}, {"Beat": "x", "grid": {"beat": [1, None]}}, {"flag": False}, {"flag": "1"}]
     records = [{**_raw(random, keyless), **random.choice(extras)} for _ in range(count)]
-    sparse = [{name: value for name, value in it.items() if value is not None or random.random() < 0.5} for it in records]
+    sparse = [
+        {name: value for name, value in record.items() if value is not None or random.random() < 0.5}
+        for record in records
+    ]
     return json.dumps(sparse, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
 
 
@@ -108,12 +115,13 @@ def _answers(random: Random) -> list[dict]:
 def _fact(random: Random, key: str) -> dict:
     """Dates sit on the edges of the reports' periods, and some lookup ids dangle, also above the highest."""
     days = [0] * 12 + [1, 1, 27, 28, 30, 31, 56, 57, 62, 179, 180, 365, 1100, -44000]
+    times = ["00:00", "00:29", "00:30", "00:31", "01:01", "23:59", "24:00", "1:00", "", None]
     return {
         "uniqueid": key,
         "incident_num": random.choice(["None", "1", str(random.randrange(60)), str(random.randrange(200)), ""]),
         "type_id": random.choice([1, 1, 1, 2, 2, 3, 5, 6]),
         "incident_date": random.choice([None, *(date(2021, 3, 14) + timedelta(day) for day in days)]),
-        "incident_time": random.choice(["00:00", "00:29", "00:30", "00:31", "01:01", "23:59", "24:00", "1:00", "", None]),
+        "incident_time": random.choice(times),
         "incident_year": random.choice([2021, 2021, 2021, 2018, 2024, 1990, 999, None]),
         "day_of_week": random.choice([*WEEKDAYS, "monday", None]),
         "hour_of_day": random.choice([0, 5, 6, 10, 21, 22, 23, 24, -1, None]),

@@ -65,7 +65,8 @@ def facts(rows: Iterable[dict]) -> list[dict]:
 
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(TABLE_SCHEMAS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def table_frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -104,7 +105,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     tolerant = [
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
         for row in rows_of(expected)

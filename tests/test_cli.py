@@ -60,7 +60,8 @@ def test_watching_a_folder_lets_the_later_file_win(spark, run, inbox, tmp_path):
 def test_a_refresh_tells_how_it_ended(run, tmp_path, monkeypatch, http_status, exit_status, says):
     answer = (http_status, json.dumps([record("a")]))
     monkeypatch.setattr(cli, "request_live", partial(request_live, transport=lambda *_: answer))
-    status, output = run("refresh", "--url", "https://feed.invalid", "--store", tmp_path / "s", "--work", tmp_path / "w")
+    folders = ("--store", tmp_path / "store", "--work", tmp_path / "work")
+    status, output = run("refresh", "--url", "https://feed.invalid", *folders)
     assert status == exit_status
     assert says in output
 

@@ -31,13 +31,13 @@ def texts_of(pieces):
 
 
 @a_few_batches
-@given(texts_of(WHITE_SPACE + "aé​﻿\U0001f600"))
+@given(texts_of(WHITE_SPACE + "aé\u200b\ufeff\U0001f600"))
 def test_strip_removes_what_python_removes(spark, texts):
     assert evaluate(spark, strip, texts) == [text.strip() for text in texts]
 
 
 @a_few_batches
-@given(texts_of("aZ éÖßǆİﬁ-'_9$\\\n\xa0́中\U0001f600\U00010428"))
+@given(texts_of("aZ éÖßǆİﬁ-'_9$\\\n\xa0\u0301中\U0001f600\U00010428"))
 @example(["OLD  KILN", "o'dell 9a", "ΟΔΟΣ ΟΔΟΣ"])
 def test_title_case_agrees_with_python(spark, texts):
     assert evaluate(spark, title_case, texts) == [text.title() for text in texts]
@@ -78,7 +78,8 @@ def decode(text):
 # Deliberately corrupted JSON, made up for the test.
 @a_few_batches
 @given(texts_of(["[", "]", "[", "]", "{}", '{"beat":1}', ",", " ", "null", '"', "1", "\\", "[{}]"]))
-@example(["[{'beat': 1}]", '[{"beat": NaN}]', '[{"beat": 01}]', '[{"a": "\n"}]', "[{},]", "[{}] x", "[],[]", "﻿[]"])
+@example(["[{'beat': 1}]", '[{"beat": NaN}]', '[{"beat": 01}]', '[{"a": "\n"}]'])
+@example(["[{},]", "[{}] x", "[],[]", "\ufeff[]"])
 def test_json_is_judged_as_a_strict_parser_judges_it(spark, texts):
     decoded = [decode(text) for text in texts]
     lists = [it[0] if it and isinstance(it[0], list) else [None] for it in decoded]
@@ -89,7 +90,7 @@ def test_json_is_judged_as_a_strict_parser_judges_it(spark, texts):
 
 def test_json_values_become_text_and_the_last_of_two_keys_wins(spark):
     text = r"""[{"uniqueid": "007", "officer_id": 123456789012345678901234567890, "Beat": "ignored",
-        "sector": "first", "sector": null, "precinct": "É ", "subject_id": {"a": [true]}}]"""
+        "sector": "first", "sector": null, "precinct": "\u00c9 ", "subject_id": {"a": [true]}}]"""
     [[parsed]] = evaluate(spark, parse_records, [text])
     assert {field: value for field, value in parsed.items() if value is not None} == {
         "uniqueid": "007",

@@ -52,7 +52,8 @@ def session(request):
 
 def links_between(records, node="officer_id", shared="incident_num"):
     """For each node, its neighbours and how many ``shared`` ids they have in common."""
-    links, groups = {row[node]: Counter() for row in records if "None" not in (row[node], row["incident_num"])}, defaultdict(set)
+    links = {row[node]: Counter() for row in records if "None" not in (row[node], row["incident_num"])}
+    groups = defaultdict(set)
     for row in records:
         if "None" not in (row[node], row[shared]):
             groups[row[shared]].add(row[node])
@@ -97,10 +98,10 @@ def test_two_long_chains_are_two_components(spark):
 def test_exposure_hops(session, records, data_dir):
     links = links_between(records)
     reach = {origin: distances(links, origin) for origin in ("61", "129", "200", "204")}
-    expected = [
-        (officer, *min(((hops[officer], origin) for origin, hops in reach.items() if officer in hops), default=(None, None)))
-        for officer in sorted(links)
-    ]
+    expected = []
+    for officer in sorted(links):
+        routes = [(hops[officer], origin) for origin, hops in reach.items() if officer in hops]
+        expected.append((officer, *min(routes, default=(None, None))))
     assert rows_of(officer_exposure_hops(session, data_dir)) == expected
 
 

@@ -18,7 +18,10 @@ from blotter.sources.scratch import save, shared_folder
 from blotter.sources.store import Store
 from tests.helpers import rows_of
 
-TRICKY_TEXTS = [None, "", " a ", "007", "NULL", '"', '""', '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#x", "\x1f", "é ", "\0"]
+TRICKY_TEXTS = [
+    *(None, "", " a ", "007", "NULL", '"', '""', '\\"', "a,b"),
+    *("a\nb", "a\r\nb", "\r", "#x", "\x1f", "é\u2028", "\0"),
+]
 NOTES = struct_of(text=TEXT, id=NUMBER)
 
 
