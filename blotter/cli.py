@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import catalog
@@ -37,7 +38,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("blotter").setLevel(logging.INFO)
     if args.run is _list:
         return _list()
-    return int(bool(args.run(spark or build_session(), args)))
+    try:
+        return int(bool(args.run(spark or build_session(), args)))
+    except AnalysisException as mistake:
+        print(failure_message(mistake))
+        return 1
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> bool:

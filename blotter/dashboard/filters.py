@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.concurrency import run_together
 from blotter.functions.aggregates import total
 from blotter.functions.records import all_of
 from blotter.operators.star import star_view
@@ -86,11 +87,9 @@ class FacetFilter:
         """
         facets = self._view.select(*FACETS.values())
         has_value = {facet: F.isnotnull(column) for facet, column in FACETS.items()}
-        is_ordinary = (
-            not facets.where(all_of(has_value.values())).isEmpty()
-            and facets.where(F.col("incident_year") <= UNDATED_YEAR).isEmpty()
-        )
-        if is_ordinary:
+        complete, negative = facets.where(all_of(has_value.values())), facets.where(f"incident_year <= {UNDATED_YEAR}")
+        none_complete, none_negative = run_together(facets.sparkSession, [complete.isEmpty, negative.isEmpty])
+        if none_negative and not none_complete:
             return has_value
         filled = [F.count(column).alias(facet) for facet, column in FACETS.items()]
         summary = facets.agg(*_year_bounds(), *filled).first()

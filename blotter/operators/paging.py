@@ -17,7 +17,7 @@ from blotter.operators.skew import OrderedGroups
 from blotter.sources.http import FIRST_ERROR_STATUS, MAX_ATTEMPTS, RETRY_WAITS
 
 DOWNLOAD = ["pull_id", "source_id"]
-_PAGE = [*DOWNLOAD, "page_offset"]
+PAGE = [*DOWNLOAD, "page_offset"]
 
 
 def choose_pages(answers: DataFrame, cap: int | None = None) -> DataFrame:
@@ -35,11 +35,11 @@ def choose_pages(answers: DataFrame, cap: int | None = None) -> DataFrame:
     records, is_full = F.col("records"), F.col("records") >= F.col("page_limit")
     earliest_good = F.min(F.when(records.isNotNull(), F.struct("attempt", "response_id", "records")))
     pages = (
-        spread_if_narrow(answers, *_PAGE)
+        spread_if_narrow(answers, *PAGE)
         .withColumn("records", F.when(usable, F.array_size(parse_records(F.col("body")))))
-        .groupBy(*_PAGE, "page_limit")
+        .groupBy(*PAGE, "page_limit")
         .agg(earliest_good.alias("answer"), F.max("requested_at").alias("requested_at"))
-        .select(*_PAGE, "page_limit", "requested_at", "answer.*")
+        .select(*PAGE, "page_limit", "requested_at", "answer.*")
     )
     scanned = OrderedGroups(answers, DOWNLOAD, ["page_offset"]).scan(
         pages, sums={"full_pages": is_full, "end_pos": records}
@@ -72,9 +72,9 @@ def download_outcomes(pages: DataFrame) -> DataFrame:
 
 def page_records(answers: DataFrame, pages: DataFrame, cap: int | None = None) -> DataFrame:
     """The records of the chosen pages that are read, with their ``record_pos`` in the download, from 0."""
-    answer = [*_PAGE, "response_id"]
+    answer = [*PAGE, "response_id"]
     wanted = broadcast_if_small(pages).where("is_read").select(*answer, "first_pos")
-    bodies = spread_if_narrow(answers, *_PAGE).join(wanted, answer)
+    bodies = spread_if_narrow(answers, *PAGE).join(wanted, answer)
     records = bodies.select(*DOWNLOAD, "first_pos", F.posexplode(parse_records(F.col("body")))).select(
         *DOWNLOAD, (F.col("first_pos") + F.col("pos")).alias("record_pos"), "col.*"
     )

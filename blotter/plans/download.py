@@ -15,6 +15,7 @@ from blotter.operators.skew import HotGroups
 from blotter.schemas import FEED_RECORD, NUMBER, struct_of
 from blotter.sources.endpoints import request_recorded
 from blotter.sources.exports import JSON_LINES, Export
+from blotter.sources.http import MAX_ATTEMPTS
 from blotter.sources.scratch import save, session_folder
 from blotter.sources.store import open_tables
 
@@ -45,7 +46,7 @@ def download_snapshots(answers: DataFrame, snapshot_dir: str, cap: int | None =
             F.count(failure).alias("failures"),
             F.min(failure).alias("first_failure"),
         )
-        pulls = [_describe(row) for row in sorted(by_pull.collect())]
+        pulls = [Pull(row.pull_id, row.finished_at, _error(row, answers)) for row in sorted(by_pull.collect())]
         complete = [pull.pull_id for pull in pulls if not pull.error]
         if complete:
             records = page_records(answers.where(F.col("pull_id").isin(complete)), pages.rows, cap)
@@ -108,9 +109,13 @@ def _download_and_read(answers: DataFrame) -> DataFrame:
     return read_snapshots(answers.sparkSession, snapshot_dir)
 
 
-def _describe(pull: Row) -> Pull:
-    error = None
-    if pull.failures:
-        source_id, offset = pull.first_failure
-        error = f"No good answer at offset {offset} of source {source_id}; failed sources: {pull.failures}"
-    return Pull(pull.pull_id, pull.finished_at, error)
+def _error(pull: Row, answers: DataFrame) -> str | None:
+    """Name the first page that failed a pull, and what its last attempt met with."""
+    if not pull.failures:
+        return None
+    source_id, offset = pull.first_failure
+    tries = answers.where(f"pull_id = {pull.pull_id} AND source_id = {source_id} AND page_offset = {offset}")
+    cause = "coalesce('status ' || http_status, body)"
+    last = f"coalesce(max_by({cause}, (attempt, response_id)), 'no response')"
+    (met_with,) = tries.where(F.col("attempt") <= MAX_ATTEMPTS).selectExpr(last).first()
+    return f"No list of records at offset {offset} of source {source_id} ({met_with}); failed sources: {pull.failures}"

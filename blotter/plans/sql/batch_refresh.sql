@@ -1,12 +1,22 @@
 WITH fetched AS (SELECT DISTINCT pull_id, uniqueid FROM ({{fetch_raw_snapshot}})),
+failures AS (
+    SELECT *, (
+        SELECT coalesce(
+            first(coalesce('status ' || http_status, body) ORDER BY attempt DESC, response_id DESC), 'no response'
+        )
+        FROM feed_pages a
+        WHERE a.pull_id = o.pull_id AND a.source_id = o.source_id AND page_offset = failed_offset AND attempt <= 3
+    ) AS cause
+    FROM ({{fetch_outcomes}}) o WHERE status = 'failed'
+),
 pulls AS (
     SELECT pull_id, max(requested_at) AS run_timestamp, coalesce(
         (
             SELECT format(
-                'No good answer at offset {} of source {}; failed sources: {}',
-                arg_min(failed_offset, source_id), min(source_id), count(*)
+                'No list of records at offset {} of source {} ({}); failed sources: {}',
+                arg_min(failed_offset, source_id), min(source_id), arg_min(cause, source_id), count(*)
             )
-            FROM ({{fetch_outcomes}}) o WHERE o.pull_id = p.pull_id AND status = 'failed'
+            FROM failures WHERE failures.pull_id = p.pull_id
         ),
         (
             SELECT format('Feed rejected: {} records have a null uniqueid', nullif(count(*), 0))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from blotter.functions.json_arrays import parse_records
 from blotter.operators.frames import literal_frame, spread_if_narrow
-from blotter.operators.paging import DOWNLOAD
+from blotter.operators.paging import DOWNLOAD, PAGE
 from blotter.schemas import NUMBER, TABLE_SCHEMAS, TEXT, struct_of
 from blotter.sources import http
 from blotter.sources.scratch import read_together, save
@@ -58,7 +58,7 @@ def request_live(
 
 def request_recorded(recorded: DataFrame, cap: int | None = None) -> DataFrame:
     """Rehearse downloads against logged answers: the same waves and retries, but no network or waiting."""
-    page = [*DOWNLOAD, "page_offset", "page_limit"]
+    page = [*PAGE, "page_limit"]
     is_good = (F.col("http_status") < http.FIRST_ERROR_STATUS) & parse_records(F.col("body")).isNotNull()
     answer = F.struct((~is_good.eqNullSafe(True)).alias("is_bad"), "response_id", "http_status", "body")
     by_attempt = [F.min(F.when(F.col("attempt") == n + 1, answer)) for n in range(http.MAX_ATTEMPTS)]
@@ -74,7 +74,7 @@ def request_recorded(recorded: DataFrame, cap: int | None = None) -> DataFrame:
 
 def _send(requests: DataFrame, transport: http.Transport, connections: int) -> DataFrame:
     answer = partial(http.answer_requests, transport, to_arrow_schema(_ANSWER))
-    return requests.repartition(connections, *DOWNLOAD, "page_offset").mapInArrow(answer, _ANSWER)
+    return requests.repartition(connections, *PAGE).sortWithinPartitions(*PAGE).mapInArrow(answer, _ANSWER)
 
 
 def _page_through(endpoints: DataFrame, send: Callable[[DataFrame], DataFrame], cap: int | None) -> DataFrame:

@@ -26,7 +26,8 @@ FIRST_ERROR_STATUS = 400
 Request = dict[str, Any]
 Answer = tuple[int | None, str | None]
 
-# Makes one attempt at a request and gives its status and body, both None if nothing came back.
+# Makes one attempt at a request and gives its status and body. If nothing came back, the status is None
+# and the body may say why.
 Transport = Callable[[Request, int], Answer]
 
 
@@ -41,8 +42,8 @@ def over_http(request: Request, attempt: int) -> Answer:
             return response.status, response.read().decode("utf-8-sig", errors="replace")
     except HTTPError as refusal:
         return refusal.code, None
-    except (OSError, HTTPException):
-        return None, None
+    except (OSError, HTTPException) as failure:
+        return None, repr(failure)
 
 
 def from_recording(request: Request, attempt: int) -> Answer:
@@ -78,11 +79,20 @@ def attempts(request: Request, transport: Transport) -> Iterator[dict[str, Any]]
 def answer_requests(
     transport: Transport, schema: pa.Schema, requests: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Work through one task's requests, holding one page in memory at a time."""
+    """Work through one task's requests, which come sorted by download and offset, a page at a time.
+
+    A short or failed page ends its download, so the later pages that the task holds are not asked for.
+    """
+    ended = None
     for batch in requests:
         for index in range(batch.num_rows):
             (request,) = batch.slice(index, 1).to_pylist()
-            yield pa.RecordBatch.from_pylist(list(attempts(request, transport)), schema)
+            download = request["pull_id"], request["source_id"]
+            if download != ended:
+                answers = list(attempts(request, transport))
+                if (answers[-1]["records"] or 0) < request["page_limit"]:
+                    ended = download
+                yield pa.RecordBatch.from_pylist(answers, schema)
 
 
 def _refuse_constant(name: str) -> None:

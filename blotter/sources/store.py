@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.concurrency import run_together
-from blotter.operators.frames import broadcast_if_small, estimated_bytes, literal_frame
+from blotter.operators.frames import broadcast_if_small, estimated_bytes, literal_frame, union_all
 from blotter.schemas import STORED_TABLES, TABLE_SCHEMAS
 from blotter.sources.commits import CommitLog, Manifest
 from blotter.sources.scratch import session_folder
 
-# A keyed table is rewritten once its recent changes reach this share of its size.
+# A keyed table, or a patch on it, is rewritten once later changes reach this share of its size.
 REWRITE_SHARE = 0.25
 
 # So many appended parts are merged if together they are no larger than this.
@@ -43,10 +43,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._describe(name)
-        if "key" not in table:
-            return self._scan(table, table["parts"])
-        settled, recent = (self._scan(table, [part]) for part in table["parts"])
-        return _overlay(settled, recent, recent, table["key"])
+        return self._layered(table, table["parts"]) if "key" in table else self._scan(table, table["parts"])
 
     def get(self, name: str, schema: StructType) -> DataFrame:
         """A table, or no rows of the given schema if it has not been written yet."""
@@ -66,6 +63,12 @@ class Tables:
             return self._manifest.datasets[name]
         return {"schema": TABLE_SCHEMAS[name].jsonValue(), "parts": [self._log.folder.uri(f"{name}.parquet")]}
 
+    def _layered(self, table: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+        """The parts of a patched table, oldest first, where a row hides those of its key in earlier parts."""
+        layers = [self._scan(table, [part]) for part in parts]
+        visible = [_without(layers[n - 1], union_all(layers[n:]), table["key"]) for n in range(1, len(layers))]
+        return union_all([*visible, layers[-1]])
+
     def _scan(self, table: dict[str, Any], parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         rows = self.spark.read.schema(schema).parquet(*map(self._log.locate, parts))
@@ -99,7 +102,7 @@ class Draft(Tables):
         if name not in self:
             self.replace(name, rows)
         elif self.calls_for_rewrite(name, touched):
-            self.replace(name, _overlay(self[name], rows, touched, key))
+            self.replace(name, rows.unionByName(_without(self[name], touched, key)))
         else:
             self.patch(name, rows, key, touched)
 
@@ -110,11 +113,19 @@ class Draft(Tables):
         return sum(map(estimated_bytes, [batch, *patches])) >= REWRITE_SHARE * estimated_bytes(settled)
 
     def patch(self, name: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
-        """Upsert without rewriting: ``rows`` join the recent changes that readers lay over the settled rows."""
-        table = self._describe(name)
-        settled, *recent = table["parts"]
-        changes = _overlay(self._scan(table, recent), rows, touched, key) if recent else rows
-        self._manifest.datasets[name] = {**table, "key": key, "parts": [settled, self._write(name, changes)]}
+        """Upsert without rewriting, by adding ``rows`` as a layer that readers lay over the table.
+
+        The new layer absorbs earlier patches of about its size. So layers shrink severalfold towards the
+        top and stay few, and a small batch never has to rewrite a large patch.
+        """
+        table = {**self._describe(name), "key": key}
+        kept, absorbed, size = list(table["parts"]), [], estimated_bytes(touched)
+        while len(kept) > 1 and size >= REWRITE_SHARE * (top := estimated_bytes(self._scan(table, kept[-1:]))):
+            absorbed.insert(0, kept.pop())
+            size += top
+        if absorbed:
+            rows = rows.unionByName(_without(self._layered(table, absorbed), touched, key))
+        self._manifest.datasets[name] = {**table, "parts": [*kept, self._write(name, rows)]}
 
     def link(self, name: str, source: Tables) -> None:
         """Start a table as a copy of another folder's. Files never change, so both can share them."""
@@ -182,7 +193,5 @@ def publish_table(
     return store.tables()[name]
 
 
-def _overlay(older: DataFrame, newer: DataFrame, touched: DataFrame, key: str) -> DataFrame:
-    """``newer`` together with the rows of ``older`` whose key is not in ``touched``."""
-    kept = older.join(broadcast_if_small(touched).select(key), key, "left_anti")
-    return newer.select(*older.columns).unionByName(kept)
+def _without(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    return rows.join(broadcast_if_small(newer).select(key), key, "left_anti").select(*rows.columns)

@@ -35,9 +35,10 @@ def download(spark, folder, transport, cap=None):
 
 @pytest.mark.parametrize("size", [0, 20, 115])
 def test_a_feed_of_unknown_length_arrives_whole_and_in_order(spark, tmp_path, size):
-    pull, _, records = download(spark, tmp_path, feed_of(size, failures={(10, 1), (10, 2)}))
+    pull, answers, records = download(spark, tmp_path, feed_of(size, failures={(10, 1), (10, 2)}))
     assert pull.error is None
     assert records == [(n, str(n)) for n in range(size)]
+    assert answers.where(f"page_offset > {size}").count() <= 1
 
 
 def test_a_cap_stops_the_paging(spark, tmp_path):

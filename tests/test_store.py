@@ -73,14 +73,16 @@ def test_the_second_of_two_writers_is_turned_away(store):
 
 
 def test_small_upserts_patch_a_table_and_a_large_one_rewrites_it(spark, store):
-    expected, files = {}, []
-    for start, end, note in [(0, 20_000, "old"), (19_990, 20_005, "a"), (20_000, 20_010, "b"), (5000, 15_000, "c")]:
+    expected, layers = {}, []
+    batches = [(0, 20_000), (19_000, 21_000), (19_990, 20_005), (20_000, 20_010), (18_500, 20_002), (5000, 15_000)]
+    for note, (start, end) in zip("abcdef", batches):
         with save(numbers(spark, start, end, note)) as batch, store.update() as draft:
             draft.upsert("numbers", batch.rows, "id", batch.rows)
         expected.update(dict.fromkeys(range(start, end), note))
         assert rows_of(store.tables()["numbers"], "id", "note") == sorted(expected.items())
-        files.append(set(store.tables()["numbers"].inputFiles()))
-    assert [files[0] <= later for later in files[1:]] == [True, True, False]
+        layers.append({Path(file).parent for file in store.tables()["numbers"].inputFiles()})
+    assert [len(folders) for folders in layers] == [1, 2, 3, 3, 2, 1]
+    assert [layers[0] <= later for later in layers[1:]] == [True, True, True, True, False]
 
 
 def test_many_small_appends_are_merged(spark, store, monkeypatch):
