@@ -33,4 +33,5 @@ def summary(query: Callable[..., DataFrame]) -> str:
 
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [it.name for it in parameters if it.default is inspect.Parameter.empty] == ["spark", "data_dir"]
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"]

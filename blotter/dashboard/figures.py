@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.dashboard.filters import CLEARED, FacetFilter, Selection, facet_view
-from blotter.operators.frames import literal_frame
+from blotter.frames import literal_frame
 from blotter.schemas import TEXT, struct_of
 from blotter.sources.store import open_tables
 

@@ -160,7 +160,8 @@ def cross_filter_counts(
 
 def _in_years(first: int, last: int) -> Column:
     year = F.col("incident_year")
-    return year.between(first, last) | year.isNull() if first <= UNDATED_YEAR <= last else year.between(first, last)
+    in_range = year.between(first, last)
+    return (in_range | year.isNull()) if first <= UNDATED_YEAR <= last else in_range
 
 
 def _year_bounds() -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.concurrency import run_together
-from blotter.operators.frames import literal_frame
+from blotter.frames import literal_frame
 from blotter.schemas import NUMBER, STORED_TABLES, TEXT, struct_of
 from blotter.sources.scratch import read_together, save
 from blotter.sources.store import Tables, open_tables

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
+from blotter.frames import literal_frame
 from blotter.functions.aggregates import total
 from blotter.functions.force import is_classified, is_serious
 from blotter.models.logistic import MAX_TERMS, fit_logistic, frequent_terms
-from blotter.operators.frames import literal_frame
 from blotter.operators.star import star_view
 from blotter.schemas import GENDERS, NUMBER, PRECINCTS, RACES, TEXT, struct_of
 from blotter.sources.scratch import save

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from blotter.operators.frames import literal_frame
+from blotter.frames import literal_frame
 from blotter.schemas import TEXT, struct_of
 from blotter.sources.scratch import save
 

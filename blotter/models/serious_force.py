@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import literal_frame
 from blotter.functions.force import is_classified, is_serious
 from blotter.functions.records import known
 from blotter.models.logistic import LogisticModel, fit_logistic, frequent_terms, probability
-from blotter.operators.frames import literal_frame
 from blotter.operators.skew import join_summary
 from blotter.operators.star import star_view
 from blotter.schemas import FACTS, KEY, NUMBER, struct_of

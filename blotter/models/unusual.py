@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.records import known
@@ -44,7 +44,7 @@ def unusual_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_mixes(mixes: DataFrame) -> DataFrame:
     """The windows run over the distinct mixes, whose number the lookups and the clock bound."""
 
-    def incidents_sharing(*traits: str):
+    def incidents_sharing(*traits: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*(f"mix.{trait}" for trait in traits)))
 
     surprised = mixes.withColumns(

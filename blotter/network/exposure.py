@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import is_small
 from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
-from blotter.operators.frames import is_small
 from blotter.operators.skew import HotGroups
 from blotter.operators.star import with_names
 from blotter.schemas import TYPES

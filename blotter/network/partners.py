@@ -20,41 +20,46 @@ from blotter.sources.scratch import Saved, save
 
 def count_partners(seats: Saved, tier_ratio: int = CROWD_SIZE) -> DataFrame:
     """The number of different ``partners`` of each seated officer."""
-    floors = [1]
-    while floors[-1] * tier_ratio < seats.measures["largest"]:
-        floors.append(floors[-1] * tier_ratio)
-    tiers = {f"cohort_above_{floor}": floor for floor in reversed(floors)}
-
-    cohorts = save(_cohorts(seats.rows, tiers)).rows
+    tiers = _tiers(seats.measures["largest"], tier_ratio)
+    fingerprints = [set_fingerprint(CREW, only=F.col("size") > floor).alias(tier) for tier, floor in tiers.items()]
+    cohorts = save(seats.rows.groupBy(OFFICER).agg(*fingerprints)).rows
     seated = HotGroups(seats.rows, [OFFICER], seats.count).join(seats.rows, cohorts, CREW)
 
-    # Everyone meets their own cohort, so the count starts one below zero.
-    officers, higher = cohorts.withColumn("partners", F.lit(-1)), {}
-    for cohort, floor in tiers.items():
-        meetings = _meetings(seated.where(F.col("size").between(floor + 1, floor * tier_ratio)), [cohort, *higher])
-        for coarser, met_above in higher.items():
-            pairs = meetings.selectExpr("a", "b", f"a.{coarser} AS host", f"b.{coarser} AS guest")
-            meetings = join_saved(pairs, met_above, ["host", "guest"], "a", "left").where("guests IS NULL")
-        higher[cohort] = meetings.selectExpr(f"a.{cohort} AS host", f"b.{cohort} AS guest", "b.members AS guests")
+    # Officers are among the members of their own cohort, so the count starts one below zero.
+    officers, met_above = cohorts.withColumn("partners", F.lit(-1)), {}
+    for tier, floor in tiers.items():
+        in_tier = seated.where(F.col("size").between(floor + 1, floor * tier_ratio))
+        meetings = _first_meetings(in_tier, tier, met_above)
         if floor > 1:
-            higher[cohort] = save(higher[cohort]).rows
-        reach = higher[cohort].groupBy(F.col("host").alias(cohort)).agg(F.sum("guests").alias("reach"))
-        reached = join_summary(officers, reach, [cohort], OFFICER, "left")
+            meetings = met_above[tier] = save(meetings).rows
+        reach = meetings.groupBy(F.col("host").alias(tier)).agg(F.sum("guests").alias("reach"))
+        reached = join_summary(officers, reach, [tier], OFFICER, "left")
         officers = reached.withColumn("partners", F.expr("partners + coalesce(reach, 0)")).drop("reach")
     return officers.select(OFFICER, "partners")
 
 
-def _cohorts(seats: DataFrame, tiers: dict[str, int]) -> DataFrame:
-    """Each officer's cohort in every tier."""
-    fingerprints = [set_fingerprint(CREW, only=F.col("size") > floor).alias(name) for name, floor in tiers.items()]
-    return seats.groupBy(OFFICER).agg(*fingerprints)
+def _tiers(largest_crew: int, ratio: int) -> dict[str, int]:
+    """From the highest tier down, the name of its cohort column and the size that its crews exceed."""
+    floors = [1]
+    while floors[-1] * ratio < largest_crew:
+        floors.append(floors[-1] * ratio)
+    return {f"cohort_above_{floor}": floor for floor in reversed(floors)}
+
+
+def _first_meetings(seated: DataFrame, tier: str, met_above: dict[str, DataFrame]) -> DataFrame:
+    """The ``guest`` cohorts that each ``host`` cohort meets in this tier and in no higher one, with their sizes."""
+    meetings = _meetings(seated, [tier, *met_above])
+    for higher, met in met_above.items():
+        pairs = meetings.selectExpr("a", "b", f"a.{higher} AS host", f"b.{higher} AS guest")
+        meetings = join_saved(pairs, met, ["host", "guest"], "a", "left").where("guests IS NULL")
+    return meetings.selectExpr(f"a.{tier} AS host", f"b.{tier} AS guest", "b.members AS guests")
 
 
-def _meetings(seated: DataFrame, cohort_columns: list[str]) -> DataFrame:
+def _meetings(seated: DataFrame, tiers: list[str]) -> DataFrame:
     """Each ordered pair ``a``, ``b`` of cohorts that share a crew, a cohort with itself included."""
     present = (
-        seated.groupBy(CREW, *cohort_columns)
-        .agg(F.struct(*cohort_columns, F.count("*").alias("members")).alias("cohort"))
+        seated.groupBy(CREW, *tiers)
+        .agg(F.struct(*tiers, F.count("*").alias("members")).alias("cohort"))
         .withColumn("cohorts", F.count("*").over(Window.partitionBy(CREW)))
     )
     others = pairs_within(present, [CREW], "cohort", "cohorts").select("a", "b").distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import is_small
+from blotter.frames import is_small
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

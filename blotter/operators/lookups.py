@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
+from blotter.frames import is_small, union_all
 from blotter.functions.categories import CATEGORY_RULES
 from blotter.functions.force import UNCLASSIFIED_LEVEL, stated_level
 from blotter.functions.text import strip
-from blotter.operators.frames import is_small, union_all
 from blotter.operators.skew import OrderedGroups
 from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, MISSING, TYPES, Lookup
 from blotter.sources.scratch import save
@@ -41,20 +41,19 @@ def grow_lookups(draft: Draft, sightings: DataFrame, skip_dangling_ids: bool = F
     A lookup row deleted by hand can leave a higher id behind in the fact table. ``skip_dangling_ids``
     starts above those too, so that no old record takes on a new name, at the price of a column scan.
     """
-    new_names = {it.table: F.expr(f"count_if(kind = '{it.name}' AND id IS NULL)") for it in LOOKUPS}
-    top_ids = {it.id: F.expr(f"coalesce(max(if(kind = '{it.name}', id, NULL)), 0)") for it in LOOKUPS}
-    with save(_all_names(sightings, draft), **new_names, **top_ids) as names:
-        grown = [lookup for lookup in LOOKUPS if names.measures[lookup.table]]
-        highest = {lookup.id: names.measures[lookup.id] for lookup in grown}
+    with save(_all_names(sightings, draft), **{lookup.table: _growth(lookup) for lookup in LOOKUPS}) as names:
+        grown = [lookup for lookup in LOOKUPS if names.measures[lookup.table].new_names]
+        highest = {lookup.id: names.measures[lookup.table].highest_id for lookup in grown}
         if grown and skip_dangling_ids:
             used = [f"greatest(max({column}), {top}) AS {column}" for column, top in highest.items()]
             highest = draft[FACTS].selectExpr(*used).first().asDict()
 
         # Lookups of the usual size are numbered and written in one step, one file each.
-        rows = names.rows.coalesce(1) if is_small(names.rows) else names.rows
+        rows = (names.rows.coalesce(1) if is_small(names.rows) else names.rows).dropna(subset="name")
         order = OrderedGroups(rows, ["kind"], [ARRIVAL, "name"], names.count)
         numbered = order.scan(rows, sums={"new_names": F.isnull("id")})
-        run_together(draft.spark, [partial(_write, draft, it, numbered, highest[it.id]) for it in grown])
+        writes = [partial(_write, draft, lookup, numbered, highest[lookup.id]) for lookup in grown]
+        run_together(draft.spark, writes)
 
 
 def _first_sightings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -67,22 +66,24 @@ def _first_sightings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def _all_names(sightings: DataFrame, tables: Tables) -> DataFrame:
     """Every stored or sighted name once; ``id`` and ``force_level`` are null for those not stored yet."""
     stored = [
-        tables[it.table].selectExpr(f"'{it.name}' AS kind", f"{it.name} AS name", f"{it.id} AS id", *it.attributes)
-        for it in LOOKUPS
+        tables[lookup.table].toDF("id", "name", *lookup.attributes).withColumn("kind", F.lit(lookup.name))
+        for lookup in LOOKUPS
     ]
-    merged = [F.expr(f"min(if(name IS NULL, NULL, {it})) AS {it}") for it in ("id", "force_level", ARRIVAL)]
-    names = union_all([sightings, *stored]).groupBy("kind", "name").agg(*merged)
+    merged = [F.min(column).alias(column) for column in ("id", "force_level", ARRIVAL)]
+    return union_all([sightings, *stored]).groupBy("kind", "name").agg(*merged)
 
-    # Null names are dropped by way of the aggregates. A filter on the name itself would be pushed down
-    # to the raw rows, and would have every one of them cleaned.
-    return names.where(f"id IS NOT NULL OR {ARRIVAL} IS NOT NULL")
+
+def _growth(lookup: Lookup) -> Column:
+    own = f"kind = '{lookup.name}' AND name IS NOT NULL"
+    new_names, highest_id = f"count_if({own} AND id IS NULL)", f"coalesce(max(if({own}, id, NULL)), 0)"
+    return F.expr(f"struct({new_names} AS new_names, {highest_id} AS highest_id)")
 
 
 def _write(draft: Draft, lookup: Lookup, numbered: DataFrame, highest_id: int) -> None:
     completed = {
         lookup.id: F.expr(f"coalesce(id, {highest_id} + new_names)"),
-        lookup.name: F.expr("name"),
-        "force_level": F.coalesce("force_level", stated_level(F.expr("name")), F.lit(UNCLASSIFIED_LEVEL)),
+        lookup.name: F.col("name"),
+        "force_level": F.coalesce("force_level", stated_level(F.col("name")), F.lit(UNCLASSIFIED_LEVEL)),
     }
     rows = numbered.where(f"kind = '{lookup.name}'").withColumns(completed)
     draft.replace(lookup.table, rows.select(*lookup.schema.names))

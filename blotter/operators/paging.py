@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.frames import broadcast_if_small, spread_if_narrow
 from blotter.functions.aggregates import total
 from blotter.functions.json_arrays import parse_records
-from blotter.operators.frames import broadcast_if_small, spread_if_narrow
 from blotter.operators.skew import OrderedGroups
+from blotter.schemas import DOWNLOAD, PAGE
 from blotter.sources.http import FIRST_ERROR_STATUS, MAX_ATTEMPTS, RETRY_WAITS
 
-DOWNLOAD = ["pull_id", "source_id"]
-PAGE = [*DOWNLOAD, "page_offset"]
-
 
 def choose_pages(answers: DataFrame, cap: int | None = None) -> DataFrame:
     """One narrow row per page asked for, naming its earliest good answer and whether it ``is_read``.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from blotter import settings
-from blotter.operators.frames import is_small
+from blotter.frames import is_small
 from blotter.sources.scratch import Saved, save
 
 # How many rows of a group at the threshold the sample should catch.
@@ -65,7 +65,7 @@ class HotGroups:
         """Look up both ends of pairs ``a``, ``b`` in a table of key and ``x``, adding ``x_a`` and ``x_b``."""
         key, value = table.columns
         for end, other in ("ab", "ba"):
-            pairs = self.join(pairs.withColumn(key, F.expr(end)), table.toDF(key, f"{value}_{end}"), other, how)
+            pairs = self.join(pairs.withColumn(key, F.col(end)), table.toDF(key, f"{value}_{end}"), other, how)
         return pairs.drop(key)
 
     @property

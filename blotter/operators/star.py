@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from blotter.frames import broadcast_if_small
 from blotter.functions.force import UNCLASSIFIED_LEVEL
-from blotter.operators.frames import broadcast_if_small
 from blotter.schemas import ENTITY_IDS, FACTS, LOOKUPS, MISSING, PRECINCTS, STAR_VIEW, TYPES, Lookup
 from blotter.sources.store import Tables
 

@@ -17,7 +17,10 @@ FACT_PARTITIONS = ("incident_year",)
 _VIOLATIONS = {
     "a repeated key": "loaded.copies > 1",
     **{f"a null {column}": f"loaded.{column} IS NULL" for column in REQUIRED_FACT_COLUMNS},
-    **{f"an unknown {it.name}": f"loaded.{it.name} IS NOT NULL AND loaded.{it.id} IS NULL" for it in LOOKUPS},
+    **{
+        f"an unknown {lookup.name}": f"loaded.{lookup.name} IS NOT NULL AND loaded.{lookup.id} IS NULL"
+        for lookup in LOOKUPS
+    },
 }
 _IS_STORED = f"stored.{KEY} IS NOT NULL"
 

@@ -15,8 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.frames import broadcast_if_small, literal_frame
 from blotter.operators.cleaning import clean_values, in_arrival_order
-from blotter.operators.frames import broadcast_if_small, literal_frame
 from blotter.operators.keys import keep_first, unseen
 from blotter.operators.lookups import grow_lookups, names_in_records
 from blotter.operators.star import as_stored

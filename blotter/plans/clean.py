@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import literal_frame
 from blotter.functions.categories import unexpected_gender
 from blotter.functions.text import strip
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
-from blotter.operators.frames import literal_frame
 from blotter.schemas import CLEANED_RECORD, KEY
 from blotter.sources.exports import CSV, Export
 from blotter.sources.scratch import Saved, save, session_folder

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.paging import DOWNLOAD, choose_pages, download_outcomes, page_records
+from blotter.operators.paging import choose_pages, download_outcomes, page_records
 from blotter.operators.skew import HotGroups
-from blotter.schemas import FEED_RECORD, NUMBER, struct_of
+from blotter.schemas import DOWNLOAD, FEED_RECORD, NUMBER, struct_of
 from blotter.sources.endpoints import request_recorded
 from blotter.sources.exports import JSON_LINES, Export
 from blotter.sources.http import MAX_ATTEMPTS

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
+from blotter.frames import union_all
 from blotter.functions.dates import timestamp_literal, utc_now
 from blotter.operators.cleaning import clean_values, first_arrivals
-from blotter.operators.frames import union_all
 from blotter.operators.lookups import grow_lookups, names_in_raw, names_in_records
 from blotter.operators.star import as_stored
 from blotter.operators.upsert import FACT_PARTITIONS, LoadCounts, stamped, upsert_facts

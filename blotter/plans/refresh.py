@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
+from blotter.frames import literal_frame
 from blotter.functions.dates import utc_now
 from blotter.operators.cleaning import in_arrival_order
-from blotter.operators.frames import literal_frame
 from blotter.operators.upsert import LoadCounts
 from blotter.plans.clean import FeedRejected, clean_feed, newest_download, write_checkpoint
 from blotter.plans.download import download_snapshots, read_snapshots

@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import union_all
 from blotter.functions.dates import timestamp_literal
-from blotter.operators.frames import union_all
 from blotter.operators.upsert import LoadCounts
 from blotter.plans.clean import FeedRejected, clean_feed, newest_download
 from blotter.plans.load import TRIAL_RUN_TIME, load_cleaned, stage_load

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import spread_if_narrow
 from blotter.functions.json_arrays import json_kind, parse_records, tagged_objects, untag
-from blotter.operators.frames import spread_if_narrow
 from blotter.schemas import FEED_FIELDS, KEY
 from blotter.sources.json_files import judge_files
 from blotter.sources.store import open_tables

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import broadcast_if_small, union_all
+from blotter.frames import broadcast_if_small, union_all
 from blotter.schemas import FACTS, KEY, LOOKUPS, REQUIRED_FACT_COLUMNS
 from blotter.sources.store import open_tables
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.frames import literal_frame
 from blotter.functions.aggregates import heaviest, total
 from blotter.functions.categories import PLACEHOLDERS, clean_category, unexpected_gender
 from blotter.functions.dates import occurrence_date
@@ -12,7 +13,6 @@ from blotter.functions.force import stated_level
 from blotter.functions.records import all_of
 from blotter.functions.text import strip
 from blotter.operators.cleaning import require_feed_fields
-from blotter.operators.frames import literal_frame
 from blotter.operators.skew import OrderedGroups
 from blotter.schemas import ENTITY_IDS, FEED_FIELDS, KEY, TEXT, struct_of
 from blotter.sources.scratch import save

@@ -44,6 +44,10 @@ FEED_FIELDS = (
 )
 ENTITY_IDS = ("incident_num", "officer_id", "subject_id")
 
+# What names one download, which is one endpoint within one refresh, and one page of it.
+DOWNLOAD = ["pull_id", "source_id"]
+PAGE = [*DOWNLOAD, "page_offset"]
+
 
 def struct_of(**columns: DataType) -> StructType:
     """A schema of nullable columns in the order given."""

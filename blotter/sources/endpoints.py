@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from blotter.frames import literal_frame, spread_if_narrow
 from blotter.functions.json_arrays import parse_records
-from blotter.operators.frames import literal_frame, spread_if_narrow
-from blotter.operators.paging import DOWNLOAD, PAGE
-from blotter.schemas import NUMBER, TABLE_SCHEMAS, TEXT, struct_of
+from blotter.schemas import DOWNLOAD, NUMBER, PAGE, TABLE_SCHEMAS, TEXT, struct_of
 from blotter.sources import http
 from blotter.sources.scratch import read_together, save
 

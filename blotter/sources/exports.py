@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.frames import literal_frame
+from blotter.frames import literal_frame
 from blotter.sources.commits import CommitLog
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.concurrency import run_together
-from blotter.operators.frames import broadcast_if_small, estimated_bytes, literal_frame, union_all
+from blotter.frames import broadcast_if_small, estimated_bytes, literal_frame, union_all
 from blotter.schemas import STORED_TABLES, TABLE_SCHEMAS
 from blotter.sources.commits import CommitLog, Manifest
 from blotter.sources.scratch import session_folder

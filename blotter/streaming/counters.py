@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import run_together
+from blotter.frames import union_all
 from blotter.functions.aggregates import total
 from blotter.operators.cleaning import clean_values
-from blotter.operators.frames import union_all
 from blotter.operators.keys import narrow_to
 from blotter.operators.star import as_stored
 from blotter.schemas import KEY

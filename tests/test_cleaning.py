@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_values
 from blotter.plans.clean import FeedRejected, clean_feed, clean_records
+from blotter.quality.spellings import lookup_spelling_variants
 from blotter.quality.values import feed_quality_report
 from blotter.schemas import CLEANED_RECORD
 from tests.helpers import delivery, raw_feed, record, rows_of, table_frame, write_tables
@@ -56,3 +57,13 @@ def test_a_delivery_that_lacks_a_field_or_has_it_as_a_number_is_refused(spark, t
     batches.write.parquet(str(tmp_path / "feed_batches.parquet"))
     with pytest.raises(ValueError, match="sector, beat"):
         feed_quality_report(spark, str(tmp_path))
+
+
+def test_rare_look_alikes_of_a_common_name_are_reported(spark, tmp_path):
+    sectors = {"Alder": 10, "Aldr": 2, "Al-der": 1, "Elder": 3, "Pier 10": 10, "Pier 11": 1, "East": 10, "Last": 1}
+    names = [name for name, count in sectors.items() for _ in range(count)]
+    feed = [{"feed_seq": seq, **record(str(seq), sector=name)} for seq, name in enumerate(names)]
+    assert rows_of(lookup_spelling_variants(spark, write_tables(tmp_path, feed_records=feed))) == [
+        ("sectors", "Al-Der", 1, "Alder", 10),
+        ("sectors", "Aldr", 2, "Alder", 10),
+    ]

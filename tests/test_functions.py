@@ -9,11 +9,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from blotter.frames import literal_frame
 from blotter.functions.force import stated_level
 from blotter.functions.json_arrays import is_one_json_value, parse_records
 from blotter.functions.text import WHITE_SPACE, strip, title_case
 from blotter.operators.cleaning import with_calendar
-from blotter.operators.frames import literal_frame
 from blotter.quality.files import json_field_inventory
 from blotter.schemas import TEXT, struct_of
 from tests.helpers import rows_of, write_tables

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from blotter.operators.frames import literal_frame
+from blotter.frames import literal_frame
 from blotter.schemas import NUMBER, STORED_TABLES, TABLE_SCHEMAS, TEXT, struct_of
 from blotter.sources import store as store_module
 from blotter.sources.commits import CommitLog, ConcurrentUpdate
