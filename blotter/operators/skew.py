@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from blotter.sources.scratch import Saved, save
 _SAMPLE_HITS = 50
 
 # Pieces per task, so that tasks even out although pieces are dealt to them by hash.
-_PIECES_PER_TASK = 8
+_PIECES_PER_TASK = 16
 
 
 class HotGroups:
@@ -38,14 +39,17 @@ class HotGroups:
         spark = rows.sparkSession
         threshold, tasks = settings.hot_group_rows(spark), settings.shuffle_partitions(spark)
         self.keys = list(keys)
-        self.pieces = _PIECES_PER_TASK * tasks
         self.digest = F.xxhash64(F.lit(0), *self.keys)
         self.sizes: dict[int, float] = {}
-        if row_count is None or row_count >= threshold:
-            fraction = min(1.0, _SAMPLE_HITS / threshold)
-            hits = rows.select(self.digest.alias("digest")).sample(fraction, seed=0).groupBy("digest").count()
-            largest = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(tasks)
-            self.sizes = {digest: count / fraction for digest, count in largest.collect()}
+        self._piece_rows = 1.0
+        if row_count is not None and row_count < threshold:
+            return
+        fraction = min(1.0, _SAMPLE_HITS / threshold)
+        sample = rows.select(self.digest.alias("digest")).sample(fraction, seed=0)
+        largest = sample.rollup("digest").count().orderBy(F.desc("count")).limit(1 + tasks).collect()
+        sizes = {digest: count / fraction for digest, count in largest}
+        self._piece_rows = sizes.pop(None, 0) / (tasks * _PIECES_PER_TASK)
+        self.sizes = {digest: size for digest, size in sizes.items() if size >= max(threshold, self._piece_rows)}
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -53,6 +57,10 @@ class HotGroups:
     def is_hot(self) -> Column:
         return self.digest.isin(*self.sizes)
 
+    def pieces(self, rows: float) -> int:
+        """Into how many pieces so many rows are cut."""
+        return ceil(rows / self._piece_rows)
+
     def join(self, many: DataFrame, few: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Inner or left join on the keys, where only ``many`` has hot groups.
 
@@ -81,7 +89,7 @@ class HotGroups:
         return few.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1))) if self else few
 
     def _salts(self) -> Column:
-        return F.when(self.is_hot(), self.pieces).otherwise(1).cast("long")
+        return F.when(self.is_hot(), self.pieces(max(self.sizes.values()))).otherwise(1).cast("long")
 
 
 def join_saved(rows: DataFrame, saved: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -102,9 +110,12 @@ def join_summary(
 def standing_join(table: Saved, key: str, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For loops: yield a function that joins a table to any frame with one row per key.
 
-    The table is salted, partitioned and sorted once and then cached, so that each join moves only the
-    other side. A lost executor's share is rebuilt from the saved files.
+    Unless it is small enough to broadcast, the table is salted, partitioned and sorted once and then
+    cached, so that each join moves only the other side. A lost executor's share is rebuilt from the files.
     """
+    if is_small(table.rows):
+        yield lambda other: table.rows.join(other, key)
+        return
     hot = HotGroups(table.rows, [key], table.count)
     keys, tasks = hot.salted_keys, settings.shuffle_partitions(table.rows.sparkSession)
     laid_out = hot.salt(table.rows, spread_by).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
@@ -153,9 +164,10 @@ class OrderedGroups:
         """For a row of a hot group, how many of the sampled cut points lie at or before it."""
         hot = self._hot
         place = F.struct(hot.digest.alias("_digest"), *self._order)
-        fraction = min(1.0, hot.pieces / sum(hot.sizes.values()))
+        hot_rows = sum(hot.sizes.values())
+        fraction = min(1.0, hot.pieces(hot_rows) / hot_rows)
         sampled = rows.where(hot.is_hot()).select(place.alias("place")).sample(fraction, seed=0)
-        points = sampled.orderBy("place").limit(4 * hot.pieces).select(F.to_json("place")).collect()
+        points = sampled.orderBy("place").limit(4 * hot.pieces(hot_rows)).select(F.to_json("place")).collect()
         listed = F.lit(f"[{','.join(point[0] for point in points)}]")
         cuts = F.from_json(listed, ArrayType(sampled.schema["place"].dataType))
         strides = F.lit([2**bit for bit in range(len(points).bit_length(), -1, -1)])

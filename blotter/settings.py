@@ -9,7 +9,7 @@ BROADCAST_BYTES = "spark.blotter.broadcastBytes"
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """Rows from which one group is split over several tasks."""
+    """A group with fewer rows than this is never split over several tasks."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
 
 
