@@ -20,35 +20,48 @@ HISTORY_YEARS = 10
 # A year's weight in the trend, relative to the year after it.
 YEARLY_DECAY = 0.8
 
+# So many of a year's highest months, and as many of its lowest, have no say in its level.
+TRIMMED_MONTHS = 2
+
 
 def forecast_monthly_records(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Forecast each month of ``year`` from earlier records, beside the outcome and last year's mean month.
 
-    A precinct's yearly total continues the line through its past totals. It is split over the months by
+    A precinct's yearly level continues the line through its past levels. It is split over the months by
     the season of the whole city, which is far steadier than that of one precinct.
     """
-    age, month, records = F.col("age"), F.month("month"), F.col("records")
+    age, records = F.col("age"), F.col("records")
     counts = monthly_counts(located_records(open_tables(spark, data_dir)))
     counts = save(counts.withColumn("age", year - F.year("month"))).rows
     in_history = age.between(1, HISTORY_YEARS)
     city = _by_age_and_month(counts.where(in_history))
-    trend = F.get(F.lit(_trend_weights(len(city))), age - 1)
-    precincts = counts.groupBy("precinct_name").agg(
+    season, trend = F.lit(_season(city)), F.get(F.lit(_trend_weights(len(city))), age - 1)
+
+    by_month = F.array(*(total(F.when(F.month("month") == month, records)) for month in range(1, MONTHS + 1)))
+    years = counts.groupBy("precinct_name", age).agg(by_month.alias("months"), F.sum(records).alias("records"))
+    precincts = years.groupBy("precinct_name").agg(
         F.max(age).alias("oldest"),
-        F.array(*(total(F.when((age == 0) & (month == n + 1), records)) for n in range(MONTHS))).alias("outcome"),
+        F.max(F.when(age == 0, F.col("months"))).alias("outcome"),
         (total(F.when(age == 1, records)) / MONTHS).alias("baseline"),
-        F.greatest(F.sum(F.when(in_history, records * trend)), F.lit(0.0)).alias("expected_total"),
+        F.sum(F.when(in_history, _yearly_level(F.col("months"), season) * trend)).alias("level"),
     )
-    months = precincts.where("oldest > 0").select("*", F.posexplode("outcome").alias("index", "actual_records"))
+    months = precincts.where("oldest > 0").select("*", F.posexplode(season).alias("index", "share"))
     return months.select(
         "precinct_name",
         F.make_date(F.lit(year), F.col("index") + 1, F.lit(1)).alias("month"),
-        "actual_records",
+        F.coalesce(F.get("outcome", "index"), F.lit(0)).alias("actual_records"),
         "baseline",
-        (F.col("expected_total") * F.get(F.lit(_season(city)), "index")).alias("forecast"),
+        (F.greatest("level", F.lit(0.0)) * F.col("share")).alias("forecast"),
     )
 
 
+def _yearly_level(months: Column, season: Column) -> Column:
+    """The mean of the yearly totals that each month suggests, without the extremes that crowd events cause."""
+    suggested = F.array_sort(F.zip_with(months, season, lambda records, share: records / share))
+    kept = MONTHS - 2 * TRIMMED_MONTHS
+    return F.aggregate(F.slice(suggested, TRIMMED_MONTHS + 1, kept), F.lit(0.0), lambda sum_, one: sum_ + one) / kept
+
+
 def _by_age_and_month(history: DataFrame) -> np.ndarray:
     """The city's at most 120 monthly totals, one row per year from the latest back to the first with any."""
     totals = history.groupBy("age", F.month("month")).agg(F.sum("records")).collect()
@@ -60,7 +73,8 @@ def _by_age_and_month(history: DataFrame) -> np.ndarray:
 
 def _season(city: np.ndarray) -> list[float]:
     """Each month's share of a year. Its highest and lowest year are left out, and with them crowd events."""
-    shares = np.sort((city + 1) / (city + 1).sum(axis=1, keepdims=True), axis=0)
+    never_zero = np.maximum(city, 1)
+    shares = np.sort(never_zero / never_zero.sum(axis=1, keepdims=True), axis=0)
     typical = (shares[1:-1] if len(city) > 2 else shares).mean(axis=0)
     return (typical / typical.sum()).tolist()
 

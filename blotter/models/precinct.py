@@ -26,7 +26,10 @@ def impute_precinct(spark: SparkSession, data_dir: str, test_year: int = 2024) -
     tables = open_tables(spark, data_dir)
     year = F.col("incident_year")
     role = F.when(F.isnull("precinct_name"), "missing").when(year < test_year, "train").when(year >= test_year, "test")
-    records = with_names(tables[FACTS], tables, PRECINCTS).withColumn("role", role)
+
+    # The lack of a sector or beat is a clue too, and wrapped in a struct a null can be joined on.
+    clues = {clue: F.struct(clue) for clue in CLUES}
+    records = with_names(tables[FACTS], tables, PRECINCTS).withColumns({"role": role, **clues})
     training = records.where("role = 'train'")
     scored = records.where("role <> 'train'").select(KEY, "role", *CLUES)
     for clue in CLUES:
