@@ -23,19 +23,7 @@ _SETTLED = 1e-10
 
 def cluster_beats(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Each beat's cluster, numbered by least beat, and the distance of its profile from that centre."""
-    hour = F.col("hour_of_day")
-    records = open_tables(spark, data_dir)[FACTS].where(F.isnotnull("beat") & hour.between(0, HOURS - 1))
-    shares = F.expr(f"transform(sequence(0L, {HOURS - 1}L), hour -> coalesce(by_hour[hour], 0) / records)")
-    beats = save(
-        records.groupBy("beat", hour)
-        .count()
-        .groupBy("beat")
-        .agg(
-            F.sum("count").alias("records"),
-            F.map_from_entries(F.collect_list(F.struct(hour, "count"))).alias("by_hour"),
-        )
-        .select("beat", "records", shares.alias("profile"))
-    ).rows
+    beats = save(_profiles(open_tables(spark, data_dir)[FACTS])).rows
     sample = beats.orderBy(F.xxhash64("beat"), "beat").limit(SEED_SAMPLE).select("profile").collect()
     centres = np.zeros((1, HOURS))
     if sample:
@@ -43,6 +31,22 @@ def cluster_beats(spark: SparkSession, data_dir: str, clusters: int = 4) -> Data
     return _assign(beats, centres).select("beat", "records", "cluster", "distance")
 
 
+def _profiles(facts: DataFrame) -> DataFrame:
+    """Each beat's ``records`` and its ``profile`` of 24 hourly shares, gathered from at most 24 counts."""
+    shares = f"transform(sequence(0L, {HOURS - 1}L), hour -> coalesce(by_hour[hour], 0) / records) AS profile"
+    return (
+        facts.where(F.isnotnull("beat") & F.col("hour_of_day").between(0, HOURS - 1))
+        .groupBy("beat", "hour_of_day")
+        .count()
+        .groupBy("beat")
+        .agg(
+            F.sum("count").alias("records"),
+            F.map_from_entries(F.collect_list(F.struct("hour_of_day", "count"))).alias("by_hour"),
+        )
+        .selectExpr("beat", "records", shares)
+    )
+
+
 def _assign(beats: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each beat's nearest ``cluster``, from 1, and its ``distance``."""
     squares = "aggregate(zip_with(profile, centre, (x, y) -> (x - y) * (x - y)), 0D, (sum, x) -> sum + x)"

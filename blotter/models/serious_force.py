@@ -56,7 +56,10 @@ def _describe_records(tables: Tables, test_year: int) -> DataFrame:
 
 
 def _fit_circumstances(training: DataFrame) -> LogisticModel:
-    """One imagined record of each outcome keeps the fit finite if the data lacks an outcome or is empty."""
+    """One imagined record of each outcome keeps the fit finite if the data lacks an outcome or is empty.
+
+    Every record is used. Should there be thousands of beats, the rarest get no effect of their own.
+    """
     imagined = literal_frame(training.sparkSession, [(2, 1)], struct_of(records=NUMBER, serious=NUMBER))
     counts = training.groupBy(*CIRCUMSTANCES).agg(F.count("*").alias("records"), F.sum("serious").alias("serious"))
     with save(counts.unionByName(imagined, allowMissingColumns=True)) as cells:

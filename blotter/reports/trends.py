@@ -29,6 +29,8 @@ def weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("precinct_name", weekday, hour)
         .agg(F.struct(F.count("*").alias("records"), F.count_if(is_serious()).alias("serious")).alias("cell"))
     )
+
+    # A precinct's map has at most 168 entries.
     hour_of_week = F.struct(weekday, hour)
     weeks = cells.groupBy("precinct_name").agg(
         F.map_from_entries(F.collect_list(F.struct(hour_of_week, "cell"))).alias("week"),

@@ -161,10 +161,10 @@ class Store:
         if changed != current:
             self._log.publish(changed)
 
-    def create_missing(self, names: Iterable[str] = STORED_TABLES) -> None:
-        """Create absent tables, empty and with their declared schemas, and leave the others alone."""
+    def create_missing(self) -> None:
+        """Create those of the seven stored tables that are absent, empty and with their declared schemas."""
         with self.update() as draft:
-            absent = [name for name in names if name not in draft]
+            absent = [name for name in STORED_TABLES if name not in draft]
             empty = {name: literal_frame(self.spark, [], TABLE_SCHEMAS[name]) for name in absent}
             run_together(self.spark, [partial(draft.replace, name, rows) for name, rows in empty.items()])
 

@@ -8,6 +8,7 @@ import pytest
 
 from blotter.catalog import queries
 from blotter.dashboard.explorer import filter_year_range
+from blotter.dashboard.sql_console import adhoc_sql_result
 from blotter.operators.cleaning import clean_values, in_arrival_order
 from blotter.operators.upsert import LoadCounts, RulesBroken
 from blotter.plans import backlog, load
@@ -63,6 +64,7 @@ def test_a_correction_overwrites_with_nulls_and_keeps_ids_and_creation_time(spar
     assert "PartitionFilters: [isnotnull(incident_year" in physical_plan(of_2021)
 
     before = rows_of(store.tables()[FACTS])
+    assert rows_of(adhoc_sql_result(spark, store.location, "SELECT * FROM incidents")) == before
     compact_facts(store)
     assert rows_of(store.tables()[FACTS]) == before
     assert "Join" not in physical_plan(store.tables()[FACTS])
