@@ -68,9 +68,7 @@ def dashboard_overview(spark: SparkSession, data_dir: str, selection: Selection
     return _overview_charts(shown).unionByName(kpis, allowMissingColumns=True)
 
 
-def dashboard_demographics(
-    spark: SparkSession, data_dir: str, selection: Selection = Selection()
-) -> DataFrame:
+def dashboard_demographics(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The demographics tab: records by race and by gender, alone and split by force level."""
     cells = shown_records(spark, data_dir, selection).groupBy("race_name", "gender_name", "force_level").count()
     charts = [

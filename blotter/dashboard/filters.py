@@ -125,9 +125,7 @@ def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_values(spark, data_dir).unionByName(slider)
 
 
-def cross_filter_counts(
-    spark: SparkSession, data_dir: str, selection: Selection = SERIOUS_FORCE_ON_WOMEN
-) -> DataFrame:
+def cross_filter_counts(spark: SparkSession, data_dir: str, selection: Selection = SERIOUS_FORCE_ON_WOMEN) -> DataFrame:
     """For each value of each facet, the records and incidents it would give under the other four filters."""
     view = facet_view(open_tables(spark, data_dir))
     passes = {facet: test.eqNullSafe(True) for facet, test in FacetFilter(view).conditions(selection).items()}

@@ -51,7 +51,8 @@ def grow_lookups(draft: Draft, sightings: DataFrame, skip_dangling_ids: bool = F
         # Lookups of the usual size are numbered and written in one step, one file each.
         rows = (names.rows.coalesce(1) if is_small(names.rows) else names.rows).dropna(subset="name")
         order = OrderedGroups(rows, ["kind"], [ARRIVAL, "name"], names.count)
-        numbered = order.scan(rows, sums={"new_names": F.isnull("id")})
+        level = F.coalesce("force_level", stated_level(F.col("name")), F.lit(UNCLASSIFIED_LEVEL))
+        numbered = order.scan(rows, sums={"new_names": F.isnull("id")}).withColumn("force_level", level)
         writes = [partial(_write, draft, lookup, numbered, highest[lookup.id]) for lookup in grown]
         run_together(draft.spark, writes)
 
@@ -80,10 +81,5 @@ def _growth(lookup: Lookup) -> Column:
 
 
 def _write(draft: Draft, lookup: Lookup, numbered: DataFrame, highest_id: int) -> None:
-    completed = {
-        lookup.id: F.expr(f"coalesce(id, {highest_id} + new_names)"),
-        lookup.name: F.col("name"),
-        "force_level": F.coalesce("force_level", stated_level(F.col("name")), F.lit(UNCLASSIFIED_LEVEL)),
-    }
-    rows = numbered.where(f"kind = '{lookup.name}'").withColumns(completed)
-    draft.replace(lookup.table, rows.select(*lookup.schema.names))
+    columns = [f"coalesce(id, {highest_id} + new_names) AS {lookup.id}", f"name AS {lookup.name}", *lookup.attributes]
+    draft.replace(lookup.table, numbered.where(f"kind = '{lookup.name}'").selectExpr(*columns))

@@ -43,9 +43,7 @@ def top_officers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
     return join_summary(loads, leading, tier, "officer_id").select(*loads.columns, "place")
 
 
-def officer_early_warning(
-    spark: SparkSession, data_dir: str, days: int = 180, min_incidents: int = 5
-) -> DataFrame:
+def officer_early_warning(spark: SparkSession, data_dir: str, days: int = 180, min_incidents: int = 5) -> DataFrame:
     """The days on which an officer had reached ``min_incidents`` within the trailing period."""
     view = star_view(open_tables(spark, data_dir))
     daily = (

@@ -32,6 +32,7 @@ class Tables:
         self.spark = spark
         self._log = log
         self._manifest = manifest
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def state(self) -> dict[str, Any]:
@@ -70,9 +71,13 @@ class Tables:
         return union_all([*visible, layers[-1]])
 
     def _scan(self, table: dict[str, Any], parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        rows = self.spark.read.schema(schema).parquet(*map(self._log.locate, parts))
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        """Files never change, so the many files of a large table are listed only once."""
+        paths = tuple(map(self._log.locate, parts))
+        if paths not in self._scans:
+            schema = StructType.fromJson(table["schema"])
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            self._scans[paths] = rows if rows.columns == schema.names else rows.select(*schema.names)
+        return self._scans[paths]
 
 
 class Draft(Tables):

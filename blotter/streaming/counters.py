@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import run_together
-from blotter.frames import union_all
+from blotter.frames import broadcast_if_small, union_all
 from blotter.functions.aggregates import total
 from blotter.operators.cleaning import clean_values
 from blotter.operators.keys import narrow_to
 from blotter.operators.star import as_stored
 from blotter.schemas import KEY
 from blotter.sources.scratch import save
-from blotter.sources.store import Draft, Store, open_tables
+from blotter.sources.store import Draft, Store, Tables, open_tables
 from blotter.streaming.runner import backfill, start_job
 from blotter.streaming.state import PRECEDENCE, latest_then_first, not_yet_in, winning_records
 
@@ -30,6 +30,7 @@ LATENESS = {"future": -1, "week": 7, "month": 31, "year": 365}
 _CELL = ["incident_year", "force_level"]
 _CELL_INCIDENT = [*_CELL, "incident_num"]
 _DAY = ["precinct", "incident_date"]
+_SIGHTING = [*_DAY, "kind", "id"]
 
 
 def keep_live_kpis(deliveries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -81,58 +82,63 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _adjust_kpis(draft: Draft, portion: DataFrame) -> None:
-    """A winning record adds one to its cell and incident, and takes one from those of the record it replaces.
-
-    The ledger of these changes tells when an incident enters or leaves a cell.
-    """
+    """``kpi_records`` holds each key's current record, and ``kpi_ledger`` every change to a cell and incident."""
     records = as_stored(clean_values(portion.where(F.isnotnull(KEY)))).select(
         KEY, *_CELL_INCIDENT, latest_then_first("batch_id", "arrival_seq").alias(PRECEDENCE)
     )
-    with winning_records(draft, KPI_RECORDS, records) as winners:
-        replaced = draft.get(KPI_RECORDS, records.schema).join(winners.rows, KEY, "left_semi")
-        signed = winners.rows.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
-        net = signed.where(F.isnotnull("incident_year")).groupBy(*_CELL_INCIDENT).agg(F.sum("change").alias("change"))
-        with save(net.where("change <> 0")) as changes:
-            ledger = narrow_to(draft.get(KPI_LEDGER, net.schema), changes.rows, _CELL_INCIDENT)
-            held = ledger.groupBy(*_CELL_INCIDENT).agg(F.sum("change").alias("held"))
-            steps = changes.rows.join(held, _CELL_INCIDENT, "left").fillna({"held": 0}).selectExpr(
-                *_CELL, "change AS records", "bigint(held + change > 0) - bigint(held > 0) AS distinct_incidents"
-            )
-            sums = [F.sum(name).alias(name) for name in ("records", "distinct_incidents")]
-            figures = steps.unionByName(draft.get(LIVE_KPIS, steps.schema)).groupBy(*_CELL).agg(*sums)
-            writes = [
-                partial(draft.replace, LIVE_KPIS, figures.where("records > 0")),
-                partial(draft.append, KPI_LEDGER, changes.rows),
-                partial(draft.upsert, KPI_RECORDS, winners.rows, KEY, winners.rows),
-            ]
-            run_together(draft.spark, writes)
+    with winning_records(draft, KPI_RECORDS, records) as winners, save(_net_changes(draft, winners.rows)) as changes:
+        writes = [
+            partial(draft.replace, LIVE_KPIS, _adjusted_kpis(draft, changes.rows)),
+            partial(draft.append, KPI_LEDGER, changes.rows),
+            partial(draft.upsert, KPI_RECORDS, winners.rows, KEY, winners.rows),
+        ]
+        run_together(draft.spark, writes)
+
+
+def _net_changes(tables: Tables, winners: DataFrame) -> DataFrame:
+    """A winning record adds one to its cell and incident, and takes one from those of the record it replaces."""
+    replaced = tables.get(KPI_RECORDS, winners.schema).join(broadcast_if_small(winners), KEY, "left_semi")
+    signed = winners.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
+    net = signed.where(F.isnotnull("incident_year")).groupBy(*_CELL_INCIDENT).agg(F.sum("change").alias("change"))
+    return net.where("change <> 0")
+
+
+def _adjusted_kpis(tables: Tables, changes: DataFrame) -> DataFrame:
+    """An incident enters a cell when its balance in the ledger leaves zero, and leaves when it returns there."""
+    ledger = narrow_to(tables.get(KPI_LEDGER, changes.schema), changes, _CELL_INCIDENT)
+    balances = ledger.groupBy(*_CELL_INCIDENT).agg(F.sum("change").alias("balance"))
+    entered = "bigint(balance + change > 0) - bigint(balance > 0)"
+    steps = (
+        changes.join(balances, _CELL_INCIDENT, "left")
+        .fillna({"balance": 0})
+        .selectExpr(*_CELL, "change AS records", f"{entered} AS distinct_incidents")
+    )
+    sums = [F.sum(name).alias(name) for name in ("records", "distinct_incidents")]
+    return steps.unionByName(tables.get(LIVE_KPIS, steps.schema)).groupBy(*_CELL).agg(*sums).where("records > 0")
 
 
 def _adjust_daily_counts(draft: Draft, portion: DataFrame) -> None:
-    """Only ids that were never seen for a precinct and day add to its counts; any row can raise its level."""
-    sighting = [*_DAY, "kind", "id"]
+    """``daily_sightings`` holds every key and incident number that was ever reported for a precinct and day."""
     sighted = (
         clean_values(portion)
         .dropna(subset=[KEY, *_DAY])
         .unpivot([*_DAY, "force_level"], [KEY, "incident_num"], "kind", "id")
         .where(F.isnotnull("id"))
-        .groupBy(*sighting)
+        .groupBy(*_SIGHTING)
         .agg(F.max("force_level").alias("top_level"))
     )
-    with save(sighted) as batch, save(not_yet_in(draft, DAILY_SIGHTINGS, batch.rows, sighting)) as fresh:
-        raised = batch.rows.selectExpr(*_DAY, "0L AS reported_records", "0L AS reported_incidents", "top_level")
-        added = fresh.rows.selectExpr(
-            *_DAY,
-            f"bigint(kind = '{KEY}') AS reported_records",
-            f"bigint(kind <> '{KEY}') AS reported_incidents",
-            "top_level",
-        )
-        counts = union_all([raised, added, draft.get(DAILY_COUNTS, raised.schema)]).groupBy(*_DAY).agg(
-            *(total(name).alias(name) for name in ("reported_records", "reported_incidents")),
-            F.max("top_level").alias("top_level"),
-        )
+    with save(sighted) as batch, save(not_yet_in(draft, DAILY_SIGHTINGS, batch.rows, _SIGHTING)) as fresh:
         writes = [
-            partial(draft.replace, DAILY_COUNTS, counts),
-            partial(draft.append, DAILY_SIGHTINGS, fresh.rows.select(*sighting)),
+            partial(draft.replace, DAILY_COUNTS, _adjusted_daily_counts(draft, batch.rows, fresh.rows)),
+            partial(draft.append, DAILY_SIGHTINGS, fresh.rows.select(*_SIGHTING)),
         ]
         run_together(draft.spark, writes)
+
+
+def _adjusted_daily_counts(tables: Tables, sighted: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Only fresh sightings add to a day's counts, but any can raise its level."""
+    kinds = {"reported_records": KEY, "reported_incidents": "incident_num"}
+    added = fresh.select(*_DAY, *((F.col("kind") == kind).cast("long").alias(name) for name, kind in kinds.items()))
+    steps = union_all([added, sighted.select(*_DAY, "top_level")])
+    days = steps.unionByName(tables.get(DAILY_COUNTS, steps.schema)).groupBy(*_DAY)
+    return days.agg(*(total(name).alias(name) for name in kinds), F.max("top_level").alias("top_level"))

@@ -52,9 +52,7 @@ def replay_as_stream(rows: DataFrame, portions: int = PORTIONS) -> DataFrame:
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", ceil(files / portions)).parquet(inbox)
 
 
-def backfill(
-    job: Callable[[DataFrame, Store], StreamingQuery], rows: DataFrame, store: Store | None = None
-) -> Tables:
+def backfill(job: Callable[[DataFrame, Store], StreamingQuery], rows: DataFrame, store: Store | None = None) -> Tables:
     """Replay a table through a streaming job, by default into a new trial store, and open the outcome."""
     store = store or trial_store(rows.sparkSession)
     job(replay_as_stream(rows), store).awaitTermination()

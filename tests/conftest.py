@@ -12,9 +12,6 @@ from blotter.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 
-# Tiny queries are over before the optimising compiler could pay for itself.
-_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +20,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
