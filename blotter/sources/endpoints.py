@@ -45,8 +45,8 @@ def request_live(
 
     A feed that changes meanwhile can repeat or skip records unless its URL asks for a stable order.
     """
-    if page_size < 1:
-        raise ValueError("A page must hold at least 1 record")
+    if page_size < 1 or (cap is not None and cap < 1):
+        raise ValueError("The page size and any record cap must be at least 1")
     endpoints = literal_frame(
         spark,
         [(pull_id, source_id, page_size, url) for source_id, url in enumerate(urls, start=1)],

@@ -47,6 +47,12 @@ def test_a_cap_stops_the_paging(spark, tmp_path):
     assert rows_of(answers, "page_offset") == [(0,), (10,), (20,), (30,)]
 
 
+@pytest.mark.parametrize("option", ["cap", "page_size"])
+def test_a_size_of_zero_is_refused_before_any_request(spark, option):
+    with pytest.raises(ValueError, match="at least 1"):
+        request_live(spark, ["https://feed.invalid"], transport=feed_of(1), **{option: 0})
+
+
 def test_three_failures_fail_the_pull_and_name_the_offset(spark, tmp_path):
     pull, _, records = download(spark, tmp_path, feed_of(50, failures={(20, 1), (20, 2), (20, 3)}))
     assert "offset 20" in pull.error
