@@ -53,7 +53,7 @@ class CommitLog:
         version = changed.version + 1
         text = json.dumps({**vars(changed), "version": version})
         try:
-            self.folder.create_text(_manifest_name(version), text)
+            self.folder.create(_manifest_name(version), text.encode("utf-8"))
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"{taken} was published by another writer") from None
 

@@ -38,12 +38,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear with all its content at once; raise ``FileExistsError`` if it is taken."""
         pending, target = self._path(f"{name}.{uuid.uuid4().hex}.pending"), self._path(name)
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):
