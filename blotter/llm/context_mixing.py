@@ -72,7 +72,8 @@ class Mixer:
         """The final logits, the entries of the map just below them, and how far they lie towards the next."""
         towards, below = np.modf(mixed + _LOGIT_LIMIT)
         entries = below.astype(np.intp) + np.arange(8)[:, None] * (len(self.refinement) // 8)
-        return mixed + (1 - towards) * self.refinement[entries] + towards * self.refinement[entries + 1], entries, towards
+        correction = (1 - towards) * self.refinement[entries] + towards * self.refinement[entries + 1]
+        return mixed + correction, entries, towards
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,9 @@ class ContextModel:
         return np.full(1 << _MEMO_BITS, np.iinfo(np.uint64).max), np.zeros(1 << _MEMO_BITS, np.float32)
 
 
-def fit_context_model(documents: DataFrame, table_bits: int = TABLE_BITS, shard_grams: int = SHARD_GRAMS) -> ContextModel:
+def fit_context_model(
+    documents: DataFrame, table_bits: int = TABLE_BITS, shard_grams: int = SHARD_GRAMS
+) -> ContextModel:
     """Learn from every whole text. A null is empty, a repeated row counts again, and no rows give even odds.
 
     The table takes ``8 * 2 ** table_bits`` bytes on each worker; ``table_bits`` is at least 16.
@@ -113,7 +116,8 @@ def fit_context_model(documents: DataFrame, table_bits: int = TABLE_BITS, shard_
     spark = documents.sparkSession
     with save(count_keys(documents, lambda texts: grams_of(texts)[0])) as grams:
         counts = spark.sparkContext.broadcast(_count_bits(grams.rows, table_bits))
-        shards = grams.rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(max(1, ceil(grams.count / shard_grams)))))
+        n_shards = max(1, ceil(grams.count / shard_grams))
+        shards = grams.rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)))
         learned = map_groups(shards, "shard", partial(_learn, counts=counts), "at long, value double, evidence double")
         mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
         averaged = learned.groupBy("at").agg(mean.alias("value")).toArrow()
@@ -190,8 +194,9 @@ def _count_bits(grams: DataFrame, table_bits: int) -> np.ndarray:
                 first = _first_slots(keys.view(np.uint64), order, 1 << table_bits)
                 yield {"event": (first << 8) | (keys >> (8 * _LONGEST)), "count": batch["count"]}
 
-    events = map_batches(grams, by_context, "event long, count long").groupBy("event").agg(F.sum("count").alias("count"))
-    blocks = events.withColumn("block", F.shiftright("event", _BLOCK_BITS + 8))
+    events = map_batches(grams, by_context, "event long, count long")
+    totals = events.groupBy("event").agg(F.sum("count").alias("count"))
+    blocks = totals.withColumn("block", F.shiftright("event", _BLOCK_BITS + 8))
     filled = map_groups(blocks, "block", _fill_block, "block long, counts array<float>").toArrow()
     table = np.zeros((1 << (table_bits - _BLOCK_BITS), 2 * _BLOCK_SLOTS), np.float32)
     table[filled["block"].to_numpy()] = pc.list_flatten(filled["counts"]).to_numpy().reshape(-1, 2 * _BLOCK_SLOTS)
@@ -219,7 +224,8 @@ def _learn(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> dict:
         refined, entries, towards = mixer.refine(mixed)
         mixed_error, refined_error = (1 / (1 + np.exp(-logits)) - outcomes for logits in (mixed, refined))
         weights.update(gates + _GATES * np.reshape(_ORDERS, (-1, 1, 1)), mixed_error * inputs, occurrences)
-        refinement.update(np.stack([entries, entries + 1]), refined_error * np.stack([1 - towards, towards]), occurrences)
+        neighbours, shares = np.stack([entries, entries + 1]), np.stack([1 - towards, towards])
+        refinement.update(neighbours, refined_error * shares, occurrences)
     values = np.concatenate([weights.values, refinement.values])
     evidence = np.concatenate([weights.evidence, refinement.evidence])
     used = np.flatnonzero(evidence)
@@ -236,6 +242,7 @@ class _Learner:
 
     def update(self, entries: np.ndarray, slopes: np.ndarray, occurrences: np.ndarray) -> None:
         gradient = np.bincount(entries.ravel(), (slopes * occurrences).ravel(), self.values.size)
-        self.evidence += np.bincount(entries.ravel(), np.broadcast_to(occurrences, entries.shape).ravel(), self.values.size)
+        bits = np.broadcast_to(occurrences, entries.shape)
+        self.evidence += np.bincount(entries.ravel(), bits.ravel(), self.values.size)
         self._squares += gradient**2
         self.values -= _LEARNING_RATE * gradient / np.sqrt(self._squares)

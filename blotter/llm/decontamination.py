@@ -84,8 +84,8 @@ def simhash(votes: Column) -> Column:
 
 def hamming_index(items: DataFrame, matching: Matching) -> DataFrame:
     """Each ``size`` and ``item_print`` under every ``block`` and ``value`` by which a near window may ask for it."""
-    places = range(FINGERPRINT_BITS // matching.blocks)
-    flips = (flipped for count in range(matching.radius // matching.blocks + 1) for flipped in combinations(places, count))
+    places, most = range(FINGERPRINT_BITS // matching.blocks), matching.radius // matching.blocks
+    flips = (flipped for count in range(most + 1) for flipped in combinations(places, count))
     masks = F.lit([sum(1 << place for place in flipped) for flipped in flips])
     blocks = items.select("size", "item_print").distinct().select("*", _blocks("item_print", matching))
     return blocks.withColumn("value", F.explode(F.transform(masks, lambda mask: mask.bitwiseXOR(F.col("value")))))
@@ -106,7 +106,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
         def with_words(windows: DataFrame) -> DataFrame:
             """Texts are fetched once per row, and only those that have a window are split."""
-            listed = keep(windows.groupBy("key").agg(F.collect_list(F.struct(*windows.drop("key").columns)).alias("all")))
+            window = F.struct(*windows.drop("key").columns)
+            listed = keep(windows.groupBy("key").agg(F.collect_list(window).alias("all")))
             rows = documents.select(row_key(), "text").join(broadcast_if_small(listed), "key")
             opened = rows.select("key", "all", _words().alias("words")).select("key", "words", F.inline_outer("all"))
             return opened.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
@@ -184,7 +185,8 @@ def _blocks(fingerprint: str, matching: Matching) -> Column:
 def _shingles(matching: Matching) -> Column:
     """The distinct shingles of ``words``."""
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - matching.shingle_words + 1))
-    return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice("words", at, matching.shingle_words), " ")))
+    shingles = F.transform(starts, lambda at: F.array_join(F.slice("words", at, matching.shingle_words), " "))
+    return F.array_distinct(shingles)
 
 
 def _shingle_hash(words: Column, place: Column, matching: Matching) -> Column:

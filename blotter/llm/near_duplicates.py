@@ -93,7 +93,8 @@ def _first_of_group(documents: DataFrame, percent: int, shingle_words: int) -> D
     sketch = per_text(documents.sparkSession, partial(_sketch, shingle_words=shingle_words), _SKETCH)
     sketches = save(documents.select(row_key(), sketch.alias("sketch")).select("key", "sketch.*")).rows
     alike = [F.first(column).alias(column) for column in ("size", "roots", "branches")]
-    distinct = sketches.where("size > 0").groupBy(_DIGEST).agg(F.min("key").alias("key"), F.count("*").alias("n"), *alike)
+    copies = sketches.where("size > 0").groupBy(_DIGEST)
+    distinct = copies.agg(F.min("key").alias("key"), F.count("*").alias("n"), *alike)
     with ExitStack() as scratch:
         nodes = scratch.enter_context(save(distinct.withColumn("node", F.monotonically_increasing_id()))).rows
         groups = _link(documents, nodes, percent, shingle_words, scratch)

@@ -11,12 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.llm.batches import per_text
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "ssn", "routing")
 
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
@@ -153,7 +151,7 @@ RECOGNIZERS = (
 def find_personal_data(
     documents: DataFrame, threshold: float = THRESHOLD, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
-    """``doc_id`` and the ``spans`` of personal data in each row, by start and then in the order of ``recognizers``.
+    """``doc_id`` and the ``spans`` of personal data in each row, by start and then by kind as first listed.
 
     A span that is no base span must reach ``threshold`` and not lie within another span. A null or empty text
     has none. Rows are searched whole, in linear time and each on its own, so ids may repeat or be null.
@@ -186,16 +184,16 @@ def _find_spans(texts: pa.Array, threshold: float, recognizers: Sequence[Recogni
     for recognizer in recognizers:
         for row in rows_with[recognizer.needs]:
             found[row] += (span for span in recognizer.find(texts[row].as_py()) if span.base or span.score >= threshold)
-    return [_without_enclosed(spans) for spans in found]
+    kinds = [recognizer.kind for recognizer in recognizers]
+    return [sorted(_without_enclosed(spans), key=lambda span: (span.start, kinds.index(span.kind))) for spans in found]
 
 
-def _without_enclosed(spans: list[Span]) -> list[Span]:
-    kept, reached = set(), 0
+def _without_enclosed(spans: list[Span]) -> Iterator[Span]:
+    reached = 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end, not span.base)):
         if span.base or span.end > reached:
-            kept.add(span)
+            yield span
         reached = max(reached, span.end)
-    return sorted((span for span in dict.fromkeys(spans) if span in kept), key=lambda span: span.start)
 
 
 def _redact(text: str | None, spans: list[Span]) -> str | None:

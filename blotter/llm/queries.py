@@ -21,7 +21,7 @@ from blotter.llm.packing import pack_pieces
 from blotter.llm.quality import assess_quality, fit_log_ratios
 from blotter.llm.tokenization import tokenize_pieces
 from blotter.llm.toxicity import fit_toxicity, score_toxicity
-from blotter.llm.unigram import with_unigram_scores
+from blotter.llm.unigram import score_by_unigrams
 from blotter.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 TOXIC_FROM = 0.7
@@ -78,8 +78,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5))
     training = documents.where("NOT held_out")
-    coded = documents.withColumn("code", code_length(spark, fit_context_model(training)))
-    return with_unigram_scores(coded, training).select(
+    code = code_length(spark, fit_context_model(training)).alias("code")
+    return score_by_unigrams(documents, training, carry=["doc_id", "held_out", code]).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -80,7 +80,7 @@ def randomness_battery(token: Column) -> Column:
 
     All are null if no encoding fits.
     """
-    fits = (F.when(F.translate(token, alphabet, "") == "", _describe(name, alphabet)) for name, alphabet in ENCODINGS.items())
+    fits = (F.when(F.translate(token, ENCODINGS[name], "") == "", _describe(name)) for name in ENCODINGS)
     return _let(F.coalesce(*fits), lambda encoding: _standard_scores(token, encoding))
 
 
@@ -105,8 +105,9 @@ def _standard_scores(token: Column, encoding: Column) -> Column:
     )
 
 
-def _describe(name: str, alphabet: str) -> Column:
+def _describe(name: str) -> Column:
     """An encoding, with the chances that two and that three random symbols are of one character class."""
+    alphabet = ENCODINGS[name]
     classes = Counter((symbol.isdigit(), symbol.isupper(), symbol.islower()) for symbol in alphabet)
     stays, stays_twice = (sum((size / len(alphabet)) ** power for size in classes.values()) for power in (2, 3))
     fields = {"name": name, "alphabet": alphabet, "stays": stays, "stays_twice": stays_twice}
@@ -120,9 +121,9 @@ def _tested_tokens() -> Column:
         length = match.end - match.start
         departure = F.sqrt(F.greatest(scores.uniformity, F.lit(0.0)) ** 2 + scores.runs**2 + scores.serial**2)
         p_value = _normal_cdf(departure - _ORDINARY_DEPARTURE * F.sqrt(length)) + _SMALLEST_P
-        stratum = F.concat(scores.encoding, F.lit(":"), F.floor(2 * F.log2(length)))
-        level = F.floor(F.log(_LEVEL_RATIO, p_value))
-        return F.struct(match.start.alias("start"), match.end.alias("end"), stratum.alias("stratum"), level.alias("level"))
+        stratum = F.concat(scores.encoding, F.lit(":"), F.floor(2 * F.log2(length))).alias("stratum")
+        level = F.floor(F.log(_LEVEL_RATIO, p_value)).alias("level")
+        return F.struct(match.start.alias("start"), match.end.alias("end"), stratum, level)
 
     tokens = F.filter(_matches(_TOKEN), lambda match: ~match.found.rlike(_WORD_OR_NUMBER))
     tested = F.transform(tokens, lambda match: _let(randomness_battery(match.found), lambda z: assess(match, z)))

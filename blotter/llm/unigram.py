@@ -6,12 +6,13 @@ be hot keys in a join, are sent to every task. All other words are looked up by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import log10
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_lists, per_text
@@ -26,12 +27,17 @@ PSEUDO_COUNT = 0.5
 _END = 0
 
 
-def with_unigram_scores(documents: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 probability ``unigram_score``.
+def score_by_unigrams(
+    documents: DataFrame,
+    training: DataFrame,
+    carry: Sequence[Column | str] = ("doc_id",),
+    common_words: int = COMMON_WORDS,
+) -> DataFrame:
+    """The ``carry`` columns, ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 probability ``unigram_score``.
 
     Tokens are words, with A-Z lower-cased, and one end token; a null or empty text has only that. Every token
-    seen in ``training``, and one for all others, has ``PSEUDO_COUNT`` added. Other columns stay, unless they
-    have one of these names. Each row is scored on its own. Without training rows every score is 0.
+    seen in ``training``, and one for all others, has ``PSEUDO_COUNT`` added. Each row is scored on its own, so
+    ids may repeat or be null. Without training rows every score is 0.
     """
     spark = documents.sparkSession
     vocabulary = save(count_keys(training, lambda texts: _tokens(texts).prints), tokens=F.sum("count"))
@@ -51,24 +57,22 @@ def with_unigram_scores(documents: DataFrame, training: DataFrame, common_words:
         }
 
     found = per_text(spark, compute, "n_tokens long, n_common long, log_counts double, rare array<long>")
-    others = F.struct(F.lit(0).alias("text"), *(documents[at] for at, name in enumerate(documents.columns) if name != "text"))
-    rows = save(documents.select(F.monotonically_increasing_id().alias("row"), others.alias("others"), found.alias("found"))).rows
+    row = F.monotonically_increasing_id().alias("row")
+    rows = save(documents.select(row, F.struct(*carry).alias("carried"), found.alias("found"))).rows
     rare = join_saved(rows.select("row", F.explode("found.rare").alias("key")), vocabulary.rows, ["key"], "row")
-    log_counts = F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("log_rare")
-    scored = rows.join(rare.groupBy("row").agg(F.count("*").alias("n_rare"), log_counts), "row", "left")
+    sums = F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("log_rare")
+    scored = rows.join(rare.groupBy("row").agg(*sums), "row", "left").fillna(0, ["n_rare", "log_rare"])
 
-    n_tokens, n_known = F.col("found.n_tokens"), F.col("found.n_common") + F.coalesce("n_rare", F.lit(0))
-    numerators = F.col("found.log_counts") + F.coalesce("log_rare", F.lit(0.0)) + (n_tokens - n_known) * log10(PSEUDO_COUNT)
-    added = {
-        "n_tokens": n_tokens,
-        "n_known": n_known,
-        "train_tokens": F.lit(total).cast("long"),
-        "unigram_score": numerators - n_tokens * log10(total + PSEUDO_COUNT * (vocabulary.count + 1)),
-    }
-    result = F.col("others")
-    for name, value in added.items():
-        result = result.withField(name, value)
-    return scored.select(result.dropFields("text").alias("result")).select("result.*")
+    n_tokens, n_known = F.col("found.n_tokens"), F.col("found.n_common") + F.col("n_rare")
+    log_counts = F.col("found.log_counts") + F.col("log_rare") + (n_tokens - n_known) * log10(PSEUDO_COUNT)
+    log_total = log10(total + PSEUDO_COUNT * (vocabulary.count + 1))
+    return scored.select(
+        "carried.*",
+        n_tokens,
+        n_known.alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (log_counts - n_tokens * log_total).alias("unigram_score"),
+    )
 
 
 def _tokens(texts: pa.Array) -> Tokens:
