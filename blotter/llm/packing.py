@@ -1,9 +1,10 @@
 """Packing pieces into as few sequences as possible, with a proof of how close each partition came.
 
-Pieces are dealt by hash to partitions of bounded size and packed by best-fit decreasing. Dual feasible
-functions (Fekete and Schepers, 2001) give a lower bound on a partition's sequences. One that meets its bound
-is optimal and final. The others keep their full sequences, exchange the rest and pack again, until no
-exchange saves a sequence.
+Pieces are dealt by hash to partitions of bounded size and packed by best-fit decreasing. A dual feasible
+function (Fekete and Schepers, 2001) gives a lower bound on a partition's sequences. All partitions use the
+function that is strongest on the whole corpus, so their bounds add up to nearly the bound for all. A partition
+that meets its bound is optimal and passes on only its emptiest sequence. Those with a gap keep their full
+sequences, exchange the rest and pack again, until no exchange saves a sequence.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +50,13 @@ def pack_pieces(
         F.col("length").cast("long"),
         F.struct("*").alias("piece"),
     )
-    misfits = F.count_if(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
-    table = save(numbered, misfits=misfits)
-    if table.measures["misfits"]:
-        raise ValueError(f"{table.measures['misfits']} pieces have no length between 1 and {capacity}")
-    places = _place(table.rows.drop("piece"), table.count, capacity, partition_pieces)
+    table, counts = save(numbered), np.zeros(capacity + 1, np.int64)
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    for length, count in table.rows.groupBy(fitting).count().collect():
+        counts[length] = count
+    if counts[0]:
+        raise ValueError(f"{counts[0]} pieces have no length between 1 and {capacity}")
+    places = _place(table.rows.drop("piece"), table.count, Bound.strongest(counts), partition_pieces)
     return table.rows.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
@@ -64,21 +68,32 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", *columns)
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """No packing of these lengths has fewer sequences.
+class Bound(NamedTuple):
+    """A dual feasible function: lengths that fit one sequence have ``values`` that add up to ``whole`` at most."""
 
-    A dual feasible function maps lengths that fit together to values that still fit, so the mapped total is a
-    bound too. Two families are tried: rounding down to k-ths, and dropping short pieces to round long ones up.
-    """
-    counts, sizes = np.bincount(lengths, minlength=capacity + 1), np.arange(capacity + 1)
-    pieces, tokens = np.cumsum(counts), np.cumsum(counts * sizes)
-    short = np.arange(1, (capacity + 1) // 2 + 1)
-    mapped = tokens[capacity - short] - tokens[short - 1] + capacity * (pieces[-1] - pieces[capacity - short])
-    bounds = [-(-int(mapped.max()) // capacity)]
-    for k in range(1, _ROUNDING_FUNCTIONS + 1):
-        steps, rest = np.divmod(sizes * (k + 1), capacity)
-        bounds.append(-(-int(counts @ np.where(rest == 0, sizes * k, steps * capacity)) // (k * capacity)))
-    return max(bounds)
+    values: np.ndarray
+    whole: int
+
+    @classmethod
+    def strongest(cls, counts: np.ndarray) -> Bound:
+        """The best function for the given number of pieces of each length from 0 to the capacity.
+
+        Two families are tried: dropping short pieces to round long ones up, and rounding down to k-ths.
+        """
+        capacity, sizes = len(counts) - 1, np.arange(len(counts))
+        pieces, tokens = np.cumsum(counts), np.cumsum(counts * sizes)
+        limits = np.arange(1, (capacity + 1) // 2 + 1)
+        totals = tokens[capacity - limits] - tokens[limits - 1] + capacity * (pieces[-1] - pieces[capacity - limits])
+        short = limits[totals.argmax()]
+        functions = [cls(np.select([sizes < short, sizes > capacity - short], [0, capacity], sizes), capacity)]
+        for k in range(1, _ROUNDING_FUNCTIONS + 1):
+            steps, rest = np.divmod(sizes * (k + 1), capacity)
+            functions.append(cls(np.where(rest == 0, sizes * k, steps * capacity), k * capacity))
+        return max(functions, key=lambda function: counts @ function.values / function.whole)
+
+    def sequences(self, lengths: np.ndarray) -> int:
+        """No packing of these lengths has fewer sequences."""
+        return -(-int(self.values[lengths].sum()) // self.whole)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +114,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return openers, offsets
 
 
-def _place(lengths: DataFrame, count: int, capacity: int, partition_pieces: int) -> DataFrame:
+def _place(lengths: DataFrame, count: int, bound: Bound, partition_pieces: int) -> DataFrame:
     """Every piece starts as a sequence of its own. Whole sequences move, so no exchange can make things worse."""
     with ExitStack() as scratch:
         steps: list[Saved] = []
@@ -108,7 +123,7 @@ def _place(lengths: DataFrame, count: int, capacity: int, partition_pieces: int)
         while True:
             partitions = max(1, ceil(count / partition_pieces))
             dealt = waiting.withColumn("partition", F.pmod(dealt_by, F.lit(partitions)))
-            packed = map_groups(dealt, "partition", partial(_repack, capacity=capacity), _PLACES)
+            packed = map_groups(dealt, "partition", partial(_repack, bound=bound), _PLACES)
             step = scratch.enter_context(save(packed, open=F.count_if(~F.col("final")), saves=F.bool_or("saves")))
             steps.append(step)
             waiting, count = step.rows.where("NOT final"), step.measures["open"]
@@ -125,9 +140,9 @@ def _with_distinct_draws(lengths: DataFrame) -> DataFrame:
     return lengths.join(repeated, "draw", "left").select("row", redrawn.alias("draw"), "length")
 
 
-def _repack(batches: Iterator[pa.RecordBatch], capacity: int) -> dict:
+def _repack(batches: Iterator[pa.RecordBatch], bound: Bound) -> dict:
     """Pack one partition anew, unless that saves nothing. A sequence is named for the row of its first piece."""
-    given = as_arrays(batches)
+    given, capacity = as_arrays(batches), len(bound.values) - 1
     order = np.lexsort((given["draw"], -given["length"]))
     places = {name: given[name][order] for name in ("row", "draw", "length", "sequence_id", "offset")}
     openers, offsets = best_fit(places["length"], capacity)
@@ -135,6 +150,8 @@ def _repack(batches: Iterator[pa.RecordBatch], capacity: int) -> dict:
     if saves:
         places.update(sequence_id=places["row"][openers], offset=offsets)
     sequences, member_of = np.unique(places["sequence_id"], return_inverse=True)
-    full = np.bincount(member_of, places["length"]) == capacity
-    certified = len(sequences) == lower_bound(places["length"], capacity)
-    return {**places, "final": certified | full[member_of], "saves": np.full(len(order), saves)}
+    filled = np.bincount(member_of, places["length"])
+    final = filled == capacity
+    if len(sequences) == bound.sequences(places["length"]):
+        final |= np.arange(len(sequences)) != filled.argmin()
+    return {**places, "final": final[member_of], "saves": np.full(len(order), saves)}
