@@ -15,14 +15,13 @@ from blotter.dashboard.filters import Selection
 from blotter.dashboard.sql_console import QUERY_FAILURES, adhoc_sql_result, failure_message
 from blotter.plans.download import download_snapshots
 from blotter.plans.file_load import load_files
-from blotter.plans.load import compact_facts
+from blotter.plans.load import compact
 from blotter.plans.refresh import refresh
 from blotter.session import build_session
 from blotter.sources.commits import CommitLog
 from blotter.sources.endpoints import CONNECTIONS, request_live
 from blotter.sources.exports import CSV, Export
 from blotter.sources.http import PAGE_SIZE
-from blotter.sources.json_files import read_json_files, watch_json_files
 from blotter.sources.store import Store
 from blotter.streaming.ingest import keep_current_records
 
@@ -47,14 +46,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _fetch(spark: SparkSession, args: Arguments) -> bool:
     """Download endpoints into a raw JSON snapshot."""
-    pulls = download_snapshots(_request(spark, args, args.cap), args.output, args.cap)
+    pulls = download_snapshots(_request(spark, args, args.cap), args.output, args.cap, args.whole_objects)
     print(*pulls, sep="\n")
     return any(pull.error for pull in pulls)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Clean JSON array files and load them into a store."""
-    print(load_files(read_json_files(spark, args.raw), args.work, Store(spark, args.store)))
+    print(load_files(args.raw, args.work, Store(spark, args.store)))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> bool:
@@ -66,7 +65,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> bool:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of current records from the JSON files that arrive in a folder."""
-    keep_current_records(watch_json_files(spark, args.raw), Store(spark, args.store), args.every).awaitTermination()
+    keep_current_records(args.raw, Store(spark, args.store), args.every).awaitTermination()
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -91,15 +90,20 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold recent patches into the fact table."""
-    compact_facts(Store(spark, args.store))
+    """Rewrite the tables of a store in even, sorted files."""
+    compact(Store(spark, args.store))
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
-    """Print the subfolders of a store, snapshot or export that its newest version no longer uses."""
+    """Print the subfolders of a store, snapshot or export that only its older versions use."""
     print(*CommitLog(spark, args.folder).superseded(), sep="\n")
 
 
+def _unpublished(spark: SparkSession, args: Arguments) -> None:
+    """Print the subfolders that no version uses. A job that is still running may be about to publish them."""
+    print(*CommitLog(spark, args.folder).unpublished(), sep="\n")
+
+
 def _list() -> int:
     """Print the named queries."""
     for name, query in catalog.queries().items():
@@ -108,7 +112,8 @@ def _list() -> int:
 
 
 def _request(spark: SparkSession, args: Arguments, cap: int | None = None) -> DataFrame:
-    return request_live(spark, args.url, page_size=args.page_size, cap=cap, connections=args.connections)
+    paging = {"page_size": args.page_size, "order": args.order, "connections": args.connections}
+    return request_live(spark, args.url, cap=cap, **paging)
 
 
 def _deliver(result: DataFrame, output_dir: str | None) -> None:
@@ -132,9 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     store, work = "a store, or a folder of <table>.parquet", "where snapshots, checkpoints and reports go"
     fetch = command(_fetch, output="folder of the snapshot")
     fetch.add_argument("--cap", type=int, help="take only so many records from each endpoint")
+    fetch.add_argument("--whole-objects", action="store_true", help="also keep the fields that are not known")
     for paging in (fetch, command(_refresh, store=store, work=work)):
         paging.add_argument("--url", required=True, action="append", help="an endpoint; may be repeated")
         paging.add_argument("--page-size", type=int, default=PAGE_SIZE, help="records per request")
+        paging.add_argument("--order", metavar="FIELD", help="have the endpoint sort by this, so that pages are stable")
         paging.add_argument("--connections", type=int, default=CONNECTIONS, help="requests under way at once")
 
     command(_load, raw="a JSON file, folder or glob", store=store, work=work)
@@ -153,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         reading.add_argument("--output", metavar="PATH", help="write all rows as CSV instead of showing the first")
 
     command(_compact, store=store)
-    command(_superseded, folder="a store, snapshot or export")
+    for listing in (_superseded, _unpublished):
+        command(listing, folder="a store, snapshot or export")
     command(_list)
     return parser

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(table, schema)
 
 
+def number_array(values: Iterable[float]) -> Column:
+    """A constant array, sent as one text that the planner folds. ``lit`` would call into the JVM for each value."""
+    return F.array_remove(F.split(F.lit(",".join(map(repr, values))), ","), "").cast("array<double>")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames. Columns are matched by name, and are null for a frame that lacks them."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

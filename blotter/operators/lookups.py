@@ -5,48 +5,30 @@ Names travel as *sightings*: rows of ``kind`` (the lookup's name column), ``name
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.frames import is_small, union_all
-from blotter.functions.categories import CATEGORY_RULES
 from blotter.functions.force import UNCLASSIFIED_LEVEL, stated_level
-from blotter.functions.text import strip
 from blotter.operators.skew import OrderedGroups
-from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, MISSING, TYPES, Lookup
+from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, Lookup
 from blotter.sources.scratch import save
 from blotter.sources.store import Draft, Tables
 
+_HIGHEST_IDS = "highest_ids"
 
-def names_in_records(records: DataFrame) -> DataFrame:
-    """The sightings in records that are in stored form."""
-    return _first_sightings(records, {lookup.name: lookup.name for lookup in LOOKUPS})
 
-
-def names_in_raw(raw: DataFrame) -> DataFrame:
-    """The sightings in raw records. Each spelling is cleaned once, rather than each record."""
-    rules = {**CATEGORY_RULES, TYPES.field: lambda text: F.coalesce(text, F.lit(MISSING))}
-    kind, spelling = F.col("kind"), strip(F.col("name"))
-    name = F.coalesce(*(F.when(kind == lookup.name, rules[lookup.field](spelling)) for lookup in LOOKUPS))
-    return _first_sightings(raw, {lookup.name: lookup.field for lookup in LOOKUPS}).withColumn("name", name)
-
-
-def grow_lookups(draft: Draft, sightings: DataFrame, skip_dangling_ids: bool = False) -> None:
-    """Add unseen names to the lookups, with ids that follow each lookup's highest.
-
-    A lookup row deleted by hand can leave a higher id behind in the fact table. ``skip_dangling_ids``
-    starts above those too, so that no old record takes on a new name, at the price of a column scan.
-    """
-    with save(_all_names(sightings, draft), **{lookup.table: _growth(lookup) for lookup in LOOKUPS}) as names:
-        grown = [lookup for lookup in LOOKUPS if names.measures[lookup.table].new_names]
-        highest = {lookup.id: names.measures[lookup.table].highest_id for lookup in grown}
-        if grown and skip_dangling_ids:
-            used = [f"greatest(max({column}), {top}) AS {column}" for column, top in highest.items()]
-            highest = draft[FACTS].selectExpr(*used).first().asDict()
+def grow_lookups(draft: Draft, records: DataFrame) -> None:
+    """Add the unseen names of records in stored form, with ids above any that a lookup or the facts have held."""
+    listed = _all_names(_first_sightings(records), draft)
+    with save(listed, **{lookup.id: _growth(lookup) for lookup in LOOKUPS}) as names:
+        growth, used = names.measures, _highest_used_ids(draft)
+        grown = [lookup for lookup in LOOKUPS if growth[lookup.id].new_names]
+        highest = {column: max(used[column], growth[column].highest_id) for column in growth}
+        draft.state[_HIGHEST_IDS] = {column: highest[column] + growth[column].new_names for column in growth}
 
         # Lookups of the usual size are numbered and written in one step, one file each.
         rows = (names.rows.coalesce(1) if is_small(names.rows) else names.rows).dropna(subset="name")
@@ -57,21 +39,35 @@ def grow_lookups(draft: Draft, sightings: DataFrame, skip_dangling_ids: bool = F
         run_together(draft.spark, writes)
 
 
-def _first_sightings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def lookup_rows(tables: Tables) -> DataFrame:
+    """The ``id``, ``name`` and ``force_level`` of all five lookups, each row with its ``lookup`` and ``kind``."""
+    return union_all(
+        tables[lookup.table]
+        .toDF("id", "name", *lookup.attributes)
+        .withColumns({"lookup": F.lit(lookup.table), "kind": F.lit(lookup.name)})
+        for lookup in LOOKUPS
+    )
+
+
+def _highest_used_ids(tables: Tables) -> dict[str, int]:
+    """A lookup row deleted by hand can leave its id behind in the fact table, so a store's first load looks there."""
+    if _HIGHEST_IDS in tables.state:
+        return tables.state[_HIGHEST_IDS]
+    highest = [f"coalesce(max({lookup.id}), 0) AS {lookup.id}" for lookup in LOOKUPS]
+    return tables[FACTS].selectExpr(*highest).first().asDict()
+
+
+def _first_sightings(records: DataFrame) -> DataFrame:
     """Rows are first folded into their distinct combinations, so that far fewer are fanned out five ways."""
     first = F.expr(f"min({ARRIVAL}) AS {ARRIVAL}")
-    combinations = rows.groupBy(*(F.expr(f"{column} AS {kind}") for kind, column in columns.items())).agg(first)
+    combinations = records.groupBy(*(lookup.name for lookup in LOOKUPS)).agg(first)
     return combinations.unpivot(ARRIVAL, None, "kind", "name").groupBy("kind", "name").agg(first)
 
 
 def _all_names(sightings: DataFrame, tables: Tables) -> DataFrame:
     """Every stored or sighted name once; ``id`` and ``force_level`` are null for those not stored yet."""
-    stored = [
-        tables[lookup.table].toDF("id", "name", *lookup.attributes).withColumn("kind", F.lit(lookup.name))
-        for lookup in LOOKUPS
-    ]
     merged = [F.min(column).alias(column) for column in ("id", "force_level", ARRIVAL)]
-    return union_all([sightings, *stored]).groupBy("kind", "name").agg(*merged)
+    return union_all([sightings, lookup_rows(tables).drop("lookup")]).groupBy("kind", "name").agg(*merged)
 
 
 def _growth(lookup: Lookup) -> Column:

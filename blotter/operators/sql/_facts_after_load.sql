@@ -1,5 +1,6 @@
 -- The fact table after raw_rows, each with its arrival and run_time, are upserted in order of arrival.
-WITH loaded AS ({{_stored_form}}), old_lookups AS ({{_stored_lookups}})
+WITH loaded AS ({{_stored_form}}), old_lookups AS ({{_stored_lookups}}),
+used_ids AS ({{_used_ids}})
 SELECT * FROM incidents ANTI JOIN loaded USING (uniqueid)
 UNION ALL
 SELECT n.uniqueid, n.incident_num, n.type_id, n.incident_date, n.incident_time, n.incident_year, n.day_of_week,

@@ -1,8 +1,8 @@
--- The rows of old_lookups, and the other names of loaded numbered by first arrival.
+-- The rows of old_lookups, and the other names of loaded numbered by first arrival above all used_ids.
 SELECT * FROM old_lookups
 UNION ALL
 SELECT lookup,
-    (SELECT coalesce(max(id), 0) FROM old_lookups o WHERE o.lookup = named.lookup)
+    (SELECT coalesce(max(id), 0) FROM used_ids o WHERE o.lookup = named.lookup)
         + row_number() OVER (PARTITION BY lookup ORDER BY arrival),
     name, force_level
 FROM (

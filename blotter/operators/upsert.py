@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.keys import narrow_to
+from blotter.operators.merge import rewrite_files, stored_matches
 from blotter.operators.star import with_ids
 from blotter.schemas import FACTS, KEY, LOOKUPS, REQUIRED_FACT_COLUMNS, TABLE_SCHEMAS
-from blotter.sources.store import Draft
+from blotter.sources.scratch import save
+from blotter.sources.store import FILE, Draft, Layout
 
-FACT_PARTITIONS = ("incident_year",)
+FACT_LAYOUT = Layout(order=("incident_year", "incident_date", KEY), partition_by=("incident_year",))
 
 _VIOLATIONS = {
-    "a repeated key": "loaded.copies > 1",
-    **{f"a null {column}": f"loaded.{column} IS NULL" for column in REQUIRED_FACT_COLUMNS},
-    **{
-        f"an unknown {lookup.name}": f"loaded.{lookup.name} IS NOT NULL AND loaded.{lookup.id} IS NULL"
-        for lookup in LOOKUPS
-    },
+    "a repeated key": "copies > 1",
+    **{f"a null {column}": f"{column} IS NULL" for column in REQUIRED_FACT_COLUMNS},
+    **{f"an unknown {lookup.name}": f"{lookup.name} IS NOT NULL AND {lookup.id} IS NULL" for lookup in LOOKUPS},
 }
-_IS_STORED = f"stored.{KEY} IS NOT NULL"
 
 
 class RulesBroken(ValueError):
@@ -49,28 +46,19 @@ def stamped(records: DataFrame, loaded_at: Column) -> DataFrame:
 def upsert_facts(draft: Draft, records: DataFrame) -> LoadCounts:
     """Insert new keys and overwrite stored ones, nulls included; a stored key keeps its ``created_at``.
 
-    ``records`` are ``stamped`` rows in stored form, one per key. A large batch is merged with the whole
-    table in a single join; a small one only looks up its own keys. Counts and rule checks are taken
-    while the rows are written, and ``RulesBroken`` keeps the draft from being published.
+    ``records`` are ``stamped`` rows in stored form, one per key, from a saved table. Only the files that
+    hold one of their keys are written anew, in whichever year they lie. ``RulesBroken`` is raised before that.
     """
-    checked = records.selectExpr("*", "true AS is_loaded", f"count(*) OVER (PARTITION BY {KEY}) AS copies")
-    loaded, stored, seen = with_ids(checked, draft), draft[FACTS], Observation()
-    if draft.calls_for_rewrite(FACTS, records):
-        draft.replace(FACTS, _merge(loaded, stored, "full", seen), FACT_PARTITIONS)
-    else:
-        draft.patch(FACTS, _merge(loaded, narrow_to(stored, records, [KEY]), "left", seen), KEY, records)
-    counts = seen.get
-    broken = [f"{counts[rule]} rows with {rule}" for rule in _VIOLATIONS if counts[rule]]
-    if broken:
-        raise RulesBroken(f"The load holds {', '.join(broken)}")
-    return LoadCounts(counts["new"], counts["updated"])
-
-
-def _merge(loaded: DataFrame, stored: DataFrame, how: str, seen: Observation) -> DataFrame:
-    """Pair loaded and stored rows by key, tally them into ``seen``, and take each column from its rightful side."""
-    pairs = loaded.alias("loaded").join(stored.alias("stored"), F.expr(f"loaded.{KEY} = stored.{KEY}"), how)
-    tests = {"new": f"NOT {_IS_STORED}", "updated": _IS_STORED, **_VIOLATIONS}
-    tallies = [F.expr(f"count_if(is_loaded AND {test})").alias(name) for name, test in tests.items()]
-    overwritten = {**dict.fromkeys(TABLE_SCHEMAS[FACTS].names, "is_loaded"), "created_at": f"NOT {_IS_STORED}"}
-    columns = [f"if({when}, loaded.{name}, stored.{name}) AS {name}" for name, when in overwritten.items()]
-    return pairs.observe(seen, *tallies).selectExpr(*columns)
+    stored = stored_matches(draft, FACTS, records, [KEY]).selectExpr(KEY, "created_at AS stored_since", FILE)
+    loaded = with_ids(records.selectExpr("*", f"count(*) OVER (PARTITION BY {KEY}) AS copies"), draft)
+    created_at = F.expr(f"if({FILE} IS NULL, created_at, stored_since)")
+    columns, checked = TABLE_SCHEMAS[FACTS].names, [FILE, "copies", *(lookup.name for lookup in LOOKUPS)]
+    merged = loaded.join(stored, KEY, "left").withColumn("created_at", created_at).select(*columns, *checked)
+    tallies = {rule: F.expr(f"count_if({test})") for rule, test in _VIOLATIONS.items()}
+    with save(merged, updated=F.count(FILE), files=F.collect_set(FILE), **tallies) as batch:
+        found = batch.measures
+        if broken := [f"{found[rule]} rows with {rule}" for rule in _VIOLATIONS if found[rule]]:
+            raise RulesBroken(f"The load holds {', '.join(broken)}")
+        if batch.count:
+            rewrite_files(draft, FACTS, found["files"], batch.rows.select(KEY), batch.rows[columns], FACT_LAYOUT)
+    return LoadCounts(batch.count - found["updated"], found["updated"])

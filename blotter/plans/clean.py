@@ -13,12 +13,13 @@ from blotter.functions.categories import unexpected_gender
 from blotter.functions.text import strip
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
 from blotter.schemas import CLEANED_RECORD, KEY
-from blotter.sources.exports import CSV, Export
+from blotter.sources.exports import CSV, JSON_LINES, Export
 from blotter.sources.scratch import Saved, save, session_folder
 from blotter.sources.store import Tables, open_tables
 
 logger = logging.getLogger(__name__)
 
+# A longer list of unexpected genders goes to a report, to which the warning points.
 _GENDERS_NAMED_IN_LOG = 50
 
 
@@ -44,34 +45,34 @@ class FeedCheck:
 
 
 def check_feed(raw: DataFrame) -> FeedCheck:
-    """Count records and null keys and name the first unexpected genders, reading just two columns."""
-    with_total = (
-        raw.groupBy("subject_gender")
-        .agg(F.expr("count(*) AS records"), F.expr(f"count_if({KEY} IS NULL) AS null_keys"))
-        .withColumn("gender", unexpected_gender(strip(F.col("subject_gender"))))
-        .rollup("gender")
-        .agg(F.sum("records"), F.sum("null_keys"), F.grouping_id().alias("is_total"))
-    )
-    rows = with_total.orderBy(F.desc("is_total"), F.asc_nulls_last("gender")).take(1 + _GENDERS_NAMED_IN_LOG)
+    """Count records and null keys, reading just two columns. Of too many odd genders, one too many are named."""
+    sums = F.sum("records"), F.sum("null_keys"), F.grouping_id().alias("is_total")
+    with_total = _by_odd_gender(raw).rollup("gender").agg(*sums)
+    rows = with_total.orderBy(F.desc("is_total"), F.asc_nulls_last("gender")).take(2 + _GENDERS_NAMED_IN_LOG)
     records, null_keys = rows[0][1:3] if rows else (0, 0)
     return FeedCheck(records, null_keys, [row.gender for row in rows if row.gender is not None])
 
 
-def admit_feed(raw: DataFrame) -> FeedCheck:
-    """The gate before any write: raise ``FeedRejected`` for null keys, and warn of unexpected genders."""
+def admit_feed(raw: DataFrame, report_dir: str | None = None) -> FeedCheck:
+    """The gate before any write: raise ``FeedRejected`` for null keys, and warn of unexpected genders.
+
+    If those are too many for the warning, ``unexpected_genders`` beneath ``report_dir`` lists them all.
+    """
     check = check_feed(require_feed_fields(ids_as_text(raw)))
     if check.null_keys:
         rejection = FeedRejected(check.null_keys)
         logger.error("%s", rejection)
         raise rejection
-    if check.unexpected_genders:
+    if len(check.unexpected_genders) > _GENDERS_NAMED_IN_LOG:
+        _report_odd_genders(raw, report_dir or session_folder(raw.sparkSession, "reports"))
+    elif check.unexpected_genders:
         logger.warning("Unexpected genders are kept as they are: %s", check.unexpected_genders)
     return check
 
 
-def clean_feed(raw: DataFrame) -> Saved:
+def clean_feed(raw: DataFrame, report_dir: str | None = None) -> Saved:
     """Admit and clean a delivery given ``in_arrival_order``, and save the result for several uses."""
-    check = admit_feed(raw)
+    check = admit_feed(raw, report_dir)
     cleaned = save(clean_first_arrivals(raw))
     check.warn_of_repeats(cleaned.count)
     return cleaned
@@ -90,7 +91,7 @@ def newest_download(tables: Tables) -> DataFrame:
 def clean_records(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Clean and checkpoint the newest download: one row per key, or none if the feed is rejected."""
     try:
-        cleaned = clean_feed(newest_download(open_tables(spark, data_dir)))
+        cleaned = clean_feed(newest_download(open_tables(spark, data_dir)), checkpoint_dir)
     except FeedRejected:
         return literal_frame(spark, [], CLEANED_RECORD)
     write_checkpoint(cleaned.rows, checkpoint_dir or session_folder(spark, "cleaned"))
@@ -102,3 +103,18 @@ def cleaned_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir = session_folder(spark, "cleaned")
     clean_records(spark, data_dir, checkpoint_dir)
     return Export(spark, checkpoint_dir, CSV).read(CLEANED_RECORD)
+
+
+def _by_odd_gender(raw: DataFrame) -> DataFrame:
+    """Counts per raw spelling, with the ``gender`` that it is cleaned to if that is unexpected."""
+    counts = raw.groupBy("subject_gender").agg(
+        F.expr("count(*) AS records"), F.expr(f"count_if({KEY} IS NULL) AS null_keys")
+    )
+    return counts.withColumn("gender", unexpected_gender(strip(F.col("subject_gender"))))
+
+
+def _report_odd_genders(raw: DataFrame, report_dir: str) -> None:
+    genders = _by_odd_gender(raw).dropna(subset="gender").groupBy("gender").agg(F.sum("records").alias("records"))
+    with save(genders) as listed:
+        report = Export(raw.sparkSession, f"{report_dir}/unexpected_genders", JSON_LINES).write(listed.rows)
+    logger.warning("%d unexpected genders are kept as they are. All are listed in %s", listed.count, report)

@@ -12,6 +12,7 @@ from blotter.dashboard.filters import FacetFilter, Selection, facet_view
 from blotter.plans.clean import FeedRejected, newest_download
 from blotter.plans.load import load_feed
 from blotter.schemas import STAR_TABLES
+from blotter.sources.scratch import save
 from blotter.sources.store import Store, open_tables, trial_store
 
 
@@ -30,14 +31,13 @@ def refresh_then_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of a copy of the star before and after the newest download is loaded."""
     given = open_tables(spark, data_dir)
     store = trial_store(spark, given, STAR_TABLES)
-    before = _figures_now(store, "before")
+    before = save(_figures_now(store, "before")).rows
     with suppress(FeedRejected):
         load_feed(store, newest_download(given))
     return before.unionByName(_figures_now(store, "after"))
 
 
 def _figures_now(store: Store, moment: str) -> DataFrame:
-    """Bound to the version that is current now, whenever the figures come to be computed."""
     view = facet_view(store.tables())
     return view.withColumn("shown", FacetFilter(view).matches(Selection())).agg(
         F.lit(moment).alias("moment"), F.count("*").alias("view_records"), *headline_figures(F.col("shown"))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from blotter.concurrency import run_together
 from blotter.frames import union_all
 from blotter.functions.dates import timestamp_literal, utc_now
-from blotter.operators.cleaning import clean_values, first_arrivals
-from blotter.operators.lookups import grow_lookups, names_in_raw, names_in_records
+from blotter.operators.cleaning import clean_first_arrivals
+from blotter.operators.lookups import grow_lookups
 from blotter.operators.star import as_stored
-from blotter.operators.upsert import FACT_PARTITIONS, LoadCounts, stamped, upsert_facts
-from blotter.plans.clean import FeedRejected, admit_feed, newest_download
+from blotter.operators.upsert import FACT_LAYOUT, LoadCounts, stamped, upsert_facts
+from blotter.plans.clean import FeedRejected, admit_feed, clean_feed, newest_download
 from blotter.schemas import FACTS, LOOKUPS, STAR_TABLES, STORED_TABLES, TYPES
 from blotter.sources.store import Draft, Store, Tables, open_tables, trial_store
 
@@ -27,13 +27,10 @@ logger = logging.getLogger(__name__)
 TRIAL_RUN_TIME = datetime(2025, 1, 13, 6)
 
 
-def stage_load(draft: Draft, cleaned: DataFrame, run_time: datetime, names: DataFrame | None = None) -> LoadCounts:
-    """Write a cleaned delivery into a draft, for callers that publish more in the same step.
-
-    ``names`` are the delivery's sightings of lookup names, where there is a cheaper way to them.
-    """
+def stage_load(draft: Draft, cleaned: DataFrame, run_time: datetime) -> LoadCounts:
+    """Write a cleaned delivery into a draft, for callers that publish more in the same step."""
     records = stamped(as_stored(cleaned), timestamp_literal(run_time))
-    grow_lookups(draft, names_in_records(records) if names is None else names)
+    grow_lookups(draft, records)
     counts = upsert_facts(draft, records)
     logger.info("Loading %d records: %d new, %d updated", counts.total, counts.new, counts.updated)
     return counts
@@ -47,27 +44,16 @@ def load_cleaned(store: Store, cleaned: DataFrame, run_time: datetime | None = N
 
 
 def load_feed(store: Store, raw: DataFrame, run_time: datetime | None = None) -> LoadCounts:
-    """Clean and load a raw delivery; ``FeedRejected`` leaves the store as it was.
-
-    The cleaned records are never stored on their own. One shuffle by key serves both to drop repeats
-    and to merge with the fact table.
-    """
-    check, firsts = admit_feed(raw), first_arrivals(raw)
-    store.create_missing()
-    with store.update() as draft:
-        counts = stage_load(draft, clean_values(firsts), run_time or utc_now(), names_in_raw(firsts))
-    check.warn_of_repeats(counts.total)
-    return counts
-
+    """Clean and load a raw delivery; ``FeedRejected`` leaves the store as it was."""
+    with clean_feed(raw, f"{store.location}/reports") as cleaned:
+        return load_cleaned(store, cleaned.rows, run_time)
 
-def compact_facts(store: Store) -> None:
-    """Fold recent patches into the fact table and even out its files. No row changes, but reads get cheaper.
 
-    Files are sorted by date, so that their statistics prune within a year too.
-    """
+def compact(store: Store) -> None:
+    """Write every table anew in even, sorted files. No row changes, but after many small loads reads get cheaper."""
     with store.update() as draft:
-        evened = draft[FACTS].hint("rebalance", *FACT_PARTITIONS)
-        draft.replace(FACTS, evened.sortWithinPartitions(*FACT_PARTITIONS, "incident_date"), FACT_PARTITIONS)
+        for name, layout in draft.layouts.items():
+            draft.replace(name, draft[name].hint("rebalance"), FACT_LAYOUT if name == FACTS else layout)
 
 
 def load_star(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
@@ -127,9 +113,9 @@ def _set_up_twice(label: str, store: Store) -> DataFrame:
 
 
 def _with_grown_lookups(given: Tables) -> Tables:
-    store = trial_store(given.spark, given, [lookup.table for lookup in LOOKUPS])
+    store = trial_store(given.spark, given, STAR_TABLES)
     raw = newest_download(given)
     with suppress(FeedRejected), store.update() as draft:
         admit_feed(raw)
-        grow_lookups(draft, names_in_raw(first_arrivals(raw)))
+        grow_lookups(draft, as_stored(clean_first_arrivals(raw)))
     return store.tables()

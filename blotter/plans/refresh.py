@@ -54,8 +54,9 @@ class Run:
 
 
 def log_run(draft: Draft, run_time: datetime, counts: LoadCounts, error: str | None = None) -> Run:
-    """Append a run to the update log under the next id."""
-    (last_id,) = draft[UPDATE_LOG].agg(F.coalesce(F.max("log_id"), F.lit(0))).first()
+    """Append a run to the update log under the next id. Only a store's first run has to read the log for it."""
+    last_id = draft.state.get("last_log_id") or draft[UPDATE_LOG].agg(F.max("log_id")).first()[0] or 0
+    draft.state["last_log_id"] = last_id + 1
     status = SUCCESS if error is None else FAILED
     run = Run(last_id + 1, run_time, counts.total, counts.new, counts.updated, error, status)
     draft.append(UPDATE_LOG, literal_frame(draft.spark, [astuple(run)], TABLE_SCHEMAS[UPDATE_LOG]))
@@ -66,7 +67,7 @@ def refresh_from(store: Store, raw: DataFrame, checkpoint_dir: str, run_time: da
     """Clean, checkpoint and load one download. A load and its audit row are published in one step."""
     store.create_missing()
     try:
-        with clean_feed(raw) as cleaned, store.update() as draft:
+        with clean_feed(raw, checkpoint_dir) as cleaned, store.update() as draft:
             checkpoint = partial(write_checkpoint, cleaned.rows, checkpoint_dir)
             load = partial(stage_load, draft, cleaned.rows, run_time)
             _, counts = run_together(store.spark, [checkpoint, load])

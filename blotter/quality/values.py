@@ -16,7 +16,7 @@ from blotter.operators.cleaning import require_feed_fields
 from blotter.operators.skew import OrderedGroups
 from blotter.schemas import ENTITY_IDS, FEED_FIELDS, KEY, TEXT, struct_of
 from blotter.sources.scratch import save
-from blotter.sources.store import open_tables, publish_table
+from blotter.sources.store import Layout, open_tables, publish_table
 
 
 def check_gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def feed_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store, by batch, how many records of each weekly delivery break each rule; return the stored report."""
     tables = open_tables(spark, data_dir)
     require_feed_fields(tables.as_written("feed_batches"))
-    return publish_table(rule_violations(tables["feed_batches"]), "feed_quality", output_dir, ["batch_id"])
+    report = rule_violations(tables["feed_batches"])
+    return publish_table(report, "feed_quality", output_dir, Layout(partition_by=["batch_id"]))
 
 
 def rule_violations(batches: DataFrame) -> DataFrame:

@@ -24,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without a ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("blotter").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with no views of its own yet, set up like ``spark`` but for the given settings."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value and (session.conf.isModifiable(key) or key.startswith("spark.blotter.")):
+            session.conf.set(key, value)
+    return session

@@ -8,14 +8,18 @@ changes nothing, and nothing that a running query may be reading is ever overwri
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from blotter.sources.filesystem import Folder
+from blotter.sources.filesystem import HIDDEN_PREFIXES, Folder
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -35,6 +39,7 @@ class CommitLog:
     """The manifests of one output folder."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self.folder = Folder(spark, location)
 
     def latest(self) -> Manifest:
@@ -46,7 +51,7 @@ class CommitLog:
         newest = bisect_left(
             versions, True, lo=beyond // 2, key=lambda version: not self.folder.has(_manifest_name(version))
         )
-        return Manifest(**json.loads(self.folder.read_text(_manifest_name(newest)))) if newest else Manifest()
+        return self._read(newest) if newest else Manifest()
 
     def publish(self, changed: Manifest) -> None:
         """Publish a changed manifest as the successor of the version it was read from."""
@@ -65,11 +70,43 @@ class CommitLog:
         """Where a part lies; parts linked from elsewhere carry their full address."""
         return f"{self.folder.location}/{part}" if part.startswith("data/") else part
 
+    def divide(self, parts: Sequence[str], files: Collection[str]) -> tuple[list[str], list[str]]:
+        """Split parts into those for the given file URLs and those for the rest. Only mixed folders are opened."""
+        chosen = {_path_of(unquote(file)) for file in files}
+        mixed = {folder for file in chosen for folder in file.parents}
+        root, waiting, inside, outside = _path_of(self.folder.uri("")), list(parts), [], []
+        for part in waiting:
+            path = root / _path_of(part)
+            if path in mixed:
+                names = Folder(self._spark, self.locate(part)).names("")
+                waiting += [f"{part}/{name}" for name in names if not name.startswith(HIDDEN_PREFIXES)]
+            else:
+                (inside if path in chosen else outside).append(part)
+        return inside, outside
+
     def superseded(self) -> list[str]:
-        """Subfolders that the newest manifest does not use, for the owner's retention policy to expire."""
-        parts = [part for dataset in self.latest().datasets.values() for part in dataset["parts"]]
-        used = {part.split("/")[1] for part in parts if part.startswith("data/")}
-        return [self.locate(f"data/{name}") for name in self.folder.names("data") if name not in used]
+        """Subfolders that only older manifests use, for the owner's retention policy to expire."""
+        newest = self.latest()
+        retired = _subfolders(map(self._read, range(1, newest.version))) - _subfolders([newest])
+        return [self.locate(f"data/{name}") for name in self.folder.names("data") if name in retired]
+
+    def unpublished(self) -> list[str]:
+        """Subfolders that no manifest names: left by a writer that stopped, or of one that is still at work."""
+        present = self.folder.names("data")
+        named = _subfolders(map(self._read, range(1, self.latest().version + 1)))
+        return [self.locate(f"data/{name}") for name in present if name not in named]
+
+    def _read(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self.folder.read_text(_manifest_name(version))))
+
+
+def _subfolders(manifests: Iterable[Manifest]) -> set[str]:
+    parts = (part for manifest in manifests for dataset in manifest.datasets.values() for part in dataset["parts"])
+    return {part.split("/")[1] for part in parts if part.startswith("data/")}
+
+
+def _path_of(address: str) -> PurePosixPath:
+    return PurePosixPath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", address))
 
 
 def _manifest_name(version: int) -> str:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from blotter.frames import literal_frame, spread_if_narrow
-from blotter.functions.json_arrays import parse_records
+from blotter.frames import literal_frame
 from blotter.schemas import DOWNLOAD, NUMBER, PAGE, TABLE_SCHEMAS, TEXT, struct_of
 from blotter.sources import http
 from blotter.sources.scratch import read_together, save
@@ -38,15 +37,18 @@ def request_live(
     pull_id: int = 1,
     page_size: int = http.PAGE_SIZE,
     cap: int | None = None,
+    order: str | None = None,
     connections: int = CONNECTIONS,
-    transport: http.Transport = http.over_http,
+    transport: http.Transport = http.OverHttp(),
 ) -> DataFrame:
     """Page through live endpoints as one pull, with at most ``connections`` requests under way.
 
-    A feed that changes meanwhile can repeat or skip records unless its URL asks for a stable order.
+    A feed that changes meanwhile can repeat or skip records unless it is asked to sort by a field, ``order``.
     """
     if page_size < 1 or (cap is not None and cap < 1):
         raise ValueError("The page size and any record cap must be at least 1")
+    if order:
+        urls = [http.with_parameters(url, {http.ORDER_PARAMETER: order}) for url in urls]
     endpoints = literal_frame(
         spark,
         [(pull_id, source_id, page_size, url) for source_id, url in enumerate(urls, start=1)],
@@ -58,11 +60,10 @@ def request_live(
 def request_recorded(recorded: DataFrame, cap: int | None = None) -> DataFrame:
     """Rehearse downloads against logged answers: the same waves and retries, but no network or waiting."""
     page = [*PAGE, "page_limit"]
-    is_good = (F.col("http_status") < http.FIRST_ERROR_STATUS) & parse_records(F.col("body")).isNotNull()
-    answer = F.struct((~is_good.eqNullSafe(True)).alias("is_bad"), "response_id", "http_status", "body")
-    by_attempt = [F.min(F.when(F.col("attempt") == n + 1, answer)) for n in range(http.MAX_ATTEMPTS)]
+    recording = F.sort_array(F.collect_list(F.struct("response_id", "attempt", "http_status", "body")))
     connections = recorded.sparkSession.sparkContext.defaultParallelism
-    pages = spread_if_narrow(recorded, *page).groupBy(*page).agg(F.array(*by_attempt).alias("recording"))
+    distinct = recorded.groupBy(*page, "attempt", "http_status", "body").agg(F.min("response_id").alias("response_id"))
+    pages = distinct.groupBy(*page).agg(recording.alias("recording"))
     with save(pages) as recordings:
 
         def send(requests: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files whose names begin like this.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class Folder:
     """A folder on the cluster's storage, which need not exist yet."""
@@ -31,6 +34,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(subfolder)))
 
+    def files_spark_skips(self) -> list[str]:
+        """The addresses of the empty and the hidden files here. The location may also be one file, or a glob."""
+        skipped = []
+        for match in self._files.globStatus(self._hadoop_path(self.location)) or ():
+            for entry in self._files.listStatus(match.getPath()) if match.isDirectory() else [match]:
+                if (not entry.getLen() or entry.getPath().getName().startswith(HIDDEN_PREFIXES)) and entry.isFile():
+                    skipped.append(entry.getPath().toString())
+        return sorted(skipped)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -1,21 +1,21 @@
-"""Asking an endpoint for one page, with retries. This is the only Python that runs on executors."""
+"""Asking an endpoint for one page, with retries. This runs on executors."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from time import sleep
 from typing import Any
 from urllib.error import HTTPError
-from urllib.parse import urlencode
-from urllib.request import urlopen
+from urllib.parse import urlencode, urlsplit
+from urllib.request import getproxies, urlopen
 
 import pyarrow as pa
 
 # The feed's paging protocol: parameter names, page size, timeout, and seconds to wait before each retry.
-LIMIT_PARAMETER, OFFSET_PARAMETER = "$limit", "$offset"
+LIMIT_PARAMETER, OFFSET_PARAMETER, ORDER_PARAMETER = "$limit", "$offset", "$order"
 PAGE_SIZE = 1000
 TIMEOUT_SECONDS = 30
 RETRY_WAITS = (2, 4)
@@ -23,6 +23,9 @@ RETRY_WAITS = (2, 4)
 MAX_ATTEMPTS = len(RETRY_WAITS) + 1
 FIRST_ERROR_STATUS = 400
 
+_REDIRECTS = range(300, FIRST_ERROR_STATUS)
+_HEADERS = {"Accept": "application/json", "User-Agent": "blotter"}
+
 Request = dict[str, Any]
 Answer = tuple[int | None, str | None]
 
@@ -31,25 +34,59 @@ Answer = tuple[int | None, str | None]
 Transport = Callable[[Request, int], Answer]
 
 
-def over_http(request: Request, attempt: int) -> Answer:
-    """GET a page from the request's ``url``, first backing off if this is a retry."""
-    if attempt > 1:
-        sleep(RETRY_WAITS[attempt - 2])
-    page = {LIMIT_PARAMETER: request["page_limit"], OFFSET_PARAMETER: request["page_offset"]}
-    url = request["url"] + ("&" if "?" in request["url"] else "?") + urlencode(page)
-    try:
+class OverHttp:
+    """The transport to live endpoints. Each task gets its own copy, which keeps its connection open."""
+
+    def __init__(self):
+        self._origin: tuple[str, str] | None = None
+        self._connection: HTTPConnection | None = None
+
+    def __call__(self, request: Request, attempt: int) -> Answer:
+        """GET a page from the request's ``url``, first backing off if this is a retry."""
+        if attempt > 1:
+            self.close()
+            sleep(RETRY_WAITS[attempt - 2])
+        page = {LIMIT_PARAMETER: request["page_limit"], OFFSET_PARAMETER: request["page_offset"]}
+        try:
+            status, body = self._get(with_parameters(request["url"], page))
+        except HTTPError as refusal:
+            return refusal.code, None
+        except (OSError, HTTPException) as failure:
+            self.close()
+            return None, repr(failure)
+        return status, body.decode("utf-8-sig", errors="replace")
+
+    def close(self) -> None:
+        if self._connection:
+            self._connection.close()
+        self._origin = self._connection = None
+
+    def _get(self, url: str) -> tuple[int, bytes]:
+        """Proxies and redirects are left to ``urlopen``."""
+        address = urlsplit(url)
+        if address.scheme in ("http", "https") and address.scheme not in getproxies():
+            if self._origin != address[:2]:
+                self.close()
+                connect = HTTPSConnection if address.scheme == "https" else HTTPConnection
+                self._origin, self._connection = address[:2], connect(address.netloc, timeout=TIMEOUT_SECONDS)
+            self._connection.request("GET", f"{address.path or '/'}?{address.query}", headers=_HEADERS)
+            response = self._connection.getresponse()
+            body = response.read()
+            if response.status not in _REDIRECTS:
+                return response.status, body
         with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-            return response.status, response.read().decode("utf-8-sig", errors="replace")
-    except HTTPError as refusal:
-        return refusal.code, None
-    except (OSError, HTTPException) as failure:
-        return None, repr(failure)
+            return response.status, response.read()
+
+
+def with_parameters(url: str, parameters: dict[str, Any]) -> str:
+    return url + ("&" if "?" in url else "?") + urlencode(parameters)
 
 
 def from_recording(request: Request, attempt: int) -> Answer:
-    """Give the answer that the request's ``recording`` holds for this attempt, without waiting."""
-    answer = request["recording"] and request["recording"][attempt - 1]
-    return (answer["http_status"], answer["body"]) if answer else (None, None)
+    """Give the answer that the request's ``recording`` holds for this attempt; of several, the first good one."""
+    logged = [(row["http_status"], row["body"]) for row in request["recording"] or () if row["attempt"] == attempt]
+    good = (answer for answer in logged if len(logged) > 1 and count_records(*answer) is not None)
+    return next(good, logged[0] if logged else (None, None))
 
 
 def count_records(status: int | None, body: str | None) -> int | None:

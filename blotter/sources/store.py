@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
-from typing import Any
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.concurrency import run_together
-from blotter.frames import broadcast_if_small, estimated_bytes, literal_frame, union_all
+from blotter.frames import literal_frame, union_all
 from blotter.schemas import STORED_TABLES, TABLE_SCHEMAS
 from blotter.sources.commits import CommitLog, Manifest
 from blotter.sources.scratch import session_folder
 
-# A keyed table, or a patch on it, is rewritten once later changes reach this share of its size.
-REWRITE_SHARE = 0.25
+FILE = "_file"
 
-# So many appended parts are merged if together they are no larger than this.
-SMALL_PARTS = 16
-MERGED_PART_BYTES = 128 * 1024 * 1024
+# The folder of a partitioned write is named like a partition, so that Spark reads many of them in one scan.
+_PARTITIONED = "write="
+
+
+class Layout(NamedTuple):
+    """The columns by which rows are ranged over files, and those among them that name folders."""
+
+    order: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
 
 class Tables:
@@ -39,17 +46,30 @@ class Tables:
         """Small values that jobs publish along with the tables, such as a watermark."""
         return self._manifest.state
 
+    @property
+    def layouts(self) -> dict[str, Layout]:
+        """Each published table, with the layout it was last written in."""
+        return {name: Layout(*table.get("layout", ())) for name, table in self._manifest.datasets.items()}
+
     def __contains__(self, name: str) -> bool:
         return name in self._manifest.datasets or self._log.folder.has(f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._describe(name)
-        return self._layered(table, table["parts"]) if "key" in table else self._scan(table, table["parts"])
+        return self.with_files(name).drop(FILE)
+
+    def with_files(self, name: str) -> DataFrame:
+        """A table with the column ``FILE``, which says where each row lies."""
+        return self._scan(name, self._describe(name)["parts"])
 
     def get(self, name: str, schema: StructType) -> DataFrame:
         """A table, or no rows of the given schema if it has not been written yet."""
         return self[name] if name in self else literal_frame(self.spark, [], schema)
 
+    def rows_in(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows of a table that lie in one or more of its files."""
+        inside, _ = self._log.divide(self._describe(name)["parts"], files)
+        return self._scan(name, inside).drop(FILE)
+
     def as_written(self, name: str) -> DataFrame:
         """A table with the schema found in its files; the declared one would turn absent columns into nulls."""
         return self.spark.read.parquet(self._log.locate(self._describe(name)["parts"][0]))
@@ -64,73 +84,29 @@ class Tables:
             return self._manifest.datasets[name]
         return {"schema": TABLE_SCHEMAS[name].jsonValue(), "parts": [self._log.folder.uri(f"{name}.parquet")]}
 
-    def _layered(self, table: dict[str, Any], parts: Sequence[str]) -> DataFrame:
-        """The parts of a patched table, oldest first, where a row hides those of its key in earlier parts."""
-        layers = [self._scan(table, [part]) for part in parts]
-        visible = [_without(layers[n - 1], union_all(layers[n:]), table["key"]) for n in range(1, len(layers))]
-        return union_all([*visible, layers[-1]])
-
-    def _scan(self, table: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
         """Files never change, so the many files of a large table are listed only once."""
-        paths = tuple(map(self._log.locate, parts))
+        paths = tuple(sorted(map(self._log.locate, parts), key=_partition_root))
         if paths not in self._scans:
-            schema = StructType.fromJson(table["schema"])
-            rows = self.spark.read.schema(schema).parquet(*paths)
-            self._scans[paths] = rows if rows.columns == schema.names else rows.select(*schema.names)
+            schema, scans = StructType.fromJson(self._describe(name)["schema"]), []
+            for root, beneath in groupby(paths, _partition_root):
+                reader = self.spark.read.schema(schema).options(**({"basePath": root} if root else {}))
+                scans.append(reader.parquet(*beneath).select(*schema.names, F.col("_metadata.file_path").alias(FILE)))
+            self._scans[paths] = union_all(scans)
         return self._scans[paths]
 
 
 class Draft(Tables):
     """The next version of a store. It reads its own changes; nobody else sees them until it is published."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make ``rows`` the whole content of a table."""
-        part = self._write(name, rows, partition_by)
-        self._manifest.datasets[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted. A long tail of small additions is merged on the way."""
-        if name not in self:
-            self.replace(name, rows)
-            return
-        table = self._describe(name)
-        parts, tail = table["parts"], table["parts"][-SMALL_PARTS:]
-        if len(tail) == SMALL_PARTS and estimated_bytes(self._scan(table, tail)) <= MERGED_PART_BYTES:
-            parts, rows = parts[:-SMALL_PARTS], rows.unionByName(self._scan(table, tail)).hint("rebalance")
-        self._manifest.datasets[name] = {**table, "parts": [*parts, self._write(name, rows)]}
-
-    def upsert(self, name: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, by a patch or a rewrite.
-
-        ``touched`` is a frame with the same keys that is cheap to read and of known size.
-        """
-        if name not in self:
-            self.replace(name, rows)
-        elif self.calls_for_rewrite(name, touched):
-            self.replace(name, rows.unionByName(_without(self[name], touched, key)))
-        else:
-            self.patch(name, rows, key, touched)
-
-    def calls_for_rewrite(self, name: str, batch: DataFrame) -> bool:
-        """Whether a batch, with the table's earlier patches, is too large to be laid over the table."""
-        table = self._describe(name)
-        settled, *patches = (self._scan(table, [part]) for part in table["parts"])
-        return sum(map(estimated_bytes, [batch, *patches])) >= REWRITE_SHARE * estimated_bytes(settled)
-
-    def patch(self, name: str, rows: DataFrame, key: str, touched: DataFrame) -> None:
-        """Upsert without rewriting, by adding ``rows`` as a layer that readers lay over the table.
-
-        The new layer absorbs earlier patches of about its size. So layers shrink severalfold towards the
-        top and stay few, and a small batch never has to rewrite a large patch.
-        """
-        table = {**self._describe(name), "key": key}
-        kept, absorbed, size = list(table["parts"]), [], estimated_bytes(touched)
-        while len(kept) > 1 and size >= REWRITE_SHARE * (top := estimated_bytes(self._scan(table, kept[-1:]))):
-            absorbed.insert(0, kept.pop())
-            size += top
-        if absorbed:
-            rows = rows.unionByName(_without(self._layered(table, absorbed), touched, key))
-        self._manifest.datasets[name] = {**table, "parts": [*kept, self._write(name, rows)]}
+        self._write(name, rows, layout, [])
+
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout(), retiring: Collection[str] = ()) -> None:
+        """Add rows to a table, which need not exist yet, in place of the files that are ``retiring``."""
+        _, staying = self._log.divide(self._describe(name)["parts"] if name in self else [], retiring)
+        self._write(name, rows, layout, staying)
 
     def link(self, name: str, source: Tables) -> None:
         """Start a table as a copy of another folder's. Files never change, so both can share them."""
@@ -139,10 +115,12 @@ class Draft(Tables):
         parts = [folder.uri(part) if part.startswith("data/") else part for part in table["parts"]]
         self._manifest.datasets[name] = {**table, "parts": parts}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = self._log.new_part(name)
-        rows.write.partitionBy(*partition_by).parquet(self._log.locate(part))
-        return part
+    def _write(self, name: str, rows: DataFrame, layout: Layout, staying: list[str]) -> None:
+        part = self._log.new_part(_PARTITIONED + name if layout.partition_by else name)
+        if layout.order:
+            rows = rows.repartitionByRange(*layout.order).sortWithinPartitions(*layout.order)
+        rows.write.partitionBy(*layout.partition_by).parquet(self._log.locate(part))
+        self._manifest.datasets[name] = {"schema": rows.schema.jsonValue(), "layout": layout, "parts": [*staying, part]}
 
 
 class Store:
@@ -188,15 +166,13 @@ def trial_store(spark: SparkSession, source: Tables | None = None, names: Iterab
     return store
 
 
-def publish_table(
-    rows: DataFrame, name: str, store_dir: str | None = None, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def publish_table(rows: DataFrame, name: str, store_dir: str | None = None, layout: Layout = Layout()) -> DataFrame:
     """Replace one table of a store, by default a trial store, and return it as read back."""
     store = Store(rows.sparkSession, store_dir) if store_dir else trial_store(rows.sparkSession)
     with store.update() as draft:
-        draft.replace(name, rows, partition_by)
+        draft.replace(name, rows, layout)
     return store.tables()[name]
 
 
-def _without(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
-    return rows.join(broadcast_if_small(newer).select(key), key, "left_anti").select(*rows.columns)
+def _partition_root(path: str) -> str:
+    return path.rpartition(f"/{_PARTITIONED}")[0]

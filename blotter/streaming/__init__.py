@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables of a store current.
 
 Records can be years late and are corrected at any time, so no job has a watermark that drops rows.
-What a job must remember lives in the store's tables, not in executor state that would grow for ever.
+Counts that only grow are Spark's own keyed state, on RocksDB. What can be corrected lives in keyed tables
+of the store, of which a portion reads and rewrites only the files that its keys fall in.
 Every result is the same whatever the order of delivery, however the stream is cut, and across restarts.
 
 Each ``keep_*`` function starts a job on any stream. The ``stream_*`` function beside it backfills a

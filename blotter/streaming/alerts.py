@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.concurrency import run_together
+from blotter.frames import broadcast_if_small
 from blotter.operators.cleaning import with_calendar
+from blotter.operators.merge import may_match, upsert
 from blotter.operators.skew import HotGroups
 from blotter.schemas import KEY
-from blotter.sources.scratch import save
-from blotter.sources.store import Draft, Store, open_tables
+from blotter.sources.scratch import Saved, save
+from blotter.sources.store import Draft, Store, Tables, open_tables
 from blotter.streaming.runner import backfill, start_job
-from blotter.streaming.state import not_yet_in
+from blotter.streaming.state import append_unseen
 
-OFFICER_ALERTS, OFFICER_SIGHTINGS = "officer_alerts", "officer_sightings"
+OFFICER_ALERTS, OFFICER_SERIES, OFFICER_SIGHTINGS = "officer_alerts", "officer_series", "officer_sightings"
 
 MAX_GAP_DAYS = 3
 MIN_INCIDENTS = 3
 
-_DUTY_DAY = ["officer_id", "incident_date"]
+_DUTY_DAY = ["incident_date", "officer_id"]
 _SIGHTING = [*_DUTY_DAY, "incident_num"]
+_SERIES = ["first_date", "officer_id"]
 
 
 def keep_officer_alerts(
@@ -42,29 +46,50 @@ def stream_officer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(keep_officer_alerts, open_tables(spark, data_dir)["feed_batches"])[OFFICER_ALERTS]
 
 
-def find_bursts(sightings: DataFrame, max_gap_days: int, min_incidents: int) -> DataFrame:
-    """Series of an officer's days with no longer gap between them that hold enough different incidents.
+def find_series(sightings: Saved, max_gap_days: int) -> DataFrame:
+    """Series of an officer's days with no longer gap between them, and the different incidents in each.
 
     The window sees one row per officer and day, so the calendar bounds it.
     """
     date, days = F.col("incident_date"), Window.partitionBy("officer_id").orderBy("incident_date")
     continues = F.datediff(date, F.lag(date).over(days)) <= max_gap_days
-    starts = sightings.select(*_DUTY_DAY).distinct().withColumn("start", F.when(continues, None).otherwise(date))
+    starts = sightings.rows[_DUTY_DAY].distinct().withColumn("start", F.when(continues, None).otherwise(date))
     burst_of_day = starts.select(*_DUTY_DAY, F.max("start").over(days).alias("first_date"))
     return (
-        HotGroups(sightings, _DUTY_DAY)
-        .join(sightings, burst_of_day, "incident_num")
+        HotGroups(sightings.rows, _DUTY_DAY, sightings.count)
+        .join(sightings.rows, burst_of_day, "incident_num")
         .groupBy("officer_id", "first_date")
         .agg(F.max(date).alias("last_date"), F.count_distinct("incident_num").alias("incident_count"))
-        .where(F.col("incident_count") >= min_incidents)
     )
 
 
 def _revise_alerts(draft: Draft, portion: DataFrame, max_gap_days: int, min_incidents: int) -> None:
-    """Only the officers named in a portion have their bursts worked out again."""
+    """Work out again only the series that a portion's days can reach. ``officer_series`` has the short ones too."""
     sighted = with_calendar(portion).dropna(subset=[KEY, *_SIGHTING]).select(*_SIGHTING).distinct()
-    with save(sighted) as batch:
-        draft.append(OFFICER_SIGHTINGS, not_yet_in(draft, OFFICER_SIGHTINGS, batch.rows, _SIGHTING))
-        officers = batch.rows.select("officer_id").distinct()
-        history = draft[OFFICER_SIGHTINGS].join(officers, "officer_id", "left_semi")
-        draft.upsert(OFFICER_ALERTS, find_bursts(history, max_gap_days, min_incidents), "officer_id", officers)
+    with save(sighted) as batch, save(_periods_reached(draft, batch.rows, max_gap_days)) as reached:
+        append_unseen(draft, OFFICER_SIGHTINGS, batch, _SIGHTING)
+        sightings = _within(draft[OFFICER_SIGHTINGS], "incident_date", "incident_date", reached.rows)
+        with save(sightings) as history, save(find_series(history, max_gap_days)) as series:
+            bursts = series.rows.where(F.col("incident_count") >= min_incidents)
+            revised = {OFFICER_SERIES: series.rows, OFFICER_ALERTS: bursts}
+            writes = [partial(upsert, draft, name, rows, _SERIES, reached.rows) for name, rows in revised.items()]
+            run_together(draft.spark, writes)
+
+
+def _periods_reached(tables: Tables, batch: DataFrame, max_gap_days: int) -> DataFrame:
+    """The days around each new sighting, and the stored series that lie among those of their officer."""
+    first, last = (F.date_add("incident_date", days) for days in (-max_gap_days, max_gap_days))
+    around = batch.select("officer_id", first.alias("first_date"), last.alias("last_date"))
+    if OFFICER_SERIES not in tables:
+        return around
+    return around.union(_within(tables[OFFICER_SERIES], "first_date", "last_date", around).select(*around.columns))
+
+
+def _within(stored: DataFrame, first: str, last: str, periods: DataFrame) -> DataFrame:
+    """The stored rows that overlap the time from their officer's first period to the last."""
+    extent = F.min("first_date").alias("since"), F.max("last_date").alias("until")
+    days = periods.agg(*extent).selectExpr("unix_date(since)", "unix_date(until)").first()
+    since, until = (F.date_from_unix_date(F.lit(day)) for day in days)
+    nearby = stored.where(may_match(periods, ["officer_id"]) & (F.col(last) >= since) & (F.col(first) <= until))
+    own = nearby.join(broadcast_if_small(periods.groupBy("officer_id").agg(*extent)), "officer_id")
+    return own.where(f"{last} >= since AND {first} <= until").select(*stored.columns)

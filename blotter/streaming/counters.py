@@ -9,28 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import run_together
-from blotter.frames import broadcast_if_small, union_all
-from blotter.functions.aggregates import total
 from blotter.operators.cleaning import clean_values
-from blotter.operators.keys import narrow_to
+from blotter.operators.merge import upsert
 from blotter.operators.star import as_stored
 from blotter.schemas import KEY
 from blotter.sources.scratch import save
 from blotter.sources.store import Draft, Store, Tables, open_tables
 from blotter.streaming.runner import backfill, start_job
-from blotter.streaming.state import PRECEDENCE, latest_then_first, not_yet_in, winning_records
+from blotter.streaming.state import PRECEDENCE, latest_then_first, remembered, winning_records
 
-LIVE_KPIS, KPI_RECORDS, KPI_LEDGER = "live_kpis", "kpi_records", "kpi_ledger"
-DAILY_COUNTS, DAILY_SIGHTINGS = "daily_counts", "daily_sightings"
+LIVE_KPIS, KPI_RECORDS, KPI_INCIDENTS = "live_kpis", "kpi_records", "kpi_incidents"
+DAILY_COUNTS = "daily_counts"
 LATE_ARRIVALS = "late_arrivals"
 
 # The greatest age on arrival, in days, of each class but the last.
 LATENESS = {"future": -1, "week": 7, "month": 31, "year": 365}
 
 _CELL = ["incident_year", "force_level"]
-_CELL_INCIDENT = [*_CELL, "incident_num"]
+_INCIDENT_CELL = ["incident_num", *_CELL]
 _DAY = ["precinct", "incident_date"]
-_SIGHTING = [*_DAY, "kind", "id"]
 
 
 def keep_live_kpis(deliveries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -44,8 +41,18 @@ def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_daily_counts(deliveries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the distinct records and incidents ever reported per precinct and day in ``daily_counts``."""
-    return start_job(DAILY_COUNTS, deliveries, store, _adjust_daily_counts, interval)
+    """Keep the distinct records and incidents ever reported per precinct and day in ``daily_counts``.
+
+    Spark remembers each key, incident and level that a precinct and day have had, and lets only new ones pass.
+    """
+    dated = clean_values(deliveries).dropna(subset=[KEY, *_DAY]).withColumn("level", F.expr("string(force_level)"))
+    sightings = dated.unpivot(_DAY, [KEY, "incident_num", "level"], "kind", "value").dropna().dropDuplicates()
+    counts = sightings.groupBy(*_DAY).agg(
+        F.count_if(F.col("kind") == KEY).alias("reported_records"),
+        F.count_if(F.col("kind") == "incident_num").alias("reported_incidents"),
+        F.max(F.when(F.col("kind") == "level", F.col("value")).cast("long")).alias("top_level"),
+    )
+    return _publish_counts(DAILY_COUNTS, counts, store, interval)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +61,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_late_arrivals(deliveries: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep in ``late_arrivals`` how old each day's rows were. With six rows a day, Spark's own state suits."""
+    """Keep in ``late_arrivals`` how old each day's rows were."""
     age = F.datediff("fetch_date", "incident_date").cast("long")
     lateness = F.when(age.isNull(), "undated")
     for name, days in LATENESS.items():
@@ -69,11 +76,7 @@ def keep_late_arrivals(deliveries: DataFrame, store: Store, interval: str | None
             F.max(age).alias("max_age_days"),
         )
     )
-
-    def publish(draft: Draft, all_counts: DataFrame) -> None:
-        draft.replace(LATE_ARRIVALS, all_counts.repartition(1))
-
-    return start_job(LATE_ARRIVALS, counts, store, publish, interval, output_mode="complete")
+    return _publish_counts(LATE_ARRIVALS, counts, store, interval)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,64 +84,52 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(keep_late_arrivals, open_tables(spark, data_dir)["feed_batches"])[LATE_ARRIVALS]
 
 
+def _publish_counts(name: str, counts: DataFrame, store: Store, interval: str | None) -> StreamingQuery:
+    """Keep a table equal to an aggregate of a stream. It has a few rows per day, so it is written whole."""
+
+    def publish(draft: Draft, all_counts: DataFrame) -> None:
+        draft.replace(name, all_counts.hint("rebalance"))
+
+    return start_job(name, counts, store, publish, interval, output_mode="complete")
+
+
 def _adjust_kpis(draft: Draft, portion: DataFrame) -> None:
-    """``kpi_records`` holds each key's current record, and ``kpi_ledger`` every change to a cell and incident."""
+    """``kpi_records`` holds each key's current record, and ``kpi_incidents`` their number per incident and cell."""
     records = as_stored(clean_values(portion.where(F.isnotnull(KEY)))).select(
-        KEY, *_CELL_INCIDENT, latest_then_first("batch_id", "arrival_seq").alias(PRECEDENCE)
+        KEY, *_INCIDENT_CELL, latest_then_first("batch_id", "arrival_seq").alias(PRECEDENCE)
     )
-    with winning_records(draft, KPI_RECORDS, records) as winners, save(_net_changes(draft, winners.rows)) as changes:
+    with (
+        winning_records(draft, KPI_RECORDS, records) as winners,
+        save(_net_changes(draft, winners.rows)) as changes,
+        save(_new_balances(draft, changes.rows)) as balances,
+    ):
+        standing = balances.rows.where("records > 0").drop("before")
         writes = [
-            partial(draft.replace, LIVE_KPIS, _adjusted_kpis(draft, changes.rows)),
-            partial(draft.append, KPI_LEDGER, changes.rows),
-            partial(draft.upsert, KPI_RECORDS, winners.rows, KEY, winners.rows),
+            partial(draft.replace, LIVE_KPIS, _adjusted_kpis(draft, balances.rows)),
+            partial(upsert, draft, KPI_INCIDENTS, standing, _INCIDENT_CELL, changes.rows),
+            partial(upsert, draft, KPI_RECORDS, winners.rows, [KEY], winners.rows),
         ]
         run_together(draft.spark, writes)
 
 
 def _net_changes(tables: Tables, winners: DataFrame) -> DataFrame:
     """A winning record adds one to its cell and incident, and takes one from those of the record it replaces."""
-    replaced = tables.get(KPI_RECORDS, winners.schema).join(broadcast_if_small(winners), KEY, "left_semi")
+    replaced = remembered(tables, KPI_RECORDS, winners, [KEY])
     signed = winners.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
-    net = signed.where(F.isnotnull("incident_year")).groupBy(*_CELL_INCIDENT).agg(F.sum("change").alias("change"))
-    return net.where("change <> 0")
-
-
-def _adjusted_kpis(tables: Tables, changes: DataFrame) -> DataFrame:
-    """An incident enters a cell when its balance in the ledger leaves zero, and leaves when it returns there."""
-    ledger = narrow_to(tables.get(KPI_LEDGER, changes.schema), changes, _CELL_INCIDENT)
-    balances = ledger.groupBy(*_CELL_INCIDENT).agg(F.sum("change").alias("balance"))
-    entered = "bigint(balance + change > 0) - bigint(balance > 0)"
-    steps = (
-        changes.join(balances, _CELL_INCIDENT, "left")
-        .fillna({"balance": 0})
-        .selectExpr(*_CELL, "change AS records", f"{entered} AS distinct_incidents")
-    )
-    sums = [F.sum(name).alias(name) for name in ("records", "distinct_incidents")]
-    return steps.unionByName(tables.get(LIVE_KPIS, steps.schema)).groupBy(*_CELL).agg(*sums).where("records > 0")
+    net = signed.where(F.isnotnull("incident_year")).groupBy(*_INCIDENT_CELL).agg(F.sum("change").alias("records"))
+    return net.where("records <> 0")
 
 
-def _adjust_daily_counts(draft: Draft, portion: DataFrame) -> None:
-    """``daily_sightings`` holds every key and incident number that was ever reported for a precinct and day."""
-    sighted = (
-        clean_values(portion)
-        .dropna(subset=[KEY, *_DAY])
-        .unpivot([*_DAY, "force_level"], [KEY, "incident_num"], "kind", "id")
-        .where(F.isnotnull("id"))
-        .groupBy(*_SIGHTING)
-        .agg(F.max("force_level").alias("top_level"))
-    )
-    with save(sighted) as batch, save(not_yet_in(draft, DAILY_SIGHTINGS, batch.rows, _SIGHTING)) as fresh:
-        writes = [
-            partial(draft.replace, DAILY_COUNTS, _adjusted_daily_counts(draft, batch.rows, fresh.rows)),
-            partial(draft.append, DAILY_SIGHTINGS, fresh.rows.select(*_SIGHTING)),
-        ]
-        run_together(draft.spark, writes)
+def _new_balances(tables: Tables, changes: DataFrame) -> DataFrame:
+    """The ``records`` of each changed incident and cell, and how many they were ``before``."""
+    held = remembered(tables, KPI_INCIDENTS, changes, _INCIDENT_CELL).withColumnRenamed("records", "before")
+    balances = changes.join(held, _INCIDENT_CELL, "left").fillna({"before": 0})
+    return balances.withColumn("records", F.col("before") + F.col("records"))
 
 
-def _adjusted_daily_counts(tables: Tables, sighted: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Only fresh sightings add to a day's counts, but any can raise its level."""
-    kinds = {"reported_records": KEY, "reported_incidents": "incident_num"}
-    added = fresh.select(*_DAY, *((F.col("kind") == kind).cast("long").alias(name) for name, kind in kinds.items()))
-    steps = union_all([added, sighted.select(*_DAY, "top_level")])
-    days = steps.unionByName(tables.get(DAILY_COUNTS, steps.schema)).groupBy(*_DAY)
-    return days.agg(*(total(name).alias(name) for name in kinds), F.max("top_level").alias("top_level"))
+def _adjusted_kpis(tables: Tables, balances: DataFrame) -> DataFrame:
+    """An incident enters a cell when its balance leaves zero, and leaves when it returns there."""
+    entered = "bigint(records > 0) - bigint(before > 0)"
+    steps = balances.selectExpr(*_CELL, "records - before AS records", f"{entered} AS distinct_incidents")
+    sums = [F.sum(name).alias(name) for name in ("records", "distinct_incidents")]
+    return steps.unionByName(tables.get(LIVE_KPIS, steps.schema)).groupBy(*_CELL).agg(*sums).where("records > 0")

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import run_together
+from blotter.frames import union_all
 from blotter.operators.cleaning import clean_values, in_arrival_order
-from blotter.operators.lookups import grow_lookups, names_in_records
+from blotter.operators.lookups import grow_lookups
+from blotter.operators.merge import upsert
 from blotter.operators.star import as_stored, full_view
 from blotter.operators.upsert import stamped, upsert_facts
 from blotter.schemas import CLEANED_RECORD, KEY, STAR_TABLES
-from blotter.sources.json_files import accepted_records, rejected_files, scan_files
+from blotter.sources.json_files import accepted_records, rejected_files, scan_files, skipped_files, watch_json_files
 from blotter.sources.scratch import save
 from blotter.sources.store import Draft, Store, open_tables, trial_store
 from blotter.streaming.runner import backfill, start_job
-from blotter.streaming.state import PRECEDENCE, append_arrivals, latest_then_first, winning_records
+from blotter.streaming.state import PRECEDENCE, append_arrivals, append_unseen, latest_then_first, winning_records
 
 CLEANED_LOG = "cleaned_log"
 QUARANTINE = "quarantine"
@@ -37,9 +39,14 @@ def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(keep_cleaned_log, open_tables(spark, data_dir)["feed_batches"])[CLEANED_LOG]
 
 
-def keep_current_records(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Upsert each accepted JSON file into ``current_records``; list the others in ``rejected_files``."""
-    return start_job("current_records", files, store, _ingest_files, interval)
+def keep_current_records(files: DataFrame | str, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Upsert each accepted JSON file into ``current_records``; list the others in ``rejected_files``.
+
+    ``files`` are a stream in the shape of ``raw_files``, or the folder to watch.
+    """
+    folder = files if isinstance(files, str) else None
+    stream = watch_json_files(store.spark, folder) if folder else files
+    return start_job("current_records", stream, store, partial(_ingest_files, folder=folder), interval)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +80,14 @@ def _log_portion(draft: Draft, portion: DataFrame) -> None:
     )
 
 
-def _ingest_files(draft: Draft, files: DataFrame) -> None:
-    with save(scan_files(files)) as scanned:
-        draft.append(REJECTED_FILES, rejected_files(scanned.rows))
+def _ingest_files(draft: Draft, files: DataFrame, folder: str | None) -> None:
+    skipped = [skipped_files(draft.spark, folder)] if folder else []
+    with save(scan_files(files)) as scanned, save(union_all([rejected_files(scanned.rows), *skipped])) as rejected:
+        append_unseen(draft, REJECTED_FILES, rejected, ["file_id"])
         records = accepted_records(scanned.rows).withColumn(PRECEDENCE, latest_then_first("file_id", "record_pos"))
         with winning_records(draft, CURRENT_RECORDS, records) as winners:
             cleaned = clean_values(winners.rows).select(*CLEANED_RECORD.names, "file_id", PRECEDENCE)
-            draft.upsert(CURRENT_RECORDS, cleaned, KEY, winners.rows)
+            upsert(draft, CURRENT_RECORDS, cleaned, [KEY], winners.rows)
 
 
 def _upsert_portion(draft: Draft, portion: DataFrame) -> None:
@@ -90,7 +98,6 @@ def _load_winners(draft: Draft, portion: DataFrame) -> None:
     keyed = portion.where(F.isnotnull(KEY)).withColumn(PRECEDENCE, latest_then_first("batch_id", "arrival_seq"))
     with winning_records(draft, APPLIED_VERSIONS, clean_values(keyed)) as winners:
         records = stamped(in_arrival_order(as_stored(winners.rows), "arrival_seq"), F.col("fetched_at"))
-        remember = partial(draft.upsert, APPLIED_VERSIONS, records.select(KEY, PRECEDENCE), KEY, winners.rows)
-        add_names = partial(grow_lookups, draft, names_in_records(records), skip_dangling_ids=True)
-        run_together(draft.spark, [add_names, remember])
+        remember = partial(upsert, draft, APPLIED_VERSIONS, records.select(KEY, PRECEDENCE), [KEY], winners.rows)
+        run_together(draft.spark, [partial(grow_lookups, draft, records), remember])
         upsert_facts(draft, records)

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.sources.filesystem import Folder
 from blotter.sources.scratch import session_folder
 from blotter.sources.store import Draft, Store, Tables, trial_store
 
 PORTIONS = 3
 
+# Keyed state never expires here, so unless the session says otherwise it is kept on disk and not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint and its store do not belong together, so going on would lose or double rows."""
+
 
 def start_job(
     name: str,
@@ -24,23 +34,32 @@ def start_job(
 ) -> StreamingQuery:
     """Apply each portion of a stream to a draft of the store and publish it with the portion's number.
 
-    After a stop, Spark offers its last portion again; the number tells whether it is in already. With
-    an ``interval`` such as ``"1 minute"`` the job keeps watching, otherwise it ends once it has caught up.
+    After a stop, Spark offers its last portion again; the number tells whether it is in already. Numbers
+    mean something only within one checkpoint, so the job fails with ``CheckpointMismatch`` if the store was
+    filled from another, or is older than its own. With an ``interval`` such as ``"1 minute"`` the job keeps
+    watching, otherwise it ends once it has caught up.
     """
-    progress = f"{name}_portion"
+    checkpoint = Folder(store.spark, f"{store.location}/_streams/{name}")
+    progress, source = f"{name}_portion", f"{name}_stream"
 
     def commit(portion: DataFrame, number: int) -> None:
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
         with Store(portion.sparkSession, store.location).update() as draft:
-            if number > draft.state.get(progress, -1):
+            last = draft.state.get(progress, -1)
+            if (last >= 0 and draft.state.get(source) != stream_id) or number not in (last, last + 1):
+                raise CheckpointMismatch(f"Restore {checkpoint.location} along with its store, or start a new store")
+            if number > last:
                 apply(draft, portion)
-                draft.state[progress] = number
+                draft.state.update({progress: number, source: stream_id})
             else:
-                # Spark saves the state of an aggregation only for a portion that was read to its end.
+                # Spark saves its keyed state only for a portion that was read to its end.
                 portion.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.location}/_streams/{name}").start()
+    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
+        stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
+    return writer.option("checkpointLocation", checkpoint.location).start()
 
 
 def replay_as_stream(rows: DataFrame, portions: int = PORTIONS) -> DataFrame:

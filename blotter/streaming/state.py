@@ -1,4 +1,7 @@
-"""Comparing a portion of a stream with what a store remembers of earlier ones."""
+"""Comparing a portion of a stream with what a store remembers of earlier ones.
+
+Only the files that may hold a portion's keys are read, so a longer history does not make it dearer.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.keys import keep_first, narrow_to, unseen
+from blotter.operators.keys import keep_first
+from blotter.operators.merge import stored_matches
 from blotter.schemas import KEY
 from blotter.sources.scratch import Saved, save
-from blotter.sources.store import Draft, Tables
+from blotter.sources.store import FILE, Draft, Layout, Tables
 
 PRECEDENCE = "precedence"
 
@@ -20,31 +24,29 @@ def latest_then_first(delivery: str, position: str) -> Column:
     return F.struct(F.col(delivery).alias("delivery"), F.bitwise_not(position).alias("earliness"))
 
 
+def remembered(tables: Tables, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` with the keys of a saved batch; before its first write, no rows shaped like the batch."""
+    return stored_matches(tables, table, batch, keys).drop(FILE) if table in tables else batch.limit(0)
+
+
 def winning_records(tables: Tables, table: str, records: DataFrame) -> Saved:
     """Each key's record of highest ``precedence``, unless ``table`` holds one that is at least as high."""
     best = save(keep_first(records, [KEY], F.desc(PRECEDENCE)))
     if table not in tables:
         return best
     with best:
-        held = narrow_to(tables[table].select(KEY, F.col(PRECEDENCE).alias("held")), best.rows, [KEY])
+        held = remembered(tables, table, best.rows, [KEY]).select(KEY, F.col(PRECEDENCE).alias("held"))
         return save(best.rows.join(held, KEY, "left").where(f"held IS NULL OR {PRECEDENCE} > held").drop("held"))
 
 
-def not_yet_in(tables: Tables, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a saved batch that ``table`` lacks; all of them if there is no such table yet."""
-    return unseen(batch, tables[table], keys).select(*batch.columns) if table in tables else batch
+def append_unseen(draft: Draft, table: str, batch: Saved, keys: Sequence[str]) -> None:
+    """Append the rows of a batch whose keys ``table`` lacks."""
+    if batch.count or table not in draft:
+        unseen = batch.rows.join(remembered(draft, table, batch.rows, keys), list(keys), "left_anti")
+        draft.append(table, unseen.select(*batch.rows.columns), Layout(keys))
 
 
 def append_arrivals(draft: Draft, table: str, arrivals: DataFrame) -> None:
-    """Append rows to a log once per ``arrival_seq``, however far apart their copies are delivered.
-
-    Only the stretch of the log between the least and greatest arrival is searched for copies, and file
-    statistics skip the rest.
-    """
-    distinct = keep_first(arrivals, ["arrival_seq"], "arrival_seq")
-    with save(distinct, first=F.min("arrival_seq"), last=F.max("arrival_seq")) as batch:
-        if table not in draft:
-            draft.replace(table, batch.rows)
-        elif batch.count:
-            nearby = F.col("arrival_seq").between(batch.measures["first"], batch.measures["last"])
-            draft.append(table, unseen(batch.rows, draft[table].where(nearby), ["arrival_seq"]))
+    """Append rows to a log once per ``arrival_seq``, however far apart their copies are delivered."""
+    with save(keep_first(arrivals, ["arrival_seq"], "arrival_seq")) as batch:
+        append_unseen(draft, table, batch, ["arrival_seq"])

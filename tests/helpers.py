@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -115,3 +119,31 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def row_counts(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a tally that, after the block, holds the rows its jobs have ``read``, ``written`` and ``shuffled``."""
+    java, context, counts = spark._jvm, spark._jsc.sc(), Counter()
+    with TemporaryDirectory() as folder:
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        settings.set("spark.eventLog.rolling.enabled", "false")
+        event_log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), settings
+        )
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        for task in filter(None, (event.get("Task Metrics") for event in events)):
+            counts.update(
+                read=task["Input Metrics"]["Records Read"],
+                written=task["Output Metrics"]["Records Written"],
+                shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+            )

@@ -36,6 +36,13 @@ def test_the_first_arrival_wins_and_discarded_repeats_are_still_checked(spark, c
     assert "['X']" in caplog.text
 
 
+def test_every_unexpected_gender_is_reported_however_many_there_are(spark, tmp_path, caplog):
+    genders = [f"odd {n:02d}" for n in range(80)]
+    clean_feed(raw_feed(spark, [record(gender, subject_gender=gender) for gender in genders]), str(tmp_path))
+    assert "80 unexpected genders" in caplog.text
+    assert rows_of(spark.read.json(caplog.text.split()[-1])) == [(gender, 1) for gender in genders]
+
+
 def test_numeric_ids_become_text_and_other_columns_pass_through(spark):
     raw = raw_feed(spark, [record("a")]).withColumns({"officer_id": F.lit(1732), "source": F.lit("desk")})
     with clean_feed(raw) as cleaned:

@@ -26,19 +26,21 @@ def run(spark, capsys):
 
 @pytest.fixture
 def inbox(tmp_path):
-    """Two good files that share a key, and one deliberately cut off; all made up for the test."""
+    """Two good files that share a key, one deliberately cut off, one empty and one hidden; all made up for the test."""
     folder = tmp_path / "inbox"
     folder.mkdir()
     (folder / "1.json").write_text(json.dumps([record("a", beat="early"), record("b", precinct="-")], indent=2))
     (folder / "2.json").write_text(json.dumps([record("a", beat="late")]))
     (folder / "3.json").write_text('[{"uniqueid": "c"')
+    (folder / "4.json").touch()
+    (folder / "_5.json").write_text(json.dumps([record("d")]))
     return folder
 
 
 def test_load_then_query_and_export(run, inbox, tmp_path, caplog):
     store = ("--store", tmp_path / "store")
     assert run("load", "--raw", inbox, "--work", tmp_path / "work", *store) == (0, "LoadCounts(new=2, updated=0)")
-    assert "3.json (malformed)" in caplog.text
+    assert "3.json (malformed), 4.json (malformed), _5.json (hidden_name)" in caplog.text
     assert "Harborside" in run("query", "count_by_precinct", *store)[1]
     assert "runs: 0" in run("sql", "SELECT 'runs: ' || count(*) FROM update_log;", *store)[1]
     assert run("sql", "DROP TABLE races", *store) == (1, "A query must begin with SELECT or WITH")
@@ -52,8 +54,9 @@ def test_load_then_query_and_export(run, inbox, tmp_path, caplog):
 
 def test_watching_a_folder_lets_the_later_file_win(spark, run, inbox, tmp_path):
     assert run("watch", "--raw", inbox, "--store", tmp_path / "store") == (0, "")
-    current = open_tables(spark, str(tmp_path / "store"))["current_records"]
-    assert rows_of(current, "uniqueid", "beat") == [("a", "late"), ("b", "A11")]
+    tables = open_tables(spark, str(tmp_path / "store"))
+    assert rows_of(tables["current_records"], "uniqueid", "beat") == [("a", "late"), ("b", "A11")]
+    assert rows_of(tables["rejected_files"], "file_name") == [("3.json",), ("4.json",), ("_5.json",)]
 
 
 @pytest.mark.parametrize(("http_status", "exit_status", "says"), [(200, 0, "records_new=1"), (503, 1, "offset 0")])

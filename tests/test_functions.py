@@ -88,6 +88,14 @@ def test_json_is_judged_as_a_strict_parser_judges_it(spark, texts):
     assert evaluate(spark, lambda text: F.array_size(parse_records(text)), texts) == sizes
 
 
+def test_numbers_with_a_fraction_or_exponent_keep_their_digits(spark):
+    text = r"""[{"beat": 12345678901234567890.12, "sector": "\": 1.50,", "officer_id" : -1e400 ,
+        "subject_id": [0.10, 7]}]"""
+    [[parsed], *broken] = evaluate(spark, parse_records, [text, '[{"beat": 01.5}]', '[{"beat": 1.5, 2.5: 1}]'])
+    assert list(filter(None, parsed.values())) == ['": 1.50,', "12345678901234567890.12", "-1e400", "[0.10,7]"]
+    assert broken == [None, None]
+
+
 def test_json_values_become_text_and_the_last_of_two_keys_wins(spark):
     text = r"""[{"uniqueid": "007", "officer_id": 123456789012345678901234567890, "Beat": "ignored",
         "sector": "first", "sector": null, "precinct": "\u00c9 ", "subject_id": {"a": [true]}}]"""

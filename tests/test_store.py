@@ -10,8 +10,9 @@ from types import SimpleNamespace
 import pytest
 
 from blotter.frames import literal_frame
+from blotter.operators.merge import upsert
+from blotter.plans.load import compact
 from blotter.schemas import NUMBER, STORED_TABLES, TABLE_SCHEMAS, TEXT, struct_of
-from blotter.sources import store as store_module
 from blotter.sources.commits import CommitLog, ConcurrentUpdate
 from blotter.sources.exports import CSV, JSON_LINES, Export
 from blotter.sources.scratch import save, shared_folder
@@ -52,7 +53,18 @@ def test_a_failed_update_publishes_nothing(spark, store):
         raise KeyboardInterrupt
     assert "numbers" not in store.tables()
     assert store.tables().state == {}
-    assert len(CommitLog(spark, store.location).superseded()) == 1
+    log = CommitLog(spark, store.location)
+    assert (len(log.superseded()), len(log.unpublished())) == (0, 1)
+
+
+def test_the_folder_of_an_open_draft_is_never_called_superseded(spark, store):
+    log, folders = CommitLog(spark, store.location), []
+    for _ in range(3):
+        with store.update() as draft:
+            draft.replace("numbers", numbers(spark, 0, 3))
+            assert log.superseded() == sorted(folders[:-1])
+            folders += log.unpublished()
+    assert (log.superseded(), log.unpublished()) == (sorted(folders[:2]), [])
 
 
 def test_a_reader_keeps_its_version_while_others_are_published(spark, store):
@@ -72,26 +84,24 @@ def test_the_second_of_two_writers_is_turned_away(store):
     assert store.tables().state == {"writer": "fast"}
 
 
-def test_small_upserts_patch_a_table_and_a_large_one_rewrites_it(spark, store):
-    expected, layers = {}, []
-    batches = [(0, 20_000), (19_000, 21_000), (19_990, 20_005), (20_000, 20_010), (18_500, 20_002), (5000, 15_000)]
-    for note, (start, end) in zip("abcdef", batches):
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
+    expected, files = {}, []
+    for note, (start, end) in zip("abcde", [(0, 1000), (1000, 2000), (2000, 3000), (1500, 1503), (900, 2500)]):
         with save(numbers(spark, start, end, note)) as batch, store.update() as draft:
-            draft.upsert("numbers", batch.rows, "id", batch.rows)
+            upsert(draft, "numbers", batch.rows, ["id"], batch.rows)
         expected.update(dict.fromkeys(range(start, end), note))
         assert rows_of(store.tables()["numbers"], "id", "note") == sorted(expected.items())
-        layers.append({Path(file).parent for file in store.tables()["numbers"].inputFiles()})
-    assert [len(folders) for folders in layers] == [1, 2, 3, 3, 2, 1]
-    assert [layers[0] <= later for later in layers[1:]] == [True, True, True, True, False]
+        files.append(set(store.tables()["numbers"].inputFiles()))
+    assert [len(before - after) for before, after in zip(files, files[1:])] == [0, 0, 1, 3]
 
 
-def test_many_small_appends_are_merged(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_PARTS", 3)
+def test_compacting_merges_many_small_appends(spark, store):
     for number in range(7):
         with store.update() as draft:
             draft.append("numbers", numbers(spark, number, number + 1))
+    compact(store)
     assert rows_of(store.tables()["numbers"], "id") == [(number,) for number in range(7)]
-    assert len(store.tables()["numbers"].inputFiles()) <= 3
+    assert len(store.tables()["numbers"].inputFiles()) == 1
 
 
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
