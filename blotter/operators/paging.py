@@ -7,48 +7,70 @@ beyond the end, in any order. All pulls and sources are assembled at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.frames import broadcast_if_small, spread_if_narrow
 from blotter.functions.aggregates import total
-from blotter.functions.json_arrays import parse_records
+from blotter.functions.json_arrays import parse_records, why_unreadable
 from blotter.operators.skew import OrderedGroups
 from blotter.schemas import DOWNLOAD, PAGE
 from blotter.sources.http import FIRST_ERROR_STATUS, MAX_ATTEMPTS, RETRY_WAITS
+from blotter.sources.scratch import Saved, save
 
+NO_ANSWER, HTTP_ERROR = "no_answer", "http_error"
 
-def choose_pages(answers: DataFrame, cap: int | None = None) -> DataFrame:
-    """One narrow row per page asked for, naming its earliest good answer and whether it ``is_read``.
 
-    A page is read if it has a good answer, every page before it is good and full, and fewer than
-    ``cap`` records precede it. ``first_pos`` counts those records, and ``is_last`` marks the page that
-    completes its download.
+def parse_answers(
+    answers: DataFrame, cap: int | None = None, parse: Callable[[Column], Column] = parse_records
+) -> Saved:
+    """Swap each body, parsing it once, for its ``content`` and number of ``records``, or the ``cause`` of failure.
+
+    Attempts that come too late to count and pages beyond ``cap`` are not parsed.
     """
     if cap is not None and cap < 1:
         raise ValueError("A record cap must be at least 1")
-    usable = (F.col("attempt") <= MAX_ATTEMPTS) & (F.col("http_status") < FIRST_ERROR_STATUS)
-    if cap:
-        usable &= F.col("page_offset") < cap
-    records, is_full = F.col("records"), F.col("records") >= F.col("page_limit")
+    status, body = F.col("http_status"), F.col("body")
+    counts = (F.col("attempt") <= MAX_ATTEMPTS) & (F.col("page_offset") < cap if cap else F.lit(True))
+    cause = (
+        F.when(status.isNull(), NO_ANSWER)
+        .when(status >= FIRST_ERROR_STATUS, HTTP_ERROR)
+        .when(counts & F.isnull("content"), why_unreadable(body))
+    )
+    content = F.when(counts & (status < FIRST_ERROR_STATUS), parse(body))
+    judged = {"records": F.array_size("content"), "cause": cause, "error_text": F.when(status.isNull(), body)}
+    return save(spread_if_narrow(answers, *PAGE).withColumn("content", content).withColumns(judged).drop("body"))
+
+
+def choose_pages(answers: Saved, cap: int | None = None) -> DataFrame:
+    """One narrow row per page asked for, naming its earliest good answer and whether it ``is_read``.
+
+    A page ``is_needed`` if every page before it is good and full, and fewer than ``cap`` records precede it.
+    It is read if it also has a good answer. ``first_pos`` counts those records, ``is_last`` marks the page
+    that completes its download, and ``tries`` holds the first logged answer to each attempt.
+    """
+    records, is_full = F.col("records"), F.coalesce(F.col("records") >= F.col("page_limit"), F.lit(False))
     earliest_good = F.min(F.when(records.isNotNull(), F.struct("attempt", "response_id", "records")))
+    answer = F.struct("response_id", "http_status", "cause", "error_text")
+    tries = F.array(*(F.min(F.when(F.col("attempt") == n + 1, answer)) for n in range(MAX_ATTEMPTS)))
     pages = (
-        spread_if_narrow(answers, *PAGE)
-        .withColumn("records", F.when(usable, F.array_size(parse_records(F.col("body")))))
-        .groupBy(*PAGE, "page_limit")
-        .agg(earliest_good.alias("answer"), F.max("requested_at").alias("requested_at"))
-        .select(*PAGE, "page_limit", "requested_at", "answer.*")
+        answers.rows.groupBy(*PAGE, "page_limit")
+        .agg(earliest_good.alias("answer"), tries.alias("tries"), F.max("requested_at").alias("requested_at"))
+        .select(*PAGE, "page_limit", "requested_at", "tries", "answer.*")
     )
-    scanned = OrderedGroups(answers, DOWNLOAD, ["page_offset"]).scan(
+    scanned = OrderedGroups(answers.rows, DOWNLOAD, ["page_offset"], answers.count).scan(
         pages, sums={"full_pages": is_full, "end_pos": records}
     )
-    first_pos = F.col("end_pos") - records
-    unbroken = (F.col("full_pages") - is_full.cast("long")) * F.col("page_limit") == F.col("page_offset")
-    is_read, ends = records.isNotNull() & unbroken, ~is_full
+    first_pos = F.col("end_pos") - F.coalesce(records, F.lit(0))
+    is_needed = (F.col("full_pages") - is_full.cast("long")) * F.col("page_limit") == F.col("page_offset")
+    ends = ~is_full
     if cap:
-        is_read, ends = is_read & (first_pos < cap), ends | (F.col("end_pos") >= cap)
-    marked = scanned.withColumns({"first_pos": first_pos, "is_read": is_read, "is_last": is_read & ends})
-    return marked.drop("full_pages", "end_pos")
+        is_needed, ends = is_needed & (first_pos < cap), ends | (F.col("end_pos") >= cap)
+    is_read = is_needed & records.isNotNull()
+    marks = {"first_pos": first_pos, "is_needed": is_needed, "is_read": is_read, "is_last": is_read & ends}
+    return scanned.withColumns(marks).drop("full_pages", "end_pos")
 
 
 def download_outcomes(pages: DataFrame) -> DataFrame:
@@ -64,16 +86,33 @@ def download_outcomes(pages: DataFrame) -> DataFrame:
         (total(retries) + wasted_retries).alias("retries"),
         (total(_seconds_waited(retries)) + _seconds_waited(wasted_retries)).alias("wait_seconds"),
         F.when(failed, F.count_if(is_read) * F.max("page_limit")).alias("failed_offset"),
+        F.max(F.when(F.col("is_needed") & ~is_read, F.col("tries"))).alias("failed_tries"),
         F.max("requested_at").alias("finished_at"),
     )
 
 
-def page_records(answers: DataFrame, pages: DataFrame, cap: int | None = None) -> DataFrame:
+def failed_attempts(pages: DataFrame) -> DataFrame:
+    """Each attempt at a needed page that failed, whether or not its answer was logged."""
+    mended = pages.where("is_read AND attempt > 1").selectExpr(*PAGE, "slice(tries, 1, int(attempt) - 1)", "true")
+    unlogged = F.array_repeat(F.lit(None), MAX_ATTEMPTS)
+    failed = download_outcomes(pages).where("status = 'failed'")
+    given_up = failed.select(*DOWNLOAD, "failed_offset", F.coalesce("failed_tries", unlogged), F.lit(False))
+    attempts = mended.union(given_up).toDF(*PAGE, "tries", "recovered").select("*", F.posexplode("tries"))
+    return attempts.select(
+        *PAGE,
+        F.expr("pos + 1L AS attempt"),
+        "col.http_status",
+        F.coalesce("col.cause", F.lit(NO_ANSWER)).alias("cause"),
+        F.get(F.lit([*RETRY_WAITS, 0]), "pos").cast("long").alias("wait_seconds"),
+        "recovered",
+    )
+
+
+def page_records(answers: Saved, pages: DataFrame, cap: int | None = None) -> DataFrame:
     """The records of the chosen pages that are read, with their ``record_pos`` in the download, from 0."""
     answer = [*PAGE, "response_id"]
-    wanted = broadcast_if_small(pages).where("is_read").select(*answer, "first_pos")
-    bodies = spread_if_narrow(answers, *PAGE).join(wanted, answer)
-    records = bodies.select(*DOWNLOAD, "first_pos", F.posexplode(parse_records(F.col("body")))).select(
+    read = answers.rows.join(broadcast_if_small(pages).where("is_read").select(*answer, "first_pos"), answer)
+    records = read.select(*DOWNLOAD, "first_pos", F.posexplode("content")).select(
         *DOWNLOAD, (F.col("first_pos") + F.col("pos")).alias("record_pos"), "col.*"
     )
     return records.where(F.col("record_pos") < cap) if cap else records

@@ -6,16 +6,23 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from blotter.operators.paging import choose_pages, download_outcomes, page_records
+from pyspark.sql.types import StructField, StructType
+
+from blotter.functions.json_arrays import WHOLE, parse_records, parse_whole_records
+from blotter.operators.paging import (
+    NO_ANSWER,
+    choose_pages,
+    download_outcomes,
+    failed_attempts,
+    page_records,
+    parse_answers,
+)
 from blotter.operators.skew import HotGroups
-from blotter.schemas import DOWNLOAD, FEED_RECORD, NUMBER, struct_of
+from blotter.schemas import DOWNLOAD, FEED_RECORD, NUMBER, TEXT, struct_of
 from blotter.sources.endpoints import request_recorded
 from blotter.sources.exports import JSON_LINES, Export
-from blotter.sources.http import MAX_ATTEMPTS
 from blotter.sources.scratch import save, session_folder
 from blotter.sources.store import open_tables
 
@@ -26,40 +33,50 @@ SNAPSHOT_RECORD = StructType([*struct_of(pull_id=NUMBER, source_id=NUMBER, recor
 
 @dataclass(frozen=True)
 class Pull:
-    """How one pull ended: when its last request went out and, if it failed, why."""
+    """How one pull ended: when its last request went out, how many were repeats and, if it failed, why."""
 
     pull_id: int
     finished_at: datetime
+    retries: int
     error: str | None
 
 
-def download_snapshots(answers: DataFrame, snapshot_dir: str, cap: int | None = None) -> list[Pull]:
+def download_snapshots(
+    answers: DataFrame, snapshot_dir: str, cap: int | None = None, whole_objects: bool = False
+) -> list[Pull]:
     """Write a JSON snapshot of every pull whose sources all completed, and report all pulls in order.
 
     ``answers`` come from ``request_live`` or from a stored log. A snapshot replaces an earlier one of
-    the same pull; a failed pull writes nothing. ``cap`` keeps only the first records of each source.
+    the same pull; a failed pull writes nothing. ``cap`` keeps only the first records of each source. With
+    ``whole_objects``, each record also keeps all its keys and values, known or not, as JSON text.
     """
-    with save(choose_pages(answers, cap)) as pages:
-        failure = F.when(F.col("status") == "failed", F.struct("source_id", "failed_offset"))
+    parse = parse_whole_records if whole_objects else parse_records
+    with parse_answers(answers, cap, parse) as parsed, save(choose_pages(parsed, cap)) as pages:
+        failure = F.when(F.col("status") == "failed", F.struct("source_id", "failed_offset", "failed_tries"))
         by_pull = download_outcomes(pages.rows).groupBy("pull_id").agg(
             F.max("finished_at").alias("finished_at"),
+            F.sum("retries").alias("retries"),
             F.count(failure).alias("failures"),
             F.min(failure).alias("first_failure"),
         )
-        pulls = [Pull(row.pull_id, row.finished_at, _error(row, answers)) for row in sorted(by_pull.collect())]
-        complete = [pull.pull_id for pull in pulls if not pull.error]
-        if complete:
-            records = page_records(answers.where(F.col("pull_id").isin(complete)), pages.rows, cap)
+        pulls = [Pull(row.pull_id, row.finished_at, row.retries, _error(row)) for row in sorted(by_pull.collect())]
+        if complete := [pull.pull_id for pull in pulls if not pull.error]:
+            records = page_records(parsed, pages.rows, cap).where(F.col("pull_id").isin(complete))
             Export(answers.sparkSession, snapshot_dir, JSON_LINES).write_sections(records, "pull_id", complete)
     for pull in pulls:
+        if pull.retries:
+            logger.warning("Pull %d had to repeat %d page requests", pull.pull_id, pull.retries)
         if pull.error:
             logger.warning("Pull %d has no snapshot. %s", pull.pull_id, pull.error)
     return pulls
 
 
-def read_snapshots(spark: SparkSession, snapshot_dir: str, pull_id: int | None = None) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, snapshot_dir: str, pull_id: int | None = None, whole_objects: bool = False
+) -> DataFrame:
     """The snapshot of one pull, or those of all. Source and ``record_pos`` give the order of arrival."""
-    return Export(spark, snapshot_dir, JSON_LINES).read(SNAPSHOT_RECORD, pull_id)
+    schema = StructType([*SNAPSHOT_RECORD, StructField(WHOLE, TEXT)]) if whole_objects else SNAPSHOT_RECORD
+    return Export(spark, snapshot_dir, JSON_LINES).read(schema, pull_id)
 
 
 def fetch_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +94,19 @@ def live_feed_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, records, retries, seconds of back-off and the failing offset of each source in each pull."""
-    return download_outcomes(choose_pages(open_tables(spark, data_dir)["feed_pages"])).drop("finished_at")
+    answers = parse_answers(open_tables(spark, data_dir)["feed_pages"], parse=_placeholders)
+    return download_outcomes(choose_pages(answers)).drop("failed_tries", "finished_at")
+
+
+def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed page request with its cause, the wait that followed and whether a retry mended it."""
+    with parse_answers(open_tables(spark, data_dir)["feed_pages"], parse=_placeholders) as answers:
+        return failed_attempts(save(choose_pages(answers)).rows)
 
 
 def paged_rest_scan(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
     """The records of every source that completed, even where others of the same pull failed."""
-    answers = open_tables(spark, data_dir)["feed_pages"]
+    answers = parse_answers(open_tables(spark, data_dir)["feed_pages"], cap)
     pages = save(choose_pages(answers, cap))
     complete = pages.rows.where("is_last").select(*DOWNLOAD)
     wanted = HotGroups(pages.rows, DOWNLOAD, pages.count).join(pages.rows, complete, "page_offset")
@@ -109,13 +133,18 @@ def _download_and_read(answers: DataFrame) -> DataFrame:
     return read_snapshots(answers.sparkSession, snapshot_dir)
 
 
-def _error(pull: Row, answers: DataFrame) -> str | None:
+def _placeholders(body: Column) -> Column:
+    """For reports that only count records, and so need not save them."""
+    return F.transform(parse_records(body), lambda _: F.lit(True))
+
+
+def _error(pull: Row) -> str | None:
     """Name the first page that failed a pull, and what its last attempt met with."""
     if not pull.failures:
         return None
-    source_id, offset = pull.first_failure
-    tries = answers.where(f"pull_id = {pull.pull_id} AND source_id = {source_id} AND page_offset = {offset}")
-    cause = "coalesce('status ' || http_status, body)"
-    last = f"coalesce(max_by({cause}, (attempt, response_id)), 'no response')"
-    (met_with,) = tries.where(F.col("attempt") <= MAX_ATTEMPTS).selectExpr(last).first()
+    source_id, offset, tries = pull.first_failure
+    met_with = NO_ANSWER
+    if last := next(filter(None, reversed(tries or [])), None):
+        status = last.http_status and f"status {last.http_status}"
+        met_with = ", ".join(filter(None, [last.cause, status, last.error_text]))
     return f"No list of records at offset {offset} of source {source_id} ({met_with}); failed sources: {pull.failures}"

@@ -2,10 +2,14 @@ WITH fetched AS (SELECT DISTINCT pull_id, uniqueid FROM ({{fetch_raw_snapshot}})
 failures AS (
     SELECT *, (
         SELECT coalesce(
-            first(coalesce('status ' || http_status, body) ORDER BY attempt DESC, response_id DESC), 'no response'
+            first(
+                concat_ws(', ', cause, 'status ' || c.http_status, if(c.http_status IS NULL, nullif(body, ''), NULL))
+                ORDER BY attempt DESC, response_id
+            ),
+            'no_answer'
         )
-        FROM feed_pages a
-        WHERE a.pull_id = o.pull_id AND a.source_id = o.source_id AND page_offset = failed_offset AND attempt <= 3
+        FROM ({{fetch_failure_causes}}) c JOIN feed_pages USING (pull_id, source_id, page_offset, attempt)
+        WHERE c.pull_id = o.pull_id AND c.source_id = o.source_id AND NOT recovered
     ) AS cause
     FROM ({{fetch_outcomes}}) o WHERE status = 'failed'
 ),

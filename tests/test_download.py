@@ -5,14 +5,20 @@ from __future__ import annotations
 import io
 import json
 from datetime import datetime
+from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
 
-from blotter.plans.download import download_snapshots, read_snapshots
+from blotter.plans.download import download_snapshots, fetch_failure_causes, read_snapshots
+from blotter.plans.unknown_fields import keep_unknown_fields
+from blotter.quality.drift import paging_drift
 from blotter.sources import http
 from blotter.sources.endpoints import request_live
-from tests.helpers import rows_of, table_frame
+from tests.helpers import rows_of, table_frame, write_tables
+
+REQUEST = {"url": "https://feed.invalid/r.json?$order=id", "page_limit": http.PAGE_SIZE, "page_offset": 2000}
 
 
 def feed_of(size, failures=()):
@@ -53,9 +59,10 @@ def test_a_size_of_zero_is_refused_before_any_request(spark, option):
         request_live(spark, ["https://feed.invalid"], transport=feed_of(1), **{option: 0})
 
 
-def test_three_failures_fail_the_pull_and_name_the_offset(spark, tmp_path):
+def test_three_failures_fail_the_pull_and_name_the_offset_and_the_cause(spark, tmp_path, caplog):
     pull, _, records = download(spark, tmp_path, feed_of(50, failures={(20, 1), (20, 2), (20, 3)}))
-    assert "offset 20" in pull.error
+    assert "offset 20 of source 1 (not_a_record_list, status 200)" in pull.error
+    assert "had to repeat 2 page requests" in caplog.text
     assert not records
     assert not list(tmp_path.iterdir())
 
@@ -70,23 +77,87 @@ def test_a_snapshot_is_replaced_only_by_a_complete_download_of_its_pull(spark, t
     assert rows_of(read_snapshots(spark, str(tmp_path)), "pull_id", "beat") == [(1, "new"), (2, "old"), (4, "old")]
 
 
-def test_http_requests_time_out_and_back_off(monkeypatch):
-    calls, waits = [], []
-    page = io.BytesIO('[{"precinct": "Étang"}]'.encode())
-    page.status = 200
-    outcomes = iter([TimeoutError(), HTTPError("", 503, "busy", {}, None), page])
+@pytest.fixture
+def wire(monkeypatch):
+    """Stands in for the network: serves the queued ``outcomes`` and notes connections, requests and waits."""
+    wire = SimpleNamespace(outcomes=[], connections=[], requests=[], waits=[])
 
-    def urlopen(url, timeout):
-        calls.append((url, timeout))
-        if isinstance(outcome := next(outcomes), Exception):
+    def respond(*_, **__):
+        if isinstance(outcome := wire.outcomes.pop(0), Exception):
             raise outcome
-        return outcome
+        response = io.BytesIO('[{"precinct": "Étang"}]'.encode())
+        response.status = outcome
+        return response
+
+    def connect(host, timeout):
+        wire.connections.append((host, timeout))
+        request = Mock(side_effect=lambda _, target, headers: wire.requests.append(target))
+        return SimpleNamespace(request=request, getresponse=respond, close=Mock())
+
+    for name, stand_in in {"HTTPSConnection": connect, "urlopen": respond, "getproxies": dict}.items():
+        monkeypatch.setattr(http, name, stand_in)
+    monkeypatch.setattr(http, "sleep", wire.waits.append)
+    return wire
 
-    monkeypatch.setattr(http, "urlopen", urlopen)
-    monkeypatch.setattr(http, "sleep", waits.append)
-    request = {"url": "https://feed.invalid/r.json?$order=id", "page_limit": http.PAGE_SIZE, "page_offset": 2000}
-    answers = list(http.attempts(request, http.over_http))
 
+def test_http_requests_time_out_and_back_off(wire):
+    wire.outcomes += TimeoutError(), 503, 200
+    answers = list(http.attempts(REQUEST, http.OverHttp()))
     assert [(answer["http_status"], answer["records"]) for answer in answers] == [(None, None), (503, None), (200, 1)]
-    assert calls == [("https://feed.invalid/r.json?$order=id&%24limit=1000&%24offset=2000", 30)] * 3
-    assert waits == [2, 4]
+    assert wire.requests == ["/r.json?$order=id&%24limit=1000&%24offset=2000"] * 3
+    assert (set(wire.connections), wire.waits) == ({("feed.invalid", 30)}, [2, 4])
+
+
+def test_pages_share_a_connection_and_redirects_are_followed(wire):
+    wire.outcomes += 200, 200, 301, 200, 302, HTTPError("", 404, "gone", {}, None)
+    transport = http.OverHttp()
+    assert [transport(REQUEST, 1)[0] for _ in range(4)] == [200, 200, 200, 404]
+    assert len(wire.connections) == 1
+
+
+def test_the_endpoint_can_be_asked_for_a_stable_order(spark):
+    answers = request_live(spark, ["https://feed.invalid"], order=":id", transport=lambda asked, _: (400, asked["url"]))
+    assert set(rows_of(answers, "body")) == {("https://feed.invalid?%24order=%3Aid",)}
+
+
+def logged(tmp_path, answers):
+    """A data folder with answers given as pull, offset, attempt, status and body, for pages of two records."""
+    rows = [
+        (n, pull, 1, offset, 2, attempt, datetime(2025, 1, 1), status, body)
+        for n, (pull, offset, attempt, status, body) in enumerate(answers)
+    ]
+    return write_tables(tmp_path, feed_pages=rows)
+
+
+def test_each_failed_request_has_its_real_cause(spark, tmp_path):
+    answers = [(1, 0, 1, 200, "[{"), (1, 0, 2, 200, "{}"), (1, 0, 3, 200, "[{}, {}]"), (1, 2, 2, 503, "[]")]
+    assert [row[2:] for row in rows_of(fetch_failure_causes(spark, logged(tmp_path, answers)))] == [
+        (0, 1, 200, "malformed", 2, True),
+        (0, 2, 200, "not_a_record_list", 4, True),
+        (2, 1, None, "no_answer", 2, False),
+        (2, 2, 503, "http_error", 4, False),
+        (2, 3, None, "no_answer", 0, False),
+    ]
+
+
+def test_added_fields_reach_the_checkpoint_under_their_own_names(spark, tmp_path):
+    added = r'"Precinct": " x ", "a.b`": 1, "a.b`": 1.50, "geo": {"z": [1e400, "é"], "a": null}, "none": "", "": true'
+    answers = [(1, 0, 1, 200, f'[{{"uniqueid": "", {added}}}]'), (2, 0, 1, 200, '[{"uniqueid": "b"}]')]
+    assert rows_of(keep_unknown_fields(spark, logged(tmp_path, [*answers, (3, 0, 1, 200, '[{"x": 1}]')]))) == [
+        (1, "", "", "true"),
+        (1, "", "Precinct", " x "),
+        (1, "", "a.b`", "1.50"),
+        (1, "", "geo", '{"z":[1e400,"é"],"a":null}'),
+        (2, "b", None, None),
+    ]
+
+
+def test_drift_tells_repeated_skipped_and_withdrawn_keys_apart(spark, tmp_path):
+    pages = {(1, 0): "ab", (1, 2): "a", (2, 0): "", (3, 0): "bb", (4, 0): "", (5, 0): "a"}
+    answers = [(*page, 1, 200, json.dumps([{"uniqueid": key} for key in keys])) for page, keys in pages.items()]
+    assert rows_of(paging_drift(spark, logged(tmp_path, answers)).drop("source_id")) == [
+        (1, "a", "repeated", 2, None),
+        (2, "a", "skipped", 0, 1),
+        (2, "b", "withdrawn", 0, 1),
+        (4, "a", "skipped", 0, 1),
+    ]

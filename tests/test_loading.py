@@ -9,20 +9,24 @@ import pytest
 from blotter.catalog import queries
 from blotter.dashboard.explorer import filter_year_range
 from blotter.dashboard.sql_console import adhoc_sql_result
+from blotter.dashboard.widgets import count_by_year
 from blotter.operators.cleaning import clean_values, in_arrival_order
 from blotter.operators.upsert import LoadCounts, RulesBroken
 from blotter.plans import backlog, load
 from blotter.plans.backlog import load_since_watermark, replay
-from blotter.plans.load import compact_facts, create_star_tables, load_cleaned, load_feed
+from blotter.plans.load import compact, create_star_tables, load_cleaned, load_feed
 from blotter.plans.refresh import refresh, refresh_from
+from blotter.plans.repair import restore_lookups
 from blotter.schemas import FACTS, STAR_TABLES, STORED_TABLES, TABLE_SCHEMAS, UPDATE_LOG
-from blotter.sources import store as store_module
-from blotter.sources.store import open_tables, trial_store
+from blotter.session import derive_session
+from blotter.sources.store import Store, open_tables, trial_store
 from blotter.specifications import specifications
 from tests.awkward import awkward_tables
 from tests.helpers import (
+    LOOKUP_ROWS,
     assert_same_table,
     delivery,
+    facts,
     physical_plan,
     raw_feed,
     record,
@@ -43,12 +47,12 @@ def break_down(*_):
     raise OSError("the disk is full")
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1e9], ids=["rewritten", "patched"])
-def test_a_correction_overwrites_with_nulls_and_keeps_ids_and_creation_time(spark, monkeypatch, rewrite_share):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_correction_overwrites_with_nulls_and_keeps_ids_and_creation_time(request, session):
+    spark = request.getfixturevalue(session)
     store = trial_store(spark)
     first = [record("a", precinct="west"), record("b", precinct="east", officer_id=None), record("a", precinct="lost")]
     assert load_feed(store, raw_feed(spark, first), MONDAY) == LoadCounts(new=2, updated=0)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     second = [record("c", precinct="EAST"), record("a", precinct="north", beat="-", occured_date_time="2017-01-01")]
     assert load_feed(store, raw_feed(spark, second), TUESDAY) == LoadCounts(new=1, updated=1)
 
@@ -65,11 +69,45 @@ def test_a_correction_overwrites_with_nulls_and_keeps_ids_and_creation_time(spar
 
     before = rows_of(store.tables()[FACTS])
     assert rows_of(adhoc_sql_result(spark, store.location, "SELECT * FROM incidents")) == before
-    compact_facts(store)
+    compact(store)
     assert rows_of(store.tables()[FACTS]) == before
     assert "Join" not in physical_plan(store.tables()[FACTS])
 
 
+def test_a_small_load_rewrites_only_the_year_it_corrects_and_costs_readers_nothing(strained_spark, tmp_path):
+    spark = derive_session(strained_spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store, years, tasks = Store(spark, str(tmp_path / "a 100% store")), range(2014, 2024), 3
+    load_feed(store, raw_feed(spark, [record(str(n), occured_date_time=f"{years[n % 10]}-05-01") for n in range(400)]))
+    before = set(store.tables()[FACTS].inputFiles())
+    assert sum("incident_year=" in file for file in before) < len(years) + tasks
+
+    assert load_feed(store, raw_feed(spark, [record("0", occured_date_time="2023-01-01")])) == LoadCounts(0, 1)
+    (rewritten,) = before - set(store.tables()[FACTS].inputFiles())
+    assert "incident_year=2014" in rewritten
+    chart = count_by_year(spark, store.location)
+    assert "uniqueid" not in physical_plan(chart)
+    assert dict(rows_of(chart)) == {**dict.fromkeys(years, 40), 2014: 39, 2023: 41}
+
+
+def test_the_id_of_a_deleted_lookup_row_is_never_given_out_again(spark, tmp_path):
+    given = open_tables(spark, write_tables(tmp_path, incidents=facts([{"precinct_id": 9}]), **LOOKUP_ROWS))
+    store = trial_store(spark, given, STAR_TABLES)
+    load_feed(store, raw_feed(spark, [record("k000000")]))
+    load_feed(store, raw_feed(spark, [record("a", precinct="new")]))
+    assert rows_of(store.tables()["precincts"])[-1] == (10, "New")
+
+
+def test_a_dangling_id_gets_the_name_most_of_its_records_have_unless_another_has_a_better_claim(spark, tmp_path):
+    claims = [(7, "Moor"), (7, "Moor"), (7, "Fen"), (8, "Moor"), (9, "Harborside"), (10, "Weir"), (10, "Dale")]
+    stored = facts({"precinct_id": precinct_id} for precinct_id, _ in claims)
+    store = trial_store(spark, open_tables(spark, write_tables(tmp_path, incidents=stored, **LOOKUP_ROWS)), STAR_TABLES)
+    before = star_of(store)
+    feed = raw_feed(spark, [record(row["uniqueid"], precinct=name) for row, (_, name) in zip(stored, claims)])
+    report = rows_of(restore_lookups(store, feed), "id", "records", "name", "witnesses")
+    assert report == [(7, 3, "Moor", 2), (8, 1, None, None), (9, 1, None, None), (10, 2, "Dale", 1)]
+    assert star_of(store) == {**before, "precincts": [*before["precincts"], (7, "Moor"), (10, "Dale")]}
+
+
 def test_rows_that_break_a_rule_are_not_published(spark):
     store = trial_store(spark)
     unchecked = clean_values(raw_feed(spark, [record("a"), record("a"), record(None)]))
