@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from itertools import groupby
+from math import dist, inf
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from blotter.schemas import FACTS
+from blotter.frames import literal_frame
+from blotter.schemas import FACTS, struct_of
 from blotter.sources.scratch import save
 from blotter.sources.store import open_tables
 
 HOURS = 24
 
-# Starting centres are the best of many tries on a sample of fixed size. A single try, as MLlib makes,
-# is easily misled by beats with a handful of records.
-SEED_SAMPLE = 2000
-SEED_TRIES = 200
+# So many fits run side by side, each over all beats. A single one is easily misled by beats with few records.
+STARTS = 100
 
-_MAX_ITERATIONS = 300
 _SETTLED = 1e-10
+_FITS = struct_of(fit=IntegerType(), centres=ArrayType(ArrayType(DoubleType())))
+
+Centres = list[list[float]]
 
 
-def cluster_beats(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def cluster_beats(spark: SparkSession, data_dir: str, clusters: int = 4, starts: int = STARTS) -> DataFrame:
     """Each beat's cluster, numbered by least beat, and the distance of its profile from that centre."""
-    beats = save(_profiles(open_tables(spark, data_dir)[FACTS])).rows
-    sample = beats.orderBy(F.xxhash64("beat"), "beat").limit(SEED_SAMPLE).select("profile").collect()
-    centres = np.zeros((1, HOURS))
-    if sample:
-        centres = _settle(beats, _best_start(np.array([beat.profile for beat in sample]), clusters), clusters)
-    return _assign(beats, centres).select("beat", "records", "cluster", "distance")
+    beats = save(_profiles(open_tables(spark, data_dir)[FACTS]))
+    centres = _settle(beats.rows, _scatter(beats.rows, clusters, starts), clusters) if beats.count else []
+    return _assign(beats.rows, [centres]).select("beat", "records", "cluster", "distance")
 
 
 def _profiles(facts: DataFrame) -> DataFrame:
@@ -47,53 +48,55 @@ def _profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def _assign(beats: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add each beat's nearest ``cluster``, from 1, and its ``distance``."""
+def _assign(beats: DataFrame, fits: list[Centres]) -> DataFrame:
+    """Each beat once per ``fit``, with its nearest ``cluster`` there, from 1, and its ``distance``."""
     squares = "aggregate(zip_with(profile, centre, (x, y) -> (x - y) * (x - y)), 0D, (sum, x) -> sum + x)"
     choices = f"transform(centres, (centre, i) -> struct(sqrt({squares}) AS distance, i + 1L AS cluster))"
-    listed = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
-    nearest = beats.withColumn("centres", listed).withColumn("nearest", F.array_min(F.expr(choices)))
-    return nearest.select(*beats.columns, "nearest.*")
+    listed = F.broadcast(literal_frame(beats.sparkSession, enumerate(fits), _FITS))
+    tried = beats.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1)))).join(listed, "fit")
+    return tried.withColumn("nearest", F.array_min(F.expr(choices))).select(*beats.columns, "fit", "nearest.*")
+
+
+def _scatter(beats: DataFrame, clusters: int, starts: int) -> list[Centres]:
+    """k-means++: each further centre is drawn with odds in proportion to its squared distance.
+
+    The draw is a race in which each beat has a hashed exponential time, so it is a plain aggregate.
+    """
+    fits: list[Centres] = [[] for _ in range(starts)]
+    for drawn in range(clusters):
+        time = f"-ln((pmod(xxhash64(beat, fit, {drawn}), {2**52}) + 0.5D) / {2**52})"
+        speed = F.expr(f"coalesce(distance * distance, 1) / {time}")
+        eligible = _assign(beats, fits).where(f"distance IS NULL OR distance > {_SETTLED}")
+        for fit, profile in eligible.groupBy("fit").agg(F.max_by("profile", speed)).collect():
+            fits[fit].append(profile)
+    return fits
 
 
-def _settle(beats: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's iterations over all beats. A cluster that is missing or empties restarts at the farthest beat."""
+def _settle(beats: DataFrame, fits: list[Centres], clusters: int) -> Centres:
+    """Lloyd's iterations until every fit is at rest, which it must come to as its cost only falls; the best wins."""
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))}) AS centre")
-    summary = [F.min("beat").alias("least"), mean, F.max(F.struct("distance", "profile")).alias("farthest")]
-    for _ in range(_MAX_ITERATIONS):
-        found = sorted(_assign(beats, centres).groupBy("cluster").agg(*summary).collect(), key=lambda row: row.least)
-        moved = [cluster.centre for cluster in found]
-        farthest = max(cluster.farthest for cluster in found)
-        if len(moved) < clusters and farthest.distance > _SETTLED:
-            moved.append(farthest.profile)
-        before, centres = centres, np.array(moved)
-        if before.shape == centres.shape and np.abs(before - centres).max() < _SETTLED:
-            break
-    return centres
-
-
-def _best_start(points: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    tries = (_refine(points, _scatter(points, clusters, random)) for _ in range(SEED_TRIES))
-    return min(tries, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
-
-
-def _scatter(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: each further centre is drawn with odds in proportion to its squared distance."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (odds := _squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    return centres
-
-
-def _refine(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        before, centres = centres, np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
-        if np.array_equal(before, centres):
-            break
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    farthest = F.max(F.struct("distance", "profile")).alias("farthest")
+    summary = [F.min("beat").alias("least"), mean, farthest, F.expr("sum(distance * distance) AS cost")]
+    best: tuple[float, Centres] = (inf, [])
+    while fits:
+        found = _assign(beats, fits).groupBy("fit", "cluster").agg(*summary).collect()
+        moving: list[Centres] = []
+        for fit, rows in groupby(sorted(found, key=lambda row: (row.fit, row.least)), lambda row: row.fit):
+            moved = _next_centres(own := list(rows), clusters)
+            if _are_equal(moved, fits[fit]):
+                best = min(best, (round(sum(cluster.cost for cluster in own), 9), moved))
+            elif moved not in moving:
+                moving.append(moved)
+        fits = moving
+    return best[1]
+
+
+def _next_centres(found: list[Row], clusters: int) -> Centres:
+    """A cluster that has emptied restarts at the farthest beat."""
+    farthest = max(cluster.farthest for cluster in found)
+    restart = [farthest.profile] if len(found) < clusters and farthest.distance > _SETTLED else []
+    return [cluster.centre for cluster in found] + restart
+
+
+def _are_equal(one: Centres, other: Centres) -> bool:
+    return len(one) == len(other) and all(dist(*pair) < _SETTLED for pair in zip(one, other))

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DoubleType
 from blotter.frames import literal_frame
 from blotter.functions.aggregates import total
 from blotter.functions.force import is_classified, is_serious
-from blotter.models.logistic import MAX_TERMS, fit_logistic, frequent_terms
+from blotter.models.logistic import fit_logistic, list_terms
 from blotter.operators.star import star_view
 from blotter.schemas import GENDERS, NUMBER, PRECINCTS, RACES, TEXT, struct_of
 from blotter.sources.scratch import save
@@ -38,11 +38,9 @@ def adjusted_force_odds(spark: SparkSession, data_dir: str, penalty: float = 0.0
     with save(counts.dropna(), records=total("records"), serious=total("serious")) as cells:
         if not 0 < cells.measures["serious"] < cells.measures["records"]:
             return literal_frame(spark, [], _ODDS)
-
-        # One more than the fit accepts, so that too many values make it fail rather than go missing.
-        values = frequent_terms(cells.rows, FACTORS, MAX_TERMS + len(FACTORS) + 1)
+        values = list_terms(cells.rows, FACTORS)
         commonest = {next(value for value in values if value.factor == factor) for factor in FACTORS}
         terms = [value for value in values if value not in commonest]
-        model = fit_logistic(cells.rows, terms, ridge=2 * penalty * cells.measures["records"])
-    odds = dict(zip(terms, np.exp(model.coefficients[1:]).tolist()))
+        coefficients = fit_logistic(cells.rows, terms, ridge=2 * penalty * cells.measures["records"])
+    odds = dict(zip(terms, np.exp(coefficients[1:]).tolist()))
     return literal_frame(spark, [(*value, value in commonest, odds.get(value, 1.0)) for value in values], _ODDS)

@@ -1,9 +1,13 @@
-"""A year of monthly record counts per precinct, from its trend and the city's season."""
+"""A year of monthly record counts per precinct, from its trend and the city's season.
+
+All history counts, but only the years in which a precinct really reported. A year that holds nothing but a
+few stray or mistyped dates, such as the feed's 1900-01-01, is not one of them.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import total
@@ -14,79 +18,98 @@ from blotter.sources.store import open_tables
 
 MONTHS = 12
 
-# Older dates, such as the feed's 1900-01-01, play no part.
-HISTORY_YEARS = 10
-
 # A year's weight in the trend, relative to the year after it.
 YEARLY_DECAY = 0.8
 
-# So many of a year's highest months, and as many of its lowest, have no say in its level.
-TRIMMED_MONTHS = 2
+# A month is active if it has this share of the records of its precinct's usual month.
+ACTIVE_SHARE = 0.1
+
+# Fewer months show no level, and fewer years no trend.
+FEWEST_MONTHS = FEWEST_YEARS = 3
 
 
 def forecast_monthly_records(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Forecast each month of ``year`` from earlier records, beside the outcome and last year's mean month.
 
-    A precinct's yearly level continues the line through its past levels. It is split over the months by
-    the season of the whole city, which is far steadier than that of one precinct.
+    A precinct's yearly level continues the line through its past levels; one that did not really report last
+    year repeats that year's total. The level is split over the months by the season of the whole city, which
+    is far steadier than that of one precinct.
     """
-    age, records = F.col("age"), F.col("records")
+    age = F.col("age")
     counts = monthly_counts(located_records(open_tables(spark, data_dir)))
     counts = save(counts.withColumn("age", year - F.year("month"))).rows
-    in_history = age.between(1, HISTORY_YEARS)
-    city = _by_age_and_month(counts.where(in_history))
-    season, trend = F.lit(_season(city)), F.get(F.lit(_trend_weights(len(city))), age - 1)
+    season = F.lit(_season([row.months for row in _by_year(counts.where(age > 0)).collect()]))
 
-    by_month = F.array(*(total(F.when(F.month("month") == month, records)) for month in range(1, MONTHS + 1)))
-    years = counts.groupBy("precinct_name", age).agg(by_month.alias("months"), F.sum(records).alias("records"))
+    years = _with_levels(_by_year(counts, "precinct_name"), season)
     precincts = years.groupBy("precinct_name").agg(
         F.max(age).alias("oldest"),
         F.max(F.when(age == 0, F.col("months"))).alias("outcome"),
-        (total(F.when(age == 1, records)) / MONTHS).alias("baseline"),
-        F.sum(F.when(in_history, _yearly_level(F.col("months"), season) * trend)).alias("level"),
+        total(F.when(age == 1, F.col("records"))).alias("last_year"),
+        F.when(F.bool_or((age == 1) & F.isnotnull("weight")), _next_level()).alias("level"),
     )
     months = precincts.where("oldest > 0").select("*", F.posexplode(season).alias("index", "share"))
     return months.select(
         "precinct_name",
         F.make_date(F.lit(year), F.col("index") + 1, F.lit(1)).alias("month"),
         F.coalesce(F.get("outcome", "index"), F.lit(0)).alias("actual_records"),
-        "baseline",
-        (F.greatest("level", F.lit(0.0)) * F.col("share")).alias("forecast"),
+        (F.col("last_year") / MONTHS).alias("baseline"),
+        (F.greatest(F.coalesce("level", "last_year"), F.lit(0.0)) * F.col("share")).alias("forecast"),
     )
 
 
-def _yearly_level(months: Column, season: Column) -> Column:
-    """The mean of the yearly totals that each month suggests, without the extremes that crowd events cause."""
-    suggested = F.array_sort(F.zip_with(months, season, lambda records, share: records / share))
-    kept = MONTHS - 2 * TRIMMED_MONTHS
-    return F.aggregate(F.slice(suggested, TRIMMED_MONTHS + 1, kept), F.lit(0.0), lambda sum_, one: sum_ + one) / kept
+def _by_year(counts: DataFrame, *keys: str) -> DataFrame:
+    """Each year's ``records``, and the same by ``months``."""
+    months = (total(F.when(F.month("month") == month, F.col("records"))) for month in range(1, MONTHS + 1))
+    return counts.groupBy(*keys, "age").agg(F.array(*months).alias("months"), F.sum("records").alias("records"))
 
 
-def _by_age_and_month(history: DataFrame) -> np.ndarray:
-    """The city's at most 120 monthly totals, one row per year from the latest back to the first with any."""
-    totals = history.groupBy("age", F.month("month")).agg(F.sum("records")).collect()
-    city = np.zeros((max((age for age, _, _ in totals), default=1), MONTHS))
-    for age, month, records in totals:
-        city[age - 1, month - 1] = records
-    return city
+def _with_levels(years: DataFrame, season: Column) -> DataFrame:
+    """Add each year's ``level``, and its ``weight`` in the trend, which is null unless it really was reported.
 
+    A precinct that was not active at the end of the year before is judged from its first active month on.
+    The windows see one row per precinct and year.
+    """
+    precinct = Window.partitionBy("precinct_name")
+    usual = F.max(F.expr(f"if(age > 0, array_sort(months)[{MONTHS // 2}], 0)")).over(precinct)
+    active = F.transform("months", lambda records: records > ACTIVE_SHARE * F.col("usual"))
+    before = F.lag(F.struct("age", F.array_max(F.slice("active", -FEWEST_MONTHS, FEWEST_MONTHS)).alias("went_on")))
+    before = before.over(precinct.orderBy(F.desc("age")))
+    since_opening = F.expr(f"least({MONTHS}, greatest({FEWEST_MONTHS}, {MONTHS + 1} - array_position(active, true)))")
+    span = F.when((before.age == F.col("age") + 1) & before.went_on, MONTHS).otherwise(since_opening).cast("int")
+    spanned = years.withColumn("usual", usual).withColumn("active", active).withColumn("span", span)
 
-def _season(city: np.ndarray) -> list[float]:
-    """Each month's share of a year. Its highest and lowest year are left out, and with them crowd events."""
-    never_zero = np.maximum(city, 1)
-    shares = np.sort(never_zero / never_zero.sum(axis=1, keepdims=True), axis=0)
-    typical = (shares[1:-1] if len(city) > 2 else shares).mean(axis=0)
-    return (typical / typical.sum()).tolist()
+    # The mean of the totals that each month suggests, without the sixth at either end that crowd events cause.
+    suggested = F.array_sort(F.slice(F.zip_with("months", season, lambda n, share: n / share), -F.col("span"), "span"))
+    central = F.slice(suggested, F.expr("int(span div 6) + 1"), F.expr("span - 2 * int(span div 6)"))
+    level = F.aggregate(central, F.lit(0.0), lambda so_far, one: so_far + one) / F.size(central)
+    reported = F.expr("age > 0 AND 2 * size(array_remove(active, false)) >= span")
+    weight = F.when(reported, F.pow(F.lit(YEARLY_DECAY), "age") * F.col("span"))
+    return spanned.withColumns({"level": level, "weight": weight})
 
 
-def _trend_weights(years: int) -> list[float]:
-    """Factors on past yearly totals, latest first, whose sum is the next value of their least-squares line.
+def _next_level() -> Column:
+    """Where the weighted least-squares line through the reported years stands at age 0, or else the last level."""
 
-    Fewer than three years show no trend, and the latest is carried forward.
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
+
+    age, level = F.col("age"), F.col("level")
+    slope = F.try_divide(mean(age * level) - mean(age) * mean(level), mean(age * age) - mean(age) ** 2)
+    on_line = F.when(F.count("weight") >= FEWEST_YEARS, mean(level) - slope * mean(age))
+    return F.coalesce(on_line, F.max(F.when(age == 1, level)))
+
+
+def _season(city: list[list[int]]) -> list[float]:
+    """Each month's share of a year: the mean of the middle third of its shares, with years weighed by volume.
+
+    A year's volume is its median month, which neither a crowd event nor a few stray dates can raise.
     """
-    if years < 3:
-        return [1.0, 0.0]
-    ages = np.arange(1, years + 1)
-    scale = np.sqrt(YEARLY_DECAY**ages)
-    line = np.column_stack([np.ones(years), ages]) * scale[:, None]
-    return (np.linalg.pinv(line)[0] * scale).tolist()
+    years = np.maximum(np.array(sorted(city), float).reshape(-1, MONTHS), 1)
+    volumes = np.median(years, axis=1) - 1
+    if not volumes.any():
+        return [1 / MONTHS] * MONTHS
+    shares = years / (volumes[:, None] + 1)
+    order = np.argsort(shares, axis=0)
+    reached = np.clip(np.cumsum(volumes[order], axis=0) / volumes.sum(), 1 / 3, 2 / 3)
+    typical = (np.diff(reached, axis=0, prepend=1 / 3) * np.take_along_axis(shares, order, axis=0)).sum(axis=0)
+    return (typical / typical.sum()).tolist()

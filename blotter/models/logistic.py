@@ -1,14 +1,13 @@
 """Ridge logistic regression on categorical factors, fitted to counts rather than to records.
 
-A *cell* is one combination of factor values with its ``records`` and how many were ``serious``. Spark
-sums gradient and Hessian over the cells, and Newton's method needs only a handful of such passes to
-reach the optimum to full precision, where a quasi-Newton solver takes a hundred.
+A *cell* is one combination of factor values with its ``records`` and how many were ``serious``. Each Newton
+step is solved by conjugate gradients, with Spark multiplying by the Hessian over the cells. So no matrix
+grows with the number of values, and any number of them can be fitted to full precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -17,16 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from blotter.frames import literal_frame
+from blotter.frames import broadcast_if_small, literal_frame, number_array
 from blotter.schemas import TEXT, struct_of
 from blotter.sources.scratch import save
 
-# Bounds the Hessian, and the tables of terms that are broadcast.
-MAX_TERMS = 2000
+# The Hessian among so many of the commonest terms speeds up the solver. It has no bearing on the solution.
+PRECONDITIONED_TERMS = 64
+
+MAX_STEP = 2.0
 
 _MAX_ITERATIONS = 100
-_MAX_STEP = 2.0
 _MAX_LOG_ODDS = 30.0
+_STEP_ACCURACY = 1e-4
 
 
 class Term(NamedTuple):
@@ -37,51 +38,40 @@ class Term(NamedTuple):
     records: int
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """An intercept, then one coefficient per term. A null value, or one that is no term, has no effect."""
-
-    terms: Sequence[Term]
-    coefficients: np.ndarray
-
-    def with_log_odds(self, rows: DataFrame) -> DataFrame:
-        numbered, slots = _number_terms(rows, self.terms)
-        return numbered.withColumn("log_odds", _log_odds(self.coefficients, slots)).drop(*slots)
-
-
 def probability(log_odds: Column) -> Column:
     """The logistic function, kept strictly between 0 and 1."""
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
+    return 1 / (1 + F.exp(-clamp(log_odds, _MAX_LOG_ODDS)))
 
 
-def frequent_terms(cells: DataFrame, factors: Sequence[str], limit: int = MAX_TERMS) -> list[Term]:
-    """The most frequent values of the factors, in order; ties go to the least value."""
+def clamp(value: Column, limit: float) -> Column:
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
+def list_terms(cells: DataFrame, factors: Sequence[str]) -> list[Term]:
+    """All values of the factors, the most frequent first; ties go to the least value."""
     as_text = cells.select("records", *(F.col(factor).cast("string") for factor in factors))
     values = as_text.unpivot("records", None, "factor", "value").dropna().groupBy("factor", "value")
     counted = values.agg(F.sum("records").alias("records")).orderBy(F.desc("records"), "value", "factor")
-    return [Term(*row) for row in counted.limit(limit).collect()]
+    return [Term(*row) for row in counted.collect()]
 
 
-def fit_logistic(cells: DataFrame, terms: Sequence[Term], ridge: float, tolerance: float = 1e-6) -> LogisticModel:
-    """Minimise total log loss plus ``ridge / 2`` times the squared coefficients, the intercept excepted.
+def fit_logistic(cells: DataFrame, terms: Sequence[Term], ridge: float, tolerance: float = 1e-6) -> np.ndarray:
+    """An intercept and a coefficient per term, minimising log loss plus ``ridge / 2`` times the squared coefficients.
 
-    Both outcomes must occur. The error left is about the square of ``tolerance``.
+    Both outcomes must occur. A value that is no term has no effect.
     """
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"The factors have more than {MAX_TERMS} values between them")
     numbered, slots = _number_terms(cells, terms)
-    shrinkage = np.diag([0.0] + [ridge] * len(terms))
+    shrinkage = np.array([0.0] + [ridge] * len(terms))
     coefficients = np.zeros(len(terms) + 1)
     base_odds = F.log(F.sum("serious") / F.sum(F.expr("records - serious")))
     with save(numbered.select("records", "serious", *slots), base_odds=base_odds) as design:
         coefficients[0] = design.measures["base_odds"]
         for _ in range(_MAX_ITERATIONS):
-            gradient, hessian = _derivatives(design.rows, slots, coefficients)
-            step = np.linalg.solve(hessian + shrinkage, gradient + shrinkage @ coefficients)
+            step = _newton_step(design.rows, slots, coefficients, shrinkage)
             length = np.abs(step).max()
-            coefficients -= step * _MAX_STEP / max(length, _MAX_STEP)
+            coefficients -= step * MAX_STEP / max(length, MAX_STEP)
             if length < tolerance:
-                return LogisticModel(terms, coefficients)
+                return coefficients
     raise ArithmeticError(f"The fit did not settle in {_MAX_ITERATIONS} iterations")
 
 
@@ -92,28 +82,48 @@ def _number_terms(rows: DataFrame, terms: Sequence[Term]) -> tuple[DataFrame, li
         slots.append(f"_{factor}")
         indexes = [(term.value, index) for index, term in enumerate(terms, start=1) if term.factor == factor]
         table = literal_frame(rows.sparkSession, indexes, struct_of(_value=TEXT, **{slots[-1]: IntegerType()}))
-        rows = rows.join(F.broadcast(table), F.expr(f"string({factor}) = _value"), "left").drop("_value")
+        rows = rows.join(broadcast_if_small(table), F.expr(f"string({factor}) = _value"), "left").drop("_value")
     return rows, slots
 
 
-def _log_odds(coefficients: np.ndarray, slots: Sequence[str]) -> Column:
-    values = f"from_json('{coefficients.tolist()}', 'array<double>')"
-    return F.expr(" + ".join(f"coalesce({values}[{slot}], 0)" for slot in slots))
-
-
-def _derivatives(design: DataFrame, slots: Sequence[str], coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _newton_step(design: DataFrame, slots: Sequence[str], at: np.ndarray, shrinkage: np.ndarray) -> np.ndarray:
+    cells = design.withColumn("p", probability(_total_effect(at, slots)))
+    cells = cells.selectExpr(*slots, "records * p - serious AS slope", "records * p * (1 - p) AS bend")
     entries = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in combinations_with_replacement(slots, 2))
-    sums = (
-        design.withColumn("p", probability(_log_odds(coefficients, slots)))
-        .selectExpr(*slots, "records * p - serious AS slope", "records * p * (1 - p) AS bend")
-        .selectExpr(f"inline(array({entries}))", "slope", "bend")
-        .where("i IS NOT NULL AND j IS NOT NULL")
-        .groupBy("i", "j")
-        .sum("slope", "bend")
-    )
-    gradient, hessian = np.zeros(len(coefficients)), np.zeros((len(coefficients), len(coefficients)))
-    for i, j, slope, bend in sums.collect():
-        hessian[i, j] = hessian[j, i] = bend
+    head = min(len(at), PRECONDITIONED_TERMS)
+    wanted = cells.selectExpr(f"inline(array({entries}))", "slope", "bend").where(f"i = j OR i < {head} AND j < {head}")
+    gradient, diagonal, block = shrinkage * at, shrinkage.copy(), np.zeros((head, head))
+    for i, j, slope, bend in wanted.groupBy("i", "j").sum("slope", "bend").collect():
         if i == j:
-            gradient[i] = slope
-    return gradient, hessian
+            gradient[i] += slope
+            diagonal[i] += bend
+        else:
+            block[i, j] = block[j, i] = bend
+    inverse = np.linalg.pinv(block + np.diag(diagonal[:head]), hermitian=True)
+
+    def times_hessian(vector: np.ndarray) -> np.ndarray:
+        bent = cells.select(F.explode(F.array(*slots)).alias("i"), (F.col("bend") * _total_effect(vector, slots)))
+        product = shrinkage * vector
+        for i, value in bent.toDF("i", "value").dropna().groupBy("i").sum("value").collect():
+            product[i] += value
+        return product
+
+    return _solve(times_hessian, lambda v: np.concatenate([inverse @ v[:head], v[head:] / diagonal[head:]]), gradient)
+
+
+def _solve(multiply: Callable, solve_roughly: Callable, target: np.ndarray) -> np.ndarray:
+    """Preconditioned conjugate gradients."""
+    solution, residual, direction = np.zeros_like(target), target, solve_roughly(target)
+    error = first_error = residual @ direction
+    while error > _STEP_ACCURACY**2 * first_error:
+        product = multiply(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        correction = solve_roughly(residual)
+        direction, error = correction + (residual @ correction) / error * direction, residual @ correction
+    return solution
+
+
+def _total_effect(coefficients: np.ndarray, slots: Sequence[str]) -> Column:
+    values = number_array(coefficients.tolist())
+    return sum(F.coalesce(F.get(values, slot), F.lit(0.0)) for slot in slots)

@@ -9,6 +9,7 @@ from blotter.functions.aggregates import heaviest
 from blotter.operators.skew import join_summary
 from blotter.operators.star import with_names
 from blotter.schemas import FACTS, KEY, PRECINCTS
+from blotter.sources.scratch import save
 from blotter.sources.store import open_tables
 
 CLUES = ("sector_id", "beat", "officer_id")
@@ -30,12 +31,13 @@ def impute_precinct(spark: SparkSession, data_dir: str, test_year: int = 2024) -
     # The lack of a sector or beat is a clue too, and wrapped in a struct a null can be joined on.
     clues = {clue: F.struct(clue) for clue in CLUES}
     records = with_names(tables[FACTS], tables, PRECINCTS).withColumns({"role": role, **clues})
-    training = records.where("role = 'train'")
+    by_each_clue = [["precinct_name"], *([clue, "precinct_name"] for clue in CLUES)]
+    counts = save(records.where("role = 'train'").groupingSets(by_each_clue, *CLUES, "precinct_name").count()).rows
     scored = records.where("role <> 'train'").select(KEY, "role", *CLUES)
     for clue in CLUES:
-        guesses = training.groupBy(clue, "precinct_name").count().groupBy(clue).agg(_guess().alias(f"by_{clue}"))
+        guesses = counts.dropna(subset=clue).groupBy(clue).agg(_guess().alias(f"by_{clue}"))
         scored = join_summary(scored, guesses, [clue], KEY, "left")
-    overall = training.groupBy("precinct_name").count().agg(_guess()).scalar()
+    overall = counts.where(" AND ".join(f"{clue} IS NULL" for clue in CLUES)).agg(_guess()).scalar()
     best = F.greatest(overall, *(f"by_{clue}" for clue in CLUES))
     return scored.withColumn("best", best).select(KEY, "role", "best.predicted_precinct", "best.confidence")
 

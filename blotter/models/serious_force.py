@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import literal_frame
 from blotter.functions.force import is_classified, is_serious
 from blotter.functions.records import known
-from blotter.models.logistic import LogisticModel, fit_logistic, frequent_terms, probability
+from blotter.models.effects import fit_effects, with_log_odds
+from blotter.models.logistic import probability
 from blotter.operators.skew import join_summary
 from blotter.operators.star import star_view
-from blotter.schemas import FACTS, KEY, NUMBER, struct_of
+from blotter.schemas import FACTS, KEY
 from blotter.sources.scratch import save
 from blotter.sources.store import Tables, open_tables
 
-CIRCUMSTANCES = ("sector_id", "beat", "hour_of_day", "crew_size")
+FACTORS = ("hour_of_day", "crew_size", "sector_id", "beat", "officer_id")
 
 # Crews from this size on are not told apart.
 LARGE_CREW = 6
 
-# Inverse variance of the prior on each effect in log-odds. It shrinks what is seldom seen towards zero.
-PRIOR_PRECISION = 6.0
-
 
 def predict_serious_force(spark: SparkSession, data_dir: str, test_year: int = 2024) -> DataFrame:
     """Score unclassified records, so that likely serious ones are looked at first.
@@ -31,12 +28,10 @@ def predict_serious_force(spark: SparkSession, data_dir: str, test_year: int = 2
     too, under the role ``test``, so that it can be judged. Type, race and gender are never inputs.
     """
     records = save(_describe_records(open_tables(spark, data_dir), test_year)).rows
-    training = records.where("role = 'train'")
-    model = _fit_circumstances(training)
-    officers = _officer_effects(model.with_log_odds(training))
-    scored = join_summary(records.where("role <> 'train'"), officers, ["officer_id"], KEY, "left")
-    log_odds = F.col("log_odds") + F.coalesce("officer_effect", F.lit(0.0))
-    return model.with_log_odds(scored).select(KEY, "role", probability(log_odds).alias("p_serious"))
+    counts = F.count("*").alias("records"), F.sum("serious").alias("serious")
+    with save(records.where("role = 'train'").groupBy(*FACTORS).agg(*counts)) as cells:
+        scored = with_log_odds(records.where("role <> 'train'"), fit_effects(cells.rows, FACTORS))
+    return scored.select(KEY, "role", probability(F.col("log_odds")).alias("p_serious"))
 
 
 def _describe_records(tables: Tables, test_year: int) -> DataFrame:
@@ -52,23 +47,4 @@ def _describe_records(tables: Tables, test_year: int) -> DataFrame:
     )
     outcome = F.when(F.col("role") == "train", is_serious().cast("long")).alias("serious")
     described = join_summary(view, crews, ["incident_num"], KEY, "left")
-    return described.select(KEY, "role", "officer_id", *CIRCUMSTANCES, outcome)
-
-
-def _fit_circumstances(training: DataFrame) -> LogisticModel:
-    """One imagined record of each outcome keeps the fit finite if the data lacks an outcome or is empty.
-
-    Every record is used. Should there be thousands of beats, the rarest get no effect of their own.
-    """
-    imagined = literal_frame(training.sparkSession, [(2, 1)], struct_of(records=NUMBER, serious=NUMBER))
-    counts = training.groupBy(*CIRCUMSTANCES).agg(F.count("*").alias("records"), F.sum("serious").alias("serious"))
-    with save(counts.unionByName(imagined, allowMissingColumns=True)) as cells:
-        terms = frequent_terms(cells.rows, CIRCUMSTANCES)
-        return fit_logistic(cells.rows, terms, ridge=PRIOR_PRECISION, tolerance=0.05)
-
-
-def _officer_effects(training: DataFrame) -> DataFrame:
-    """Officers are too many for a coefficient vector, so theirs are a table: one shrunken Newton step each."""
-    expected = probability(F.col("log_odds"))
-    effect = F.sum(F.col("serious") - expected) / (F.sum(expected * (1 - expected)) + PRIOR_PRECISION)
-    return training.where(known("officer_id")).groupBy("officer_id").agg(effect.alias("officer_effect"))
+    return described.select(KEY, "role", *FACTORS, outcome)
