@@ -2,18 +2,22 @@
 
 Each incident gives an officer one unit of weight, shared equally among the ties to the others present
 (Newman, 2001). So two officers alone together are tied strongly, and two in a crowd hardly at all.
+
+The rule is the same for crews of every size, and no crew is paired off. In each step a crew names the
+weightiest team present, and hands each other team its ties to that one.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import heaviest, total
-from blotter.network.crews import CREW, CROWD_SIZE, OFFICER, attendance, crew_seats
+from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
 from blotter.operators.components import follow_merges
-from blotter.operators.pairs import both_ways, pairs_within
-from blotter.operators.skew import HotGroups, join_summary
+from blotter.operators.skew import join_saved, join_summary
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import open_tables
 
@@ -21,10 +25,7 @@ from blotter.sources.store import open_tables
 MERGE_SHARE = 0.125
 
 # The weight of one incident. Weights are whole numbers, so that the order of adding cannot break a tie.
-_UNIT = 55_440
-
-_MAX_MERGE_STEPS = 20
-_OFFICER_NODE, _CROWD_NODE = "officer ", "crowd "
+_UNIT = 720_720
 
 
 def officer_communities(spark: SparkSession, data_dir: str, merge_share: float = MERGE_SHARE) -> DataFrame:
@@ -33,10 +34,8 @@ def officer_communities(spark: SparkSession, data_dir: str, merge_share: float =
     An officer who never shares an incident is a team of one.
     """
     records = attendance(open_tables(spark, data_dir))
-    nodes = find_teams(_ties(crew_seats(records).rows), merge_share)
-    officers = nodes.where(F.col("node").startswith(_OFFICER_NODE)).selectExpr(
-        f"substr(node, {len(_OFFICER_NODE) + 1}) AS {OFFICER}", "team"
-    )
+    with crew_seats(records) as seats:
+        officers = find_teams(seats.rows, merge_share).toDF(OFFICER, "team")
     teams = officers.groupBy("team").agg(F.min(OFFICER).alias("least"), F.count("*").alias("members"))
     teamed = join_summary(officers, teams, ["team"], OFFICER)
     everyone = records.select(OFFICER).distinct().join(teamed, OFFICER, "left")
@@ -45,60 +44,75 @@ def officer_communities(spark: SparkSession, data_dir: str, merge_share: float =
     )
 
 
-def find_teams(ties: DataFrame, merge_share: float) -> DataFrame:
-    """The ``team`` of each ``node``, given the ``weight`` of every tie from ``a`` to ``b`` and back.
+def find_teams(seats: DataFrame, merge_share: float) -> DataFrame:
+    """The ``team`` of each seated officer, as ``node``.
 
-    The graph shrinks severalfold with each step of merging. Afterwards every node gets one chance to
-    move to the team it is tied to most, which undoes merges that one strong tie decided too early.
+    Teams merge until none wants to, and their number shrinks severalfold with each step. Afterwards every
+    officer gets one chance to move, which undoes merges that one strong tie decided too early.
     """
-    original = current = _save_ties(ties)
-    merges = []
-    for _ in range(_MAX_MERGE_STEPS):
-        hubs = _hubs(current)
-        moves = save(_choose_moves(current, hubs, merge_share), moved=F.expr("count_if(node <> target)"))
-        merges.append(moves)
-        if not moves.measures["moved"]:
-            break
-
-        # Applied twice, so that a node follows its target if that moves on in the same step.
-        merges.append(moves)
-        merged = hubs.join_ends(current.rows, follow_merges(merges[-2:]))
-        current = _save_ties(merged.selectExpr("target_a AS a", "target_b AS b", "weight"))
-    neighbours = _hubs(original).join(original.rows.withColumnRenamed("b", "node"), follow_merges(merges), "a")
-    pulls = neighbours.groupBy("a", "target").agg(F.sum("weight").alias("weight"))
-    return save(pulls.groupBy("a").agg(heaviest(F.col("target"), F.col("weight"))).toDF("node", "team")).rows
+    tie = f"ceil(times * {_UNIT} / (size - 1)) AS tie"
+    present = officers = seats.selectExpr(CREW, "size", tie, f"{OFFICER} AS node", "1L AS members")
+    with ExitStack() as scratch:
+        merges, merged = [], None
+        while True:
+            merges.append(scratch.enter_context(_choose_moves(present, merge_share)))
+            if not merges[-1].measures["moved"]:
+                break
+            merged = scratch.enter_context(save(_by_team(present, merges[-1].rows), replacing=merged))
+            present = merged.rows
+        teams = scratch.enter_context(save(follow_merges(merges))).rows
+        largest = present.groupBy(CREW).agg(F.max(F.struct("members", "node")).alias("largest"))
+        return save(_reconsider(officers, teams, present, scratch.enter_context(save(largest)).rows)).rows
 
 
-def _ties(seats: DataFrame) -> DataFrame:
-    """A crowd is a node of its own, tied to each of its officers as weakly as they are to each other."""
-    weight = f"greatest(times * {_UNIT} div (size - 1), 1) AS weight"
-    weighted = seats.selectExpr(CREW, "size", f"'{_OFFICER_NODE}' || {OFFICER} AS node", weight)
-    in_crews = pairs_within(weighted.where(f"size <= {CROWD_SIZE}"), [CREW, "weight"], "node", "size")
-    in_crowds = weighted.where(f"size > {CROWD_SIZE}").selectExpr("node", f"'{_CROWD_NODE}' || {CREW}", "weight")
-    return both_ways(in_crews.select("a", "b", "weight").union(in_crowds), "weight")
+def _by_team(present: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = join_saved(present, moves, ["node"], CREW).groupBy(CREW, "size", "tie", F.col("target").alias("node"))
+    return moved.agg(F.sum("members").alias("members"))
 
 
-def _save_ties(ties: DataFrame) -> Saved:
-    return save(ties.groupBy("a", "b").agg(F.sum("weight").alias("weight")), weight=total("weight"))
-
-
-def _hubs(ties: Saved) -> HotGroups:
-    return HotGroups(ties.rows.selectExpr("a AS node"), ["node"], ties.count)
-
-
-def _choose_moves(ties: Saved, hubs: HotGroups, merge_share: float) -> DataFrame:
-    """Each node joins its most strongly tied neighbour among those that outweigh it, so no moves form a circle.
+def _choose_moves(present: DataFrame, merge_share: float) -> Saved:
+    """Each node joins the crew leader it is most strongly tied to. Leaders outweigh it, so no moves form a circle.
 
     The tie must rival the node's strongest and be stronger than chance would make it. A team's tie must
     reach ``merge_share`` as well.
     """
-    standing = "sum(weight) AS mass, xxhash64(a), max(if(a = b, 0, weight)) AS strongest, bool_or(a = b) AS is_team"
-    standings = ties.rows.groupBy("a").agg(F.expr(f"struct({standing})"))
-    is_eligible = f"""
-        standing_b > standing_a
-        AND weight > standing_a.strongest / 2
-        AND weight / standing_a.mass > standing_b.mass / {max(ties.measures["weight"], 1)}
-        AND (weight / standing_a.mass >= {merge_share} OR NOT standing_a.is_team)
-    """
-    choice = F.expr(f"coalesce(max(if({is_eligible}, struct(weight, standing_b, b), NULL)).b, a)")
-    return hubs.join_ends(ties.rows, standings.toDF("node", "standing")).groupBy("a").agg(choice).toDF("node", "target")
+    standing = "sum(tie * members * (size - 1)) AS mass, xxhash64(node), node, max(members) > 1 AS is_team"
+    with save(present.groupBy("node").agg(F.expr(f"struct({standing}) AS own")), mass=total("own.mass")) as standings:
+        ranked = join_saved(present, standings.rows, ["node"], CREW)
+        with save(ranked.groupBy(CREW).agg(F.max(F.struct("own", "members")).alias("leader"))) as leaders:
+            led = join_saved(ranked, leaders.rows, [CREW], "node").groupBy("own", F.col("leader.own").alias("other"))
+            ties = led.agg(F.expr("sum(tie * members * leader.members) AS weight"))
+            ends = ties.selectExpr("inline(array((own, other), (other AS own, own AS other)))", "weight")
+            is_eligible = f"""
+                other > own
+                AND weight / own.mass > other.mass / {max(standings.measures["mass"], 1)}
+                AND (weight / own.mass >= {merge_share} OR NOT own.is_team)
+            """
+            options = ends.groupBy("own.node").agg(
+                F.expr(f"max(if({is_eligible}, struct(weight, other), NULL)) AS best"),
+                F.expr("max(if(own = other, 0, weight)) AS strongest"),
+            )
+            target = "if(best.weight > strongest / 2, best.other.node, node) AS target"
+            return _to_the_end(options.selectExpr("node", target))
+
+
+def _to_the_end(steps: DataFrame) -> Saved:
+    """Let each node follow its target for as long as that moves on, doubling the stride each time."""
+    moved = F.expr("count_if(node <> target)")
+    moves = save(steps, moved=moved, unsettled=moved)
+    while moves.measures["unsettled"]:
+        onward = join_saved(moves.rows, moves.rows.selectExpr("node AS target", "target AS next"), ["target"], "node")
+        jumps = onward.selectExpr("node", "next AS target", "target <> next AS jumped")
+        moves = save(jumps, replacing=moves, moved=moved, unsettled=F.count_if("jumped"))
+    return Saved(moves.rows.select("node", "target"), moves.count, moves.measures, moves.folder)
+
+
+def _reconsider(officers: DataFrame, teams: DataFrame, present: DataFrame, largest: DataFrame) -> DataFrame:
+    """In each crew an officer is drawn to their own team mates, and to the largest team if that is another."""
+    mates = present.selectExpr(CREW, "node AS target", "members - 1 AS mates")
+    seated = join_saved(join_saved(officers, teams, ["node"], CREW), mates, [CREW, "target"], "node")
+    own = "(target AS team, tie * mates AS pull)"
+    other = "(largest.node AS team, if(largest.node = target, 0, tie * largest.members) AS pull)"
+    pulls = join_saved(seated, largest, [CREW], "node").selectExpr("node", f"inline(array({own}, {other}))")
+    by_team = pulls.groupBy("node", "team").agg(F.sum("pull").alias("pull"))
+    return by_team.groupBy("node").agg(heaviest(F.col("team"), F.col("pull")).alias("team"))

@@ -19,9 +19,6 @@ from blotter.sources.store import Tables, open_tables
 
 OFFICER, CREW = "officer_id", "crew"
 
-# A crew with more officers than this is a crowd. Only a report of the pairs themselves pairs off a crowd.
-CROWD_SIZE = 32
-
 
 def attendance(tables: Tables) -> DataFrame:
     """The stored records that name both an officer and an incident."""
@@ -31,7 +28,7 @@ def attendance(tables: Tables) -> DataFrame:
 def crew_seats(records: DataFrame) -> Saved:
     """One row per officer and crew of two or more, with the crew's ``size`` and the ``times`` it turned out.
 
-    Incidents attended by the very same officers are one crew. ``largest`` is among the measures.
+    Incidents attended by the very same officers are one crew.
     """
     attended = records.select(F.col("incident_num").alias(CREW), OFFICER)
     seats = attended.distinct()
@@ -43,8 +40,7 @@ def crew_seats(records: DataFrame) -> Saved:
         .agg(F.min(CREW).alias(CREW), F.count("*").alias("times"))
         .drop("members")
     )
-    seated = HotGroups(attended, [CREW]).join(seats, crews, OFFICER)
-    return save(seated, largest=F.coalesce(F.max("size"), F.lit(0)))
+    return save(HotGroups(attended, [CREW]).join(seats, crews, OFFICER))
 
 
 def co_officer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

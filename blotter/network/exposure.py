@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.frames import is_small
 from blotter.network.crews import CREW, OFFICER, attendance, crew_seats
-from blotter.operators.skew import HotGroups
+from blotter.operators.skew import standing_join
 from blotter.operators.star import with_names
 from blotter.schemas import TYPES
 from blotter.sources.scratch import Saved, read_together, save
@@ -31,15 +30,16 @@ def nearest_origins(seats: Saved, origins: DataFrame) -> DataFrame:
 
     Links run both ways, so whoever a ring of officers reaches is new unless in that ring or the one
     before. Each ring is therefore written once, and no table of all visited officers is kept up.
+    The seats are laid out once, so a hop moves only its ring.
     """
-    by_officer, by_crew = (HotGroups(seats.rows, [key], seats.count) for key in (OFFICER, CREW))
     nearest = F.min("nearest_origin").alias("nearest_origin")
     rings = [save(origins.selectExpr(OFFICER, "0L AS hops", f"{OFFICER} AS nearest_origin"))]
-    while rings[-1].count:
-        crews = by_officer.join(seats.rows, rings[-1].rows, CREW).groupBy(CREW, "hops").agg(nearest)
-        if not is_small(seats.rows):
-            # With its size known, a thin ring is broadcast and the seats are only scanned.
-            crews = save(crews).rows
-        reached = by_crew.join(seats.rows, crews, OFFICER).groupBy(OFFICER, F.expr("hops + 1 AS hops")).agg(nearest)
-        rings.append(save(reached.join(read_together(rings[-2:]), OFFICER, "left_anti")))
+    with (
+        standing_join(seats, OFFICER, spread_by=CREW) as seats_of_officers,
+        standing_join(seats, CREW, spread_by=OFFICER) as seats_of_crews,
+    ):
+        while rings[-1].count:
+            crews = seats_of_officers(rings[-1].rows).groupBy(CREW, "hops").agg(nearest)
+            reached = seats_of_crews(crews).groupBy(OFFICER, F.expr("hops + 1 AS hops")).agg(nearest)
+            rings.append(save(reached.join(read_together(rings[-2:]), OFFICER, "left_anti")))
     return read_together(rings)

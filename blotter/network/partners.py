@@ -1,66 +1,34 @@
-"""Counting each officer's different partners exactly, without pairing off the officers of a crowd.
+"""Counting each officer's different partners exactly, without listing any pair.
 
-Crews are sorted into tiers by size. Within a tier, officers who share all their crews of that tier and
-above form a *cohort*: they meet the same people there, so only cohorts are paired, not officers. There
-are few very large crews, hence few cohorts in them, and an incident with a third of all officers costs
-no more than its rows. Partners count in the highest tier in which they meet.
+Officers are numbered and cut into blocks of 64, so that a crew is one word of bits for each block it touches.
+An officer's partners are the bits set in any of their crews. Their largest crew is counted by its size and
+never spelled out, so an incident with a third of all officers costs no more than its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.aggregates import set_fingerprint
-from blotter.network.crews import CREW, CROWD_SIZE, OFFICER
-from blotter.operators.pairs import both_ways, pairs_within
-from blotter.operators.skew import HotGroups, join_saved, join_summary
+from blotter.network.crews import CREW, OFFICER
+from blotter.operators.skew import HotGroups, join_saved
 from blotter.sources.scratch import Saved, save
 
 
-def count_partners(seats: Saved, tier_ratio: int = CROWD_SIZE) -> DataFrame:
+def count_partners(seats: Saved) -> DataFrame:
     """The number of different ``partners`` of each seated officer."""
-    tiers = _tiers(seats.measures["largest"], tier_ratio)
-    fingerprints = [set_fingerprint(CREW, only=F.col("size") > floor).alias(tier) for tier, floor in tiers.items()]
-    cohorts = save(seats.rows.groupBy(OFFICER).agg(*fingerprints)).rows
-    seated = HotGroups(seats.rows, [OFFICER], seats.count).join(seats.rows, cohorts, CREW)
-
-    # Officers are among the members of their own cohort, so the count starts one below zero.
-    officers, met_above = cohorts.withColumn("partners", F.lit(-1)), {}
-    for tier, floor in tiers.items():
-        in_tier = seated.where(F.col("size").between(floor + 1, floor * tier_ratio))
-        meetings = _first_meetings(in_tier, tier, met_above)
-        if floor > 1:
-            meetings = met_above[tier] = save(meetings).rows
-        reach = meetings.groupBy(F.col("host").alias(tier)).agg(F.sum("guests").alias("reach"))
-        reached = join_summary(officers, reach, [tier], OFFICER, "left")
-        officers = reached.withColumn("partners", F.expr("partners + coalesce(reach, 0)")).drop("reach")
-    return officers.select(OFFICER, "partners")
-
-
-def _tiers(largest_crew: int, ratio: int) -> dict[str, int]:
-    """From the highest tier down, the name of its cohort column and the size that its crews exceed."""
-    floors = [1]
-    while floors[-1] * ratio < largest_crew:
-        floors.append(floors[-1] * ratio)
-    return {f"cohort_above_{floor}": floor for floor in reversed(floors)}
-
-
-def _first_meetings(seated: DataFrame, tier: str, met_above: dict[str, DataFrame]) -> DataFrame:
-    """The ``guest`` cohorts that each ``host`` cohort meets in this tier and in no higher one, with their sizes."""
-    meetings = _meetings(seated, [tier, *met_above])
-    for higher, met in met_above.items():
-        pairs = meetings.selectExpr("a", "b", f"a.{higher} AS host", f"b.{higher} AS guest")
-        meetings = join_saved(pairs, met, ["host", "guest"], "a", "left").where("guests IS NULL")
-    return meetings.selectExpr(f"a.{tier} AS host", f"b.{tier} AS guest", "b.members AS guests")
-
-
-def _meetings(seated: DataFrame, tiers: list[str]) -> DataFrame:
-    """Each ordered pair ``a``, ``b`` of cohorts that share a crew, a cohort with itself included."""
-    present = (
-        seated.groupBy(CREW, *tiers)
-        .agg(F.struct(*tiers, F.count("*").alias("members")).alias("cohort"))
-        .withColumn("cohorts", F.count("*").over(Window.partitionBy(CREW)))
-    )
-    others = pairs_within(present, [CREW], "cohort", "cohorts").select("a", "b").distinct()
-    return both_ways(others).union(present.select("cohort").distinct().select("cohort", "cohort"))
+    mains = seats.rows.groupBy(OFFICER).agg(F.max(F.struct("size", CREW)).alias("main"))
+
+    # Those who share their largest crew get neighbouring numbers, which keeps its words few.
+    numbered = mains.orderBy("main", OFFICER).withColumn("number", F.monotonically_increasing_id())
+    with save(numbered) as officers:
+        seated = HotGroups(seats.rows, [OFFICER], seats.count).join(seats.rows, officers.rows, CREW)
+        blocks = seated.groupBy(CREW, F.expr("number div 64 AS block"))
+        with save(blocks.agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))) as words:
+            elsewhere = seated.where(f"{CREW} <> main.{CREW}").select(OFFICER, CREW, "main")
+            met = join_saved(elsewhere, words.rows, [CREW], OFFICER).withColumn(CREW, F.col(f"main.{CREW}"))
+            met = met.groupBy(OFFICER, CREW, "block").agg(F.bit_or("bits").alias("met"))
+            compared = join_saved(met, words.rows, [CREW, "block"], OFFICER, "left")
+            further = compared.groupBy(OFFICER).agg(F.expr("sum(bit_count(met & ~coalesce(bits, 0))) AS further"))
+            counted = officers.rows.join(further, OFFICER, "left")
+            return save(counted.selectExpr(OFFICER, "main.size - 1 + coalesce(further, 0) AS partners")).rows

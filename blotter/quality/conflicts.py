@@ -11,7 +11,7 @@ from blotter.functions.dates import epoch_minute
 from blotter.functions.records import known
 from blotter.operators.keys import narrow_to
 from blotter.operators.pairs import pairs_within
-from blotter.operators.skew import HotGroups
+from blotter.operators.skew import HotGroups, join_summary
 from blotter.operators.star import with_names
 from blotter.schemas import ENTITY_IDS, FACTS, GENDERS, KEY, PRECINCTS, RACES, SECTORS
 from blotter.sources.scratch import save
@@ -100,14 +100,11 @@ def _close_filings(filings: DataFrame, max_minutes: int) -> DataFrame:
     """
     own_slot = F.floor(F.col("minute") / (max_minutes + 1))
     visits = filings.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-    slot = Window.partitionBy(*_PEOPLE, "slot")
-    contested = visits.select(
-        *_PEOPLE,
-        "slot",
-        F.struct("count", "minute", "incident_num", (F.col("slot") == own_slot).alias("at_home")).alias("filing"),
-        F.count("*").over(slot).alias("filings"),
-    ).where("filings > 1")
-    return pairs_within(contested, [*_PEOPLE, "slot"], "filing", "filings").where(
+    slot = [*_PEOPLE, "slot"]
+    filing = F.struct("count", "minute", "incident_num", (F.col("slot") == own_slot).alias("at_home")).alias("filing")
+    crowded = visits.groupBy(slot).agg(F.count("*").alias("filings")).where("filings > 1")
+    contested = join_summary(visits.select(*slot, filing), crowded, slot, "filing")
+    return pairs_within(contested, slot, "filing", "filings").where(
         (F.col("a.at_home") | F.col("b.at_home"))
         & (F.col("a.incident_num") != F.col("b.incident_num"))
         & (F.abs(F.col("a.minute") - F.col("b.minute")) <= max_minutes)

@@ -16,7 +16,7 @@ from blotter.network.groups import linked_incidents, officer_groups
 from blotter.network.partners import count_partners
 from blotter.operators.components import connected_components
 from blotter.sources.store import open_tables
-from tests.helpers import LOOKUP_ROWS, facts, rows_of, write_tables
+from tests.helpers import LOOKUP_ROWS, facts, row_counts, rows_of, write_tables
 
 
 def records_of(crews):
@@ -117,11 +117,26 @@ def test_centrality(session, records, data_dir, iterations):
     assert rows_of(officer_centrality(session, data_dir, iterations)) == expected
 
 
-@pytest.mark.parametrize("tier_ratio", [2, 6, 1000])
-def test_partners_do_not_depend_on_how_crews_are_tiered(spark, records, data_dir, tier_ratio):
-    seats = crew_seats(attendance(open_tables(spark, data_dir)))
-    expected = [(officer, len(partners)) for officer, partners in links_between(records).items() if partners]
-    assert rows_of(count_partners(seats, tier_ratio)) == sorted(expected)
+def test_overlapping_crowds_are_counted_exactly_without_their_pairs(session, tmp_path):
+    random = Random(5)
+    records = facts(records_of(random.sample(range(900), 300) for _ in range(16)))
+    seats = crew_seats(attendance(open_tables(session, write_tables(tmp_path, incidents=records))))
+    with row_counts(session) as counts:
+        partners = rows_of(count_partners(seats))
+    assert partners == sorted((officer, len(others)) for officer, others in links_between(records).items())
+    assert counts["written"] < len(records)
+    assert counts["shuffled"] < sum(count for _, count in partners) / 6
+
+
+@pytest.mark.parametrize("outings", [2, 60])
+def test_one_more_officer_in_a_large_crew_does_not_change_how_it_is_weighed(spark, tmp_path, outings):
+    squads = [range(start, start + 8) for start in range(100, 132, 8)]
+    teams = []
+    for size in (32, 33):
+        rows = facts(records_of(squads * 10 + [range(100, 100 + size)] * outings))
+        found = officer_communities(spark, write_tables(tmp_path / str(size), incidents=rows))
+        teams.append(rows_of(found.where("officer_id < '132'"), "officer_id", "community_id"))
+    assert teams[0] == teams[1]
 
 
 def test_squads_are_recovered_although_crowds_and_stray_pairs_join_them(session, tmp_path):
