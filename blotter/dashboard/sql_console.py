@@ -14,11 +14,13 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.frames import literal_frame
 from blotter.schemas import NUMBER, STORED_TABLES, TEXT, struct_of
+from blotter.session import derive_session
 from blotter.sources.scratch import read_together, save
 from blotter.sources.store import Tables, open_tables
 
@@ -32,6 +34,14 @@ GROUP BY incident_year, precinct_name, force_level
 
 _QUERY_KEYWORDS = ("select", "with")
 _FUNCTIONS_THAT_CALL_JAVA = ("reflect", "try_reflect", "java_method")
+
+# The only table functions on offer are those that unpack the values they are given.
+_UNPACKING_FUNCTIONS = ("explode", "posexplode", "inline", "stack", "json_tuple", "variant_explode")
+
+# Rows may come only from the files behind the views, from a common table expression, or from literals.
+_LITERAL_ROWS = ("LocalRelation", "ResolvedInlineTable", "OneRowRelation")
+_ROW_SOURCES = ("LogicalRelation", "CTERelationRef", "UnionLoopRef", *_LITERAL_ROWS)
+
 _CONSOLE_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 _REQUESTS_AT_A_TIME = 1000
 _OUTCOME = struct_of(request_id=NUMBER, status=TEXT, row_count=NUMBER, column_count=NUMBER, message=TEXT)
@@ -58,17 +68,17 @@ class SqlConsole:
     """Runs Spark SQL queries on one version of the stored tables."""
 
     def __init__(self, tables: Tables):
-        self._session = tables.spark.newSession()
-        defaults = self._session.conf.getAll
-        for key, value in {**tables.spark.conf.getAll, **_CONSOLE_SETTINGS}.items():
-            if defaults.get(key) != value and self._session.conf.isModifiable(key):
-                self._session.conf.set(key, value)
+        self._session = derive_session(tables.spark, _CONSOLE_SETTINGS)
         for name in STORED_TABLES:
             tables.in_session(self._session)[name].createTempView(name)
         state = self._session._jsparkSession.sessionState()
         self._parser = state.sqlParser()
         for name in _FUNCTIONS_THAT_CALL_JAVA:
             state.functionRegistry().dropFunction(self._parser.parseFunctionIdentifier(name))
+        table_functions = state.tableFunctionRegistry().listFunction().iterator()
+        while table_functions.hasNext():
+            if (function := table_functions.next()).funcName().removesuffix("_outer") not in _UNPACKING_FUNCTIONS:
+                state.tableFunctionRegistry().dropFunction(function)
 
     def query(self, text: str | None) -> DataFrame:
         """The lazy result of one read-only query, which may end in a semicolon."""
@@ -83,11 +93,11 @@ class SqlConsole:
     def measure(self, text: str | None) -> tuple[str, int | None, int | None, str | None]:
         """Status, rows, columns and message of a request. Every value is computed, and none is kept."""
         try:
-            result = self.query(text)
+            result, seen = self.query(text), Observation()
             names = [f"c{index}" for index in range(len(result.columns))]
-            # A plain count would let Spark skip the columns, and with them any error in computing one.
-            evaluated = [f"max(length(string({name})))" for name in names]
-            return OK, result.toDF(*names).selectExpr("count(*)", *evaluated).first()[0], len(names), None
+            # A plain count would let Spark skip columns and sorts, and with them any error in computing one.
+            result.toDF(*names).observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+            return OK, seen.get["rows"], len(names), None
         except QUERY_FAILURES as failure:
             return REFUSED if isinstance(failure, QueryRefused) else ERROR, None, None, failure_message(failure)
 
@@ -128,11 +138,14 @@ def readonly_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _require_harmless(node: dict[str, Any]) -> dict[str, Any]:
     """Check one node of a resolved plan. Stored tables appear as unqualified views of plain files."""
-    kind = str(node.get("class", "")).rpartition(".")[2]
-    if kind == "ScriptTransformation":
+    if _kind(node) == "ScriptTransformation":
         raise QueryForbidden("A query may not run programs")
-    is_other_view = kind == "View" and "database" in node["desc"]["identifier"]
-    is_other_table = "catalogTable" in node or kind in ("HiveTableRelation", "DataSourceV2Relation")
-    if is_other_view or is_other_table:
+    is_source = node.get("num-children") == 0 and ".expressions." not in node["class"]
+    is_other_view = _kind(node) == "View" and "database" in node["desc"]["identifier"]
+    if is_other_view or "catalogTable" in node or (is_source and _kind(node) not in _ROW_SOURCES):
         raise QueryForbidden(f"A query may read only {', '.join(STORED_TABLES)}")
     return node
+
+
+def _kind(node: dict[str, Any]) -> str:
+    return str(node.get("class", "")).rpartition(".")[2]

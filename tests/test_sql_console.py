@@ -22,6 +22,9 @@ def console(spark, awkward_dir):
         ("SELECT 'drop table races; insert', 1 AS a, 2 AS a /* ; */", 1, 3),
         ("WITH feed_records AS (SELECT * FROM races LIMIT 2) SELECT map(1, race_id) FROM feed_records", 2, 1),
         ("SELECT * FROM incidents WHERE hour_of_day > 99", 0, 17),
+        ("SELECT * FROM VALUES (1), (2) UNION ALL SELECT 3", 3, 1),
+        ("SELECT letter FROM genders, LATERAL explode(split(gender_name, '')) AS letters(letter)", 17, 1),
+        ("WITH RECURSIVE t(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM t WHERE n < 3) SELECT * FROM t", 3, 1),
         ("SELECT 1 WHERE length('${env:PATH}') = 11", 1, 1),
     ],
 )
@@ -48,6 +51,10 @@ def test_other_beginnings_are_refused(console, text):
         "SELECT TRANSFORM(race_id) USING 'touch {folder}' FROM races",
         "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
         "SELECT race_id / (race_id - 1) FROM races",
+        "SELECT * FROM races ORDER BY 1 / (race_id - race_id)",
+        "SELECT * FROM sql_keywords()",
+        "SELECT * FROM collations()",
+        "SELECT race_id FROM races WHERE race_id IN (SELECT * FROM range(5))",
     ],
 )
 def test_anything_but_one_harmless_query_is_an_error(console, awkward_dir, tmp_path, text):
@@ -70,7 +77,10 @@ def test_every_request_is_answered_with_the_size_another_engine_finds(spark, sam
     texts = dict(rows_of(open_tables(spark, sample_dir)["sql_requests"]))
     answers = rows_of(readonly_sql(spark, sample_dir))
     assert [answer[0] for answer in answers] == sorted(texts)
-    assert {answer[1] for answer in answers} == {"ok", "refused", "error"}
+    expected = dict.fromkeys(range(1, 37), "ok")
+    expected |= dict.fromkeys((4, 5, 8, 10, 19, 21, 28, 30, 32, 33), "refused")
+    expected |= dict.fromkeys((7, 9, 13, 15, 20, 22, 24, 29, 36), "error")
+    assert {answer[0]: answer[1] for answer in answers} == expected
     for request_id, status, rows, columns, message in answers:
         assert bool(message) == (status != "ok")
         assert (rows, columns) == (run_sql(sample_dir, texts[request_id]).shape if status == "ok" else (None, None))
