@@ -1,10 +1,14 @@
-"""Quick estimates from sketches of fixed size: one scan, and no shuffle that grows with the data."""
+"""Quick estimates from sketches of fixed size: one scan, and no shuffle that grows with the data.
+
+Each scan task makes a sketch. They are merged in two levels, so that no task has to take them all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.aggregates import total
 from blotter.functions.dates import epoch_second
 from blotter.functions.records import known
 from blotter.operators.star import located_records
@@ -16,12 +20,17 @@ CELL_SKETCH_BITS = 14
 KEY_SKETCH_BITS = 18
 
 LAG_PERCENTILES = (50, 90, 95, 99)
-LAG_RANK_ERROR = 0.0005
+
+# The size of a KLL sketch whose ranks err by about 0.06%.
+LAG_SKETCH_SIZE = 5000
 
 # Values from this share on are reported. The sketch errs by at most 3.5 / 16,384 of the rows, or 0.02%.
 FREQUENT_SHARE = 0.0045
 TRACKED_VALUES = 10_000
 
+# The last merge takes at most so many sketches of each kind, however many tasks have scanned.
+MERGE_GROUPS = 512
+
 _SKETCHED_IDS = {"incidents": "incident_num", "officers": "officer_id", "subjects": "subject_id"}
 
 # Indexed by the grouping id of a cube over year and precinct.
@@ -56,12 +65,14 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     records = located_records(open_tables(spark, data_dir))
     midnight = F.unix_date("incident_date").cast("long") * 24 * 60
     lag = F.floor(epoch_second(F.col("created_at")) / 60) - midnight
-    lags = F.percentile_approx(lag, [percent / 100 for percent in LAG_PERCENTILES], int(1 / LAG_RANK_ERROR))
+    ranks = F.lit([percent / 100 for percent in LAG_PERCENTILES])
+    lags = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", LAG_SKETCH_SIZE), ranks)
     percentile = F.get(F.lit(list(LAG_PERCENTILES)), "place").cast("long")
     return (
-        records.where(F.isnotnull("incident_date") & F.isnotnull("created_at"))
+        _first_level(records.where(F.isnotnull("incident_date") & F.isnotnull("created_at")), "precinct_name")
+        .agg(F.count("*").alias("records"), F.kll_sketch_agg_bigint(lag, LAG_SKETCH_SIZE).alias("sketch"))
         .groupBy("precinct_name")
-        .agg(F.count("*").alias("records"), lags.alias("lags"))
+        .agg(F.sum("records").alias("records"), lags.alias("lags"))
         .select("*", F.posexplode("lags").alias("place", "lag_minutes"))
         .select("precinct_name", percentile.alias("percentile"), "records", "lag_minutes")
     )
@@ -75,14 +86,17 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(
             F.lit(field).alias("field"),
             F.count(field).alias("field_records"),
-            F.expr(f"approx_top_k({field}, {places}, {TRACKED_VALUES})").alias("leaders"),
+            F.expr(f"approx_top_k_accumulate({field}, {TRACKED_VALUES})").alias("sketch"),
         )
         for field in (*ENTITY_IDS, "beat")
     ]
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {places})")
     return (
-        open_tables(spark, data_dir)["feed_records"]
+        _first_level(open_tables(spark, data_dir)["feed_records"])
         .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
+        .groupBy("field")
+        .agg(F.sum("field_records").alias("field_records"), leaders.alias("leaders"))
         .select("field", F.inline("leaders").alias("value", "records_estimate"), "field_records")
         .where(F.isnotnull("value") & (F.col("records_estimate") >= FREQUENT_SHARE * F.col("field_records")))
     )
@@ -96,16 +110,23 @@ def approx_refresh_size(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     keys = tables["feed_records"].selectExpr(KEY, "true AS is_fetched").where(F.isnotnull(KEY))
     is_fetched = F.col("is_fetched")
-    sizes = keys.union(tables[FACTS].selectExpr(KEY, "false")).agg(
+    sketches = _first_level(keys.union(tables[FACTS].selectExpr(KEY, "false"))).agg(
         F.count_if(~is_fetched).alias("stored_keys"),
-        F.hll_sketch_estimate(_sketch(KEY, is_fetched, KEY_SKETCH_BITS)).alias("feed_keys_estimate"),
-        F.hll_sketch_estimate(_sketch(KEY, F.lit(True), KEY_SKETCH_BITS)).alias("either"),
+        _sketch(KEY, is_fetched, KEY_SKETCH_BITS).alias("feed_keys_estimate"),
+        _sketch(KEY, F.lit(True), KEY_SKETCH_BITS).alias("either"),
     )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("feed_keys_estimate", "either")]
+    sizes = sketches.agg(total("stored_keys").alias("stored_keys"), *estimates)
     new = F.expr("greatest(0, least(either - stored_keys, feed_keys_estimate))")
     updated = F.col("feed_keys_estimate") - new
     return sizes.withColumns({"new_estimate": new, "updated_estimate": updated}).drop("either")
 
 
+def _first_level(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows by keys and by a share of the tasks that scan them."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "merge_group")
+
+
 def _sketch(column: str, counts: Column, bits: int) -> Column:
     """Values are hashed first because Spark's sketch would pass over empty text."""
     return F.hll_sketch_agg(F.when(counts, F.xxhash64(column)), bits)

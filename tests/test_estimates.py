@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from blotter.reports import estimates
 from blotter.reports.estimates import (
     approx_distinct_rollup,
     approx_frequent_values,
@@ -11,9 +14,10 @@ from blotter.reports.estimates import (
     approx_refresh_size,
 )
 from blotter.reports.incidents import review_sample
+from blotter.session import derive_session
 from blotter.specifications import specifications
 from tests.awkward import awkward_tables
-from tests.helpers import rows_of, run_sql, write_tables
+from tests.helpers import physical_plan, row_counts, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -83,6 +87,22 @@ def test_refresh_size_is_close_and_adds_up(spark, data_dir):
     assert estimate[1] == estimate[2] + estimate[3]
 
 
+@pytest.mark.parametrize("query", [approx_frequent_values, approx_lag_quantiles, approx_refresh_size])
+def test_sketches_are_merged_in_groups_before_they_meet(spark, sample_dir, query):
+    exchanges = re.findall(r"Arguments: (\w+artition.*), ENSURE_REQUIREMENTS", physical_plan(query(spark, sample_dir)))
+    assert ["merge_group" in exchange for exchange in exchanges] == [True, False]
+
+
+def test_the_last_merge_takes_one_sketch_per_group_however_many_tasks_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "MERGE_GROUPS", 3)
+    for table in ("feed_records", "incidents"):
+        spark.range(0, 200, 1, 20).selectExpr("string(id) AS uniqueid").write.parquet(f"{tmp_path}/{table}.parquet")
+    a_task_per_file = derive_session(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
+    with row_counts(spark) as counts:
+        assert rows_of(approx_refresh_size(a_task_per_file, str(tmp_path))) == [(200, 200, 0, 200)]
+    assert counts["shuffled"] == 40 + 3
+
+
 def test_the_audit_sample_fills_every_stratum_without_favouring_any_keys(spark, data_dir):
     strata = run_sql(
         data_dir,
