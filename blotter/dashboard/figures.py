@@ -1,4 +1,4 @@
-"""The figures of the overview and demographics tabs, each tab from as few scans as it allows.
+"""The figures of the overview and demographics tabs, each tab from one scan.
 
 Only ``distinct_incidents`` counts incidents. Every other figure counts records.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.dashboard.filters import CLEARED, FacetFilter, Selection, facet_view
 from blotter.frames import literal_frame
-from blotter.schemas import TEXT, struct_of
+from blotter.schemas import NUMBER, TEXT, struct_of
 from blotter.sources.store import open_tables
 
 HEADLINE_LEVELS = (1, 2, 3)
@@ -25,6 +25,8 @@ SAVED_SELECTIONS = {
     "before_records": Selection(years=(1990, 1991)),
 }
 
+_CARDS = ("distinct_incidents", *(f"level_{level}" for level in HEADLINE_LEVELS))
+_BAR = struct_of(figure=TEXT, label=TEXT, count=NUMBER)
 _CHARTS_BY_NUMBER = {"year": "incident_year", "level": "force_level", "hour": "hour_of_day"}
 _CHARTS_BY_SIZE = {"precinct": "precinct_name", "weekday": "day_of_week"}
 
@@ -58,14 +60,17 @@ def kpis_by_selection(
 
 def dashboard_overview(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The overview tab: four headline figures, and records by year, level, hour, precinct and weekday."""
-    shown = shown_records(spark, data_dir, selection)
-    headline = shown.agg(*headline_figures()).drop("records")
-    cards = [
-        F.struct(F.lit(label).alias("label"), F.col(label).alias("n"), F.lit(place).alias("position"))
-        for place, label in enumerate(headline.columns, start=1)
-    ]
-    kpis = headline.select(F.lit("kpi").alias("figure"), F.inline(F.array(*cards)))
-    return _overview_charts(shown).unionByName(kpis, allowMissingColumns=True)
+    zeros = literal_frame(spark, [("kpi", card, 0) for card in _CARDS], _BAR)
+    counts = _overview_counts(shown_records(spark, data_dir, selection)).union(zeros)
+    bars = counts.groupBy("figure", "label").agg(F.sum("count").alias("n"))
+    figure, n, chart = F.col("figure"), F.col("n"), Window.partitionBy("figure")
+    rank = F.when(figure.isin(*_CHARTS_BY_NUMBER), F.col("label").cast("long")).when(figure.isin(*_CHARTS_BY_SIZE), -n)
+    return bars.withColumns(
+        {
+            "position": F.row_number().over(chart.orderBy(rank, "label")).cast("long"),
+            "share": F.when(figure == "level", n / F.sum(n).over(chart)),
+        }
+    )
 
 
 def dashboard_demographics(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -88,23 +93,15 @@ def dashboard_demographics(spark: SparkSession, data_dir: str, selection: Select
     return bars.select("figure", position.alias("position"), "name", "force_level", "n")
 
 
-def _overview_charts(shown: DataFrame) -> DataFrame:
-    """Count the few combinations of the five columns first, and fan only those out to the charts."""
+def _overview_counts(shown: DataFrame) -> DataFrame:
+    """One scan yields the incidents and the few combinations of the charted columns; only those fan out."""
     charts = {**_CHARTS_BY_NUMBER, **_CHARTS_BY_SIZE}
-    bars = (
-        shown.groupBy(*charts.values())
-        .count()
-        .select("count", *(F.col(column).cast("string").alias(name) for name, column in charts.items()))
-        .unpivot("count", list(charts), "figure", "label")
-        .dropna(subset="label")
-        .groupBy("figure", "label")
-        .agg(F.sum("count").alias("n"))
-    )
-    figure, n, chart = F.col("figure"), F.col("n"), Window.partitionBy("figure")
-    rank = F.when(figure.isin(*_CHARTS_BY_NUMBER), F.col("label").cast("long")).otherwise(-n)
-    return bars.withColumns(
-        {
-            "position": F.row_number().over(chart.orderBy(rank, "label")).cast("long"),
-            "share": F.when(figure == "level", n / F.sum(n).over(chart)),
-        }
-    )
+    groups = shown.groupingSets([list(charts.values()), ["incident_num"]], *charts.values(), "incident_num").count()
+    level = F.col("force_level")
+    shares = [
+        *((name, F.col(column).cast("string"), F.col("count")) for name, column in charts.items()),
+        ("kpi", F.when(level.isin(*HEADLINE_LEVELS), F.concat(F.lit("level_"), level)), F.col("count")),
+        ("kpi", F.when(F.isnotnull("incident_num"), "distinct_incidents"), F.lit(1).cast("long")),
+    ]
+    rows = (F.struct(F.lit(name).alias("figure"), label.alias("label"), n.alias("count")) for name, label, n in shares)
+    return groups.select(F.inline(F.array(*rows))).dropna(subset="label")
