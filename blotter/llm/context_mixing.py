@@ -49,8 +49,8 @@ _LOGIT_LIMIT = 15
 
 _LEARNING_RATE = 0.08
 _STEP_GRAMS = 512
-_SCORED_AT_ONCE = 1 << 13
-_MEMO_BITS = 22
+_SCORED_AT_ONCE = 1 << 12
+_MEMO_BITS = 21
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import map_batches, slices
 
-# A task merges its tallies whenever they reach so many entries, and sends them off if half as many remain.
-_HELD_ENTRIES = 1 << 21
+# A task merges its tallies whenever they reach so many entries, and sends them off if most of them remain.
+_HELD_ENTRIES = 1 << 20
 
 
 def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -24,7 +24,7 @@ def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray])
             held.append(np.unique(keys_of(texts).view(np.int64), return_counts=True))
             if sum(len(keys) for keys, _ in held) >= _HELD_ENTRIES:
                 held = [_merged(held)]
-                if len(held[0][0]) >= _HELD_ENTRIES // 2:
+                if len(held[0][0]) >= 0.75 * _HELD_ENTRIES:
                     yield dict(zip(("key", "count"), held.pop()))
         if held:
             yield dict(zip(("key", "count"), _merged(held)))
