@@ -97,12 +97,14 @@ TEMPLATES = {
     for family in {**NAMES, **_HEADERS}
 }
 
-# Text that sounds like a notice but names no known family or grants nothing. It teaches the unknown class.
-LOOK_ALIKES = (
+# Notices of no known family, and text that only sounds like a notice. Both teach the unknown class.
+OTHER_NOTICES = (
     *(grant.format(name) for grant in _GRANTS for name in ("a custom license", "the house rules", "version 2.0")),
     "Licensed under the Eclipse Public License, Version 2.0.",
     "Released under the Artistic License.",
     "SPDX-License-Identifier: Zlib",
+)
+LOOK_ALIKES = (
     "The suspect was released under investigation.",
     "Drivers must carry a license, and the general public may ask to see it.",
     "All seats are reserved, and all rights of way remain open.",

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import per_text
-from blotter.llm.license_notices import LOOK_ALIKES, TEMPLATES
+from blotter.llm.license_notices import LOOK_ALIKES, OTHER_NOTICES, TEMPLATES
+from blotter.llm.sampling import lowest_draws
 from blotter.llm.text import LINE_FEED, Texts, Tokens, byte_class
 from blotter.minimize import minimize
 
@@ -164,18 +165,18 @@ def _log_loss(logits: np.ndarray, families: Sequence[int]) -> tuple[float, np.nd
 
 
 def _sample_paragraphs(documents: DataFrame, most: int) -> list[str]:
-    texts = documents.select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("draw")).dropna()
+    texts = documents.select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("draw"))
     line = F.expr("split_part(text, '\\n', 1 + int(pmod(draw, 1 + regexp_count(text, '\\n'))))")
-    chosen = texts.orderBy("draw").limit(most).select(F.left(line, F.lit(_BACKGROUND_CHARS)))
-    return sorted({text for (text,) in chosen.collect()})
+    lines = texts.select("draw", F.left(line, F.lit(_BACKGROUND_CHARS)))
+    return sorted({text for _, text in lowest_draws(lines, F.col("draw"), most).collect() if text})
 
 
 def _examples(
     templates: Mapping[str, Sequence[str]], background: list[str], chance: random.Random
 ) -> Iterator[tuple[str, int]]:
     """Texts with their families. A notice loses a few words, and half of them stand amid other text."""
-    surroundings = [*background, *LOOK_ALIKES[-7:]]
-    for family, notices in enumerate([*templates.values(), LOOK_ALIKES]):
+    surroundings = [*background, *LOOK_ALIKES]
+    for family, notices in enumerate([*templates.values(), OTHER_NOTICES + LOOK_ALIKES]):
         for _ in range(_EXAMPLES_PER_FAMILY):
             words = chance.choice(notices).split()
             worn = " ".join(word for word in words if len(words) < 10 or chance.random() >= _WORD_LOSS)
