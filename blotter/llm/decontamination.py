@@ -104,21 +104,16 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         def keep(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(save(rows)).rows
 
-        def with_words(windows: DataFrame) -> DataFrame:
-            """Texts are fetched once per row, and only those that have a window are split."""
-            window = F.struct(*windows.drop("key").columns)
-            listed = keep(windows.groupBy("key").agg(F.collect_list(window).alias("all")))
-            rows = documents.select(row_key(), "text").join(broadcast_if_small(listed), "key")
-            opened = rows.select("key", "all", _words().alias("words")).select("key", "words", F.inline_outer("all"))
-            return opened.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
-
         worded = benchmark.select("item_id", _words().alias("words")).withColumn("size", F.size("words"))
         items = _fingerprinted(worded.where(F.col("size") >= matching.shingle_words), "item_print")
         items = keep(items.select("item_id", "size", "item_print", _shingles(matching).alias("item_shingles")))
-        windows = with_words(_possible_windows(documents, keep(_credits(items, matching)), matching))
-        prints = keep(_fingerprinted(windows, "fingerprint").drop("words"))
-        near = with_words(within_radius(prints, keep(hamming_index(items, matching)), matching))
-        candidates = join_saved(keep(near), items, ["size", "item_print"], "key")
+        wanted = keep(_possible_windows(documents, keep(_credits(items, matching)), matching))
+        texts = documents.select(row_key(), "text").join(broadcast_if_small(wanted), "key")
+        opened = texts.withColumn("words", _words()).select("key", "words", F.inline_outer("windows"))
+        cut = opened.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
+        windows = keep(_fingerprinted(cut, "fingerprint"))
+        near = within_radius(windows.drop("words"), keep(hamming_index(items, matching)), matching)
+        candidates = join_saved(near.join(windows, ["key", "size", "start"]), items, ["size", "item_print"], "key")
         return save(_best_matches(candidates, matching)).rows
 
 
@@ -153,7 +148,7 @@ def _credits(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _possible_windows(documents: DataFrame, credits: DataFrame, matching: Matching) -> DataFrame:
-    """``key``, ``size`` and ``start`` of the windows that collect enough credit."""
+    """By ``key``, the ``size`` and ``start`` of the ``windows`` that collect enough credit."""
     last = F.size("words") - matching.shingle_words
     places = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place")
     shingles = documents.select(row_key(), _words().alias("words")).select("*", places)
@@ -162,7 +157,8 @@ def _possible_windows(documents: DataFrame, credits: DataFrame, matching: Matchi
     starts = f"sequence(greatest(0, place + {matching.shingle_words} - size), greatest(0, least(place, n - size)))"
     windows = hits.select("key", "size", "credit", F.explode(F.expr(starts)).alias("start"))
     collected = windows.groupBy("key", "size", "start").agg(F.sum("credit").alias("credit"))
-    return collected.where(F.col("credit") >= 1 - _ROUNDING_ERROR).drop("credit")
+    enough = collected.where(F.col("credit") >= 1 - _ROUNDING_ERROR)
+    return enough.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
 
 
 def _words() -> Column:
