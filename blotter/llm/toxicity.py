@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_lists, map_batches, per_text, slices
+from blotter.llm.sampling import lowest_draws
 from blotter.llm.text import Texts, combine, mix
 from blotter.minimize import minimize
 from blotter.sources.scratch import save
@@ -135,7 +136,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _sample(labels: DataFrame, per_class: int) -> DataFrame:
     classes = (labels.where(F.col("toxic") == toxic) for toxic in (False, True))
-    clean, toxic = (rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for rows in classes)
+    clean, toxic = (lowest_draws(rows, F.xxhash64("doc_id"), per_class) for rows in classes)
     return clean.union(toxic)
 
 
@@ -186,7 +187,7 @@ def _counterfactuals(examples: DataFrame, training: Training) -> DataFrame:
     """Distinct ``pair``s of a labelled sentence and a swapped copy, each with the ``draw`` that chose it."""
     swap = partial(_swap_identities, groups=training.identity_terms)
     pairs = map_batches(examples.select("text"), swap, "pair array<string>").distinct()
-    return pairs.withColumn("draw", F.xxhash64("pair")).orderBy("draw").limit(training.counterfactuals)
+    return lowest_draws(pairs.withColumn("draw", F.xxhash64("pair")), F.col("draw"), training.counterfactuals)
 
 
 def _swap_identities(batches: Iterator[pa.RecordBatch], groups: Sequence[Sequence[str]]) -> Iterator[dict]:
