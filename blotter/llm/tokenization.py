@@ -46,7 +46,7 @@ _WORDWISE_STEPS = {
     },
 }
 _ENDS_A_WORD = byte_class(b".,;:!?)]\"#$%&*")
-_CACHE_SLOTS = 1 << 22
+_CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
 
 
@@ -72,7 +72,7 @@ def tokenize_pieces(
             done = 0
             for texts in slices(batch["text"]):
                 ids, offsets = encoder.encode(texts)
-                ended, lengths = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+                ended, lengths = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-lengths // max_tokens)
                 rows, piece = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
                 length = np.minimum(lengths[rows] - piece * max_tokens, max_tokens)
@@ -105,7 +105,7 @@ class Encoder:
         self._wordwise = all(described[step] == expected for step, expected in _WORDWISE_STEPS.items())
         self._specials = [token["content"].encode().lower() for token in described["added_tokens"]]
         self._words = np.zeros(_CACHE_SLOTS, [("print", np.uint64), ("start", np.int32), ("length", np.int32)])
-        self._ids = np.empty(_CACHE_IDS, np.uint32)
+        self._ids = np.empty(_CACHE_IDS, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._used = 0
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
