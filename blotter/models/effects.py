@@ -7,10 +7,11 @@ fades away, and one that explains much is hardly held back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from math import inf
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
+from math import inf, pi
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.aggregates import total
@@ -23,8 +24,8 @@ TOLERANCE = 5e-4
 
 _INTERCEPT = "_intercept"
 
-# A weak belief that a factor has one effect of this size keeps its estimated spread from collapsing or exploding.
-_USUAL_EFFECT = 0.1
+# The inverse variances from which each factor's prior is chosen.
+_PRECISIONS = [2 ** (step / 2) for step in range(-6, 21)]
 
 Effects = Mapping[str, Saved]
 
@@ -32,42 +33,62 @@ Effects = Mapping[str, Saved]
 def fit_effects(cells: DataFrame, factors: Sequence[str]) -> Effects:
     """Learn from the ``records`` and ``serious`` of each combination of values. Null is a value like any other."""
     effects: dict[str, Saved] = {}
-    precisions, loss_before = dict.fromkeys((_INTERCEPT, *factors), 1.0), inf
+    factors, loss_before = (_INTERCEPT, *factors), inf
+    current = save(_with_zero_effects(cells, factors))
     while True:
-        for factor, precision in precisions.items():
-            effects[factor] = _improve(with_log_odds(cells, effects), factor, precision, effects.get(factor))
-            fit = effects[factor].measures
-            if factor != _INTERCEPT:
-                precisions[factor] = (fit["determined"] + 1) / (fit["squares"] + _USUAL_EFFECT**2)
+        for factor in factors:
+            scored = current.rows.withColumn("p", probability(_sum_over(factors, "effect")))
+            effects[factor] = _improve(scored, factor, effects.get(factor))
+            current = save(_look_up(current.rows, factor, effects[factor]), replacing=current)
+        fit = effects[factors[-1]].measures
         if abs(loss_before - fit["loss"]) <= TOLERANCE * fit["records"]:
+            current.discard()
             return effects
         loss_before = fit["loss"]
 
 
 def with_log_odds(rows: DataFrame, effects: Effects) -> DataFrame:
-    """Add each row's ``log_odds``. A value that training has not seen has no effect."""
-    rows = rows.withColumns({"_row": F.xxhash64(*rows.columns), _INTERCEPT: F.lit(0)})
+    """Add each row's ``log_odds``, drawn towards 0 by as much as its effects are uncertain.
+
+    A value that training has not seen has no effect and adds no doubt.
+    """
+    scored = _with_zero_effects(rows, effects)
     for factor, table in effects.items():
-        valued = rows.withColumn("_value", F.struct(F.col(factor).alias("value")))
-        found = join_saved(valued, table.rows.select("_value", "effect"), ["_value"], "_row", "left")
-        rows = found.withColumn(f"{factor}_effect", F.coalesce("effect", F.lit(0.0))).drop("_value", "effect")
-    return rows.withColumn("log_odds", sum((F.col(f"{factor}_effect") for factor in effects), F.lit(0.0)))
-
-
-def _improve(cells: DataFrame, factor: str, precision: float, current: Saved | None) -> Saved:
-    sums = (
-        cells.withColumn("p", probability(F.col("log_odds")))
-        .groupBy(F.struct(F.col(factor).alias("value")).alias("_value"))
-        .agg(
-            (F.first(f"{factor}_effect") if current else F.lit(0.0)).alias("effect"),
-            F.expr("sum(records) AS records"),
-            F.expr("sum(serious - records * p) AS excess"),
-            F.expr("sum(records * p * (1 - p)) AS information"),
-            F.expr("-sum(serious * ln(p) + (records - serious) * ln(1 - p)) AS loss"),
-        )
+        scored = _look_up(scored, factor, table)
+    doubt = F.sqrt(1 + pi / 8 * _sum_over(effects, "variance"))
+    return scored.select(*rows.columns, (_sum_over(effects, "effect") / doubt).alias("log_odds"))
+
+
+def _with_zero_effects(rows: DataFrame, factors: Collection[str]) -> DataFrame:
+    """Values are hashed, so that null can be joined on."""
+    rows = rows.withColumns({"_row": F.xxhash64(*rows.columns), _INTERCEPT: F.lit(0)})
+    values = {f"{factor}_value": F.xxhash64(F.isnull(factor), factor) for factor in factors}
+    return rows.withColumns({**values, **{f"{factor}_effect": F.lit(0.0) for factor in factors}})
+
+
+def _look_up(rows: DataFrame, factor: str, effects: Saved) -> DataFrame:
+    key, parts = f"{factor}_value", ("effect", "variance")
+    found = join_saved(rows, effects.rows.select(key, *parts), [key], "_row", "left")
+    return found.withColumns({f"{factor}_{part}": F.coalesce(part, F.lit(0.0)) for part in parts}).drop(*parts)
+
+
+def _sum_over(factors: Collection[str], part: str) -> Column:
+    return F.expr(" + ".join(f"{factor}_{part}" for factor in factors))
+
+
+def _improve(cells: DataFrame, factor: str, before: Saved | None) -> Saved:
+    """A Newton step under the prior that makes the factor's counts most likely."""
+    sums = cells.groupBy(f"{factor}_value").agg(
+        F.first(f"{factor}_effect").alias("effect"),
+        F.expr("sum(records) AS records"),
+        F.expr("sum(serious - records * p) AS excess"),
+        F.expr("sum(records * p * (1 - p)) AS information"),
+        F.expr("-sum(serious * ln(p) + (records - serious) * ln(1 - p)) AS loss"),
     )
-    effect, information = F.col("effect"), F.col("information")
-    step = clamp((F.col("excess") - precision * effect) / (information + precision), MAX_STEP)
-    spread = {"determined": total(information / (information + precision)), "squares": total(effect**2)}
-    improved = sums.withColumn("effect", effect + step)
-    return save(improved, replacing=current, loss=total("loss"), records=total("records"), **spread)
+    log_evidence = "pow(information * effect + excess, 2) / (information + {0}) - log1p(information / {0})"
+    evidence = F.array(*(total(F.expr(log_evidence.format(f"{precision}D"))) for precision in _PRECISIONS))
+    saved = save(sums, replacing=before, loss=total("loss"), records=total("records"), evidence=evidence)
+    _, precision = max(zip(saved.measures["evidence"], _PRECISIONS))
+    variance = 1 / (F.col("information") + precision)
+    step = clamp((F.col("excess") - precision * F.col("effect")) * variance, MAX_STEP)
+    return replace(saved, rows=saved.rows.withColumns({"effect": F.col("effect") + step, "variance": variance}))

@@ -10,6 +10,7 @@ weightiest team present, and hands each other team its ties to that one.
 from __future__ import annotations
 
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ def _to_the_end(steps: DataFrame) -> Saved:
         onward = join_saved(moves.rows, moves.rows.selectExpr("node AS target", "target AS next"), ["target"], "node")
         jumps = onward.selectExpr("node", "next AS target", "target <> next AS jumped")
         moves = save(jumps, replacing=moves, moved=moved, unsettled=F.count_if("jumped"))
-    return Saved(moves.rows.select("node", "target"), moves.count, moves.measures, moves.folder)
+    return replace(moves, rows=moves.rows.select("node", "target"))
 
 
 def _reconsider(officers: DataFrame, teams: DataFrame, present: DataFrame, largest: DataFrame) -> DataFrame:
