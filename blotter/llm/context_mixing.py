@@ -1,11 +1,12 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-1. For each context of the last 0 to 5 bytes, a hashed table counts the zeros and ones that followed.
+1. For each context of the last 0 to 5 bytes, a hashed table counts the zeros and ones that followed. One more
+   context adapts to the text at hand: the byte that came next when its last two words last occurred in it.
 2. A mixer adds up the logits of those predictions. Its weights are *gated*: it keeps one set for each bit
-   position and for each amount of evidence behind the two longest contexts. It learns them online.
+   position, amount of evidence behind the longest contexts and strength of that match. It learns them online.
 3. An adaptive probability map, learned along with the mixer, refines the result.
 
-Counts are sums, so they cover the whole corpus whatever its order. A byte with its five predecessors, a
+Counts are sums, so they cover the whole corpus whatever its order. A byte with its contexts, a
 *gram*, determines all eight predictions. The mixers therefore learn from distinct grams, weighted by their
 counts, shard by shard, and are averaged. The model is then frozen: no score depends on partitioning or on the
 documents scored before.
@@ -22,29 +23,35 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_arrays, map_batches, map_groups, per_text
 from blotter.llm.tallies import count_keys
-from blotter.llm.text import LINE_FEED, SPACES, Texts, eight_bytes, mix, offsets_of
+from blotter.llm.text import LINE_FEED, SPACES, Texts, Tokens, combine, eight_bytes, mix, offsets_of, ranges
 from blotter.sources.scratch import save
 
-TABLE_BITS = 22
+TABLE_BITS = 23
 SHARD_GRAMS = 200_000
 
+# From its lowest byte up, a gram holds five bytes of context, the next byte, the matched byte and its strength.
 _LONGEST = 5
-_ORDERS = range(_LONGEST + 1)
+_NEXT, _MATCHED, _STRENGTH = (np.uint64(8 * place) for place in range(_LONGEST, 8))
+_CONTEXT_MASKS = [*(256**_LONGEST - 256 ** (_LONGEST - order) for order in range(_LONGEST + 1)), 256**8 - 256**6]
+_CONTEXTS = range(len(_CONTEXT_MASKS))
+_MATCH_STRENGTHS = 4
 
 # The counters of one context lie together in one block of the table, which one task can fill.
 _BLOCK_BITS = 16
 _BLOCK_SLOTS = 1 << _BLOCK_BITS
 
-_COUNT_PRIOR = np.float32(0.25)
+# Counters are 16-bit floats, exact up to 2,048. A pair that would pass this sum is scaled down to it.
+_FULLEST_SLOT = 60_000
+
+_COUNT_PRIOR = np.float32(0.05)
 _EVIDENCE_LEVELS = 12
-_GATES = 8 * _EVIDENCE_LEVELS**2
+_GATES = 8 * _EVIDENCE_LEVELS * (_EVIDENCE_LEVELS + _MATCH_STRENGTHS)
 _LOGIT_LIMIT = 15
 
 _LEARNING_RATE = 0.08
@@ -62,7 +69,7 @@ class Mixer:
 
     @classmethod
     def untrained(cls) -> Mixer:
-        weights = np.full((len(_ORDERS), _GATES), 1 / len(_ORDERS), np.float32)
+        weights = np.full((len(_CONTEXTS), _GATES), 1 / len(_CONTEXTS), np.float32)
         return cls(weights, np.zeros(8 * (2 * _LOGIT_LIMIT + 2), np.float32))
 
     def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
@@ -111,7 +118,7 @@ def fit_context_model(
 ) -> ContextModel:
     """Learn from every whole text. A null is empty, a repeated row counts again, and no rows give even odds.
 
-    The table takes ``8 * 2 ** table_bits`` bytes on each worker; ``table_bits`` is at least 16.
+    The table takes ``4 * 2 ** table_bits`` bytes on each worker; ``table_bits`` is at least 16.
     """
     spark = documents.sparkSession
     with save(count_keys(documents, lambda texts: grams_of(texts)[0])) as grams:
@@ -140,7 +147,7 @@ def score_by_context_mixing(documents: DataFrame, model: ContextModel) -> DataFr
 
 
 def grams_of(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for each modelled byte, with that byte highest, and how many each text has.
+    """A gram for each modelled byte, and how many each text has.
 
     The end mark is a line feed, which no word contains. Five of them are the context of a text's first byte.
     """
@@ -151,13 +158,40 @@ def grams_of(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spaced = np.where(in_word, texts.data, np.uint8(ord(" ")))[kept]
     grams = eight_bytes(np.insert(spaced, np.repeat(offsets, _LONGEST), LINE_FEED))[: -_LONGEST - 1]
     padding = (offsets[1:] + _LONGEST * np.arange(len(texts)))[:, None] + np.arange(1, _LONGEST)
-    return np.delete(grams & np.uint64(256 ** (_LONGEST + 1) - 1), padding.ravel()), np.diff(offsets) + 1
+    grams = np.delete(grams & np.uint64(256 ** (_LONGEST + 1) - 1), padding.ravel())
+    _mark_matches(grams, texts.words().ended())
+    return grams, np.diff(offsets) + 1
+
+
+def _mark_matches(grams: np.ndarray, tokens: Tokens) -> None:
+    """Where a pair of words recurs, expect the word that followed it last time, up to the first wrong byte.
+
+    A match is stronger once it has got a byte right, and if it goes on from the word before.
+    """
+    following = tokens.ngram_starts(3) + 2
+    pairs = combine(combine(tokens.rows[following], tokens.prints[following - 2]), tokens.prints[following - 1])
+    order = np.argsort(pairs, kind="stable")
+    again = np.flatnonzero(np.diff(pairs[order]) == 0)
+    earlier, later = following[order[again]], following[order[again + 1]]
+
+    data = _next_bytes(grams)
+    starts = np.concatenate([[0], 1 + np.flatnonzero(SPACES.take(data))])
+    lengths = np.diff(starts)[later]
+    places, expected = ranges(starts[later], lengths), data[ranges(starts[earlier], lengths)]
+    misses, opening = offsets_of(expected != data[places])[:-1], np.repeat(offsets_of(lengths)[:-1], lengths)
+    goes_on = np.repeat(tokens.prints[earlier - 3] == tokens.prints[later - 3], lengths)
+    strength = (1 + (np.arange(len(places)) > opening) + 2 * goes_on).astype(np.uint64)
+    grams[places] |= (misses == misses[opening]) * (expected.astype(np.uint64) << _MATCHED | strength << _STRENGTH)
+
+
+def _next_bytes(grams: np.ndarray) -> np.ndarray:
+    return (grams >> _NEXT).astype(np.uint8)
 
 
-def _first_slots(grams: np.ndarray, order: int, slots: int) -> np.ndarray:
-    """Where the counters of each gram's context of ``order`` bytes begin."""
-    context = (grams >> np.uint64(8 * (_LONGEST - order))) & np.uint64(256**order - 1)
-    return (mix(context + np.uint64(order << 56)) % np.uint64(slots)).view(np.int64)
+def _first_slots(grams: np.ndarray, context: int, slots: int) -> np.ndarray:
+    """Where the counters of one of each gram's contexts begin."""
+    named = grams & np.uint64(_CONTEXT_MASKS[context]) | np.uint64(context) << _NEXT
+    return (mix(named) % np.uint64(slots)).view(np.int64)
 
 
 def _decisions(next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,37 +203,41 @@ def _decisions(next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _predictions(
     grams: np.ndarray, counts: np.ndarray, unseen: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The logit of each order, the gate and the outcome, for each bit of each gram's last byte.
+    """The logit of each context, the gate and the outcome, for each bit of each gram's last byte.
 
     With ``unseen``, one occurrence of the gram is taken out of the counts, as if its text had been held out.
     Otherwise the mixer would learn to trust a context that has been seen only in that very place.
     """
-    nodes, outcomes = _decisions(grams >> np.uint64(8 * _LONGEST))
-    inputs, gates = [], np.arange(8)[:, None]
-    for order in _ORDERS:
-        first = _first_slots(grams, order, len(counts))
+    nodes, outcomes = _decisions(_next_bytes(grams))
+    inputs, totals = [], []
+    for context in _CONTEXTS:
+        first = _first_slots(grams, context, len(counts))
         seen = counts.take((first & -_BLOCK_SLOTS) | ((first + nodes) & (_BLOCK_SLOTS - 1)), axis=0)
-        zeros, ones = (seen[..., 0] - ~outcomes, seen[..., 1] - outcomes) if unseen else (seen[..., 0], seen[..., 1])
+        zeros, ones = seen[..., 0].astype(np.float32), seen[..., 1].astype(np.float32)
+        if unseen:
+            zeros, ones = np.maximum(zeros - ~outcomes, 0), np.maximum(ones - outcomes, 0)
         inputs.append(np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)))
-        if order >= _LONGEST - 1:
-            gates = gates * _EVIDENCE_LEVELS + np.minimum(np.frexp(zeros + ones)[1], _EVIDENCE_LEVELS - 1)
-    return np.stack(inputs), gates, outcomes
+        totals.append(zeros + ones)
+    shorter, longest = np.minimum(np.frexp(totals[_LONGEST - 1 : _LONGEST + 1])[1], _EVIDENCE_LEVELS - 1)
+    strength = (grams >> _STRENGTH).astype(np.intp)
+    support = np.where(strength > 0, _EVIDENCE_LEVELS - 1 + strength, shorter)
+    return np.stack(inputs), 8 * (support * _EVIDENCE_LEVELS + longest) + np.arange(8)[:, None], outcomes
 
 
 def _count_bits(grams: DataFrame, table_bits: int) -> np.ndarray:
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
-            for order in _ORDERS:
-                first = _first_slots(keys.view(np.uint64), order, 1 << table_bits)
-                yield {"event": (first << 8) | (keys >> (8 * _LONGEST)), "count": batch["count"]}
+            keys = batch["key"].to_numpy().view(np.uint64)
+            for context in _CONTEXTS:
+                first = _first_slots(keys, context, 1 << table_bits)
+                yield {"event": (first << 8) | _next_bytes(keys), "count": batch["count"]}
 
     events = map_batches(grams, by_context, "event long, count long")
     totals = events.groupBy("event").agg(F.sum("count").alias("count"))
     blocks = totals.withColumn("block", F.shiftright("event", _BLOCK_BITS + 8))
-    filled = map_groups(blocks, "block", _fill_block, "block long, counts array<float>").toArrow()
-    table = np.zeros((1 << (table_bits - _BLOCK_BITS), 2 * _BLOCK_SLOTS), np.float32)
-    table[filled["block"].to_numpy()] = pc.list_flatten(filled["counts"]).to_numpy().reshape(-1, 2 * _BLOCK_SLOTS)
+    table = np.zeros((1 << (table_bits - _BLOCK_BITS), 2 * _BLOCK_SLOTS), np.float16)
+    for block, counts in map_groups(blocks, "block", _fill_block, "block long, counts binary").collect():
+        table[block] = np.frombuffer(counts, "<f2")
     return table.reshape(-1, 2)
 
 
@@ -210,7 +248,8 @@ def _fill_block(batches: Iterator[pa.RecordBatch]) -> dict:
         nodes, outcomes = _decisions(events & 255)
         counters = 2 * (((events >> 8) + nodes) & (_BLOCK_SLOTS - 1)) + outcomes
         counts += np.bincount(counters.ravel(), np.tile(batch["count"].to_numpy(), 8), len(counts))
-    return {"block": [block], "counts": [counts.astype(np.float32)]}
+    counts /= np.repeat(np.maximum(1, (counts[0::2] + counts[1::2]) / _FULLEST_SLOT), 2)
+    return {"block": [block], "counts": [counts.astype("<f2").tobytes()]}
 
 
 def _learn(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> dict:
@@ -223,7 +262,7 @@ def _learn(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> dict:
         mixed, occurrences = mixer.mix(inputs, gates), shard["count"][step]
         refined, entries, towards = mixer.refine(mixed)
         mixed_error, refined_error = (1 / (1 + np.exp(-logits)) - outcomes for logits in (mixed, refined))
-        weights.update(gates + _GATES * np.reshape(_ORDERS, (-1, 1, 1)), mixed_error * inputs, occurrences)
+        weights.update(gates + _GATES * np.reshape(_CONTEXTS, (-1, 1, 1)), mixed_error * inputs, occurrences)
         neighbours, shares = np.stack([entries, entries + 1]), np.stack([1 - towards, towards])
         refinement.update(neighbours, refined_error * shares, occurrences)
     values = np.concatenate([weights.values, refinement.values])

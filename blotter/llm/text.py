@@ -103,6 +103,11 @@ class Tokens:
         first[1:] = (prints[1:] != prints[:-1]) | (self.rows[1:] != self.rows[:-1])
         return Tokens(prints[first], self.rows[first], self.n_rows)
 
+    def ended(self) -> Tokens:
+        """With one more token, of fingerprint 0, at the end of each text."""
+        ends, rows = self.offsets[1:], np.arange(self.n_rows)
+        return Tokens(np.insert(self.prints, ends, 0), np.insert(self.rows, ends, rows), self.n_rows)
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of one value per token."""
         return np.bincount(self.rows, values, self.n_rows).astype(np.float64)

@@ -25,8 +25,6 @@ from blotter.sources.scratch import save
 COMMON_WORDS = 1 << 19
 PSEUDO_COUNT = 0.5
 
-_END = 0
-
 
 def score_by_unigrams(
     documents: DataFrame,
@@ -85,6 +83,4 @@ def _commonest(vocabulary: DataFrame, most: int) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> Tokens:
-    words = Texts(texts, lower_case=True).words()
-    ends = words.offsets[1:]
-    return Tokens(np.insert(words.prints, ends, _END), np.insert(words.rows, ends, np.arange(len(texts))), len(texts))
+    return Texts(texts, lower_case=True).words().ended()

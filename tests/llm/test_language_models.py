@@ -46,6 +46,12 @@ def test_text_like_the_corpus_is_cheaper_than_its_own_letters_shuffled(spark, mo
     assert 2 * bits_per_byte(spark, model, HELD_OUT).max() < bits_per_byte(spark, model, shuffled).min()
 
 
+def test_a_passage_costs_far_less_the_second_time_within_a_text(spark):
+    with_refrains = documents(spark, [f"{text} {text[:150]}" for text in TRAINING])
+    once, twice = bits_per_byte(spark, fit_context_model(with_refrains, 20), [HELD_OUT[0], f"{HELD_OUT[0]} " * 2])
+    assert twice < 0.7 * once
+
+
 def test_scores_depend_neither_on_partitioning_nor_on_other_scored_texts(spark, strained_spark, model):
     again = fit_context_model(documents(strained_spark, TRAINING[::-1]).repartition(5), 20, shard_grams=20_000)
     assert bits_per_byte(spark, again, HELD_OUT[-3:]) == pytest.approx(bits_per_byte(spark, model, HELD_OUT)[-3:])

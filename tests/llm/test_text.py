@@ -45,7 +45,13 @@ def test_each_modelled_byte_has_its_five_predecessors(texts):
     grams, lengths = grams_of(sliced(texts))
     assert lengths.tolist() == [len(stream) - 5 for stream in streams]
     expected = [stream[at : at + 6] for stream in streams for at in range(len(stream) - 5)]
-    assert [gram.to_bytes(6, "little") for gram in grams.tolist()] == expected
+    assert [gram.to_bytes(8, "little")[:6] for gram in grams.tolist()] == expected
+
+
+def test_a_recurring_pair_of_words_predicts_only_from_its_own_text_and_up_to_the_first_miss():
+    grams, _ = grams_of(pa.array(["a b cde a b cxe a b", "a b cde"]))
+    expected = bytes(gram.to_bytes(8, "little")[6] for gram in grams.tolist()).replace(b"\0", b".")
+    assert expected == b"............cd......c" + b"........."
 
 
 def test_slices_are_bounded_and_lose_nothing(monkeypatch):
