@@ -27,13 +27,16 @@ Columns = Mapping[str, Any]
 # Text handled at once. Working arrays are some tens of times larger; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
+# Spark's default lets a batch of texts grow to 64 MiB, of which the JVM and Python each hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 _ARCHIVE = "blotter.zip"
 _shipping = Lock()
 
 
 def per_text(spark: SparkSession, compute: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct column of what ``compute`` finds in ``text``. It maps a slice of texts to columns of as many rows."""
-    ship_library(spark)
+    _prepare(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -46,7 +49,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_as_batch(columns, fields) for columns in compute(batches)), schema)
 
@@ -55,7 +58,7 @@ def map_groups(
     rows: DataFrame, key: str, compute: Callable[[Iterator[pa.RecordBatch]], Columns], schema: str
 ) -> DataFrame:
     """``applyInArrow`` for a function that is fed a group batch by batch and returns its columns by name."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +85,10 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is installed only on the submitting machine."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches, and let executors import this library even if only the submitting machine has it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _shipping:
         if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
             folder = TemporaryFolder(spark, shared_folder(spark), "code")
