@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
+from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,12 +66,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     scanned = save(texts.select("doc_id", _known_spans().alias("known"), _tested_tokens().alias("tested"))).rows
     cutoffs = _cutoffs(scanned.select(F.inline("tested")), false_discovery_rate)
-
-    def is_new_discovery(token: Column) -> Column:
-        covered = F.exists("known", lambda span: (span.start <= token.start) & (token.end <= span.end))
-        return (token.level >= F.try_element_at(cutoffs, token.stratum)) & ~covered
-
-    spans = F.sort_array(F.concat("known", _as_spans(F.filter("tested", is_new_discovery), "random")))
+    discoveries = F.filter("tested", lambda token: token.level >= F.try_element_at(cutoffs, token.stratum))
+    spans = _let(F.sort_array(F.concat("known", _as_spans(discoveries, "random"))), _without_covered)
     named = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return scanned.select("doc_id", named.alias("spans"))
 
@@ -162,19 +159,28 @@ def _matches(pattern: str) -> Column:
     def locate(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split("text", pattern), 1, F.size(found))).otherwise(found)
         steps = F.zip_with(gaps, found, lambda gap, text: (F.length(gap) + F.length(text)).cast("long"))
-        return F.zip_with(found, _let(steps, _running_totals), located)
+        return F.zip_with(found, _let(steps, partial(_running, combine=add)), located)
 
     return _let(F.regexp_extract_all("text", F.lit(pattern), 0), locate)
 
 
-def _running_totals(values: Column) -> Column:
-    """By doubling strides, since appending to an array for each of very many matches would take quadratic time."""
+def _without_covered(spans: Column) -> Column:
+    """Drop from sorted spans the random ones that end no later than some span before them."""
+
+    def uncovered(ends: Column) -> Column:
+        return F.filter(spans, lambda span, at: (span.kind != "random") | (at == 0) | (span.end > F.get(ends, at - 1)))
+
+    return _let(_running(spans.end, F.greatest), uncovered)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """A scan by doubling strides, since appending to an array for each of very many values takes quadratic time."""
 
-    def add_earlier(totals: Column, power: Column) -> Column:
+    def with_earlier(so_far: Column, power: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
-        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - stride), F.lit(0)))
+        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - stride), F.lit(0))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, add_earlier)
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, with_earlier)
 
 
 def _normal_cdf(z: Column) -> Column:

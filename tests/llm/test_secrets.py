@@ -35,7 +35,7 @@ def test_known_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_a_text_with_very_many_matches_has_them_all_in_place(spark):
-    text = "é token=madeup " * 30_000
+    text = "".join(f"é token={key} " for key in random_tokens("hex", 32, 20_000))
     assert spans(spark, [text]) == [plain.spans(text, plain.SECRETS)]
 
 
