@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_arrays, map_groups
 from blotter.llm.tokenization import SEQUENCE_TOKENS
+from blotter.operators.skew import join_saved
 from blotter.sources.scratch import Saved, read_together, save
 
 PARTITION_PIECES = 50_000
@@ -118,7 +119,7 @@ def _place(lengths: DataFrame, count: int, bound: Bound, partition_pieces: int)
     """Every piece starts as a sequence of its own. Whole sequences move, so no exchange can make things worse."""
     with ExitStack() as scratch:
         steps: list[Saved] = []
-        waiting, dealt_by = _with_distinct_draws(lengths), F.col("draw")
+        waiting, dealt_by = _with_distinct_draws(lengths, scratch), F.col("draw")
         waiting = waiting.withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long")})
         while True:
             partitions = max(1, ceil(count / partition_pieces))
@@ -133,11 +134,11 @@ def _place(lengths: DataFrame, count: int, bound: Bound, partition_pieces: int)
             dealt_by = F.xxhash64("sequence_id", F.lit(len(steps)))
 
 
-def _with_distinct_draws(lengths: DataFrame) -> DataFrame:
+def _with_distinct_draws(lengths: DataFrame, scratch: ExitStack) -> DataFrame:
     """Copies of one row would all be dealt to one partition, so each of them draws again by its row number."""
-    repeated = lengths.groupBy("draw").count().where("count > 1")
+    repeated = scratch.enter_context(save(lengths.groupBy("draw").count().where("count > 1"))).rows
     redrawn = F.when(F.col("count").isNull(), F.col("draw")).otherwise(F.xxhash64("draw", "row"))
-    return lengths.join(repeated, "draw", "left").select("row", redrawn.alias("draw"), "length")
+    return join_saved(lengths, repeated, ["draw"], "row", "left").select("row", redrawn.alias("draw"), "length")
 
 
 def _repack(batches: Iterator[pa.RecordBatch], bound: Bound) -> dict:
