@@ -148,17 +148,31 @@ def _credits(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _possible_windows(documents: DataFrame, credits: DataFrame, matching: Matching) -> DataFrame:
-    """By ``key``, the ``size`` and ``start`` of the ``windows`` that collect enough credit."""
+    """By ``key``, the ``size`` and ``start`` of the ``windows`` that collect enough credit.
+
+    Starts are first taken in tiles of ``size``. A shingle lies in the windows of two tiles at most, so a stray
+    one costs two rows however long the items are. Only tiles with enough credit are looked at window by window.
+    """
     last = F.size("words") - matching.shingle_words
     places = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place")
     shingles = documents.select(row_key(), _words().alias("words")).select("*", places)
     shingle = _shingle_hash(F.col("words"), F.col("place"), matching)
     hits = join_saved(shingles.select("key", "place", F.size("words").alias("n"), shingle), credits, ["shingle"], "key")
-    starts = f"sequence(greatest(0, place + {matching.shingle_words} - size), greatest(0, least(place, n - size)))"
-    windows = hits.select("key", "size", "credit", F.explode(F.expr(starts)).alias("start"))
-    collected = windows.groupBy("key", "size", "start").agg(F.sum("credit").alias("credit"))
-    enough = collected.where(F.col("credit") >= 1 - _ROUNDING_ERROR)
-    return enough.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
+    earliest, latest = f"greatest(0, place + {matching.shingle_words} - size)", "greatest(0, least(place, n - size))"
+    hits = hits.selectExpr("key", "size", f"struct(place, credit, {earliest} AS earliest, {latest} AS latest) AS hit")
+    tiled = hits.withColumn("tile", F.expr("explode(sequence(int(hit.earliest div size), int(hit.latest div size)))"))
+    tiles = tiled.groupBy("key", "size", "tile").agg(F.collect_set("hit").alias("hits")).where(_suffice(F.col("hits")))
+
+    def possible(start: Column) -> Column:
+        return _suffice(F.filter("hits", lambda hit: start.between(hit.earliest, hit.latest)))
+
+    starts = F.filter(F.expr("sequence(tile * size, (tile + 1) * size - 1)"), possible)
+    windows = tiles.select("key", "size", F.explode(starts).alias("start"))
+    return windows.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
+
+
+def _suffice(hits: Column) -> Column:
+    return F.aggregate(hits, F.lit(0.0), lambda total, hit: total + hit.credit) >= 1 - _ROUNDING_ERROR
 
 
 def _words() -> Column:
