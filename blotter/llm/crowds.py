@@ -2,7 +2,8 @@
 
 It is the prefix filter with positions (Xiao, Wang, Lin and Yu, 2008). With shingles ordered from rare to
 common, two similar sets must meet in a shingle that comes early in both. A crowd is never paired out: all
-are first compared with a leader, and only those that then remain outside the leader's group go further.
+are first compared with a leader, and a list goes further only if some then remain outside the leader's group.
+Its sets are then met group by group, so that two of one group never meet, whoever leads the list.
 """
 
 from __future__ import annotations
@@ -39,9 +40,8 @@ class Crowd:
 
         # The leader is the set with the least text of its own, such as the original among edited copies.
         leader = F.max(F.struct((F.col("reach") / F.col("size")).alias("typicality"), "node", "size", "reach"))
-        extremes = F.struct(F.min("size").alias("size"), F.max("reach").alias("reach"))
         lists = self._postings.groupBy("shingle").agg(
-            leader.alias("leader"), extremes.alias("anyone"), F.count("*").alias("count")
+            leader.alias("leader"), _extremes().alias("anyone"), F.count("*").alias("count")
         )
         self._lists = self._save(lists.where("count > 1").drop("count"))
 
@@ -59,9 +59,19 @@ class Crowd:
 
         followers = with_group(self._listed().where("node <> leader.node"), "node", "group")
         apart = with_group(followers, "leader.node", "leading_group").where("group <> leading_group")
-        outsiders = self._save(apart.select("shingle", F.struct("node", "size", "reach", "group").alias("outsider")))
-        met = join_saved(followers, outsiders, ["shingle"], "node")
-        return _ordered_pairs(met.where(_within_reach("outsider")).where("group <> outsider.group"), "outsider.node")
+        divided = join_saved(followers, self._save(apart.select("shingle").distinct()), ["shingle"], "node")
+        return self._pairs_between_groups(self._save(divided.select("shingle", "group", "node", "size", "reach")))
+
+    def _pairs_between_groups(self, postings: DataFrame) -> DataFrame:
+        """Each set visits the larger groups of its list that are within its reach, and meets their members."""
+        by_group = postings.groupBy("shingle", "group").agg(F.count("*").alias("count"), _extremes().alias("host"))
+        parties = self._save(by_group.select("shingle", "group", "host", F.struct("count", "group").alias("rank")))
+        ranked = join_saved(postings, parties.drop("host"), ["shingle", "group"], "node")
+        guests = ranked.select("shingle", F.struct("node", "size", "reach", "rank").alias("guest"))
+        visits = join_saved(guests, parties, ["shingle"], "guest").where("guest.rank < rank")
+        visits = visits.where("guest.size <= host.reach AND host.size <= guest.reach")
+        met = join_saved(postings, self._save(visits.select("shingle", "group", "guest")), ["shingle", "group"], "node")
+        return _ordered_pairs(met.where(_within_reach("guest")), "guest.node")
 
     def _listed(self) -> DataFrame:
         return join_saved(self._postings, self._lists, ["shingle"], "node").where(_within_reach("anyone"))
@@ -70,6 +80,10 @@ class Crowd:
         return self._scratch.enter_context(save(rows)).rows
 
 
+def _extremes() -> Column:
+    return F.struct(F.min("size").alias("size"), F.max("reach").alias("reach"))
+
+
 def _within_reach(other: str) -> Column:
     return F.expr(f"size <= {other}.reach AND {other}.size <= reach")
 

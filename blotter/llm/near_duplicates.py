@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets become one *node*, so copies cost nothing further. An LSH forest proposes
 pairs of nodes, their full sets confirm them, and connected components give the groups. Only the likeliest
-pairs are confirmed at first; of the others, those whose ends are already in one group need no look.
+pairs are confirmed at first, then the other neighbours, then what is left of crowded regions. At each step,
+a pair whose ends are already in one group needs no look.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import broadcast_if_small
+from blotter.frames import broadcast_if_small, is_small
 from blotter.llm.batches import as_lists, per_text
 from blotter.llm.crowds import Crowd
 from blotter.llm.documents import keyed, row_key
@@ -119,25 +120,30 @@ def _link(documents: DataFrame, nodes: DataFrame, percent: int, shingle_words: i
     full_set = per_text(documents.sparkSession, partial(_full_set, shingle_words=shingle_words), "shingles array<long>")
     sets = keep(texts.select("node", "crowded", full_set["shingles"].alias("shingles"))).rows
 
-    def confirm(candidates: DataFrame) -> DataFrame:
-        pairs = keep(candidates.distinct())
-        hubs = HotGroups(both_ways(pairs.rows).toDF("node", "partner"), ["node"], pairs.count)
-        compared = hubs.join_ends(pairs.rows, sets.drop("crowded"))
+    def confirm(pairs: Saved) -> DataFrame:
+        ends = both_ways(pairs.rows).toDF("node", "partner").select("node")
+        needed = sets.join(F.broadcast(ends), "node", "left_semi") if is_small(ends) else sets
+        compared = HotGroups(ends, ["node"], pairs.count).join_ends(pairs.rows, needed.drop("crowded"))
         shared, total = "size(array_intersect(shingles_a, shingles_b))", "(size(shingles_a) + size(shingles_b))"
         return compared.where(f"{100 + percent}L * {shared} >= {percent}L * {total}").select("a", "b")
 
+    def joined_by(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+        pairs = keep(candidates.distinct())
+        if not pairs.count:
+            return groups
+        bridges = keep(_with_groups(confirm(pairs), groups)["group_a", "group_b"])
+        if not bridges.count:
+            return groups
+        merges = keep(connected_components(bridges.rows).toDF("group", "merged")).rows
+        moved = join_saved(groups, merges, ["group"], "node", "left")
+        return keep(moved.selectExpr("node", "coalesce(merged, group) AS group").union(merges).distinct()).rows
+
     crowd, neighbours = Crowd(sets.where("crowded"), percent, scratch), found.where("b IS NOT NULL")
     likeliest = neighbours.groupBy("b").agg(F.max_by("a", F.struct("agreement", "a")).alias("a"))
-    links = confirm(crowd.pairs_with_leaders().unionByName(likeliest))
+    links = confirm(keep(crowd.pairs_with_leaders().unionByName(likeliest).distinct()))
     groups = keep(connected_components(links).toDF("node", "group")).rows
-
-    undecided = _with_groups(neighbours, groups).where("group_a <> group_b").select("a", "b")
-    bridges = keep(_with_groups(confirm(undecided.union(crowd.pairs_across(groups))), groups)["group_a", "group_b"])
-    if not bridges.count:
-        return groups
-    merges = keep(connected_components(bridges.rows).toDF("group", "merged")).rows
-    moved = join_saved(groups, merges, ["group"], "node", "left").selectExpr("node", "coalesce(merged, group) AS group")
-    return keep(moved.union(merges).distinct()).rows
+    groups = joined_by(_with_groups(neighbours, groups).where("group_a <> group_b").select("a", "b"), groups)
+    return joined_by(crowd.pairs_across(groups), groups)
 
 
 def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:

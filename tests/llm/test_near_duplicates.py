@@ -34,15 +34,18 @@ def test_groups_are_those_of_all_pairs(request, session):
     assert rows_of(found) == [(doc_id, size, least, doc_id == least) for doc_id, (size, least) in expected.items()]
 
 
-def test_the_search_of_a_crowd_proposes_every_similar_pair(spark):
+@pytest.mark.parametrize("group_size", [1, 7, 50])
+def test_the_search_of_a_crowd_proposes_every_similar_pair_across_groups(spark, group_size):
     random = Random(1)
     sets = [set(random.sample(range(16), random.randint(8, 13))) for _ in range(120)]
     rows = frame(spark, enumerate(map(sorted, sets)), "node long, shingles array<long>")
+    members = [(node, node - node % group_size) for node in range(len(sets)) if node % group_size]
     with ExitStack() as scratch:
         crowd = Crowd(rows, 75, scratch)
-        proposed = crowd.pairs_with_leaders().union(crowd.pairs_across(frame(spark, [], "node long, group long")))
+        proposed = crowd.pairs_with_leaders().union(crowd.pairs_across(frame(spark, members, "node long, group long")))
         similar = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 4 * len(x & y) >= 3 * len(x | y)}
-        assert len(similar) > 100 and similar <= set(rows_of(proposed))
+        across = {(a, b) for a, b in similar if a // group_size != b // group_size}
+        assert len(across) > 100 and across <= set(rows_of(proposed))
 
 
 def test_the_work_on_a_crowd_of_near_copies_grows_with_its_size_and_not_with_its_pairs(spark):
@@ -55,6 +58,16 @@ def test_the_work_on_a_crowd_of_near_copies_grows_with_its_size_and_not_with_its
     assert shuffled_rows(2000) < 5 * shuffled_rows(500)
 
 
+def test_a_large_group_is_not_paired_out_in_the_lists_that_an_excerpt_leads(spark):
+    """Pairing out these 200,000 copies would take some 10**11 comparisons."""
+    copies = spark.range(200_000).selectExpr("id AS node", "array_append(sequence(-12L, -1L), id) AS shingles")
+    excerpts = [(-1, list(range(-12, -6))), (-2, list(range(-6, 0)))]
+    others = frame(spark, [*excerpts, (-3, [*range(-12, 0), -20, -21])], "node long, shingles array<long>")
+    with ExitStack() as scratch:
+        proposed = Crowd(copies.union(others), 75, scratch).pairs_across(copies.selectExpr("node", "0L AS group"))
+        assert rows_of(proposed.distinct().groupBy("a").count()) == [(-3, 200_000)]
+
+
 def test_exactly_one_row_of_each_group_stays_unchanged(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(None, text), (3, text), (3, text), (4, edited(text, 1, 0)), (3, other), (5, None), (6, None), (6, None)]
