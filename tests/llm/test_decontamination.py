@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from blotter.llm.decontamination import Matching, drop_contaminated, find_contamination, hamming_index, within_radius
-from tests.helpers import rows_of
+from tests.helpers import row_counts, rows_of
 from tests.llm.corpus import by_id, documents, edited, frame, prose, with_clashing_columns
 
 ITEMS = [prose(500 + n, size) for n, size in enumerate([12, 20, 20, 33, 58])]
@@ -66,6 +66,15 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, match
     assert rows_of(within_radius(windows, index, matching), "key") == expected
 
 
+def test_stray_phrases_of_a_long_item_cost_a_few_rows_each(spark):
+    item = prose(600, 1000)
+    phrases = (" ".join(item.split()[start : start + 8]) for start in range(0, 1000, 10))
+    texts = [f"{prose(seed, 1000)} {phrase} {prose(seed + 100, 1000)}" for seed, phrase in enumerate(phrases)]
+    with row_counts(spark) as counts:
+        assert not any(by_id(find_contamination(documents(spark, texts), benchmark(spark, [item])), "contaminated"))
+    assert counts["shuffled"] < 10_000
+
+
 def test_reformatted_and_deeply_buried_items_go_and_clean_rows_stay_unchanged(spark):
     leaked = [ITEMS[0].upper().replace(" ", ",\n"), f"{prose(1, 100_000)} {ITEMS[4]}", "Two plus two?"]
     clean = [None, "", prose(2, 500), " ".join(reversed(ITEMS[1].split())), " ".join(ITEMS[4].split()[:15])]
