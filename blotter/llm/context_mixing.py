@@ -1,6 +1,6 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-1. For each context of the last 0 to 5 bytes, a hashed table counts the zeros and ones that followed. One more
+1. For each context of the last 0 to 5 bytes, an exact table counts the zeros and ones that followed. One more
    context adapts to the text at hand: the byte that came next when its last two words last occurred in it.
 2. A mixer adds up the logits of those predictions. Its weights are *gated*: it keeps one set for each bit
    position, amount of evidence behind the longest contexts and strength of that match. It learns them online.
@@ -11,44 +11,46 @@ Counts are sums, so they cover the whole corpus whatever its order. A byte with
 counts, shard by shard, and are averaged. The model is then frozen: no score depends on partitioning or on the
 documents scored before.
 
+The table of counts grows with the corpus. While it is small, every worker gets a copy. A larger one stays a Spark
+table, and the distinct grams meet their counts by a join. Scores are the same either way.
+
 What is modelled is a text's words, with A-Z lower-cased, each followed by a space, and then an end mark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import as_arrays, map_batches, map_groups, per_text
-from blotter.llm.tallies import count_keys
+from blotter.llm.batches import as_arrays, as_lists, map_batches, map_groups, per_text
+from blotter.llm.bit_counts import BitCounts, look_up, unpack
+from blotter.llm.tallies import commonest, count_keys
 from blotter.llm.text import LINE_FEED, SPACES, Texts, Tokens, combine, eight_bytes, mix, offsets_of, ranges
-from blotter.sources.scratch import save
+from blotter.operators.skew import join_saved
+from blotter.sources.scratch import Saved, save
 
 TABLE_BITS = 23
 SHARD_GRAMS = 200_000
+COMMON_GRAMS = 1 << 21
 
 # From its lowest byte up, a gram holds five bytes of context, the next byte, the matched byte and its strength.
 _LONGEST = 5
 _NEXT, _MATCHED, _STRENGTH = (np.uint64(8 * place) for place in range(_LONGEST, 8))
-_CONTEXT_MASKS = [*(256**_LONGEST - 256 ** (_LONGEST - order) for order in range(_LONGEST + 1)), 256**8 - 256**6]
-_CONTEXTS = range(len(_CONTEXT_MASKS))
+_CONTEXT_MASKS = np.array([*(256**order - 1 for order in range(_LONGEST + 1)), 256**2 - 1])
+_CONTEXT_SHIFTS = np.array([*(8 * (_LONGEST - order) for order in range(_LONGEST + 1)), int(_MATCHED)])
+_CONTEXTS = np.arange(len(_CONTEXT_MASKS))
 _MATCH_STRENGTHS = 4
 
-# The counters of one context lie together in one block of the table, which one task can fill.
-_BLOCK_BITS = 16
-_BLOCK_SLOTS = 1 << _BLOCK_BITS
-
-# Counters are 16-bit floats, exact up to 2,048. A pair that would pass this sum is scaled down to it.
-_FULLEST_SLOT = 60_000
-
 _COUNT_PRIOR = np.float32(0.05)
 _EVIDENCE_LEVELS = 12
 _GATES = 8 * _EVIDENCE_LEVELS * (_EVIDENCE_LEVELS + _MATCH_STRENGTHS)
@@ -82,12 +84,23 @@ class Mixer:
         correction = (1 - towards) * self.refinement[entries] + towards * self.refinement[entries + 1]
         return mixed + correction, entries, towards
 
+    def price(self, grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The bits that the last byte of each gram costs, given what was seen after its contexts."""
+        inputs, gates, outcomes = _predictions(grams, seen)
+        logits, _, _ = self.refine(self.mix(inputs, gates))
+        return np.log2(1 + np.exp(np.where(outcomes, -logits, logits))).sum(axis=0)
+
 
 @dataclass(frozen=True)
 class ContextModel:
-    """A fitted model. ``counts`` holds the zeros and ones of ``2 ** table_bits`` slots, whatever the corpus."""
+    """A fitted model. It knows how often each byte followed each context, in one of two places.
+
+    ``counts`` is a copy on every worker, which the methods here need. A model too large for that has the table
+    ``events`` instead. ``with_code_lengths`` takes either kind.
+    """
 
-    counts: Broadcast
+    events: Saved | None
+    counts: Broadcast | None
     mixer: Mixer
 
     def code_lengths(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -103,9 +116,7 @@ class ContextModel:
 
     def price(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs."""
-        inputs, gates, outcomes = _predictions(grams, self.counts.value)
-        logits, _, _ = self.mixer.refine(self.mixer.mix(inputs, gates))
-        return np.log2(1 + np.exp(np.where(outcomes, -logits, logits))).sum(axis=0)
+        return self.mixer.price(grams, self.counts.value.seen(_events(grams)))
 
     @cached_property
     def _memo(self) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +129,18 @@ def fit_context_model(
 ) -> ContextModel:
     """Learn from every whole text. A null is empty, a repeated row counts again, and no rows give even odds.
 
-    The table takes ``4 * 2 ** table_bits`` bytes on each worker; ``table_bits`` is at least 16.
+    Up to ``2 ** table_bits`` distinct pairs of context and next byte are copied to each worker, at 16 bytes each.
+    If there are more, all are looked up by joins instead. No score depends on ``table_bits``.
     """
-    spark = documents.sparkSession
-    with save(count_keys(documents, lambda texts: grams_of(texts)[0])) as grams:
-        counts = spark.sparkContext.broadcast(_count_bits(grams.rows, table_bits))
+    with ExitStack() as scratch:
+        grams = scratch.enter_context(save(_count_grams(documents)))
+        events, counts = save(_by_event(grams.rows).groupBy("event").agg(F.sum("count").alias("count"))), None
+        if events.count <= 1 << table_bits:
+            with events:
+                events, counts = None, _broadcast(events.rows)
         n_shards = max(1, ceil(grams.count / shard_grams))
-        shards = grams.rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)))
+        lessons = _with_seen(grams.rows, events, scratch) if events else grams.rows
+        shards = lessons.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)))
         learned = map_groups(shards, "shard", partial(_learn, counts=counts), "at long, value double, evidence double")
         mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
         averaged = learned.groupBy("at").agg(mean.alias("value")).toArrow()
@@ -132,17 +148,41 @@ def fit_context_model(
     values = np.concatenate([start.weights.ravel(), start.refinement])
     values[averaged["at"].to_numpy()] = averaged["value"].to_numpy()
     weights, refinement = np.split(values, [start.weights.size])
-    return ContextModel(counts, Mixer(weights.reshape(start.weights.shape), refinement))
+    return ContextModel(events, counts, Mixer(weights.reshape(start.weights.shape), refinement))
+
 
+def with_code_lengths(documents: DataFrame, model: ContextModel, common_grams: int = COMMON_GRAMS) -> DataFrame:
+    """Add ``code``, a struct of the ``bits`` and ``n_bytes`` of ``text``. A null or empty text is only its end mark.
 
-def code_length(spark: SparkSession, model: ContextModel) -> Column:
-    """A struct of the ``bits`` and ``n_bytes`` of ``text``. A null or empty text is one byte, its end mark."""
-    return per_text(spark, model.code_lengths, "bits double, n_bytes long")
+    A model that is a table prices the distinct grams of the texts by a join. The prices of up to ``common_grams``
+    of them, which would be hot keys, are sent to every task. All others are joined to the texts.
+    """
+    spark = documents.sparkSession
+    if not model.events:
+        return documents.withColumn("code", per_text(spark, model.code_lengths, "bits double, n_bytes long"))
+    prices = _price_grams(documents, model.events, model.mixer)
+    listed = commonest(prices, common_grams).select("key", "bits").toArrow()
+    common = spark.sparkContext.broadcast((pd.Index(listed["key"].to_numpy()), listed["bits"].to_numpy()))
+
+    def compute(texts: pa.Array) -> dict:
+        (grams, lengths), (keys, costs) = grams_of(texts), common.value
+        places, offsets, bits = keys.get_indexer(grams.view(np.int64)), offsets_of(lengths), np.zeros(len(grams))
+        bits[places >= 0], missing = costs[places[places >= 0]], np.flatnonzero(places < 0)
+        rare = as_lists(grams[missing].view(np.int64), np.searchsorted(missing, offsets))
+        return {"bits": np.add.reduceat(bits, offsets[:-1]), "n_bytes": lengths, "rare": rare}
+
+    found = per_text(spark, compute, "bits double, n_bytes long, rare array<long>").alias("found")
+    row = F.monotonically_increasing_id().alias("row")
+    rows = save(documents.select(row, F.struct("*").alias("document"), found)).rows
+    rare = join_saved(rows.select("row", F.explode("found.rare").alias("key")), prices, ["key"], "row")
+    coded = rows.join(rare.groupBy("row").agg(F.sum("bits").alias("rare_bits")), "row", "left")
+    code = F.expr("struct(found.bits + coalesce(rare_bits, 0) AS bits, found.n_bytes AS n_bytes)")
+    return coded.select(F.col("document").withField("code", code).alias("document")).select("document.*")
 
 
 def score_by_context_mixing(documents: DataFrame, model: ContextModel) -> DataFrame:
     """``doc_id``, ``bits``, ``n_bytes`` and ``bits_per_byte`` of each whole text. Ids may repeat or be null."""
-    coded = documents.select("doc_id", code_length(documents.sparkSession, model).alias("code"))
+    coded = with_code_lengths(documents.select("doc_id", "text"), model)
     return coded.select("doc_id", "code.*", (F.col("code.bits") / F.col("code.n_bytes")).alias("bits_per_byte"))
 
 
@@ -188,77 +228,82 @@ def _next_bytes(grams: np.ndarray) -> np.ndarray:
     return (grams >> _NEXT).astype(np.uint8)
 
 
-def _first_slots(grams: np.ndarray, context: int, slots: int) -> np.ndarray:
-    """Where the counters of one of each gram's contexts begin."""
-    named = grams & np.uint64(_CONTEXT_MASKS[context]) | np.uint64(context) << _NEXT
-    return (mix(named) % np.uint64(slots)).view(np.int64)
-
-
-def _decisions(next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For eight rows of bits, from the highest: the bits before it behind a leading one, and the bit itself."""
-    so_far = (next_bytes.astype(np.int64) | 256) >> np.arange(7, -1, -1)[:, None]
-    return so_far >> 1, (so_far & 1).astype(bool)
+def _events(grams: np.ndarray) -> np.ndarray:
+    """For each gram and context, from the highest byte down: the context's number from 1, its bytes, the next byte."""
+    contexts = (grams.view(np.int64)[:, None] >> _CONTEXT_SHIFTS) & _CONTEXT_MASKS | (_CONTEXTS + 1) << 8 * _LONGEST
+    return contexts << 8 | _next_bytes(grams)[:, None]
 
 
 def _predictions(
-    grams: np.ndarray, counts: np.ndarray, unseen: bool = False
+    grams: np.ndarray, seen: np.ndarray, unseen: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The logit of each context, the gate and the outcome, for each bit of each gram's last byte.
 
     With ``unseen``, one occurrence of the gram is taken out of the counts, as if its text had been held out.
     Otherwise the mixer would learn to trust a context that has been seen only in that very place.
     """
-    nodes, outcomes = _decisions(_next_bytes(grams))
-    inputs, totals = [], []
-    for context in _CONTEXTS:
-        first = _first_slots(grams, context, len(counts))
-        seen = counts.take((first & -_BLOCK_SLOTS) | ((first + nodes) & (_BLOCK_SLOTS - 1)), axis=0)
-        zeros, ones = seen[..., 0].astype(np.float32), seen[..., 1].astype(np.float32)
-        if unseen:
-            zeros, ones = np.maximum(zeros - ~outcomes, 0), np.maximum(ones - outcomes, 0)
-        inputs.append(np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)))
-        totals.append(zeros + ones)
+    outcomes = np.unpackbits(_next_bytes(grams)[None], axis=0).astype(bool)
+    zeros, ones = np.ascontiguousarray(seen.transpose(3, 1, 2, 0))
+    if unseen:
+        zeros, ones = np.maximum(zeros - ~outcomes, 0), np.maximum(ones - outcomes, 0)
+    inputs, totals = np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR)), zeros + ones
     shorter, longest = np.minimum(np.frexp(totals[_LONGEST - 1 : _LONGEST + 1])[1], _EVIDENCE_LEVELS - 1)
     strength = (grams >> _STRENGTH).astype(np.intp)
     support = np.where(strength > 0, _EVIDENCE_LEVELS - 1 + strength, shorter)
-    return np.stack(inputs), 8 * (support * _EVIDENCE_LEVELS + longest) + np.arange(8)[:, None], outcomes
+    return inputs, 8 * (support * _EVIDENCE_LEVELS + longest) + np.arange(8)[:, None], outcomes
+
 
+def _count_grams(documents: DataFrame) -> DataFrame:
+    return count_keys(documents, lambda texts: grams_of(texts)[0])
 
-def _count_bits(grams: DataFrame, table_bits: int) -> np.ndarray:
-    def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+
+def _by_event(grams: DataFrame) -> DataFrame:
+    """Each gram's ``key`` and ``count``, once with the ``event`` of each of its contexts."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for events in _events(batch["key"].to_numpy().view(np.uint64)).T:
+                yield {"key": batch["key"], "count": batch["count"], "event": events}
+
+    return map_batches(grams, spread, "key long, count long, event long")
+
+
+def _broadcast(events: DataFrame) -> Broadcast:
+    table = events.toArrow()
+    return events.sparkSession.sparkContext.broadcast(BitCounts(table["event"].to_numpy(), table["count"].to_numpy()))
+
+
+def _with_seen(grams: DataFrame, events: Saved, scratch: ExitStack) -> DataFrame:
+    """Each gram's ``key`` and ``count``, and the bytes of what was ``seen`` after its contexts, in their order."""
+    wanted = _by_event(grams)
+    with save(wanted.select("event").distinct()) as asked:
+        answers = scratch.enter_context(save(look_up(asked, events))).rows
+    answered = join_saved(wanted, answers, ["event"], "key")
+    gathered = answered.groupBy("key", "count").agg(F.expr("sort_array(collect_list(struct(event, seen))) AS parts"))
+    return gathered.select("key", "count", F.concat(*(F.expr(f"parts[{at}].seen") for at in _CONTEXTS)).alias("seen"))
+
+
+def _price_grams(documents: DataFrame, events: Saved, mixer: Mixer) -> DataFrame:
+    """A saved table of the distinct grams of some texts: ``key``, ``count`` and the ``bits`` of one occurrence."""
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            keys = batch["key"].to_numpy().view(np.uint64)
-            for context in _CONTEXTS:
-                first = _first_slots(keys, context, 1 << table_bits)
-                yield {"event": (first << 8) | _next_bytes(keys), "count": batch["count"]}
-
-    events = map_batches(grams, by_context, "event long, count long")
-    totals = events.groupBy("event").agg(F.sum("count").alias("count"))
-    blocks = totals.withColumn("block", F.shiftright("event", _BLOCK_BITS + 8))
-    table = np.zeros((1 << (table_bits - _BLOCK_BITS), 2 * _BLOCK_SLOTS), np.float16)
-    for block, counts in map_groups(blocks, "block", _fill_block, "block long, counts binary").collect():
-        table[block] = np.frombuffer(counts, "<f2")
-    return table.reshape(-1, 2)
-
-
-def _fill_block(batches: Iterator[pa.RecordBatch]) -> dict:
-    counts, block = np.zeros(2 * _BLOCK_SLOTS), 0
-    for batch in batches:
-        events, block = batch["event"].to_numpy(), batch["block"][0].as_py()
-        nodes, outcomes = _decisions(events & 255)
-        counters = 2 * (((events >> 8) + nodes) & (_BLOCK_SLOTS - 1)) + outcomes
-        counts += np.bincount(counters.ravel(), np.tile(batch["count"].to_numpy(), 8), len(counts))
-    counts /= np.repeat(np.maximum(1, (counts[0::2] + counts[1::2]) / _FULLEST_SLOT), 2)
-    return {"block": [block], "counts": [counts.astype("<f2").tobytes()]}
-
-
-def _learn(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> dict:
+            keys, seen = batch["key"].to_numpy().view(np.uint64), unpack(batch["seen"].to_pylist(), len(_CONTEXTS))
+            yield {"key": batch["key"], "count": batch["count"], "bits": mixer.price(keys, seen)}
+
+    with ExitStack() as scratch:
+        grams = scratch.enter_context(save(_count_grams(documents))).rows
+        return save(map_batches(_with_seen(grams, events, scratch), price, "key long, count long, bits float")).rows
+
+
+def _learn(batches: Iterator[pa.RecordBatch], counts: Broadcast | None) -> dict:
     """Predict a shard's grams in hash order, a few at a time, and correct the mixer and the map after each step."""
     shard, mixer = as_arrays(batches), Mixer.untrained()
     grams, order = shard["key"].view(np.uint64), np.argsort(mix(shard["key"]))
     weights, refinement = _Learner(mixer.weights), _Learner(mixer.refinement)
     for step in np.array_split(order, ceil(len(order) / _STEP_GRAMS)):
-        inputs, gates, outcomes = _predictions(grams[step], counts.value, unseen=True)
+        seen = counts.value.seen(_events(grams[step])) if counts else unpack(shard["seen"][step], len(_CONTEXTS))
+        inputs, gates, outcomes = _predictions(grams[step], seen, unseen=True)
         mixed, occurrences = mixer.mix(inputs, gates), shard["count"][step]
         refined, entries, towards = mixer.refine(mixed)
         mixed_error, refined_error = (1 / (1 + np.exp(-logits)) - outcomes for logits in (mixed, refined))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import pii, secrets
-from blotter.llm.context_mixing import code_length, fit_context_model
+from blotter.llm.context_mixing import fit_context_model, with_code_lengths
 from blotter.llm.decontamination import find_contamination
 from blotter.llm.licenses import UNKNOWN, find_licenses, fit_license_model
 from blotter.llm.near_duplicates import group_near_duplicates
@@ -78,8 +78,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5))
     training = documents.where("NOT held_out")
-    code = code_length(spark, fit_context_model(training)).alias("code")
-    return score_by_unigrams(documents, training, carry=["doc_id", "held_out", code]).select(
+    coded = with_code_lengths(documents, fit_context_model(training))
+    return score_by_unigrams(coded, training, carry=["doc_id", "held_out", "code"]).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,14 @@ def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray])
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def commonest(counted: DataFrame, most: int) -> DataFrame:
+    """At most so many keys. A histogram gives the cut, where a top-k would gather every task's best in one place."""
+    magnitude = F.floor(4 * F.log2("count"))
+    histogram = sorted(counted.groupBy(magnitude).count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(keys for _, keys in histogram))
+    return counted.where(magnitude > next((step for (step, _), keys in reached if keys > most), -1))
+
+
 def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")

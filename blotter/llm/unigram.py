@@ -7,7 +7,6 @@ be hot keys in a join, are sent to every task. All other words are looked up by
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_lists, per_text
-from blotter.llm.tallies import count_keys
+from blotter.llm.tallies import commonest, count_keys
 from blotter.llm.text import Texts, Tokens
 from blotter.operators.skew import join_saved
 from blotter.sources.scratch import save
@@ -41,8 +40,8 @@ def score_by_unigrams(
     spark = documents.sparkSession
     vocabulary = save(count_keys(training, lambda texts: _tokens(texts).prints), tokens=F.sum("count"))
     total = vocabulary.measures["tokens"] or 0
-    commonest = _commonest(vocabulary.rows, common_words).toArrow()
-    common = spark.sparkContext.broadcast((pd.Index(commonest["key"].to_numpy()), commonest["count"].to_numpy()))
+    listed = commonest(vocabulary.rows, common_words).toArrow()
+    common = spark.sparkContext.broadcast((pd.Index(listed["key"].to_numpy()), listed["count"].to_numpy()))
 
     def compute(texts: pa.Array) -> dict:
         tokens, (words, counts) = _tokens(texts), common.value
@@ -74,13 +73,5 @@ def score_by_unigrams(
     )
 
 
-def _commonest(vocabulary: DataFrame, most: int) -> DataFrame:
-    """At most so many words. A histogram gives the cut, where a top-k would gather every task's best in one place."""
-    magnitude = F.floor(4 * F.log2("count"))
-    histogram = sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True)
-    reached = zip(histogram, accumulate(words for _, words in histogram))
-    return vocabulary.where(magnitude > next((step for (step, _), words in reached if words > most), -1))
-
-
 def _tokens(texts: pa.Array) -> Tokens:
     return Texts(texts, lower_case=True).words().ended()

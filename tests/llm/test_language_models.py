@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.llm.context_mixing import Mixer, fit_context_model, score_by_context_mixing
+from blotter.llm.bit_counts import BitCounts
+from blotter.llm.context_mixing import Mixer, fit_context_model, score_by_context_mixing, with_code_lengths
 from blotter.llm.queries import language_model_scores
 from blotter.llm.tallies import count_keys
 from blotter.llm.unigram import score_by_unigrams
 from tests.helpers import rows_of
 from tests.llm import plain
-from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
+from tests.llm.corpus import ODD_ROWS, by_id, documents, frame, prose
 
 TRAINING, HELD_OUT = [prose(seed, 200) for seed in range(100)], [prose(seed, 200) for seed in range(100, 120)]
 
@@ -57,6 +58,35 @@ def test_scores_depend_neither_on_partitioning_nor_on_other_scored_texts(spark,
     assert bits_per_byte(spark, again, HELD_OUT[-3:]) == pytest.approx(bits_per_byte(spark, model, HELD_OUT)[-3:])
 
 
+def test_a_model_too_large_for_the_workers_gives_the_same_scores(spark, strained_spark):
+    texts = [Random(seed).randbytes(400).hex(" ", 4) for seed in range(40)]
+    assert sum(len({text[at : at + n] for text in texts for at in range(len(text))}) for n in (4, 5, 6)) > 2**16
+    copied, joined = fit_context_model(documents(spark, texts)), fit_context_model(documents(strained_spark, texts), 16)
+    scored = [*texts[:3], *HELD_OUT[:3], None, ""]
+    assert bits_per_byte(strained_spark, joined, scored) == pytest.approx(bits_per_byte(spark, copied, scored))
+
+
+@pytest.mark.parametrize("common_grams", [0, 500])
+def test_every_row_is_priced_whole_however_few_prices_are_broadcast(spark, model, common_grams):
+    joined = fit_context_model(documents(spark, TRAINING), table_bits=0, shard_grams=20_000)
+    rows = frame(spark, [(n, *row) for n, row in enumerate(ODD_ROWS[:10])], "row long, doc_id long, text string")
+    expected, found = (with_code_lengths(rows, it, common_grams).select("row", "code.*") for it in (model, joined))
+    assert joined.counts is None
+    assert rows_of(found) == [pytest.approx(row) for row in rows_of(expected)]
+
+
+def test_each_context_has_its_own_counts_and_an_unseen_one_has_none():
+    random = np.random.default_rng(0)
+    events, counts = random.choice(np.arange(512, 1280), 60, replace=False), random.integers(1, 100_000, 60)
+    asked = np.arange(256, 1536)
+
+    def plain_count(event, rest, bit):
+        return counts[events >> rest == (event >> rest & ~1 | bit)].sum()
+
+    expected = [[[plain_count(event, rest, bit) for bit in (0, 1)] for rest in range(7, -1, -1)] for event in asked]
+    assert BitCounts(events, counts).seen(asked).tolist() == expected
+
+
 def test_counts_stay_exact_when_a_task_has_to_send_them_off_in_parts(spark):
     texts = documents(spark, ["x" * 2**20] * 4).coalesce(1)
     counts = count_keys(texts, lambda batch: np.tile(np.arange(1_100_000), len(batch)))
