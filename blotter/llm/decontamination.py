@@ -1,11 +1,14 @@
 """Finding benchmark items in documents, with Spark's own functions only.
 
-A *window* is a run of as many words as some item has. It matches an item of that size if their SimHash
-fingerprints (Charikar, 2002) differ in at most ``radius`` bits and their weighted shingles are similar enough.
+A *window* is a run of as many words as some item has. It matches an item of that size if their weighted
+shingles are similar enough. The pairs to compare are found in two ways, which together miss no match.
 
-Fingerprints are looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012). Cut into blocks, two
-fingerprints within the radius differ in some block by at most ``radius // blocks`` bits. The index lists every
-such variant of every item's blocks, so an equi-join misses none.
+Most have SimHash fingerprints (Charikar, 2002) that differ in at most ``radius`` bits. These are looked up by
+multi-index hashing (Norouzi, Punjani and Fleet, 2012). Cut into blocks, two fingerprints within the radius differ
+in some block by at most ``radius // blocks`` bits. The index lists every such variant of every item's blocks.
+
+No radius holds all similar pairs, since the other words around an excerpt can turn any bit. Those beyond it are
+found by a prefix filter: a match must share one of its item's rarest shingles.
 
 Fingerprinting every size at every word would cost thousands of operations per word. So windows that hold too
 little benchmark text to pass the last test, for any item, are skipped. That changes no result.
@@ -37,6 +40,7 @@ class Matching:
 
     ``similarity`` is the least Jaccard similarity of their distinct shingles, each weighted by its length, so
     that runs of short, common words count for little. Fewer ``blocks`` make the index larger and more selective.
+    ``radius`` decides which of the two searches finds a match, not whether it is found.
     """
 
     similarity: float = 0.5
@@ -113,10 +117,36 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         cut = opened.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
         windows = keep(_fingerprinted(cut, "fingerprint"))
         near = within_radius(windows.drop("words"), keep(hamming_index(items, matching)), matching)
-        candidates = join_saved(near.join(windows, ["key", "size", "start"]), items, ["size", "item_print"], "key")
+        far = _beyond_radius(windows, keep(_rarest_shingles(items, matching)), matching)
+        pairs = near.unionByName(far).join(windows, ["key", "size", "start"])
+        candidates = join_saved(pairs, items, ["size", "item_print"], "key")
         return save(_best_matches(candidates, matching)).rows
 
 
+def _rarest_shingles(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``size`` and ``item_print`` under enough of its hashed shingles that every match holds one ``shingle``.
+
+    Those that most items share are left out, as long as they weigh too little to make a match on their own.
+    """
+    needed = (matching.similarity * _weight(F.col("item_shingles"))).alias("needed")
+    distinct = items.select("size", "item_print", "item_shingles").distinct()
+    named = distinct.select("*", F.sha2(F.to_json(F.struct("*")), 256).alias("item"), needed)
+    shingles = named.select("item", "size", "item_print", "needed", F.explode("item_shingles").alias("text"))
+    counted = shingles.join(shingles.groupBy("size", "text").count(), ["size", "text"])
+    commoner = F.sum(F.length("text")).over(Window.partitionBy("item").orderBy(F.desc("count"), "text"))
+    rarest = counted.withColumn("listed", commoner >= F.col("needed") * (1 - _ROUNDING_ERROR)).where("listed")
+    return rarest.select("size", "item_print", _shingle_hash(F.split("text", " "), F.lit(0), matching)).distinct()
+
+
+def _beyond_radius(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """Each window once with every distant ``item_print`` that a saved index lists under one of its shingles."""
+    places = F.sequence(F.lit(0), F.size("words") - matching.shingle_words)
+    hashes = F.array_distinct(F.transform(places, lambda place: _shingle_hash(F.col("words"), place, matching)))
+    shingles = windows.withColumn("shingle", F.explode_outer(hashes)).drop("words")
+    met = join_saved(shingles, index, ["size", "shingle"], "key")
+    return met.where(f"bit_count(fingerprint ^ item_print) > {matching.radius}").drop("shingle").distinct()
+
+
 def _best_matches(candidates: DataFrame, matching: Matching) -> DataFrame:
     shared, either = (_weight(join("shingles", "item_shingles")) for join in (F.array_intersect, F.array_union))
     scored = candidates.withColumn("shingles", _shingles(matching)).withColumn("similarity", shared / either)

@@ -35,8 +35,7 @@ def plain_matches(text):
     words, matches = re.findall(r"\w+", text.lower()), []
     for item_id, item in enumerate(map(str.split, ITEMS)):
         windows = ((start, words[start : start + len(item)]) for start in range(max(1, len(words) - len(item) + 1)))
-        near = [(start, window) for start, window in windows if sum(fingerprint(window) != fingerprint(item)) <= 15]
-        best, earliness = max(((similarity(window, item), -start) for start, window in near), default=(0, 0))
+        best, earliness = max((similarity(window, item), -start) for start, window in windows)
         if best >= 0.5:
             matches.append({"item_id": item_id, "similarity": best, "first_word": -earliness, "n_words": len(item)})
     return matches
@@ -54,6 +53,16 @@ def test_matches_are_those_of_all_windows(request, session):
     assert by_id(find_contamination(documents(spark, texts), benchmark(spark)), "matches") == expected
 
 
+def test_similar_excerpts_are_found_however_far_their_fingerprints_lie(spark):
+    excerpts = [" ".join(words[: len(words) * 3 // 4]) for words in map(str.split, ITEMS)]
+    texts = [f"{excerpt} {prose(seed, 20)}" for excerpt in excerpts for seed in range(20)]
+    expected = list(map(plain_matches, texts))
+    pairs = [(text.split(), ITEMS[match["item_id"]].split()) for text, own in zip(texts, expected) for match in own]
+    assert any(sum(fingerprint(words[: len(item)]) != fingerprint(item)) > Matching().radius for words, item in pairs)
+    for matching in (Matching(), Matching(radius=0)):
+        assert by_id(find_contamination(documents(spark, texts), benchmark(spark), matching), "matches") == expected
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=9, blocks=4), Matching(radius=3, blocks=2)])
 def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, matching):
     random, item = Random(1), -0x1234_5678_9ABC_DEF0
