@@ -45,6 +45,8 @@ _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
+_PLAIN_PART = "[A-Za-z0-9]{20,}"
+_BASE64_PARTS = ("[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}")
 _WORD_OR_NUMBER = "^(?:[A-Z]?[a-z/_-]+|[A-Z/_-]+|[0-9+/_-]+)$"
 
 # An ordinary string of n characters departs from randomness by at least this many times the root of n.
@@ -62,6 +64,10 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     A ``random`` span is a discovery of the battery that no span of the other kinds covers. Plain words and
     numbers are not tested. A null or empty text has no spans. Ids may repeat or be null; every row is scanned
     whole and counts towards the corpus-wide decision. Tokens with equal p-values share their fate.
+
+    A token is a run of 20 or more letters, digits and ``+/_-``. If it fits no encoding, its parts of that length
+    are tested: those between any separators, and the longest in base64 and in base64url. A key thus stays whole
+    even if it holds separators, but its span may take in a neighbouring word, and two spans may overlap.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     scanned = save(texts.select("doc_id", _known_spans().alias("known"), _tested_tokens().alias("tested"))).rows
@@ -122,9 +128,21 @@ def _tested_tokens() -> Column:
         level = F.floor(F.log(_LEVEL_RATIO, p_value)).alias("level")
         return F.struct(match.start.alias("start"), match.end.alias("end"), stratum, level)
 
-    tokens = F.filter(_matches(_TOKEN), lambda match: ~match.found.rlike(_WORD_OR_NUMBER))
-    tested = F.transform(tokens, lambda match: _let(randomness_battery(match.found), lambda z: assess(match, z)))
-    return F.filter(tested, lambda token: token.stratum.isNotNull())
+    candidates = F.flatten(F.transform(_matches(_TOKEN), _encodable_parts))
+    tokens = F.filter(candidates, lambda match: ~match.found.rlike(_WORD_OR_NUMBER))
+    return F.transform(tokens, lambda match: _let(randomness_battery(match.found), lambda z: assess(match, z)))
+
+
+def _encodable_parts(run: Column) -> Column:
+    """A run itself or, if it mixes the separators of base64 and base64url, each of its parts once."""
+
+    def in_text(part: Column) -> Column:
+        return part.withField("start", run.start + part.start).withField("end", run.start + part.end)
+
+    wide = F.concat(*(_matches(pattern, run.found) for pattern in _BASE64_PARTS))
+    parts = F.concat(_matches(_PLAIN_PART, run.found), F.filter(wide, lambda part: part.found.rlike("[+/_-]")))
+    mixed = run.found.rlike("[+/]") & run.found.rlike("[_-]")
+    return F.when(mixed, F.transform(parts, in_text)).otherwise(F.array(run))
 
 
 def _cutoffs(tokens: DataFrame, rate: float) -> Column:
@@ -146,22 +164,27 @@ def _known_spans() -> Column:
 
 
 def _as_spans(matches: Column, kind: str) -> Column:
-    rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
-    return F.transform(matches, lambda match: F.struct(match.start.alias("start"), rank, match.end.alias("end"), name))
+    """Spans that sort by start, then by kind, then with the longest first."""
+
+    def as_span(match: Column) -> Column:
+        order = F.lit(KINDS.index(kind)).alias("rank"), (match.start - match.end).alias("shortness")
+        return F.struct(match.start.alias("start"), *order, match.end.alias("end"), F.lit(kind).alias("kind"))
+
+    return F.transform(matches, as_span)
 
 
-def _matches(pattern: str) -> Column:
-    """``found``, ``start`` and ``end`` of every match in ``text``, located by the lengths of the gaps between."""
+def _matches(pattern: str, source: Column | str = "text") -> Column:
+    """``found``, ``start`` and ``end`` of every match in ``source``, located by the lengths of the gaps between."""
 
     def located(text: Column, end: Column) -> Column:
         return F.struct(text.alias("found"), (end - F.length(text)).alias("start"), end.alias("end"))
 
     def locate(found: Column) -> Column:
-        gaps = F.when(F.size(found) > 0, F.slice(F.split("text", pattern), 1, F.size(found))).otherwise(found)
+        gaps = F.when(F.size(found) > 0, F.slice(F.split(source, pattern), 1, F.size(found))).otherwise(found)
         steps = F.zip_with(gaps, found, lambda gap, text: (F.length(gap) + F.length(text)).cast("long"))
         return F.zip_with(found, _let(steps, partial(_running, combine=add)), located)
 
-    return _let(F.regexp_extract_all("text", F.lit(pattern), 0), locate)
+    return _let(F.regexp_extract_all(source, F.lit(pattern), 0), locate)
 
 
 def _without_covered(spans: Column) -> Column:

@@ -66,6 +66,17 @@ def test_random_keys_are_discovered_among_names_at_the_promised_rate(spark):
     assert sum(map(bool, found[len(keys) :])) <= 0.05 * true
 
 
+def test_keys_are_found_whole_in_paths_that_fit_no_encoding(spark):
+    # The keys and addresses are made up for the test.
+    keys = [key for encoding in ("base62", "base64", "base64url") for key in random_tokens(encoding, 40, 50)]
+    names, before = ["".join(Random(seed).sample(NAME_PARTS, 5)) for seed in range(50)], "é example.com/my-app/"
+    found = spans(spark, [f"{before}{token}/v2 here" for token in keys + names])
+    whole = [any(start <= len(before) and end >= len(before) + 40 for _, start, end in own) for own in found]
+    assert all(sum(whole[first : first + 50]) >= 45 for first in (0, 50, 100))
+    assert sum(map(bool, found[len(keys) :])) <= 0.05 * sum(whole)
+    assert all(a[1] < b[1] and a[2] < b[2] for own in found for a, b in zip(own, own[1:]))
+
+
 def test_a_short_key_needs_more_evidence_in_a_flood_of_look_alikes_and_a_long_one_does_not(spark):
     keys, random = random_tokens("base62", 20, 30) + random_tokens("base62", 64, 10), Random(2)
     flood = [re.sub("^(.{20}).*", r"\1", "".join(random.sample(NAME_PARTS, 4))) for _ in range(2000)]
