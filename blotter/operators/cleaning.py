@@ -11,7 +11,7 @@ from blotter.functions.categories import CATEGORY_RULES
 from blotter.functions.dates import calendar_columns, occurrence_date
 from blotter.functions.force import level_label, stated_level
 from blotter.functions.text import strip
-from blotter.operators.keys import keep_first
+from blotter.operators.keys import keep_first, keep_first_in_buckets
 from blotter.schemas import ARRIVAL, ENTITY_IDS, FEED_FIELDS, KEY, TEXT
 
 
@@ -59,14 +59,15 @@ def clean_values(raw: DataFrame) -> DataFrame:
     return with_force_level(with_clean_categories(with_calendar(ids_as_text(raw))))
 
 
-def first_arrivals(raw: DataFrame) -> DataFrame:
-    """The first record of each key; records without a key are left out."""
-    return keep_first(raw.where(F.isnotnull(KEY)), [KEY], ARRIVAL)
+def first_arrivals(raw: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The first record of each key, if asked in so many ``buckets`` by key; records without a key are left out."""
+    keyed = raw.where(F.isnotnull(KEY))
+    return keep_first_in_buckets(keyed, buckets, [KEY], ARRIVAL) if buckets else keep_first(keyed, [KEY], ARRIVAL)
 
 
-def clean_first_arrivals(raw: DataFrame) -> DataFrame:
+def clean_first_arrivals(raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """The first record of each key, cleaned. Later copies are dropped before any work is spent on them."""
-    return clean_values(first_arrivals(raw))
+    return clean_values(first_arrivals(raw, buckets))
 
 
 # Building these expressions takes hundreds of calls into the JVM, so it is done once.

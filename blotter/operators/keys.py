@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.frames import is_small
+from blotter.operators.skew import HotGroups
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -20,6 +21,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Da
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def keep_first_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """``keep_first``, partitioned like ``repartition(buckets, *keys)`` by the same shuffle.
+
+    Keys with countless copies are cut to one row beforehand, so that they do not swamp their bucket.
+    """
+    if hot := HotGroups(rows, keys):
+        rows = rows.where(~hot.is_hot()).unionByName(keep_first(rows.where(hot.is_hot()), keys, *order))
+    return keep_first(rows.repartition(buckets, *keys), keys, *order)
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare a large table for a join with a saved batch.
 

@@ -2,19 +2,23 @@
 
 A merge happens when it is written: the files that hold one of its keys are written anew, all others stay, and
 readers get a plain scan. Files cover ranges of keys, so Parquet's statistics steer a lookup past most of them.
+Replaced rows are marked by one bit each, so the others can be picked out without shuffling their files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.frames import broadcast_if_small
-from blotter.sources.store import FILE, Draft, Layout, Tables
+from blotter import settings
+from blotter.frames import broadcast_if_small, is_small, union_all
+from blotter.functions.aggregates import total
+from blotter.sources.scratch import Saved, save
+from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables
 
 # The keys of a batch up to this size are named to the scan one by one, those of a larger one by their range.
 _NAMED_KEYS = 100
@@ -22,6 +26,12 @@ _NAMED_KEYS = 100
 # Spark hands Parquet a list of at most this length as single values.
 _LIST_LENGTH = 10
 
+# The bits in one of Spark's bitmaps.
+_BLOCK_ROWS = 32768
+
+# What a bitmap counts against the broadcast limit, which is meant for compressed tables: an eighth of its 4 KiB.
+_BLOCK_BYTES = 512
+
 
 def may_match(batch: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that a scan can push down, and that holds for all non-null keys of a saved batch."""
@@ -38,25 +48,64 @@ def may_match(batch: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def stored_matches(tables: Tables, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table, with their ``FILE``, whose keys occur in a saved batch."""
+    """The rows of a table, with their ``FILE`` and ``POSITION``, whose keys occur in a saved batch."""
     nearby = tables.with_files(name).where(may_match(batch, keys))
     return nearby.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
 
 
+def stored_side(tables: Tables, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What a saved batch is left-joined to in order to find its ``stored_matches``.
+
+    A large batch meets all rows in its range of keys by a shuffle, so that neither side passes through the driver.
+    """
+    if is_small(batch):
+        return stored_matches(tables, name, batch, keys)
+    return tables.with_files(name).where(may_match(batch, keys)).hint("merge")
+
+
 def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], replaced: DataFrame) -> None:
     """Put ``rows`` in place of the stored rows whose keys occur in the saved frame ``replaced``."""
-    holders = stored_matches(draft, name, replaced, keys).select(FILE).distinct().collect() if name in draft else []
-    rewrite_files(draft, name, [file for (file,) in holders], replaced.select(*keys), rows, Layout(keys))
-
-
-def rewrite_files(
-    draft: Draft, name: str, files: Collection[str], dropped_keys: DataFrame, added: DataFrame, layout: Layout
-) -> None:
-    """Write some files of a table anew, without the rows of ``dropped_keys`` and with those ``added``."""
-    if files:
-        survivors = draft.rows_in(name, files).join(broadcast_if_small(dropped_keys), dropped_keys.columns, "left_anti")
-        added = added.unionByName(survivors)
-    draft.append(name, added, layout, retiring=files)
+    if name not in draft:
+        draft.append(name, rows, Layout(keys))
+        return
+    with mark_rows(stored_matches(draft, name, replaced, keys)) as marks:
+        rewrite_files(draft, name, marks, rows, Layout(keys))
+
+
+def mark_rows(rows: DataFrame, **conditions: Column) -> Saved:
+    """Save the ``FILE`` and ``POSITION`` of some rows as bitmaps. A row without a file marks nothing.
+
+    The measures hold the marked ``files`` and the number of rows that meet each of the conditions.
+    """
+    bits = F.bitmap_construct_agg(F.col(POSITION) % _BLOCK_ROWS).alias("_bits")
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    blocks = _with_block(rows).groupBy(FILE, "_block").agg(bits, *counts)
+    return save(blocks, files=F.collect_set(FILE), **{name: total(name) for name in conditions})
+
+
+def rewrite_files(draft: Draft, name: str, marks: Saved, added: DataFrame, layout: Layout, bulk: bool = False) -> None:
+    """Write the files named by ``mark_rows`` anew, without the marked rows and with those ``added``.
+
+    Rows added in ``bulk`` fill files of their own in the tasks that hold them; only the others are ranged.
+    """
+    files = marks.measures["files"]
+    survivors = [_unmarked(draft.rows_in(name, files), marks).select(*added.columns)] if files else []
+    if ranged := survivors if bulk else [added, *survivors]:
+        draft.append(name, union_all(ranged), layout, retiring=files)
+    if bulk:
+        draft.append(name, added, layout, ranged=False)
+
+
+def _unmarked(rows: DataFrame, marks: Saved) -> DataFrame:
+    few = marks.count * _BLOCK_BYTES <= settings.broadcast_bytes(rows.sparkSession)
+    bitmaps = marks.rows.select(FILE, "_block", "_bits").hint("broadcast" if few else "merge")
+    byte = f"int(conv(hex(substring(_bits, int({POSITION} % {_BLOCK_ROWS} DIV 8) + 1, 1)), 16, 10))"
+    clear = f"_bits IS NULL OR getbit({byte}, int({POSITION} % 8)) = 0"
+    return _with_block(rows).join(bitmaps, [FILE, "_block"], "left").where(clear)
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_block", F.expr(f"{POSITION} DIV {_BLOCK_ROWS}"))
 
 
 def _one_of(key: str, values: list[Column]) -> Column:

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.merge import rewrite_files, stored_matches
+from blotter import settings
+from blotter.operators.merge import mark_rows, rewrite_files, stored_side
 from blotter.operators.star import with_ids
 from blotter.schemas import FACTS, KEY, LOOKUPS, REQUIRED_FACT_COLUMNS, TABLE_SCHEMAS
-from blotter.sources.scratch import save
-from blotter.sources.store import FILE, Draft, Layout
+from blotter.sources.store import FILE, POSITION, Draft, Layout
 
 FACT_LAYOUT = Layout(order=("incident_year", "incident_date", KEY), partition_by=("incident_year",))
 
@@ -48,17 +48,19 @@ def upsert_facts(draft: Draft, records: DataFrame) -> LoadCounts:
 
     ``records`` are ``stamped`` rows in stored form, one per key, from a saved table. Only the files that
     hold one of their keys are written anew, in whichever year they lie. ``RulesBroken`` is raised before that.
+    Of the stored rows that are replaced, only key, place and ``created_at`` are ever shuffled.
     """
-    stored = stored_matches(draft, FACTS, records, [KEY]).selectExpr(KEY, "created_at AS stored_since", FILE)
+    stored = stored_side(draft, FACTS, records, [KEY]).selectExpr(KEY, "created_at AS stored_since", FILE, POSITION)
     loaded = with_ids(records.selectExpr("*", f"count(*) OVER (PARTITION BY {KEY}) AS copies"), draft)
-    created_at = F.expr(f"if({FILE} IS NULL, created_at, stored_since)")
-    columns, checked = TABLE_SCHEMAS[FACTS].names, [FILE, "copies", *(lookup.name for lookup in LOOKUPS)]
-    merged = loaded.join(stored, KEY, "left").withColumn("created_at", created_at).select(*columns, *checked)
-    tallies = {rule: F.expr(f"count_if({test})") for rule, test in _VIOLATIONS.items()}
-    with save(merged, updated=F.count(FILE), files=F.collect_set(FILE), **tallies) as batch:
-        found = batch.measures
+    merged = loaded.join(stored.withColumn("is_stored", F.lit(True)), KEY, "left")
+    facts = merged.withColumn("created_at", F.expr("if(is_stored, stored_since, created_at)"))
+    violations = {rule: F.expr(test) for rule, test in _VIOLATIONS.items()}
+    with mark_rows(merged, new=F.isnull(FILE), updated=F.isnotnull(FILE), **violations) as replaced:
+        found = replaced.measures
         if broken := [f"{found[rule]} rows with {rule}" for rule in _VIOLATIONS if found[rule]]:
             raise RulesBroken(f"The load holds {', '.join(broken)}")
-        if batch.count:
-            rewrite_files(draft, FACTS, found["files"], batch.rows.select(KEY), batch.rows[columns], FACT_LAYOUT)
-    return LoadCounts(batch.count - found["updated"], found["updated"])
+        counts = LoadCounts(found["new"], found["updated"])
+        if counts.total:
+            bulk = counts.total > settings.bulk_rows(draft.spark)
+            rewrite_files(draft, FACTS, replaced, facts[TABLE_SCHEMAS[FACTS].names], FACT_LAYOUT, bulk)
+    return counts

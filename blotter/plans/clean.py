@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import settings
 from blotter.frames import literal_frame
 from blotter.functions.categories import unexpected_gender
 from blotter.functions.text import strip
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
 from blotter.schemas import CLEANED_RECORD, KEY
 from blotter.sources.exports import CSV, JSON_LINES, Export
-from blotter.sources.scratch import Saved, save, session_folder
+from blotter.sources.scratch import Saved, save, save_in_buckets, session_folder
 from blotter.sources.store import Tables, open_tables
 
 logger = logging.getLogger(__name__)
@@ -71,9 +73,16 @@ def admit_feed(raw: DataFrame, report_dir: str | None = None) -> FeedCheck:
 
 
 def clean_feed(raw: DataFrame, report_dir: str | None = None) -> Saved:
-    """Admit and clean a delivery given ``in_arrival_order``, and save the result for several uses."""
-    check = admit_feed(raw, report_dir)
-    cleaned = save(clean_first_arrivals(raw))
+    """Admit and clean a delivery given ``in_arrival_order``, and save the result for several uses.
+
+    A bulk delivery is saved in the buckets in which its repeats were dropped, so no load has to shuffle it again.
+    """
+    check, bulk_rows = admit_feed(raw, report_dir), settings.bulk_rows(raw.sparkSession)
+    if check.records > bulk_rows:
+        buckets = max(ceil(check.records / bulk_rows), raw.sparkSession.sparkContext.defaultParallelism)
+        cleaned = save_in_buckets(clean_first_arrivals(raw, buckets), buckets, KEY)
+    else:
+        cleaned = save(clean_first_arrivals(raw))
     check.warn_of_repeats(cleaned.count)
     return cleaned
 

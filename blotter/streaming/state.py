@@ -14,7 +14,7 @@ from blotter.operators.keys import keep_first
 from blotter.operators.merge import stored_matches
 from blotter.schemas import KEY
 from blotter.sources.scratch import Saved, save
-from blotter.sources.store import FILE, Draft, Layout, Tables
+from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables
 
 PRECEDENCE = "precedence"
 
@@ -26,7 +26,7 @@ def latest_then_first(delivery: str, position: str) -> Column:
 
 def remembered(tables: Tables, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` with the keys of a saved batch; before its first write, no rows shaped like the batch."""
-    return stored_matches(tables, table, batch, keys).drop(FILE) if table in tables else batch.limit(0)
+    return stored_matches(tables, table, batch, keys).drop(FILE, POSITION) if table in tables else batch.limit(0)
 
 
 def winning_records(tables: Tables, table: str, records: DataFrame) -> Saved:

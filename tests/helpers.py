@@ -123,7 +123,10 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def row_counts(spark: SparkSession) -> Iterator[Counter]:
-    """Yield a tally that, after the block, holds the rows its jobs have ``read``, ``written`` and ``shuffled``."""
+    """Yield a tally that, after the block, holds the rows its jobs have ``read``, ``written`` and ``shuffled``.
+
+    It also holds their ``written_bytes`` and ``shuffled_bytes``.
+    """
     java, context, counts = spark._jvm, spark._jsc.sc(), Counter()
     with TemporaryDirectory() as folder:
         settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -146,4 +149,6 @@ def row_counts(spark: SparkSession) -> Iterator[Counter]:
                 read=task["Input Metrics"]["Records Read"],
                 written=task["Output Metrics"]["Records Written"],
                 shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+                written_bytes=task["Output Metrics"]["Bytes Written"],
+                shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
             )
