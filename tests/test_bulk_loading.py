@@ -62,6 +62,12 @@ def test_three_loads_of_one_delivery_shuffle_it_once(bulk_spark, heavy_dir):
     assert 4 * RECORDS < counts["written"] < 4.5 * RECORDS
 
 
+def test_an_audited_refresh_writes_only_the_cleaned_records_their_checkpoint_and_the_facts(bulk_spark, heavy_dir):
+    counts = run_checked(bulk_spark, heavy_dir, "audit_log_append")
+    assert counts["shuffled_bytes"] < 1.5 * FEED_BYTES
+    assert 3 * RECORDS < counts["written"] < 3.5 * RECORDS
+
+
 def test_a_bulk_delivery_keeps_first_arrivals_and_leaves_no_catalog_entry(strained_spark):
     spark = derive_session(strained_spark, {settings.BULK_ROWS: "20"})
     records = [record("hot" if n % 2 else str(n % 20), subject_id=str(n)) for n in range(60)]
