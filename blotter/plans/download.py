@@ -22,7 +22,7 @@ from blotter.operators.paging import (
 from blotter.operators.skew import HotGroups
 from blotter.schemas import DOWNLOAD, FEED_RECORD, NUMBER, TEXT, struct_of
 from blotter.sources.endpoints import request_recorded
-from blotter.sources.exports import JSON_LINES, Export
+from blotter.sources.exports import GZIP_JSON_LINES, Export
 from blotter.sources.scratch import save, session_folder
 from blotter.sources.store import open_tables
 
@@ -62,7 +62,7 @@ def download_snapshots(
         pulls = [Pull(row.pull_id, row.finished_at, row.retries, _error(row)) for row in sorted(by_pull.collect())]
         if complete := [pull.pull_id for pull in pulls if not pull.error]:
             records = page_records(parsed, pages.rows, cap).where(F.col("pull_id").isin(complete))
-            Export(answers.sparkSession, snapshot_dir, JSON_LINES).write_sections(records, "pull_id", complete)
+            Export(answers.sparkSession, snapshot_dir, GZIP_JSON_LINES).write_sections(records, "pull_id", complete)
     for pull in pulls:
         if pull.retries:
             logger.warning("Pull %d had to repeat %d page requests", pull.pull_id, pull.retries)
@@ -76,7 +76,7 @@ def read_snapshots(
 ) -> DataFrame:
     """The snapshot of one pull, or those of all. Source and ``record_pos`` give the order of arrival."""
     schema = StructType([*SNAPSHOT_RECORD, StructField(WHOLE, TEXT)]) if whole_objects else SNAPSHOT_RECORD
-    return Export(spark, snapshot_dir, JSON_LINES).read(schema, pull_id)
+    return Export(spark, snapshot_dir, GZIP_JSON_LINES).read(schema, pull_id)
 
 
 def fetch_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def fetch_record_cap(spark: SparkSession, data_dir: str, cap: int = 15) -> DataF
 def raw_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the newest download twice to one place and read it back: nothing changes or doubles."""
     records = open_tables(spark, data_dir)["feed_records"]
-    snapshot = Export(spark, f"{session_folder(spark, 'download')}/raw/snapshot", JSON_LINES)
+    snapshot = Export(spark, f"{session_folder(spark, 'download')}/raw/snapshot", GZIP_JSON_LINES)
     snapshot.write(records)
     snapshot.write(records)
     return snapshot.read(records.schema)

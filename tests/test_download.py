@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 from datetime import datetime
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.error import HTTPError
+from urllib.parse import urlparse
 
 import pytest
 
-from blotter.plans.download import download_snapshots, fetch_failure_causes, read_snapshots
+from blotter.plans.download import download_snapshots, fetch_failure_causes, raw_snapshot_roundtrip, read_snapshots
 from blotter.plans.unknown_fields import keep_unknown_fields
 from blotter.quality.drift import paging_drift
 from blotter.sources import http
 from blotter.sources.endpoints import request_live
-from tests.helpers import rows_of, table_frame, write_tables
+from blotter.sources.exports import GZIP_JSON_LINES, JSON_LINES, Export
+from tests.helpers import record, row_counts, rows_of, table_frame, write_tables
 
 REQUEST = {"url": "https://feed.invalid/r.json?$order=id", "page_limit": http.PAGE_SIZE, "page_offset": 2000}
 
@@ -161,3 +164,18 @@ def test_drift_tells_repeated_skipped_and_withdrawn_keys_apart(spark, tmp_path):
         (2, "b", "withdrawn", 0, 1),
         (4, "a", "skipped", 0, 1),
     ]
+
+
+def test_a_snapshot_takes_a_fraction_of_its_text_and_other_programs_can_read_it(spark, tmp_path):
+    feed = [{"feed_seq": n, **record(f"{n:05d}", precinct="Étang")} for n in range(2000)]
+    with row_counts(spark) as counts:
+        (file,) = raw_snapshot_roundtrip(spark, write_tables(tmp_path, feed_records=feed)).inputFiles()
+    assert 0 < counts["written_bytes"] < len(json.dumps(feed)) / 4
+    with gzip.open(urlparse(file).path, "rt", encoding="utf-8") as lines:
+        assert list(map(json.loads, lines)) == feed
+
+
+def test_an_uncompressed_snapshot_can_still_be_read(spark, tmp_path):
+    feed = table_frame(spark, "feed_records", [{"feed_seq": 0, **record("a")}])
+    Export(spark, str(tmp_path), JSON_LINES).write(feed)
+    assert rows_of(Export(spark, str(tmp_path), GZIP_JSON_LINES).read(feed.schema)) == rows_of(feed)
