@@ -68,6 +68,15 @@ def test_an_audited_refresh_writes_only_the_cleaned_records_their_checkpoint_and
     assert 3 * RECORDS < counts["written"] < 3.5 * RECORDS
 
 
+def test_a_bulk_load_shuffles_no_replaced_record_and_keeps_creation_times(bulk_spark, heavy_dir):
+    assert run_checked(bulk_spark, heavy_dir, "load_star")["shuffled_bytes"] < 1.5 * FEED_BYTES
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_bulk_load_of_awkward_records_equals_its_sql(request, awkward_dir, session):
+    run_checked(derive_session(request.getfixturevalue(session), {settings.BULK_ROWS: "20"}), awkward_dir, "load_star")
+
+
 def test_a_bulk_delivery_keeps_first_arrivals_and_leaves_no_catalog_entry(strained_spark):
     spark = derive_session(strained_spark, {settings.BULK_ROWS: "20"})
     records = [record("hot" if n % 2 else str(n % 20), subject_id=str(n)) for n in range(60)]
