@@ -14,6 +14,7 @@ from math import inf, pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.frames import is_small
 from blotter.functions.aggregates import total
 from blotter.models.logistic import MAX_STEP, clamp, probability
 from blotter.operators.skew import join_saved
@@ -31,15 +32,23 @@ Effects = Mapping[str, Saved]
 
 
 def fit_effects(cells: DataFrame, factors: Sequence[str]) -> Effects:
-    """Learn from the ``records`` and ``serious`` of each combination of values. Null is a value like any other."""
+    """Learn from the ``records`` and ``serious`` of each combination of values. Null is a value like any other.
+
+    Newer effects are looked up as the cells are read. The cells are written anew only between sweeps, and after
+    a factor too large to broadcast, so that its join is paid once.
+    """
     effects: dict[str, Saved] = {}
     factors, loss_before = (_INTERCEPT, *factors), inf
-    current = save(_with_zero_effects(cells, factors))
+    kept = ["records", "serious", "_row", *(f"{factor}_{part}" for factor in factors for part in ("value", "effect"))]
+    current, newer = save(_with_zero_effects(cells, factors)[kept]), []
+    chance = probability(_sum_over(factors, "effect"))
     while True:
         for factor in factors:
-            scored = current.rows.withColumn("p", probability(_sum_over(factors, "effect")))
+            if len(newer) == len(factors) or (newer and not is_small(effects[newer[-1]].rows)):
+                current, newer = save(_with_newer(current.rows, newer, effects)[kept], replacing=current), []
+            scored = _with_newer(current.rows, newer, effects).withColumn("p", chance)
             effects[factor] = _improve(scored, factor, effects.get(factor))
-            current = save(_look_up(current.rows, factor, effects[factor]), replacing=current)
+            newer.append(factor)
         fit = effects[factors[-1]].measures
         if abs(loss_before - fit["loss"]) <= TOLERANCE * fit["records"]:
             current.discard()
@@ -66,6 +75,13 @@ def _with_zero_effects(rows: DataFrame, factors: Collection[str]) -> DataFrame:
     return rows.withColumns({**values, **{f"{factor}_effect": F.lit(0.0) for factor in factors}})
 
 
+def _with_newer(cells: DataFrame, factors: Sequence[str], effects: Effects) -> DataFrame:
+    """Only the last factor can need a shuffle. It goes first, while the rows are still narrow."""
+    for factor in reversed(factors):
+        cells = _look_up(cells, factor, effects[factor])
+    return cells
+
+
 def _look_up(rows: DataFrame, factor: str, effects: Saved) -> DataFrame:
     key, parts = f"{factor}_value", ("effect", "variance")
     found = join_saved(rows, effects.rows.select(key, *parts), [key], "_row", "left")
