@@ -77,6 +77,10 @@ def test_a_bulk_load_of_awkward_records_equals_its_sql(request, awkward_dir, ses
     run_checked(derive_session(request.getfixturevalue(session), {settings.BULK_ROWS: "20"}), awkward_dir, "load_star")
 
 
+def test_the_figures_around_a_bulk_load_are_fresh_and_shuffle_no_whole_record(bulk_spark, heavy_dir):
+    assert run_checked(bulk_spark, heavy_dir, "refresh_then_dashboard")["shuffled_bytes"] < 1.5 * FEED_BYTES
+
+
 def test_a_bulk_delivery_keeps_first_arrivals_and_leaves_no_catalog_entry(strained_spark):
     spark = derive_session(strained_spark, {settings.BULK_ROWS: "20"})
     records = [record("hot" if n % 2 else str(n % 20), subject_id=str(n)) for n in range(60)]
