@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
-from blotter.frames import broadcast_if_small, is_small, union_all
+from blotter.frames import is_small, union_all
 from blotter.functions.aggregates import total
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables
@@ -48,9 +48,13 @@ def may_match(batch: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def stored_matches(tables: Tables, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table, with their ``FILE`` and ``POSITION``, whose keys occur in a saved batch."""
+    """The rows of a table, with their ``FILE`` and ``POSITION``, whose keys occur in a saved batch.
+
+    The keys are broadcast only if the whole batch is small. Spark sizes a column by its share of a row's width,
+    which is far too little for keys: they compress worst.
+    """
     nearby = tables.with_files(name).where(may_match(batch, keys))
-    return nearby.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
+    return nearby.join(batch.select(*keys).hint("broadcast" if is_small(batch) else "merge"), list(keys), "left_semi")
 
 
 def stored_side(tables: Tables, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.keys import keep_first
-from blotter.operators.merge import stored_matches
+from blotter.operators.merge import stored_matches, stored_side
 from blotter.schemas import KEY
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables
@@ -35,14 +35,16 @@ def winning_records(tables: Tables, table: str, records: DataFrame) -> Saved:
     if table not in tables:
         return best
     with best:
-        held = remembered(tables, table, best.rows, [KEY]).select(KEY, F.col(PRECEDENCE).alias("held"))
+        held = stored_side(tables, table, best.rows, [KEY]).select(KEY, F.col(PRECEDENCE).alias("held"))
         return save(best.rows.join(held, KEY, "left").where(f"held IS NULL OR {PRECEDENCE} > held").drop("held"))
 
 
 def append_unseen(draft: Draft, table: str, batch: Saved, keys: Sequence[str]) -> None:
     """Append the rows of a batch whose keys ``table`` lacks."""
     if batch.count or table not in draft:
-        unseen = batch.rows.join(remembered(draft, table, batch.rows, keys), list(keys), "left_anti")
+        unseen = batch.rows
+        if table in draft:
+            unseen = unseen.join(stored_side(draft, table, batch.rows, keys), list(keys), "left_anti")
         draft.append(table, unseen.select(*batch.rows.columns), Layout(keys))
 
 

@@ -125,7 +125,7 @@ def physical_plan(frame: DataFrame) -> str:
 def row_counts(spark: SparkSession) -> Iterator[Counter]:
     """Yield a tally that, after the block, holds the rows its jobs have ``read``, ``written`` and ``shuffled``.
 
-    It also holds their ``written_bytes`` and ``shuffled_bytes``.
+    It also holds their ``written_bytes``, ``shuffled_bytes`` and the ``result_bytes`` that their tasks sent back.
     """
     java, context, counts = spark._jvm, spark._jsc.sc(), Counter()
     with TemporaryDirectory() as folder:
@@ -151,4 +151,5 @@ def row_counts(spark: SparkSession) -> Iterator[Counter]:
                 shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
                 written_bytes=task["Output Metrics"]["Bytes Written"],
                 shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                result_bytes=task["Result Size"],
             )
