@@ -15,7 +15,7 @@ from blotter.functions.categories import unexpected_gender
 from blotter.functions.text import strip
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
 from blotter.schemas import CLEANED_RECORD, KEY
-from blotter.sources.exports import CSV, JSON_LINES, Export
+from blotter.sources.exports import CSV, GZIP_CSV, JSON_LINES, Export, FileFormat
 from blotter.sources.scratch import Saved, save, save_in_buckets, session_folder
 from blotter.sources.store import Tables, open_tables
 
@@ -87,9 +87,15 @@ def clean_feed(raw: DataFrame, report_dir: str | None = None) -> Saved:
     return cleaned
 
 
+def checkpoint_format(cleaned: DataFrame) -> FileFormat:
+    """Plain CSV, or gzip for a saved bulk delivery, whose plain text would be several times the size of the feed."""
+    return GZIP_CSV if cleaned.count() > settings.bulk_rows(cleaned.sparkSession) else CSV
+
+
 def write_checkpoint(cleaned: DataFrame, checkpoint_dir: str) -> str:
     """Replace the CSV checkpoint with the nineteen cleaned columns; return the folder of its files."""
-    return Export(cleaned.sparkSession, checkpoint_dir, CSV).write(cleaned.select(*CLEANED_RECORD.names))
+    checkpoint = Export(cleaned.sparkSession, checkpoint_dir, checkpoint_format(cleaned))
+    return checkpoint.write(cleaned.select(*CLEANED_RECORD.names))
 
 
 def newest_download(tables: Tables) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.frames import literal_frame, union_all
 from blotter.functions.json_arrays import WHOLE, object_members
 from blotter.operators.cleaning import in_arrival_order
-from blotter.plans.clean import FeedRejected, clean_feed
+from blotter.plans.clean import FeedRejected, checkpoint_format, clean_feed
 from blotter.plans.download import download_snapshots, read_snapshots
 from blotter.schemas import CLEANED_RECORD, FEED_FIELDS, KEY, NUMBER, TEXT, struct_of
 from blotter.session import derive_session
@@ -37,7 +37,7 @@ def checkpoint_with_extras(answers: DataFrame, work_dir: str) -> dict[int, list[
             records = cleaned.rows.withColumn("extras", _extra_members())
             names = sorted(name for (name,) in records.select(F.explode(F.map_keys("extras"))).distinct().collect())
             wide = records.select(*CLEANED_RECORD.names, *(F.col("extras")[name] for name in names))
-            Export(spark, folder, CSV).write(wide.toDF(*CLEANED_RECORD.names, *names))
+            Export(spark, folder, checkpoint_format(cleaned.rows)).write(wide.toDF(*CLEANED_RECORD.names, *names))
             extras[pull_id] = names
     return extras
 
