@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.frames import is_small
+from blotter.frames import is_small, repartition_compactly
 from blotter.operators.skew import HotGroups
 
 
@@ -28,7 +28,7 @@ def keep_first_in_buckets(rows: DataFrame, buckets: int, keys: Sequence[str], *o
     """
     if hot := HotGroups(rows, keys):
         rows = rows.where(~hot.is_hot()).unionByName(keep_first(rows.where(hot.is_hot()), keys, *order))
-    return keep_first(rows.repartition(buckets, *keys), keys, *order)
+    return keep_first(repartition_compactly(rows, buckets, *keys), keys, *order)
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
