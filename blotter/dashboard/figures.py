@@ -46,6 +46,17 @@ def headline_figures(shown: Column | None = None) -> list[Column]:
     ]
 
 
+def headline_totals(view: DataFrame, shown: Column) -> DataFrame:
+    """One row with the ``view_records`` of a view and the headline figures of those that are ``shown``.
+
+    Incidents are counted apart: in one aggregate with the rest, each would take five counters through the shuffle.
+    """
+    records, incidents, *levels = headline_figures(shown)
+    counts = view.agg(F.count("*").alias("view_records"), records, *levels)
+    totals = counts.withColumn("distinct_incidents", view.agg(incidents).scalar())
+    return totals.select("view_records", "records", *_CARDS)
+
+
 def kpis_by_selection(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
 ) -> DataFrame:

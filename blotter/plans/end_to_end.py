@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.dashboard.figures import headline_figures
+from blotter.dashboard.figures import headline_figures, headline_totals
 from blotter.dashboard.filters import FacetFilter, Selection, facet_view
 from blotter.plans.clean import FeedRejected, newest_download
 from blotter.plans.load import load_feed
@@ -39,6 +39,4 @@ def refresh_then_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _figures_now(store: Store, moment: str) -> DataFrame:
     view = facet_view(store.tables())
-    return view.withColumn("shown", FacetFilter(view).matches(Selection())).agg(
-        F.lit(moment).alias("moment"), F.count("*").alias("view_records"), *headline_figures(F.col("shown"))
-    )
+    return headline_totals(view, FacetFilter(view).matches(Selection())).select(F.lit(moment).alias("moment"), "*")

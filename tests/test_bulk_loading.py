@@ -81,6 +81,15 @@ def test_the_figures_around_a_bulk_load_are_fresh_and_shuffle_no_whole_record(bu
     assert run_checked(bulk_spark, heavy_dir, "refresh_then_dashboard")["shuffled_bytes"] < 1.5 * FEED_BYTES
 
 
+def test_the_figures_around_a_load_shuffle_little_more_than_the_incident_numbers(spark, tmp_path):
+    stored = facts({"incident_num": str(n), "type_id": Random(n).randint(1, 3)} for n in range(20_000))
+    data_dir = write_tables(tmp_path, incidents=stored, feed_records=[{"feed_seq": 0, **record(None)}], **LOOKUP_ROWS)
+    with row_counts(spark) as numbers:
+        spark.read.parquet(f"{data_dir}/incidents.parquet").select("incident_num").distinct().count()
+    per_moment = run_checked(spark, data_dir, "refresh_then_dashboard")["shuffled_bytes"] / 2
+    assert per_moment < 1.25 * numbers["shuffled_bytes"]
+
+
 def test_a_bulk_delivery_keeps_first_arrivals_and_leaves_no_catalog_entry(strained_spark):
     spark = derive_session(strained_spark, {settings.BULK_ROWS: "20"})
     records = [record("hot" if n % 2 else str(n % 20), subject_id=str(n)) for n in range(60)]
