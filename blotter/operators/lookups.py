@@ -15,15 +15,23 @@ from blotter.frames import is_small, union_all
 from blotter.functions.force import UNCLASSIFIED_LEVEL, stated_level
 from blotter.operators.skew import OrderedGroups
 from blotter.schemas import ARRIVAL, FACTS, LOOKUPS, Lookup
-from blotter.sources.scratch import save
+from blotter.sources.scratch import Saved, save
 from blotter.sources.store import Draft, Tables
 
 _HIGHEST_IDS = "highest_ids"
 
 
-def grow_lookups(draft: Draft, records: DataFrame) -> None:
-    """Add the unseen names of records in stored form, with ids above any that a lookup or the facts have held."""
-    listed = _all_names(_first_sightings(records), draft)
+def save_sightings(records: DataFrame) -> Saved:
+    """The first sighting of each name among records in stored form, which is the same whatever a store holds."""
+    return save(_first_sightings(records))
+
+
+def grow_lookups(draft: Draft, records: DataFrame, sightings: Saved | None = None) -> None:
+    """Add the unseen names of records in stored form, with ids above any that a lookup or the facts have held.
+
+    Given their ``sightings`` from ``save_sightings``, the records are not read.
+    """
+    listed = _all_names(sightings.rows if sightings else _first_sightings(records), draft)
     with save(listed, **{lookup.id: _growth(lookup) for lookup in LOOKUPS}) as names:
         growth, used = names.measures, _highest_used_ids(draft)
         grown = [lookup for lookup in LOOKUPS if growth[lookup.id].new_names]

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from blotter import settings
 from blotter.frames import is_small, union_all
 from blotter.functions.aggregates import total
+from blotter.session import with_short_scans
 from blotter.sources.scratch import Saved, save
-from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables
+from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables, is_laid_out
+
+# The lowest and highest value of each key column, as text.
+Bounds = Sequence[Sequence[str]]
 
 # The keys of a batch up to this size are named to the scan one by one, those of a larger one by their range.
 _NAMED_KEYS = 100
@@ -33,38 +37,52 @@ _BLOCK_ROWS = 32768
 _BLOCK_BYTES = 512
 
 
-def may_match(batch: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that a scan can push down, and that holds for all non-null keys of a saved batch."""
-    # Values travel as text, because Spark knows dates that Python does not.
-    named = batch.select(*(F.col(key).cast("string") for key in keys)).take(_NAMED_KEYS + 1)
+def key_bounds(keys: Sequence[str]) -> Column:
+    """A measure for ``save``: the ``Bounds`` of a batch, or null if its keys are few enough to be named."""
+    return F.when(F.count("*") > _NAMED_KEYS, _bounds(keys))
+
+
+def may_match(batch: DataFrame, keys: Sequence[str], bounds: Bounds | None = None) -> Column:
+    """A condition that a scan can push down, and that holds for all non-null keys of a saved batch.
 
+    Given the ``key_bounds`` that were measured as it was saved, the batch is not read for this.
+    """
+
+    # Values travel as text, because Spark knows dates that Python does not.
     def literals(key: str, texts: Iterable[str]) -> list[Column]:
         return [F.lit(text).cast(batch.schema[key].dataType) for text in texts]
 
-    if len(named) <= _NAMED_KEYS:
-        return reduce(and_, (_one_of(key, literals(key, sorted({row[key] for row in named} - {None}))) for key in keys))
-    bounds = batch.agg(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)).first()
+    if bounds is None:
+        named = batch.select(*(F.col(key).cast("string") for key in keys)).take(_NAMED_KEYS + 1)
+        if len(named) <= _NAMED_KEYS:
+            texts = {key: sorted({row[key] for row in named} - {None}) for key in keys}
+            return reduce(and_, (_one_of(key, literals(key, texts[key])) for key in keys))
+        bounds = batch.agg(_bounds(keys)).first()[0]
     return reduce(and_, (F.col(key).between(*literals(key, ends)) for key, ends in zip(keys, bounds)))
 
 
-def stored_matches(tables: Tables, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stored_matches(
+    tables: Tables, name: str, batch: DataFrame, keys: Sequence[str], bounds: Bounds | None = None
+) -> DataFrame:
     """The rows of a table, with their ``FILE`` and ``POSITION``, whose keys occur in a saved batch.
 
     The keys are broadcast only if the whole batch is small. Spark sizes a column by its share of a row's width,
     which is far too little for keys: they compress worst.
     """
-    nearby = tables.with_files(name).where(may_match(batch, keys))
+    nearby = tables.with_files(name).where(may_match(batch, keys, bounds))
     return nearby.join(batch.select(*keys).hint("broadcast" if is_small(batch) else "merge"), list(keys), "left_semi")
 
 
-def stored_side(tables: Tables, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stored_side(
+    tables: Tables, name: str, batch: DataFrame, keys: Sequence[str], bounds: Bounds | None = None
+) -> DataFrame:
     """What a saved batch is left-joined to in order to find its ``stored_matches``.
 
     A large batch meets all rows in its range of keys by a shuffle, so that neither side passes through the driver.
     """
     if is_small(batch):
-        return stored_matches(tables, name, batch, keys)
-    return tables.with_files(name).where(may_match(batch, keys)).hint("merge")
+        return stored_matches(tables, name, batch, keys, bounds)
+    return tables.with_files(name).where(may_match(batch, keys, bounds)).hint("merge")
 
 
 def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], replaced: DataFrame) -> None:
@@ -90,19 +108,35 @@ def mark_rows(rows: DataFrame, **conditions: Column) -> Saved:
 def rewrite_files(draft: Draft, name: str, marks: Saved, added: DataFrame, layout: Layout, bulk: bool = False) -> None:
     """Write the files named by ``mark_rows`` anew, without the marked rows and with those ``added``.
 
-    Rows added in ``bulk`` fill files of their own in the tasks that hold them; only the others are ranged.
+    Ranging rows over files reads them twice, first for a sample. Files that are laid out already need none of it:
+    the task that reads one writes what stays of it. Rows added in ``bulk`` fill files of their own in the tasks that
+    hold them. Those overlap within a folder, so the rows that stay beside them are not ranged either.
     """
     files = marks.measures["files"]
-    survivors = [_unmarked(draft.rows_in(name, files), marks).select(*added.columns)] if files else []
-    if ranged := survivors if bulk else [added, *survivors]:
-        draft.append(name, union_all(ranged), layout, retiring=files)
-    if bulk:
-        draft.append(name, added, layout, ranged=False)
+    stay_in_task = _fit_broadcast(marks) and all(map(is_laid_out, files))
+    if files and (stay_in_task or bulk):
+        staying = _unmarked(draft.in_session(with_short_scans(draft.spark)).rows_in(name, files), marks)
+        if not stay_in_task:
+            staying = _dealt_by_folder(staying, layout)
+        draft.append(name, staying.select(*added.columns), layout, retiring=files, ranged=False)
+        draft.append(name, added, layout, ranged=not bulk)
+    else:
+        survivors = [_unmarked(draft.rows_in(name, files), marks).select(*added.columns)] if files else []
+        draft.append(name, union_all([added, *survivors]), layout, retiring=files, ranged=not bulk)
+
+
+def _dealt_by_folder(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Spark splits a large folder's rows, but not those that one task sent, so a long file is sent in stretches."""
+    stretch = F.expr(f"{POSITION} DIV {max(1, settings.bulk_rows(rows.sparkSession))}")
+    return rows.withColumn("_stretch", stretch).hint("rebalance", *layout.partition_by, "_stretch")
+
+
+def _fit_broadcast(marks: Saved) -> bool:
+    return marks.count * _BLOCK_BYTES <= settings.broadcast_bytes(marks.rows.sparkSession)
 
 
 def _unmarked(rows: DataFrame, marks: Saved) -> DataFrame:
-    few = marks.count * _BLOCK_BYTES <= settings.broadcast_bytes(rows.sparkSession)
-    bitmaps = marks.rows.select(FILE, "_block", "_bits").hint("broadcast" if few else "merge")
+    bitmaps = marks.rows.select(FILE, "_block", "_bits").hint("broadcast" if _fit_broadcast(marks) else "merge")
     byte = f"int(conv(hex(substring(_bits, int({POSITION} % {_BLOCK_ROWS} DIV 8) + 1, 1)), 16, 10))"
     clear = f"_bits IS NULL OR getbit({byte}, int({POSITION} % 8)) = 0"
     return _with_block(rows).join(bitmaps, [FILE, "_block"], "left").where(clear)
@@ -112,6 +146,10 @@ def _with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_block", F.expr(f"{POSITION} DIV {_BLOCK_ROWS}"))
 
 
+def _bounds(keys: Sequence[str]) -> Column:
+    return F.array(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys))
+
+
 def _one_of(key: str, values: list[Column]) -> Column:
     lists = (values[start : start + _LIST_LENGTH] for start in range(0, len(values), _LIST_LENGTH))
     return reduce(or_, map(F.col(key).isin, lists), F.lit(False))

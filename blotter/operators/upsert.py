@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
-from blotter.operators.merge import mark_rows, rewrite_files, stored_side
+from blotter.operators.merge import Bounds, mark_rows, rewrite_files, stored_side
 from blotter.operators.star import with_ids
 from blotter.schemas import FACTS, KEY, LOOKUPS, REQUIRED_FACT_COLUMNS, TABLE_SCHEMAS
 from blotter.sources.store import FILE, POSITION, Draft, Layout
@@ -43,14 +43,15 @@ def stamped(records: DataFrame, loaded_at: Column) -> DataFrame:
     return records.withColumns({"created_at": loaded_at, "updated_at": loaded_at})
 
 
-def upsert_facts(draft: Draft, records: DataFrame) -> LoadCounts:
+def upsert_facts(draft: Draft, records: DataFrame, bounds: Bounds | None = None) -> LoadCounts:
     """Insert new keys and overwrite stored ones, nulls included; a stored key keeps its ``created_at``.
 
     ``records`` are ``stamped`` rows in stored form, one per key, from a saved table. Only the files that
     hold one of their keys are written anew, in whichever year they lie. ``RulesBroken`` is raised before that.
     Of the stored rows that are replaced, only key, place and ``created_at`` are ever shuffled.
     """
-    stored = stored_side(draft, FACTS, records, [KEY]).selectExpr(KEY, "created_at AS stored_since", FILE, POSITION)
+    nearby = stored_side(draft, FACTS, records, [KEY], bounds)
+    stored = nearby.selectExpr(KEY, "created_at AS stored_since", FILE, POSITION)
     loaded = with_ids(records.selectExpr("*", f"count(*) OVER (PARTITION BY {KEY}) AS copies"), draft)
     merged = loaded.join(stored.withColumn("is_stored", F.lit(True)), KEY, "left")
     facts = merged.withColumn("created_at", F.expr("if(is_stored, stored_since, created_at)"))

@@ -14,6 +14,7 @@ from blotter.frames import literal_frame
 from blotter.functions.categories import unexpected_gender
 from blotter.functions.text import strip
 from blotter.operators.cleaning import clean_first_arrivals, ids_as_text, in_arrival_order, require_feed_fields
+from blotter.operators.merge import key_bounds
 from blotter.schemas import CLEANED_RECORD, KEY
 from blotter.sources.exports import CSV, GZIP_CSV, JSON_LINES, Export, FileFormat
 from blotter.sources.scratch import Saved, save, save_in_buckets, session_folder
@@ -76,13 +77,14 @@ def clean_feed(raw: DataFrame, report_dir: str | None = None) -> Saved:
     """Admit and clean a delivery given ``in_arrival_order``, and save the result for several uses.
 
     A bulk delivery is saved in the buckets in which its repeats were dropped, so no load has to shuffle it again.
+    The measure ``bounds`` spares a load reading it for the range of its keys.
     """
     check, bulk_rows = admit_feed(raw, report_dir), settings.bulk_rows(raw.sparkSession)
     if check.records > bulk_rows:
         buckets = max(ceil(check.records / bulk_rows), raw.sparkSession.sparkContext.defaultParallelism)
-        cleaned = save_in_buckets(clean_first_arrivals(raw, buckets), buckets, KEY)
+        cleaned = save_in_buckets(clean_first_arrivals(raw, buckets), buckets, KEY, bounds=key_bounds([KEY]))
     else:
-        cleaned = save(clean_first_arrivals(raw))
+        cleaned = save(clean_first_arrivals(raw), bounds=key_bounds([KEY]))
     check.warn_of_repeats(cleaned.count)
     return cleaned
 

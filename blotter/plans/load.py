@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -15,10 +16,12 @@ from blotter.frames import union_all
 from blotter.functions.dates import timestamp_literal, utc_now
 from blotter.operators.cleaning import clean_first_arrivals
 from blotter.operators.lookups import grow_lookups
+from blotter.operators.merge import Bounds
 from blotter.operators.star import as_stored
 from blotter.operators.upsert import FACT_LAYOUT, LoadCounts, stamped, upsert_facts
 from blotter.plans.clean import FeedRejected, admit_feed, clean_feed, newest_download
 from blotter.schemas import FACTS, LOOKUPS, STAR_TABLES, STORED_TABLES, TYPES
+from blotter.sources.scratch import Saved
 from blotter.sources.store import Draft, Store, Tables, open_tables, trial_store
 
 logger = logging.getLogger(__name__)
@@ -27,26 +30,36 @@ logger = logging.getLogger(__name__)
 TRIAL_RUN_TIME = datetime(2025, 1, 13, 6)
 
 
-def stage_load(draft: Draft, cleaned: DataFrame, run_time: datetime) -> LoadCounts:
+@dataclass(frozen=True)
+class Outline:
+    """What is known of a cleaned delivery: its range of keys and its names. A load reads it for whichever is not."""
+
+    bounds: Bounds | None = None
+    sightings: Saved | None = None
+
+
+def stage_load(draft: Draft, cleaned: DataFrame, run_time: datetime, outline: Outline = Outline()) -> LoadCounts:
     """Write a cleaned delivery into a draft, for callers that publish more in the same step."""
     records = stamped(as_stored(cleaned), timestamp_literal(run_time))
-    grow_lookups(draft, records)
-    counts = upsert_facts(draft, records)
+    grow_lookups(draft, records, outline.sightings)
+    counts = upsert_facts(draft, records, outline.bounds)
     logger.info("Loading %d records: %d new, %d updated", counts.total, counts.new, counts.updated)
     return counts
 
 
-def load_cleaned(store: Store, cleaned: DataFrame, run_time: datetime | None = None) -> LoadCounts:
+def load_cleaned(
+    store: Store, cleaned: DataFrame, run_time: datetime | None = None, outline: Outline = Outline()
+) -> LoadCounts:
     """Load a cleaned delivery. Lookups and fact table are published together, or not at all."""
     store.create_missing()
     with store.update() as draft:
-        return stage_load(draft, cleaned, run_time or utc_now())
+        return stage_load(draft, cleaned, run_time or utc_now(), outline)
 
 
 def load_feed(store: Store, raw: DataFrame, run_time: datetime | None = None) -> LoadCounts:
     """Clean and load a raw delivery; ``FeedRejected`` leaves the store as it was."""
     with clean_feed(raw, f"{store.location}/reports") as cleaned:
-        return load_cleaned(store, cleaned.rows, run_time)
+        return load_cleaned(store, cleaned.rows, run_time, Outline(cleaned.measures["bounds"]))
 
 
 def compact(store: Store) -> None:

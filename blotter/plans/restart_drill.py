@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from blotter.frames import union_all
 from blotter.functions.dates import timestamp_literal
+from blotter.operators.lookups import save_sightings
+from blotter.operators.star import as_stored
 from blotter.operators.upsert import LoadCounts
 from blotter.plans.clean import FeedRejected, clean_feed, newest_download
-from blotter.plans.load import TRIAL_RUN_TIME, load_cleaned, stage_load
+from blotter.plans.load import TRIAL_RUN_TIME, Outline, load_cleaned, stage_load
 from blotter.schemas import FACTS, LOOKUPS, STAR_TABLES
 from blotter.sources.store import Store, Tables, open_tables, trial_store
 
@@ -25,22 +27,23 @@ def refresh_restart(spark: SparkSession, data_dir: str, start: datetime = TRIAL_
     """Break off a load, run it again, then once more, an hour apart; report what a reader sees each time."""
     given = open_tables(spark, data_dir)
     location = trial_store(spark, given, STAR_TABLES).location
-    cleaned = None
+    cleaned = outline = None
     with suppress(FeedRejected):
         cleaned = clean_feed(newest_download(given))
+        outline = Outline(cleaned.measures["bounds"], save_sightings(as_stored(cleaned.rows)))
     stages = {"stopped": _load_and_stop, "restarted": load_cleaned, "repeated": load_cleaned}
     findings = []
     for hour, (stage, load) in enumerate(stages.items()):
         run_time = start + timedelta(hours=hour)
-        counts = load(Store(spark, location), cleaned.rows, run_time) if cleaned else LoadCounts()
+        counts = load(Store(spark, location), cleaned.rows, run_time, outline) if cleaned else LoadCounts()
         findings.append(_inspect(open_tables(spark, location), stage, run_time, counts))
     return union_all(findings)
 
 
-def _load_and_stop(store: Store, cleaned: DataFrame, run_time: datetime) -> LoadCounts:
+def _load_and_stop(store: Store, cleaned: DataFrame, run_time: datetime, outline: Outline) -> LoadCounts:
     """Stop at the worst moment: lookups and facts lie written in the store, but are not yet published."""
     with suppress(_Stopped), store.update() as draft:
-        stage_load(draft, cleaned, run_time)
+        stage_load(draft, cleaned, run_time, outline)
         raise _Stopped
     return LoadCounts()
 
