batch_refresh: match each delivery to the fact table once

Symptom: Every refresh joined its delivery to the fact table and the five lookups twice, once to check it and once to write it, and reread it for its count and key range.
Evidence: With 39,441 logged pages and 1.3 million stored records, it read 20,410,680 rows in 109 scans and 142 stages; each load of under 80,000 records read the fact table four times.
Fix: A delivery of less than half the table's size is matched once and the match is saved for the checks and the write. The refresh uses the count and key range measured during cleaning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1780 -> 1600 s, shuffle 5.19 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.57 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 642 -> 606 MB; at 6 GB of input CPU 6177 -> 5147 s, shuffle 30.16 -> 15.32 GB, spill 10.07 -> 6.51 GB, read 20.58 -> 13.44 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 1242 -> 1158 MB; with hot keys, at 1 GB of input CPU 407 -> 339 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
+from blotter.frames import estimated_bytes
 from blotter.operators.merge import Bounds, mark_rows, rewrite_files, stored_side
 from blotter.operators.star import with_ids
 from blotter.schemas import FACTS, KEY, LOOKUPS, REQUIRED_FACT_COLUMNS, TABLE_SCHEMAS
+from blotter.session import with_short_scans
+from blotter.sources.scratch import save
 from blotter.sources.store import FILE, POSITION, Draft, Layout
 
 FACT_LAYOUT = Layout(order=("incident_year", "incident_date", KEY), partition_by=("incident_year",))
@@ -21,6 +24,9 @@ _VIOLATIONS = {
     **{f"an unknown {lookup.name}": f"{lookup.name} IS NOT NULL AND {lookup.id} IS NULL" for lookup in LOOKUPS},
 }
 
+# What is needed of a matched record: its new row, the place of the row it replaces, and what the rules look at.
+_MATCHED_COLUMNS = [*TABLE_SCHEMAS[FACTS].names, FILE, POSITION, "copies", *(lookup.name for lookup in LOOKUPS)]
+
 
 class RulesBroken(ValueError):
     """Loaded rows break a key, not-null or foreign-key rule of the star."""
@@ -49,14 +55,24 @@ def upsert_facts(draft: Draft, records: DataFrame, bounds: Bounds | None = None)
     ``records`` are ``stamped`` rows in stored form, one per key, from a saved table. Only the files that
     hold one of their keys are written anew, in whichever year they lie. ``RulesBroken`` is raised before that.
     Of the stored rows that are replaced, only key, place and ``created_at`` are ever shuffled.
+
+    Checking and writing both need the records matched to the table, so the match is saved. Only a delivery of half
+    the table's size or more is matched twice instead: a copy of it would be larger than the stored keys it spares.
     """
     nearby = stored_side(draft, FACTS, records, [KEY], bounds)
     stored = nearby.selectExpr(KEY, "created_at AS stored_since", FILE, POSITION)
     loaded = with_ids(records.selectExpr("*", f"count(*) OVER (PARTITION BY {KEY}) AS copies"), draft)
     merged = loaded.join(stored.withColumn("is_stored", F.lit(True)), KEY, "left")
     facts = merged.withColumn("created_at", F.expr("if(is_stored, stored_since, created_at)"))
+    if 2 * estimated_bytes(records) >= estimated_bytes(draft[FACTS]):
+        return _check_and_write(draft, facts)
+    with save(facts.select(*_MATCHED_COLUMNS)) as matched:
+        return _check_and_write(draft, matched.read_by(with_short_scans(draft.spark)))
+
+
+def _check_and_write(draft: Draft, facts: DataFrame) -> LoadCounts:
     violations = {rule: F.expr(test) for rule, test in _VIOLATIONS.items()}
-    with mark_rows(merged, new=F.isnull(FILE), updated=F.isnotnull(FILE), **violations) as replaced:
+    with mark_rows(facts, new=F.isnull(FILE), updated=F.isnotnull(FILE), **violations) as replaced:
         found = replaced.measures
         if broken := [f"{found[rule]} rows with {rule}" for rule in _VIOLATIONS if found[rule]]:
             raise RulesBroken(f"The load holds {', '.join(broken)}")

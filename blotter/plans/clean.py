@@ -89,14 +89,15 @@ def clean_feed(raw: DataFrame, report_dir: str | None = None) -> Saved:
     return cleaned
 
 
-def checkpoint_format(cleaned: DataFrame) -> FileFormat:
+def checkpoint_format(cleaned: DataFrame, row_count: int | None = None) -> FileFormat:
     """Plain CSV, or gzip for a saved bulk delivery, whose plain text would be several times the size of the feed."""
-    return GZIP_CSV if cleaned.count() > settings.bulk_rows(cleaned.sparkSession) else CSV
+    records = cleaned.count() if row_count is None else row_count
+    return GZIP_CSV if records > settings.bulk_rows(cleaned.sparkSession) else CSV
 
 
-def write_checkpoint(cleaned: DataFrame, checkpoint_dir: str) -> str:
+def write_checkpoint(cleaned: DataFrame, checkpoint_dir: str, row_count: int | None = None) -> str:
     """Replace the CSV checkpoint with the nineteen cleaned columns; return the folder of its files."""
-    checkpoint = Export(cleaned.sparkSession, checkpoint_dir, checkpoint_format(cleaned))
+    checkpoint = Export(cleaned.sparkSession, checkpoint_dir, checkpoint_format(cleaned, row_count))
     return checkpoint.write(cleaned.select(*CLEANED_RECORD.names))
 
 

@@ -22,7 +22,7 @@ from blotter.operators.cleaning import in_arrival_order
 from blotter.operators.upsert import LoadCounts
 from blotter.plans.clean import FeedRejected, clean_feed, newest_download, write_checkpoint
 from blotter.plans.download import download_snapshots, read_snapshots
-from blotter.plans.load import TRIAL_RUN_TIME, stage_load
+from blotter.plans.load import TRIAL_RUN_TIME, Outline, stage_load
 from blotter.schemas import (
     ARRIVAL,
     FAILED,
@@ -68,8 +68,8 @@ def refresh_from(store: Store, raw: DataFrame, checkpoint_dir: str, run_time: da
     store.create_missing()
     try:
         with clean_feed(raw, checkpoint_dir) as cleaned, store.update() as draft:
-            checkpoint = partial(write_checkpoint, cleaned.rows, checkpoint_dir)
-            load = partial(stage_load, draft, cleaned.rows, run_time)
+            checkpoint = partial(write_checkpoint, cleaned.rows, checkpoint_dir, cleaned.count)
+            load = partial(stage_load, draft, cleaned.rows, run_time, Outline(cleaned.measures["bounds"]))
             _, counts = run_together(store.spark, [checkpoint, load])
             return log_run(draft, run_time, counts)
     except FeedRejected as rejection:

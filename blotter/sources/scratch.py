@@ -52,6 +52,10 @@ class Saved:
     def discard(self) -> None:
         self.folder.remove()
 
+    def read_by(self, spark: SparkSession) -> DataFrame:
+        """The same rows, scanned under the settings of another session."""
+        return spark.read.schema(self.rows.schema).parquet(self.folder.location)
+
 
 def save(frame: DataFrame, replacing: Saved | None = None, **measures: Column) -> Saved:
     """Write a frame to scratch space, taking its row count and the given aggregates along the way.

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from blotter import settings
+from blotter.operators.cleaning import clean_values
 from blotter.operators.merge import may_match
-from blotter.operators.upsert import LoadCounts
+from blotter.operators.upsert import LoadCounts, RulesBroken
 from blotter.plans.clean import clean_feed
-from blotter.plans.load import compact, load_feed
+from blotter.plans.load import compact, load_cleaned, load_feed
+from blotter.plans.refresh import refresh_from
 from blotter.schemas import FACTS, KEY, STAR_TABLES
 from blotter.session import derive_session
+from blotter.sources.filesystem import Folder
 from blotter.sources.store import open_tables, trial_store
 from tests.helpers import LOOKUP_ROWS, facts, raw_feed, record, row_counts, rows_of, write_tables
 from tests.test_bulk_loading import run_checked
@@ -27,6 +31,11 @@ def stored_facts():
     return facts({"incident_date": day, "incident_year": day.year, "created_at": LONG_AGO} for day in days)
 
 
+def ballast():
+    """A stored row whose made-up random subject id lets the table outweigh any delivery here."""
+    return facts([{KEY: "ballast", "subject_id": Random(0).randbytes(400_000).hex()}])
+
+
 def store_of(spark, folder, stored):
     return trial_store(spark, open_tables(spark, write_tables(folder, incidents=stored, **LOOKUP_ROWS)), STAR_TABLES)
 
@@ -65,11 +74,12 @@ def test_laid_out_files_are_rewritten_without_a_shuffle_and_stay_sorted(spark, t
 
 @pytest.mark.parametrize("laid_out", [False, True])
 @pytest.mark.parametrize("bulk_rows", ["2", "1000"])
-def test_a_load_keeps_keyless_undated_and_repeated_stored_rows(spark, tmp_path, bulk_rows, laid_out):
+@pytest.mark.parametrize("others", [list, ballast])
+def test_a_load_keeps_keyless_undated_and_repeated_stored_rows(spark, tmp_path, others, bulk_rows, laid_out):
     spark = derive_session(spark, {settings.BULK_ROWS: bulk_rows})
     undated = {"incident_date": None, "incident_year": None}
     odd = [{KEY: key, "created_at": LONG_AGO} for key in (None, "hit", "hit", "missed", "missed")]
-    store = store_of(spark, tmp_path, facts([*odd, {KEY: "", **undated}, {KEY: "undated", **undated}]))
+    store = store_of(spark, tmp_path, facts([*odd, {KEY: "", **undated}, {KEY: "undated", **undated}]) + others())
     if laid_out:
         compact(store)
     feed = raw_feed(spark, [record(key, beat=None) for key in ("hit", "", "new", "new")])
@@ -77,9 +87,30 @@ def test_a_load_keeps_keyless_undated_and_repeated_stored_rows(spark, tmp_path,
     assert load_feed(store, raw_feed(spark, []), TODAY) == LoadCounts()
     assert rows_of(store.tables()[FACTS], KEY, "incident_year", "beat", "created_at") == [
         ("", 2021, None, None),
+        *[(row[KEY], 2021, "A11", None) for row in others()],
         *[("hit", 2021, None, LONG_AGO)] * 2,
         *[("missed", 2021, "A11", LONG_AGO)] * 2,
         ("new", 2021, None, TODAY),
         ("undated", None, "A11", None),
         (None, 2021, "A11", LONG_AGO),
     ]
+
+
+def test_a_small_refresh_reads_the_facts_once_to_match_and_once_to_rewrite(spark, tmp_path):
+    store = store_of(spark, tmp_path, stored_facts() + ballast())
+    feed = raw_feed(spark, [record(f"k{n:06d}") for n in range(0, STORED, 50)])
+    load_feed(store, feed, LONG_AGO)
+    with row_counts(spark) as counts:
+        run = refresh_from(store, feed, str(tmp_path / "cleaned"), TODAY)
+    assert (run.errors, run.records_new, run.records_updated) == (None, 0, STORED / 50)
+    assert counts["read"] < 2.5 * STORED
+    refreshed = store.tables()[FACTS].where("updated_at > created_at")
+    assert rows_of(refreshed, "created_at", "updated_at") == [(LONG_AGO, TODAY)] * run.records_updated
+
+
+def test_a_small_load_that_breaks_a_rule_writes_no_facts(spark, tmp_path):
+    store = store_of(spark, tmp_path, ballast())
+    unchecked = clean_values(raw_feed(spark, [record("a"), record("a"), record(None)]))
+    with pytest.raises(RulesBroken, match="2 rows with a repeated key, 1 rows with a null uniqueid"):
+        load_cleaned(store, unchecked)
+    assert not [name for name in Folder(spark, store.location).names("data") if FACTS in name]
