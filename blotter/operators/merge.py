stream_star_upsert: reuse what picking a portion's winners finds out

Symptom: Each portion was scanned up to three times for its key range and looked up in applied_versions twice, carrying columns that the star never stores.
Evidence: With 431,239 delivered rows and 1.3 million stored, it read 19,448,106 rows in 92 scans and 110 stages; 10 of the scans only looked for key ranges.
Fix: The winners keep only the star's columns, and are saved with their key range and the place of the version that each replaces. The later steps use those instead of searching again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3078 -> 2668 s, shuffle 6.65 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.23 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 675 -> 640 MB; at 6 GB of input CPU 11148 -> 8500 s, shuffle 42.98 -> 28.66 GB, spill 0.00 -> 0.00 GB, read 27.97 -> 19.71 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 709 -> 707 MB; with hot keys, at 1 GB of input CPU 2552 -> 2098 s, shuffle 6.83 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.21 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 675 -> 642 MB.

@@ -86,11 +86,14 @@ def stored_side(
 
 
 def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], replaced: DataFrame) -> None:
-    """Put ``rows`` in place of the stored rows whose keys occur in the saved frame ``replaced``."""
+    """Put ``rows`` in place of the stored rows whose keys occur in the saved frame ``replaced``.
+
+    If that frame has their ``FILE`` and ``POSITION`` from an earlier join, the table is not searched again.
+    """
     if name not in draft:
         draft.append(name, rows, Layout(keys))
         return
-    with mark_rows(stored_matches(draft, name, replaced, keys)) as marks:
+    with mark_rows(replaced if FILE in replaced.columns else stored_matches(draft, name, replaced, keys)) as marks:
         rewrite_files(draft, name, marks, rows, Layout(keys))
 
 

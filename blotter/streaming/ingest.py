@@ -15,10 +15,10 @@ from blotter.operators.lookups import grow_lookups
 from blotter.operators.merge import upsert
 from blotter.operators.star import as_stored, full_view
 from blotter.operators.upsert import stamped, upsert_facts
-from blotter.schemas import CLEANED_RECORD, KEY, STAR_TABLES
+from blotter.schemas import CLEANED_RECORD, KEY, STAR_TABLES, STAR_VIEW
 from blotter.sources.json_files import accepted_records, rejected_files, scan_files, skipped_files, watch_json_files
 from blotter.sources.scratch import save
-from blotter.sources.store import Draft, Store, open_tables, trial_store
+from blotter.sources.store import FILE, POSITION, Draft, Store, open_tables, trial_store
 from blotter.streaming.runner import backfill, start_job
 from blotter.streaming.state import PRECEDENCE, append_arrivals, append_unseen, latest_then_first, winning_records
 
@@ -96,8 +96,9 @@ def _upsert_portion(draft: Draft, portion: DataFrame) -> None:
 
 def _load_winners(draft: Draft, portion: DataFrame) -> None:
     keyed = portion.where(F.isnotnull(KEY)).withColumn(PRECEDENCE, latest_then_first("batch_id", "arrival_seq"))
-    with winning_records(draft, APPLIED_VERSIONS, clean_values(keyed)) as winners:
-        records = stamped(in_arrival_order(as_stored(winners.rows), "arrival_seq"), F.col("fetched_at"))
+    cleaned = as_stored(clean_values(keyed)).select(*STAR_VIEW.names, "arrival_seq", "fetched_at", PRECEDENCE)
+    with winning_records(draft, APPLIED_VERSIONS, cleaned, located=True) as winners:
+        records = stamped(in_arrival_order(winners.rows.drop(FILE, POSITION), "arrival_seq"), F.col("fetched_at"))
         remember = partial(upsert, draft, APPLIED_VERSIONS, records.select(KEY, PRECEDENCE), [KEY], winners.rows)
         run_together(draft.spark, [partial(grow_lookups, draft, records), remember])
-        upsert_facts(draft, records)
+        upsert_facts(draft, records, winners.measures["bounds"])

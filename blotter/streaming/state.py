@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.keys import keep_first
-from blotter.operators.merge import stored_matches, stored_side
+from blotter.operators.merge import key_bounds, stored_matches, stored_side
 from blotter.schemas import KEY
 from blotter.sources.scratch import Saved, save
 from blotter.sources.store import FILE, POSITION, Draft, Layout, Tables
@@ -29,14 +29,21 @@ def remembered(tables: Tables, table: str, batch: DataFrame, keys: Sequence[str]
     return stored_matches(tables, table, batch, keys).drop(FILE, POSITION) if table in tables else batch.limit(0)
 
 
-def winning_records(tables: Tables, table: str, records: DataFrame) -> Saved:
-    """Each key's record of highest ``precedence``, unless ``table`` holds one that is at least as high."""
-    best = save(keep_first(records, [KEY], F.desc(PRECEDENCE)))
+def winning_records(tables: Tables, table: str, records: DataFrame, located: bool = False) -> Saved:
+    """Each key's record of highest ``precedence``, unless ``table`` holds one that is at least as high.
+
+    The measure ``bounds`` holds their ``key_bounds``. If they are to be ``located`` and the table exists, each has
+    the ``FILE`` and ``POSITION`` of the row that it beats, or nulls if its key is new.
+    """
+    bounds = key_bounds([KEY])
+    best = save(keep_first(records, [KEY], F.desc(PRECEDENCE)), bounds=bounds)
     if table not in tables:
         return best
     with best:
-        held = stored_side(tables, table, best.rows, [KEY]).select(KEY, F.col(PRECEDENCE).alias("held"))
-        return save(best.rows.join(held, KEY, "left").where(f"held IS NULL OR {PRECEDENCE} > held").drop("held"))
+        stored = stored_side(tables, table, best.rows, [KEY], best.measures["bounds"])
+        held = stored.select(KEY, F.col(PRECEDENCE).alias("held"), *([FILE, POSITION] if located else []))
+        winners = best.rows.join(held, KEY, "left").where(f"held IS NULL OR {PRECEDENCE} > held")
+        return save(winners.drop("held"), bounds=bounds)
 
 
 def append_unseen(draft: Draft, table: str, batch: Saved, keys: Sequence[str]) -> None:
